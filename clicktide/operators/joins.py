@@ -1,0 +1,31 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Into how many parts the rows of one key are split at most.
+SALTS = 1024
+
+
+def salt_of(*columns: str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that depends only on the columns, so a retried task repeats it."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join for a left side with hot keys and a right side of any size.
+
+    Left rows are salted by ``spread_by``. A right row is copied only for the salts that its key
+    really has on the left, so a rare key costs one copy and a hot key spreads over many tasks.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a spread join is 'inner' or 'left', not {how!r}")
+    salted = left.withColumn("_salt", salt_of(spread_by))
+    copies = salted.select(*on, "_salt").distinct().join(right, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
