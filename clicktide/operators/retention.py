@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import DAY_MS, day_key, day_number
-from clicktide.operators.tallies import of_users, user_days
+from clicktide.functions.times import day_key, day_number
+from clicktide.operators.tallies import of_users, on_days, user_days
 
 NO_STEP = -1
 
@@ -62,11 +62,8 @@ def active_days_around(
     events: DataFrame, base: date, lookback_days: int, horizon: int = 7
 ) -> DataFrame:
     """Per user, the active days from ``lookback_days`` before to ``horizon`` days after a date."""
-    first, last = day_number(base) - lookback_days, day_number(base) + horizon
-    # No zone is a day away from UTC. This looser bound on the stored column reaches the scan.
-    nearby = F.col("ts_ms").between((first - 1) * DAY_MS, (last + 2) * DAY_MS)
     return (
-        user_days(events.where(nearby & F.col("day_no").between(first, last)))
+        user_days(on_days(events, day_number(base) - lookback_days, day_number(base) + horizon))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(day_key(F.col("day_no")))).alias("active_days"))
         .withColumn("day_count", F.size("active_days"))

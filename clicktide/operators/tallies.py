@@ -85,6 +85,13 @@ def of_pages(events: DataFrame) -> DataFrame:
     return events.where(F.col("page_url").isNotNull())
 
 
+def on_days(events: DataFrame, first_day_no: int, last_day_no: int) -> DataFrame:
+    """The enriched events of a range of days, both ends included."""
+    # No zone is a whole day from UTC. This looser bound on the stored column reaches the scan.
+    nearby = F.col("ts_ms").between((first_day_no - 1) * DAY_MS, (last_day_no + 2) * DAY_MS)
+    return events.where(nearby & F.col("day_no").between(first_day_no, last_day_no))
+
+
 def user_days(events: DataFrame) -> DataFrame:
     """One (user_id, day_no) row for each day on which a user was active."""
     return of_users(events).select("user_id", "day_no").distinct()

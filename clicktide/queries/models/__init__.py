@@ -1 +1,63 @@
-"""Models."""
+"""Learned scores, with the latest week held out. Each logs and writes a report on its quality."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clicktide.models import (
+    automation,
+    cart_checkout,
+    hourly_forecast,
+    recommendations,
+    return_chance,
+    segments,
+)
+from clicktide.models.learning import ModelResult
+from clicktide.queries.shared import LATEST_WEEK, SHOP_HOST, shop_events
+from clicktide.runtime import work_folder
+
+
+def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known user's chance of coming back in the latest week, beside whether they did."""
+    result = return_chance.predict_return(shop_events(spark, data_dir), LATEST_WEEK)
+    return _reported(result, "return_chance")
+
+
+def predict_cart_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's first cart visit of a user in the latest week, the chance of a checkout."""
+    events = shop_events(spark, data_dir)
+    result = cart_checkout.predict_cart_checkout(events, LATEST_WEEK, SHOP_HOST)
+    return _reported(result, "cart_checkout")
+
+
+def forecast_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast views of each hour of the latest week, beside the real ones."""
+    result = hourly_forecast.forecast_hourly_views(shop_events(spark, data_dir), LATEST_WEEK)
+    return _reported(result, "hourly_forecast")
+
+
+def segment_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users in five segments of similar activity, searching and funnel behaviour."""
+    return _reported(segments.segment_visitors(shop_events(spark, data_dir)), "segments")
+
+
+def recommend_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product pages for each user that they had not seen before the latest week."""
+    result = recommendations.recommend_products(shop_events(spark, data_dir), LATEST_WEEK)
+    return _reported(result, "recommendations")
+
+
+def score_automated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's signs of automation, their score and whether they count as a script."""
+    return _reported(automation.score_automation(shop_events(spark, data_dir)), "automation")
+
+
+def human_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily views and visitors with and without the users who count as scripts."""
+    scores = score_automated_visitors(spark, data_dir)
+    return automation.traffic_without_automation(shop_events(spark, data_dir), scores)
+
+
+def _reported(result: ModelResult, model: str) -> DataFrame:
+    result.report(work_folder(result.rows.sparkSession, "model"), model)
+    return result.rows
