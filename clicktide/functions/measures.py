@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Clients may send any 64-bit duration, so totals need more room than a bigint has.
-WIDE_TOTAL = "decimal(38,0)"
+# Clients may send any 64-bit duration, so a bigint total can overflow, and decimal totals are slow.
+# Cut into three parts of this many bits, four trillion values can be added up as plain bigints.
+_PART_BITS = 21
+
+
+def summable_parts(value: Column) -> list[Column]:
+    """The low, middle and high part of a bigint of 0 or more."""
+    mask = 2**_PART_BITS - 1
+    return [F.shiftright(value, place * _PART_BITS).bitwiseAND(mask) for place in range(3)]
 
 
-def wide_sum(column: str) -> Column:
-    """The aggregate sum of a column of whole numbers, safe from overflow."""
-    return F.sum(F.col(column).cast(WIDE_TOTAL))
+def exact_total(parts: Sequence[Column | str]) -> Column:
+    """The aggregate sum, as a decimal, of values that were cut by :func:`summable_parts`."""
+    low, middle, high = (F.sum(part).cast("decimal(19,0)") for part in parts)
+    return (high * 2**_PART_BITS + middle) * 2**_PART_BITS + low
 
 
 def floor_mean(total: Column, count: Column) -> Column:

@@ -37,15 +37,10 @@ def is_product_page(url: Column) -> Column:
     return url.startswith("/products/") & url.rlike(r"\A/products/[^/?#]+/[^/?#]+\z")
 
 
-def site_sections(url: Column, max_depth: int) -> Column:
-    """The sections that hold a page, outermost first: ``/``, ``/first``, ``/first/second``."""
+def path_segments(url: Column) -> Column:
+    """The non-empty parts between the slashes of a URL, without its query and fragment."""
     path = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
-    segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, max_depth)
-    sections = [
-        F.concat(F.lit("/"), F.array_join(F.slice(segments, 1, depth), "/"))
-        for depth in range(max_depth + 1)
-    ]
-    return F.slice(F.array(*sections), 1, F.size(segments) + 1)
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def outside_host(referrer: Column, own_host: str) -> Column:

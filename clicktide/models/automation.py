@@ -10,7 +10,7 @@ from clicktide.functions.web import device_kind
 from clicktide.models.learning import ModelResult
 from clicktide.operators.tallies import condense, of_users
 from clicktide.operators.timeline import time_slice
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 # Signals that are high for scripts: many events in an active minute, and large shares of events
 # without dwell time, without referrer, and on a page that the user had not seen yet.
@@ -30,7 +30,7 @@ def score_automation(events: DataFrame, threshold: float = 0.6) -> ModelResult:
     can reach the threshold, so a busy shared id is not taken for a script. User agents are easily
     faked and play no part; those that admit to being bots only serve to measure quality.
     """
-    users = checkpointed(_signals(of_users(events)))
+    users = materialized(_signals(of_users(events)))
     usual = users.agg(*[F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in SIGNALS]).first()
 
     def evidence(signal: str) -> Column:

@@ -11,7 +11,7 @@ from clicktide.functions.times import MINUTE_MS, day_key, day_number
 from clicktide.functions.web import DIRECT_SOURCE, device_kind, is_cart, is_checkout, outside_host
 from clicktide.models.learning import ModelResult, probability_quality, with_probability
 from clicktide.operators.tallies import of_users
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 
 def predict_cart_checkout(events: DataFrame, cutoff: date, own_host: str) -> ModelResult:
@@ -37,7 +37,7 @@ def predict_cart_checkout(events: DataFrame, cutoff: date, own_host: str) -> Mod
         "device": device_kind(cart["user_agent"]),
         "cart_path": F.substring_index(cart["page_url"], "?", 1),
     }
-    carts = checkpointed(
+    carts = materialized(
         _first_carts(events, own_host).withColumns(numbers | categories).drop("cart", "touch")
     )
     is_past = F.col("day_no") < day_number(cutoff)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import day_number
 from clicktide.functions.web import is_product_page
 from clicktide.models.learning import ModelResult
-from clicktide.operators.joins import spread_join
+from clicktide.operators.skew import spread_join
 from clicktide.operators.ranking import number_rows, top_per_group
 from clicktide.operators.tallies import of_users, on_days
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 # The chart of all products. No category has an empty name.
 _OVERALL = ""
@@ -38,7 +38,7 @@ def recommend_products(
     today = day_number(cutoff)
     visits = of_users(events).where(is_product_page(F.col("page_url")))
     pair = ["user_id", F.col("page_url").alias("url")]
-    seen = checkpointed(visits.where(F.col("day_no") < today).select(*pair).distinct())
+    seen = materialized(visits.where(F.col("day_no") < today).select(*pair).distinct())
 
     is_overall = F.col("chart") == _OVERALL
     own_taste = F.when(is_overall, 0).otherwise(F.col("seen") / F.col("chart_users"))
@@ -50,7 +50,7 @@ def recommend_products(
         .join(seen, ["user_id", "url"], "left_anti")
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "url"], count)
-    offers = checkpointed(best.select("user_id", "rank", "url"))
+    offers = materialized(best.select("user_id", "rank", "url"))
 
     later = on_days(visits, today, today + horizon - 1).select(*pair).distinct()
     hits = offers.join(later, ["user_id", "url"]).select("user_id").distinct().count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import day_number
 from clicktide.models.learning import ModelResult, probability_quality, with_probability
 from clicktide.operators.tallies import user_days
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 _HALF_LIFE_DAYS = 7
 # Wrong clocks date some events decades back. Beyond this, all ages count the same.
@@ -33,7 +33,7 @@ def predict_return(events: DataFrame, cutoff: date, horizon: int = 7) -> ModelRe
         "tenure": F.log(F.least(F.max(age), F.lit(_OLDEST_AGE_DAYS))),
         "recent_activity": F.log1p(F.sum(F.pow(0.5, age / _HALF_LIFE_DAYS))),
     }
-    histories = checkpointed(
+    histories = materialized(
         user_days(events)
         .withColumn("as_of", F.explode(F.lit(asked_on)))
         .groupBy("user_id", "as_of")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.web import is_checkout
 from clicktide.models.learning import ModelResult
 from clicktide.operators.tallies import of_users
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.runtime import cached, materialized, in_parallel
 
 
 def segment_visitors(events: DataFrame, segments: int = 5, starts: int = 3) -> ModelResult:
@@ -27,7 +27,7 @@ def segment_visitors(events: DataFrame, segments: int = 5, starts: int = 3) -> M
         "product_share": url.contains("/products"),
         "checkout_share": is_checkout(url),
     }
-    users = checkpointed(
+    users = materialized(
         of_users(events)
         .groupBy("user_id")
         .agg(

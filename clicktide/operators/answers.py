@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import requested_day_key
 from clicktide.operators.funnels import with_conversion_rate
-from clicktide.operators.joins import spread_join
+from clicktide.operators.skew import spread_join
 from clicktide.operators.pages import most_viewed
 from clicktide.settings import FUNNEL_STEPS
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import day_key
 from clicktide.functions.web import funnel_step
 from clicktide.operators.funnels import with_conversion_rate
-from clicktide.operators.joins import spread_join
+from clicktide.operators.skew import spread_join
 from clicktide.operators.tallies import of_pages, of_users
 
 INLINE_STEP_LIMIT = 100

@@ -6,7 +6,7 @@ credits every step up to it, visited or not.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from clicktide.functions.measures import conversion_rate, floor_mean
 from clicktide.functions.times import day_key
 from clicktide.functions.web import DIRECT_SOURCE, device_kind, outside_host
-from clicktide.operators.tallies import of_users
-from clicktide.operators.timeline import SLICE_MS, time_slice
+from clicktide.operators.skew import HOT_ROWS, by_key_size
+from clicktide.operators.tallies import condense, of_users
+from clicktide.operators.timeline import time_slice
 from clicktide.settings import FUNNEL_STEPS
 
 
@@ -69,7 +70,7 @@ def funnel_by_source(
 def funnel_by_device(events: DataFrame, step_count: int = len(FUNNEL_STEPS)) -> DataFrame:
     """Daily views, visitors and funnel steps by kind of device; a user counts on each they use."""
     return (
-        of_users(events)
+        condense(of_users(events), ["day_no", "user_id", "user_agent"], ["views", "step"])
         .groupBy("day_no", device_kind(F.col("user_agent")).alias("device"), "user_id")
         .agg(F.sum("views").alias("pv"), F.max("step").alias("depth"))
         .groupBy(day_key(F.col("day_no")).alias("day"), "device")
@@ -78,22 +79,27 @@ def funnel_by_device(events: DataFrame, step_count: int = len(FUNNEL_STEPS)) ->
 
 
 def ordered_funnel(
-    events: DataFrame, step_count: int = len(FUNNEL_STEPS), slice_ms: int = SLICE_MS
+    events: DataFrame, step_count: int = len(FUNNEL_STEPS), hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Users who took the steps one after another within a day, and their mean time since step 0.
 
-    A step is reached at its earliest event strictly after the step before was reached. A slice of
-    time cannot know which step the user is waiting for when it begins, so it keeps the events that
-    would count in each case. Only these few meet in the window of the user's day.
+    A step is reached at its earliest event strictly after the step before was reached. A hot
+    user's day is first thinned out slice by slice. A slice cannot know which step the user is
+    waiting for when it begins, so it keeps the few events that would count in each case.
     """
-    visits = _in_funnel(events).select("user_id", "day_no", "ts_ms", "step").distinct()
-    user_slice = Window.partitionBy("user_id", "day_no", "slice")
+
+    def thinned(part: DataFrame) -> DataFrame:
+        sliced = part.distinct().withColumn("slice", time_slice())
+        user_slice = Window.partitionBy("user_id", "day_no", "slice")
+        return _chain_events(sliced, user_slice, range(step_count), step_count).drop("slice")
+
+    visits = _in_funnel(events).select("user_id", "day_no", "ts_ms", "step")
+    candidates = by_key_size(visits, "user_id", lambda part: part, thinned, hot_rows)
     user_day = Window.partitionBy("user_id", "day_no")
-    sliced = visits.withColumn("slice", time_slice(slice_ms))
-    candidates = _chain_events(sliced, user_slice, range(step_count), step_count)
     return (
         _chain_events(candidates, user_day, [0], step_count)
         .withColumn("elapsed", F.col("ts_ms") - F.min("ts_ms").over(user_day))
+        .distinct()
         .groupBy("day_no", "step")
         .agg(
             F.count("*").alias("users"),
@@ -104,7 +110,7 @@ def ordered_funnel(
 
 
 def _chain_events(
-    visits: DataFrame, window: WindowSpec, first_steps: Iterable[int], step_count: int
+    visits: DataFrame, window: WindowSpec, first_steps: Sequence[int], step_count: int
 ) -> DataFrame:
     """The visits at which a chain of steps advances, for chains from each of ``first_steps``."""
     ts_ms, step = F.col("ts_ms"), F.col("step")

@@ -9,46 +9,63 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import salt_of, spread_join
-from clicktide.runtime import cached, checkpointed
+from clicktide.operators.skew import salt_of, spread_join
+from clicktide.runtime import cached, checkpointed, materialized
 
-# A hub has at least this many edges. Only the largest hubs are split: any further node holds less
-# than one in MAX_HUBS of all edges.
-HUB_DEGREE = 10_000
-MAX_HUBS = 1_000
-_LEVELS_PER_CHECKPOINT = 8
+SHARD_EDGES = 2_000
 
 
-@contextmanager
-def edge_index(
-    edges: DataFrame, hub_degree: int = HUB_DEGREE
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition edges once, and yield a function that joins ``node`` rows to their out-edges.
+@dataclass(frozen=True)
+class Graph:
+    """Nodes with numeric ids, and their out-edges in lists that never move between iterations.
+
+    A hub, such as a home page that links to a third of the site, has many lists, called shards,
+    which lie in different partitions.
 
-    The edges of a hub, such as a home page that links to a third of the site, are dealt out over
-    all partitions, and its ``node`` row is sent to each of them.
+    Attributes:
+        nodes: The given node rows, with their ``id`` and their number of ``shards``.
+        lists: (id, shard, targets) rows.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    degrees = edges.groupBy("src").count().where(F.col("count") >= hub_degree)
-    hubs = [row["src"] for row in degrees.orderBy(F.desc("count")).limit(MAX_HUBS).collect()]
-    is_hub = F.col("src").isin(hubs)
-    shard = F.when(is_hub, salt_of("dst", salts=partitions)).otherwise(0)
-    all_shards = F.sequence(F.lit(0), F.when(is_hub, partitions - 1).otherwise(0))
-    keys = ["src", "_shard"]
-    sharded = edges.withColumn("_shard", shard).repartition(partitions, *keys)
 
-    with cached(sharded.sortWithinPartitions(*keys)) as index:
+    nodes: DataFrame
+    lists: DataFrame
+
+    def send(self, senders: DataFrame, message: Column) -> DataFrame:
+        """(id, weight, message) at the far end of each edge that leaves one of the senders."""
+        shard = F.expr("explode(sequence(0, shards - 1)) AS shard")
+        outgoing = senders.where("shards > 0").select("id", message.alias("message"), shard)
+        along_edges = self.lists.join(outgoing.hint("merge"), ["id", "shard"])
+        return along_edges.selectExpr("inline(targets)", "message")
 
-        def follow(nodes: DataFrame) -> DataFrame:
-            senders = nodes.withColumnRenamed("node", "src")
-            return index.join(senders.withColumn("_shard", F.explode(all_shards)), keys)
 
-        yield follow
+@contextmanager
+def indexed(nodes: DataFrame, edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Graph]:
+    """Build a :class:`Graph` from distinct ``node`` rows and (src, dst, weight) edges among them."""
+    shards = edges.groupBy(F.col("src").alias("node")).agg(
+        F.ceil(F.count("*") / shard_edges).cast("int").alias("shards")
+    )
+    nodes = materialized(
+        nodes.join(shards, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    )
+    # Each side of these joins comes straight from a shuffle, so adaptive execution can split hubs.
+    numbered = edges.join(nodes.selectExpr("node AS src", "id", "shards"), "src").join(
+        nodes.selectExpr("node AS dst", "id AS target"), "dst"
+    )
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = (
+        numbered.withColumn("shard", salt_of("target", F.col("shards")))
+        .repartition(partitions, "id", "shard")
+        .groupBy("id", "shard")
+        .agg(F.collect_list(F.struct(F.col("target").alias("id"), "weight")).alias("targets"))
+        .sortWithinPartitions("id", "shard")
+    )
+    with cached(lists):
+        yield Graph(nodes, lists)
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -68,31 +85,21 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without out-edges shares its score among all nodes. Whatever does not travel along an
     edge is thus spread evenly, and one number per iteration stands for it.
     """
-    edges = checkpointed(edges)
-    nodes = checkpointed(node_weights(edges))
-    node_count = max(nodes.count(), 1)
-    idle = nodes.withColumn("received", F.lit(0.0))
-    state, even_share = idle, 1 / node_count
-
-    def score() -> Column:
-        return F.col("received") * damping + even_share
-
-    with edge_index(edges) as follow:
-        for _ in range(iterations):
-            senders = state.where(F.col("out_weight") > 0).select(
-                "node", (score() / F.col("out_weight")).alias("per_weight")
-            )
-            sent = follow(senders).select(
-                F.col("dst").alias("node"), (F.col("per_weight") * F.col("weight")).alias("received")
-            )
-            state = checkpointed(
-                idle.unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("in_weight", "out_weight", "received")])
-            )
-            travelled = state.agg(F.sum("received")).first()[0] or 0.0
-            even_share = (1 - damping * travelled) / node_count
-    return state.select("node", score().alias("score"), "in_weight", "out_weight")
+    edges = materialized(edges)
+    with indexed(node_weights(edges), edges) as graph:
+        node_count = graph.nodes.count()
+        flow = _Flow(graph)
+        state, score = flow.idle, F.lit(1 / max(node_count, 1))
+        for _ in range(iterations if node_count else 0):
+            travelled = Observation()
+            received = flow.step(state, score / F.col("out_weight"))
+            # Observed in the job's last stage, whose tasks count once even if they are retried.
+            state = checkpointed(received.observe(travelled, F.sum("received").alias("total")))
+            even_share = (1 - damping * travelled.get["total"]) / node_count
+            score = F.col("received") * damping + even_share
+    return graph.nodes.join(state.select("id", score.alias("score")), "id").select(
+        "node", "score", "in_weight", "out_weight"
+    )
 
 
 def absorption_chance(
@@ -102,29 +109,23 @@ def absorption_chance(
 
     The walk takes the (src, dst, weight) moves in proportion to weight; a null ``dst`` ends it.
     """
-    moves = checkpointed(moves)
-    nodes = checkpointed(
-        moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
+    moves = materialized(moves)
+    nodes = (
+        moves.groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("out_weight"))
+        .withColumn("is_goal", is_goal(F.col("node")))
     )
-    goal = is_goal(F.col("node"))
     # Chances flow against the direction of the moves.
-    backward = moves.where(F.col("dst").isNotNull() & ~is_goal(F.col("src"))).select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"
-    )
-    idle = nodes.withColumn("received", F.lit(0.0))
-    chance = F.when(goal, 1.0).otherwise(F.col("received") / F.col("out_weight")).alias("chance")
-    state = idle
-    with edge_index(backward) as follow:
+    backward = moves.where(F.col("dst").isNotNull()).selectExpr("dst AS src", "src AS dst", "weight")
+    chance = F.when(F.col("is_goal"), 1.0).otherwise(F.col("received") / F.col("out_weight"))
+    with indexed(nodes, backward) as graph:
+        flow = _Flow(graph, "is_goal")
+        state = flow.idle
         for _ in range(max_moves):
-            sent = follow(state.select("node", chance).where(F.col("chance") > 0)).select(
-                F.col("dst").alias("node"), (F.col("chance") * F.col("weight")).alias("received")
-            )
-            state = checkpointed(
-                idle.unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("out_weight", "received")])
-            )
-    return state.select("node", "out_weight", chance)
+            state = checkpointed(flow.step(state, chance))
+    return graph.nodes.join(state.select("id", chance.alias("chance")), "id").select(
+        "node", "out_weight", "chance"
+    )
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
@@ -132,61 +133,80 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
 
     ``via`` is the first by name of the nodes one hop nearer. Unreachable nodes have nulls.
     """
-    edges = checkpointed(edges.select("src", "dst"))
-    frontier = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("node"),
-        F.lit(0).alias("distance"),
-        F.lit(None).cast("string").alias("via"),
-    )
-    levels = [frontier]
-    with edge_index(edges) as follow:
-        while not frontier.isEmpty():
-            if len(levels) > _LEVELS_PER_CHECKPOINT:
-                levels = [checkpointed(reduce(DataFrame.union, levels).hint("rebalance"))]
-            frontier = checkpointed(
-                follow(frontier)
-                .groupBy(F.col("dst").alias("node"))
-                .agg((F.min("distance") + 1).alias("distance"), F.min("src").alias("via"))
-                .join(reduce(DataFrame.union, levels), "node", "left_anti")
+    edges = materialized(edges.select("src", "dst", F.lit(1).alias("weight")))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    start_row = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start))
+    least = [F.min(name).alias(name) for name in ("shards", "distance")]
+    with indexed(ends.union(start_row).distinct(), edges) as graph:
+        state = graph.nodes.select("id", "shards", F.when(F.col("node") == start, 0).alias("distance"))
+        for depth in itertools.count():
+            frontier = state.where(F.col("distance") == depth)
+            if frontier.isEmpty():
+                break
+            offers = graph.send(frontier, F.col("distance") + 1).selectExpr("id", "message AS distance")
+            state = checkpointed(
+                state.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*least)
             )
-            levels.append(frontier)
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return nodes.join(reduce(DataFrame.union, levels), "node", "full")
+        # Names stay out of the iterations; one last exchange finds every node's predecessor.
+        reached = graph.nodes.join(state.select("id", "distance"), "id")
+        nearest = materialized(
+            graph.send(reached.where("distance IS NOT NULL"), F.struct("distance", "node"))
+            .groupBy("id")
+            .agg(F.min("message")["node"].alias("via"))
+        )
+    return reached.join(nearest, "id", "left").select(
+        "node", "distance", F.when(F.col("distance") > 0, F.col("via")).alias("via")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for each node of an undirected graph that has an edge to another node.
+    """(node, component, size) for each node of an undirected graph that has an edge to another.
 
-    The label is some node of the component. By randomised contraction (Bögeholz, Brand and Todor,
-    2020), each node merges into the neighbour, itself included, with the least hash. That removes
-    a constant share of the nodes on average, so even a long chain takes a logarithmic number of
-    iterations, and the graph never grows.
+    A component is named after its least node. By randomised contraction (Bögeholz, Brand and
+    Todor, 2020), each node merges into the neighbour, itself included, with the least hash. That
+    removes a constant share of the nodes on average, so even a long chain takes a logarithmic
+    number of iterations, and the graph never grows.
     """
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.stack(F.lit(2), src, dst, dst, src).alias("src", "dst")
-    graph = checkpointed(edges.where(src != dst).select(both_ways).distinct())
+    graph = materialized(edges.where(src != dst).select(both_ways).distinct())
     merges = []
     for seed in itertools.count():
         lots = [F.struct(F.xxhash64(end, F.lit(seed)), end.alias("node")) for end in (src, dst)]
-        merge = checkpointed(
-            graph.groupBy(src.alias("node")).agg(F.min(F.least(*lots))["node"].alias("component"))
+        merge = materialized(
+            graph.groupBy(src.alias("node")).agg(F.min(F.least(*lots))["node"].alias("label"))
         )
         merges.append(merge)
         contracted = _relabel(_relabel(graph, merge, "src"), merge, "dst")
-        graph = checkpointed(contracted.where(src != dst).distinct())
+        graph = materialized(contracted.where(src != dst).distinct())
         if graph.isEmpty():
             break
     labels = merges.pop()
     while merges:
-        labels = checkpointed(_relabel(merges.pop(), labels, "component"))
-    return labels
+        labels = materialized(_relabel(merges.pop(), labels, "label"))
+    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return spread_join(labels, names, ["label"], spread_by="node").drop("label")
+
+
+class _Flow:
+    """Passes a number along all edges, times their weight, and adds up what each node receives."""
+
+    def __init__(self, graph: Graph, *carried: str) -> None:
+        columns = ["shards", "out_weight", *carried]
+        self.idle = graph.nodes.select("id", *columns, F.lit(0.0).alias("received"))
+        self._graph = graph
+        self._merged = [F.max(name).alias(name) for name in columns]
+        self._merged.append(F.sum("received").alias("received"))
+
+    def step(self, state: DataFrame, value: Column) -> DataFrame:
+        sent = self._graph.send(state, value).selectExpr("id", "message * weight AS received")
+        return self.idle.unionByName(sent, allowMissingColumns=True).groupBy("id").agg(*self._merged)
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     # Both sides come straight from a shuffle, so adaptive execution can split a hot node's rows.
-    lookup = labels.toDF(column, "_label")
     return (
-        rows.join(lookup, column, "left")
+        rows.join(labels.toDF(column, "_label"), column, "left")
         .withColumn(column, F.coalesce("_label", column))
         .select(rows.columns)
     )

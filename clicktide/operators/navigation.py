@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.web import is_checkout
 from clicktide.operators.graphs import absorption_chance
-from clicktide.operators.joins import spread_join
+from clicktide.operators.skew import spread_join
 from clicktide.operators.sessions import IDLE_GAP_MS
 from clicktide.operators.tallies import of_pages, of_users
 from clicktide.operators.timeline import with_neighbours
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 
 def linked_views(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
@@ -49,7 +49,7 @@ def landing_and_exit_pages(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> Data
 
 def page_transitions(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     """Per pair of different pages: moves, their users and their share of all moves away."""
-    moves = checkpointed(
+    moves = materialized(
         linked_views(events, gap_ms)
         .where(F.col("url") != F.col("next_url"))
         .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))

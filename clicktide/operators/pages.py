@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import floor_mean, wide_sum
+from clicktide.functions.measures import exact_total, floor_mean, summable_parts
 from clicktide.functions.times import day_key, hour_key
-from clicktide.functions.web import site_sections
+from clicktide.functions.web import path_segments
 from clicktide.operators.percentiles import exact_percentiles
 from clicktide.operators.ranking import top_per_group
 from clicktide.operators.tallies import mean_duration, of_pages, of_users
@@ -68,7 +68,13 @@ def section_stats(events: DataFrame, max_depth: int = 2) -> DataFrame:
     keys = ["day_no", "section", "depth"]
 
     def by_section(rows: DataFrame, url: str) -> DataFrame:
-        return rows.select("*", F.posexplode(site_sections(F.col(url), max_depth)).alias("depth", "section"))
+        deepest = F.least(F.size("segments"), F.lit(max_depth))
+        section = F.concat(F.lit("/"), F.array_join(F.slice("segments", 1, F.col("depth")), "/"))
+        return (
+            rows.withColumn("segments", path_segments(F.col(url)))
+            .withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+            .withColumn("section", section)
+        )
 
     pages = (
         by_section(_views_per(events, "day_no"), "url")
@@ -99,10 +105,11 @@ def dwell_percentiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99))
     visits = of_pages(events).select(
         F.col("page_url").alias("url"), F.when(duration >= 0, duration).alias("known")
     )
+    total = exact_total(summable_parts(F.col("known")))
     totals = visits.groupBy("url").agg(
         F.count("known").alias("known_count"),
         F.count_if(F.col("known").isNull()).alias("unknown_count"),
-        floor_mean(wide_sum("known"), F.count("known")).alias("avg_duration"),
+        floor_mean(total, F.count("known")).alias("avg_duration"),
     )
     names = {percent: f"p{percent}_ms" for percent in percents}
     return totals.join(exact_percentiles(visits, "url", "known", names), "url", "left")

@@ -20,29 +20,27 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, names: Mapping[int,
     ignored. A histogram with logarithmic bands finds the band that holds each percentile, and only
     the distinct values of those bands are put in order.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(key, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.floor(F.log2(F.col(value) + 1.0) * _BANDS_PER_DOUBLING))
-    )
+    band = F.floor(F.log2(F.col(value) + 1.0) * _BANDS_PER_DOUBLING)
+    banded = rows.where(F.col(value).isNotNull()).withColumn("band", band)
 
     def reaches(rows_so_far: str, percent: int) -> Column:
         return F.col(rows_so_far) * 100 >= F.col("total") * percent
 
-    per_key = Window.partitionBy(key)
+    so_far = Window.partitionBy(key).orderBy("band")
+    whole_key = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (
-        counts.groupBy(key, "band")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("total", F.sum("rows").over(per_key))
-        .withColumn("through", F.sum("rows").over(per_key.orderBy("band")))
+        banded.groupBy(key, "band")
+        .agg(F.count("*").alias("rows"))
+        .withColumns({"total": F.sum("rows").over(whole_key), "through": F.sum("rows").over(so_far)})
         .withColumn("below", F.col("through") - F.col("rows"))
         .where(reduce(or_, [reaches("through", p) & ~reaches("below", p) for p in names]))
         .select(key, "band", "total", "below")
     )
     in_band = Window.partitionBy(key, "band").orderBy(value)
     return (
-        counts.join(bands, [key, "band"])
+        banded.groupBy(key, "band", value)
+        .agg(F.count("*").alias("rows"))
+        .join(bands, [key, "band"])
         .withColumn("through", F.col("below") + F.sum("rows").over(in_band))
         .groupBy(key)
         .agg(

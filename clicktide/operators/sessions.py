@@ -1,8 +1,8 @@
 """Visits: runs of one user's events in which no pause is longer than the idle gap.
 
-Events that share a slice of time as long as the gap cannot be in different sessions. They are
-combined into one span by a plain aggregation, and only the spans, at most 48 per user and day for
-the usual gap, are put in order.
+Events that share a slice of time as long as the gap cannot be in different sessions. A hot user's
+events are therefore combined into spans by a plain aggregation, and only the spans, at most 48 a
+day for the usual gap, are put in order.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE_MS
+from clicktide.operators.skew import HOT_ROWS, by_key_size
 from clicktide.operators.tallies import of_users
 from clicktide.operators.timeline import time_slice
 
@@ -38,34 +39,48 @@ def with_session_number(spans: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFram
     )
 
 
-def user_sessions(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+def user_sessions(
+    events: DataFrame, gap_ms: int = IDLE_GAP_MS, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """One row per session of enriched events, with its size, entry, exit and funnel depth."""
-    url = F.col("page_url")
-    page_spans = (
-        of_users(events)
-        .groupBy("user_id", time_slice(gap_ms).alias("slice"), url)
-        .agg(
-            F.min("ts_ms").alias("start_ms"),
-            F.max("ts_ms").alias("end_ms"),
-            F.count("*").alias("events"),
-            F.max("step").alias("step"),
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return _describe_sessions(with_session_number(part, gap_ms))
+
+    def hot(part: DataFrame) -> DataFrame:
+        numbers = with_session_number(activity_spans(part, gap_ms=gap_ms), gap_ms)
+        pages = _page_spans(part.withColumn("slice", time_slice(gap_ms)), "slice")
+        return _describe_sessions(
+            pages.join(numbers.select("user_id", "slice", "session_no"), ["user_id", "slice"])
         )
+
+    instants = of_users(events).withColumns(dict.fromkeys(["start_ms", "end_ms"], F.col("ts_ms")))
+    return by_key_size(instants, "user_id", ordinary, hot, hot_rows)
+
+
+def _page_spans(spans: DataFrame, within: str) -> DataFrame:
+    return spans.groupBy("user_id", within, "page_url").agg(
+        *_extent(), F.sum("events").alias("events"), F.max("step").alias("step")
     )
-    numbers = with_session_number(activity_spans(events, gap_ms=gap_ms), gap_ms)
 
+
+def _describe_sessions(numbered: DataFrame) -> DataFrame:
     def visit(time: str) -> Column:
-        return F.when(url.isNotNull(), F.struct(time, url))
+        return F.when(F.col("page_url").isNotNull(), F.struct(time, "page_url"))
 
     return (
-        page_spans.join(numbers.select("user_id", "slice", "session_no"), ["user_id", "slice"])
+        _page_spans(numbered, "session_no")
         .groupBy("user_id", "session_no")
         .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
+            *_extent(),
             F.sum("events").alias("events"),
-            F.count_distinct(url).alias("pages"),
+            F.count("page_url").alias("pages"),
             F.min(visit("start_ms"))["page_url"].alias("entry_url"),
             F.max(visit("end_ms"))["page_url"].alias("exit_url"),
             F.max("step").alias("max_step"),
         )
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]

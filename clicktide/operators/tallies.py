@@ -12,18 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import WIDE_TOTAL, floor_mean, wide_sum
+from clicktide.functions.measures import exact_total, floor_mean, summable_parts
 from clicktide.functions.times import DAY_MS, HOUR_MS, on_calendar, period_number, wall_clock_ms
 from clicktide.functions.web import funnel_step
 from clicktide.settings import DEFAULTS, Settings
 
-DIMENSION_TYPES = {"day_no": "bigint", "hour_no": "bigint", "user_id": "string", "page_url": "string"}
+# The event columns that tallies are made from.
+TALLY_INPUTS = ("user_id", "event_type", "page_url", "ts_ms", "duration_ms")
+
+DIMENSION_TYPES = {
+    "day_no": "bigint",
+    "hour_no": "bigint",
+    "user_id": "string",
+    "page_url": "string",
+}
+
+# The known dwell time, in parts that can be added up without overflow.
+DWELL_PARTS = ("dwell_low", "dwell_middle", "dwell_high")
 
 # Each measure's type, and the aggregate that merges several tallies into one.
 MEASURES = {
     "events": ("bigint", F.sum),
     "views": ("bigint", F.sum),
-    "dwell_sum": (WIDE_TOTAL, wide_sum),
+    **dict.fromkeys(DWELL_PARTS, ("bigint", F.sum)),
     "dwell_count": ("bigint", F.sum),
     "first_ts_ms": ("bigint", F.min),
     "last_ts_ms": ("bigint", F.max),
@@ -50,7 +61,7 @@ def tally_columns(settings: Settings) -> dict[str, Column]:
         "hour_no": period_number(clock, HOUR_MS),
         "events": F.lit(1),
         "views": views,
-        "dwell_sum": F.greatest(duration, F.lit(0)),
+        **dict(zip(DWELL_PARTS, summable_parts(F.greatest(duration, F.lit(0))), strict=True)),
         "dwell_count": F.when(duration >= 0, 1).otherwise(0),
         "first_ts_ms": ts_ms,
         "last_ts_ms": ts_ms,
@@ -72,7 +83,7 @@ def merged(*measures: str) -> list[Column]:
 
 def mean_duration() -> Column:
     """The aggregate ``avg_duration``: the mean known dwell time, rounded down; null if none."""
-    return floor_mean(wide_sum("dwell_sum"), F.sum("dwell_count")).alias("avg_duration")
+    return floor_mean(exact_total(DWELL_PARTS), F.sum("dwell_count")).alias("avg_duration")
 
 
 def of_users(events: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
-"""Order-dependent work on each key's events without putting a key's events in one task.
+"""Order-dependent work on each key's events that never puts a hot key's events in one task.
 
-A window per user stalls on a shared id such as that of signed-out visitors. These operators order
-rows within (key, slice of time) and hand on at most two rows per slice to connect the slices.
-All take the time from ``ts_ms``.
+A window per user stalls on a shared id such as that of signed-out visitors. For such keys these
+operators order rows within slices of time, and hand on at most two rows per slice to connect the
+slices. All take the time from ``ts_ms``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE_MS, period_number
+from clicktide.operators.skew import HOT_ROWS, by_key_size
+from clicktide.runtime import materialized
 
-SLICE_MS = 10 * MINUTE_MS
+SLICE_MS = 2 * MINUTE_MS
 
 
 def time_slice(slice_ms: int = SLICE_MS) -> Column:
@@ -23,92 +25,105 @@ def time_slice(slice_ms: int = SLICE_MS) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, key: str, tie_breakers: Sequence[str], slice_ms: int = SLICE_MS
+    rows: DataFrame, key: str, tie_breakers: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Add ``previous`` and ``next``: time and tie breakers of the key's adjacent rows, or null.
+    """The distinct (key, ts_ms, tie breakers) rows, each with the key's adjacent ones.
 
-    No two rows of a key may agree in time and tie breakers.
+    ``previous`` and ``next`` are structs of time and tie breakers, and null at the two ends.
     """
     order = ["ts_ms", *tie_breakers]
     here = F.struct(*order)
-    in_slice = Window.partitionBy(key, time_slice(slice_ms)).orderBy(*order)
-    linked = rows.withColumns(
-        {"previous": F.lag(here).over(in_slice), "next": F.lead(here).over(in_slice)}
-    )
-    complete = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    across_slices = Window.partitionBy(key).orderBy(*order)
-    slice_ends = linked.where(~complete).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(here).over(across_slices)),
-            "next": F.coalesce("next", F.lead(here).over(across_slices)),
-        }
-    )
-    return linked.where(complete).unionByName(slice_ends)
+    in_key = Window.partitionBy(key).orderBy(*order)
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(here).over(window), "next": F.lead(here).over(window)}
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.repartition(key).distinct().withColumns(neighbours(in_key))
+
+    def hot(part: DataFrame) -> DataFrame:
+        in_slice = Window.partitionBy(key, time_slice()).orderBy(*order)
+        linked = part.distinct().withColumns(neighbours(in_slice))
+        complete = F.col("previous").isNotNull() & F.col("next").isNotNull()
+        slice_ends = linked.where(~complete).withColumns(
+            {side: F.coalesce(side, other_end) for side, other_end in neighbours(in_key).items()}
+        )
+        return linked.where(complete).unionByName(slice_ends)
+
+    return by_key_size(rows.select(key, *order), key, ordinary, hot, hot_rows)
 
 
 def asof_join(
-    probes: DataFrame, marks: DataFrame, key: str, forward: bool = False, slice_ms: int = SLICE_MS
+    probes: DataFrame, marks: DataFrame, key: str, forward: bool = False, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Add ``mark`` to each probe: the key's latest mark at or before it, as a struct, or null.
 
     With ``forward`` it is the earliest mark at or after the probe. A key may have only one mark
     per millisecond.
     """
-    position = -F.col("ts_ms") if forward else F.col("ts_ms")
-    place = {"_position": position, "_slice": period_number(position, slice_ms)}
-    payload = F.struct(*[column for column in marks.columns if column != key])
-    timeline = (
-        probes.withColumns({**place, "_is_probe": F.lit(True)})
-        .unionByName(
-            marks.withColumns({**place, "_is_probe": F.lit(False), "mark": payload}).select(
-                key, *place, "_is_probe", "mark"
-            ),
-            allowMissingColumns=True,
-        )
+    payload = F.struct(*[column for column in marks.columns if column != key]).alias("mark")
+    merged = probes.unionByName(marks.select(key, "ts_ms", payload), allowMissingColumns=True)
+    timeline = materialized(merged).withColumns(
+        {"_position": F.col("ts_ms") * (-1 if forward else 1), "_is_probe": F.isnull("mark")}
     )
     latest_mark = F.last("mark", ignorenulls=True)
 
-    slices = timeline.groupBy(key, "_slice").agg(
-        F.max_by("mark", F.when(~F.col("_is_probe"), F.col("_position"))).alias("mark")
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select(key, "_slice", latest_mark.over(earlier).alias("_carried"))
+    def answered_within(part: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("_position", "_is_probe")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumn("mark", latest_mark.over(so_far)).where("_is_probe")
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return answered_within(part, key).select(*probes.columns, "mark")
+
+    def hot(part: DataFrame) -> DataFrame:
+        sliced = part.withColumn("_slice", period_number(F.col("_position"), SLICE_MS))
+        last_of_slice = F.max_by("mark", F.when(~F.col("_is_probe"), F.col("_position")))
+        in_order = Window.partitionBy(key).orderBy("_slice")
+        from_earlier = latest_mark.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        carried = (
+            sliced.groupBy(key, "_slice")
+            .agg(last_of_slice.alias("mark"))
+            .select(key, "_slice", from_earlier.alias("_carried"))
+        )
+        return (
+            answered_within(sliced, key, "_slice")
+            .join(carried, [key, "_slice"])
+            .select(*probes.columns, F.coalesce("mark", "_carried").alias("mark"))
+        )
 
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy("_position", "_is_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("mark", latest_mark.over(so_far))
-        .where("_is_probe")
-        .join(carried, [key, "_slice"])
-        .select(*probes.columns, F.coalesce("mark", "_carried").alias("mark"))
-    )
+    return by_key_size(timeline, key, ordinary, hot, hot_rows)
 
 
-def trailing_counts(rows: DataFrame, key: str, span_ms: int, slice_ms: int = SLICE_MS) -> DataFrame:
+def trailing_counts(rows: DataFrame, key: str, span_ms: int, hot_rows: int = HOT_ROWS) -> DataFrame:
     """For each key and time t that occurs: its ``rows`` at t and ``trailing`` in (t - span, t].
 
-    The last ``span_ms`` of a slice are repeated in the next one. The count is the difference of
-    two running totals, since a sliding frame would add up the whole span again for every row.
+    The count is the difference of two running totals, since a sliding frame would add up the whole
+    span again for every row. For a hot key, the end of each slice is repeated in the next one.
     """
-    slice_ms = max(slice_ms, span_ms)
-    own_slice = time_slice(slice_ms)
-    reached_slice = period_number(F.col("ts_ms") + span_ms - 1, slice_ms)
-    instants = (
-        rows.groupBy(key, "ts_ms")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("_slice", F.explode(F.sequence(own_slice, reached_slice)))
-    )
 
-    def total_until(offset_ms: int) -> Column:
-        window = Window.partitionBy(key, "_slice").orderBy("ts_ms")
-        total = F.sum("rows").over(window.rangeBetween(Window.unboundedPreceding, offset_ms))
-        return F.coalesce(total, F.lit(0))
+    def instants(part: DataFrame) -> DataFrame:
+        return part.groupBy(key, "ts_ms").agg(F.count("*").alias("rows"))
 
-    return (
-        instants.withColumn("trailing", total_until(0) - total_until(-span_ms))
-        .where(F.col("_slice") == own_slice)
-        .drop("_slice")
-    )
+    def trailing(*group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy("ts_ms")
+        now, before = (
+            F.sum("rows").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+            for offset in (0, -span_ms)
+        )
+        return now - F.coalesce(before, F.lit(0))
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return instants(part.repartition(key)).withColumn("trailing", trailing(key))
+
+    def hot(part: DataFrame) -> DataFrame:
+        last_slice = period_number(F.col("ts_ms") + span_ms - 1, SLICE_MS)
+        return (
+            instants(part)
+            .withColumn("_slice", F.explode(F.sequence(time_slice(), last_slice)))
+            .withColumn("trailing", trailing(key, "_slice"))
+            .where(F.col("_slice") == time_slice())
+            .drop("_slice")
+        )
+
+    return by_key_size(rows.select(key, "ts_ms"), key, ordinary, hot, hot_rows)

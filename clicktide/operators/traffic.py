@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions import times
 from clicktide.functions.times import day_key, hour_key, period_number
-from clicktide.operators.tallies import condense, mean_duration, of_users
+from clicktide.operators.tallies import DWELL_PARTS, condense, mean_duration, of_users
 
 # Time zone rules before 1900 are guesswork, and a shifted clock must stay within year 9999.
 _ZONED_DATES = (date(1900, 1, 1), date(9998, 12, 31))
@@ -82,7 +82,7 @@ def event_type_stats(events: DataFrame) -> DataFrame:
 
 def traffic_rollup(events: DataFrame) -> DataFrame:
     """Views, visitors and mean dwell time per hour, day, week, month and overall, in one scan."""
-    measures = ["views", "dwell_sum", "dwell_count"]
+    measures = ["views", *DWELL_PARTS, "dwell_count"]
     day_no = period_number(F.col("hour_no"), 24)
     periods = {
         "hour": F.col("hour_no"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import wide_sum
+from clicktide.functions.measures import exact_total
 from clicktide.functions.times import MINUTE_MS, day_key
 from clicktide.operators.graphs import connected_components
-from clicktide.operators.joins import spread_join
-from clicktide.operators.tallies import merged, of_pages, of_users
+from clicktide.operators.skew import spread_join
+from clicktide.operators.tallies import DWELL_PARTS, merged, of_pages, of_users
 from clicktide.operators.timeline import trailing_counts
-from clicktide.runtime import checkpointed
+from clicktide.runtime import materialized
 
 
 def user_activity(events: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def user_activity(events: DataFrame) -> DataFrame:
         .agg(
             *merged("events", "first_ts_ms", "last_ts_ms"),
             F.bit_count(F.bit_or(hour_bit)).alias("active_hours"),
-            wide_sum("dwell_sum").try_cast("bigint").alias("dwell_ms"),
+            exact_total(DWELL_PARTS).try_cast("bigint").alias("dwell_ms"),
             F.max("step").alias("max_step"),
         )
         .withColumn("day_no", day_key(F.col("day_no")))
@@ -98,28 +98,22 @@ def linked_visitors(events: DataFrame, public_above: int = 10) -> DataFrame:
     """
     has_device = (F.col("ip_address") != "") & (F.col("user_agent") != "")
     device = F.when(has_device, F.struct("ip_address", "user_agent")).alias("device")
-    seen = checkpointed(of_users(events).select("user_id", device).distinct())
+    seen = materialized(of_users(events).select("user_id", device).distinct())
     users = seen.groupBy("user_id").agg(F.count("device").alias("devices"))
     usage = seen.where(F.col("device").isNotNull())
     private_users = users.where(F.col("devices") <= public_above).select("user_id")
-    private_devices = usage.groupBy("device").count().where(F.col("count") <= public_above)
+    shared_devices = usage.groupBy("device").count().where(F.col("count").between(2, public_above))
 
-    private = checkpointed(spread_join(usage, private_users, ["user_id"], spread_by="device"))
-    private = spread_join(private, private_devices.where("count > 1"), ["device"], "user_id")
+    sharing = materialized(spread_join(usage, shared_devices, ["device"], spread_by="user_id"))
     # Tying each user to the device's first user connects them all without forming every pair.
-    links = private.select(
+    links = spread_join(sharing, private_users, ["user_id"], spread_by="device").select(
         F.col("user_id").alias("src"),
         F.min("user_id").over(Window.partitionBy("device")).alias("dst"),
     )
-
     members = connected_components(links).withColumnRenamed("node", "user_id")
-    groups = members.groupBy("component").agg(
-        F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = spread_join(members, groups, ["component"], spread_by="user_id")
-    return users.join(grouped, "user_id", "left").select(
+    return users.join(members, "user_id", "left").select(
         "user_id",
-        F.coalesce("group_id", "user_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("component", "user_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
         "devices",
     )

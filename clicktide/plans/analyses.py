@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.funnels import funnel_stats, with_conversion_rate
 from clicktide.operators.pages import page_stats, top_pages_per_hour
 from clicktide.operators.retention import retention_matrix, with_retention_rate
+from clicktide.operators.tallies import DWELL_PARTS
 from clicktide.operators.traffic import daily_stats, hourly_stats
 from clicktide.operators.users import user_activity
 from clicktide.settings import Settings
@@ -56,7 +57,7 @@ DAILY = Analysis(
     result_store.DAILY_STATS,
     lambda tallies, _: daily_stats(tallies),
     dimensions=("day_no", "user_id"),
-    measures=("views", "events", "dwell_sum", "dwell_count"),
+    measures=("views", "events", *DWELL_PARTS, "dwell_count"),
     backup_values=("pv", "uv"),
     essential=True,
 )
@@ -65,7 +66,7 @@ PAGE = Analysis(
     result_store.PAGE_STATS,
     lambda tallies, _: page_stats(tallies),
     dimensions=("day_no", "page_url", "user_id"),
-    measures=("views", "dwell_sum", "dwell_count"),
+    measures=("views", *DWELL_PARTS, "dwell_count"),
     requires=("page_url",),
     backup_values=("pv",),
     essential=True,
@@ -150,7 +151,7 @@ USER_ACTIVITY = Analysis(
     ),
     lambda tallies, _: user_activity(tallies),
     dimensions=("day_no", "hour_no", "user_id"),
-    measures=("events", "first_ts_ms", "last_ts_ms", "dwell_sum", "step"),
+    measures=("events", "first_ts_ms", "last_ts_ms", *DWELL_PARTS, "step"),
     backup_values=("events", "active_hours"),
 )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import DAILY, HOURLY, PAGE, Analysis
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.runtime import cached, in_parallel, materialized
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.cell_dump import decode_cells
 from clicktide.sources.day_tables import TableLayout
@@ -66,7 +66,7 @@ def merge_events(
             before = stored.select(
                 "row_key", _first_of(stored, "pv").alias("old_pv"), F.lit("replaced").alias("action")
             )
-            changes = checkpointed(
+            changes = materialized(
                 fresh.select("row_key").join(before, "row_key", "left").fillna({"action": "inserted"})
             )
             table.upsert(fresh)

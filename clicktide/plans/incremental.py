@@ -8,6 +8,7 @@ cost nothing until a late event touches them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -26,7 +27,7 @@ from clicktide.sources.result_store import ResultStore
 
 
 class IncrementalTables:
-    """The tables of some analyses in an output folder, with the ledger that they derive from."""
+    """The tables of some analyses in an output folder, with the ledgers that they derive from."""
 
     def __init__(
         self,
@@ -35,14 +36,12 @@ class IncrementalTables:
         settings: Settings = DEFAULTS,
     ) -> None:
         self.store = ResultStore(output)
-        self._analyses = analyses
         self._settings = settings
-        self._dimensions = dimensions_of(analyses)
-        self._measures = measures_of(analyses)
-        columns = [f"{name} {DIMENSION_TYPES[name]}" for name in self._dimensions]
-        columns += [f"{name} {MEASURES[name][0]}" for name in self._measures]
-        name = "-".join(sorted(analysis.name for analysis in analyses))
-        self._ledger = Ledger(output / "ledgers", TableLayout(name, ", ".join([*columns, "day string"])))
+        # Tallies by user are far fewer than those by user and page, so each grain has its ledger.
+        grains = defaultdict(list)
+        for analysis in analyses:
+            grains[frozenset(analysis.dimensions) - {"hour_no"}].append(analysis)
+        self._ledgers = {_ledger_for(group, output / "ledgers"): group for group in grains.values()}
 
     def apply(self, events: DataFrame, load: int) -> list[str]:
         """Merge a load of events into the tables and return the days that it touched.
@@ -53,23 +52,36 @@ class IncrementalTables:
 
     def apply_tallies(self, tallies: DataFrame, load: int) -> list[str]:
         """As :meth:`apply`, for events that already have their tally columns."""
-        counts = reduce(or_, [analysis.counts_event() for analysis in self._analyses])
-        condensed = condense(tallies.where(counts), self._dimensions, self._measures)
-        touched = self._ledger.record(condensed.withColumn("day", day_key(F.col("day_no"))), load)
-        if touched:
-            refreshes = [partial(self._refresh, analysis, touched) for analysis in self._analyses]
-            in_parallel(self._ledger.spark, refreshes)
-        return touched
+        updates = [partial(self._update, ledger, tallies, load) for ledger in self._ledgers]
+        return sorted(set().union(*in_parallel(self.store.folder.spark, updates)))
 
     def read(self, analysis: Analysis) -> DataFrame:
         """The current rows of one table."""
         return self.store.table(analysis.layout).figures()
 
-    def _refresh(self, analysis: Analysis, touched: list[str]) -> None:
+    def _update(self, ledger: Ledger, tallies: DataFrame, load: int) -> list[str]:
+        analyses = self._ledgers[ledger]
+        counts = reduce(or_, [analysis.counts_event() for analysis in analyses])
+        condensed = condense(tallies.where(counts), dimensions_of(analyses), measures_of(analyses))
+        touched = ledger.record(condensed.withColumn("day", day_key(F.col("day_no"))), load)
+        if touched:
+            in_parallel(
+                ledger.spark,
+                [partial(self._refresh, analysis, ledger, touched) for analysis in analyses],
+            )
+        return touched
+
+    def _refresh(self, analysis: Analysis, ledger: Ledger, touched: list[str]) -> None:
         reach = self._settings.retention_days if analysis.looks_ahead else 0
         affected = days_around(touched, before=reach)
-        tallies = self._ledger.read(days_around(affected, after=reach))
-        rows = analysis.compute(tallies, self._settings)
+        rows = analysis.compute(ledger.read(days_around(affected, after=reach)), self._settings)
         if reach:
             rows = rows.where(F.col(analysis.layout.day).isin(affected))
         self.store.table(analysis.layout).replace_days(rows)
+
+
+def _ledger_for(analyses: Sequence[Analysis], parent: Folder) -> Ledger:
+    columns = [f"{name} {DIMENSION_TYPES[name]}" for name in dimensions_of(analyses)]
+    columns += [f"{name} {MEASURES[name][0]}" for name in measures_of(analyses)]
+    name = "-".join(sorted(analysis.name for analysis in analyses))
+    return Ledger(parent, TableLayout(name, ", ".join([*columns, "day string"])))

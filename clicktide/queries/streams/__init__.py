@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.operators.tallies import TALLY_INPUTS
 from clicktide.plans import analyses
 from clicktide.plans.incremental import IncrementalTables
 from clicktide.runtime import work_folder
 from clicktide.sources.dataset import read_table
-from clicktide.sources.filesystem import Folder
 from clicktide.streaming.collector import LiveCollector
-from clicktide.streaming.feeds import StreamJob
 from clicktide.streaming.log_tables import LiveLogTables
 from clicktide.streaming.replay import replay_log, replay_table
 from clicktide.streaming.resends import ResendFilter
@@ -21,7 +20,7 @@ def collect_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log that the continuous collector builds from both kinds of request."""
     work = work_folder(spark, "live-collector")
     collector = LiveCollector(work)
-    _replay(data_dir, "collector_requests", collector, work)
+    replay_table(read_table(spark, data_dir, "collector_requests"), collector, work)
     return collector.read()
 
 
@@ -57,7 +56,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of visits, which late events extend and join."""
     work = work_folder(spark, "live-sessions")
     sessions = LiveSessions(work)
-    _replay(data_dir, "log_events", sessions, work)
+    replay_table(_counted_feed(spark, data_dir), sessions, work)
     return sessions.read()
 
 
@@ -65,16 +64,16 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event feed without the copies that clients sent again."""
     work = work_folder(spark, "live-resends")
     first_arrivals = ResendFilter(work)
-    _replay(data_dir, "log_events", first_arrivals, work)
+    replay_table(read_table(spark, data_dir, "log_events"), first_arrivals, work)
     return first_arrivals.read()
 
 
 def _live_table(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, f"live-{analysis.name}")
     tables = IncrementalTables(work, [analysis])
-    _replay(data_dir, "log_events", tables, work)
+    replay_table(_counted_feed(spark, data_dir), tables, work)
     return tables.read(analysis)
 
 
-def _replay(data_dir: str, table: str, job: StreamJob, work: Folder) -> None:
-    replay_table(read_table(work.spark, data_dir, table), table, job, work)
+def _counted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_events").select(*TALLY_INPUTS, "received_at")

@@ -46,10 +46,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write the rows to a new Parquet folder and read them back."""
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def materialized(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but as Parquet, for large results that are read in several ways.
+
+    Readers then fetch only their columns, and Spark knows the true size when it plans joins.
+    """
+    path = (work_folder(rows.sparkSession, "step") / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -6,8 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
-from clicktide.sources.dataset import SCHEMAS
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import TEXT_OPTIONS, with_origin
 
@@ -22,9 +22,11 @@ class StreamJob(Protocol):
         """Take in one batch."""
 
 
-def table_feed(folder: Folder, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The Parquet files that appear in a folder, with the fixed schema of a data set's table."""
-    return _reader(folder, batch_bytes).schema(SCHEMAS[table]).parquet(folder.path)
+def table_feed(
+    folder: Folder, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder."""
+    return _reader(folder, batch_bytes).schema(schema).parquet(folder.path)
 
 
 def log_feed(logs: Folder, batch_bytes: int = BATCH_BYTES) -> DataFrame:

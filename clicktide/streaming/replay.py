@@ -16,15 +16,13 @@ from clicktide.sources.log_folders import append_lines
 from clicktide.streaming.feeds import StreamJob, log_feed, start, table_feed
 
 
-def replay_table(
-    rows: DataFrame, table: str, job: StreamJob, folder: Folder, deliveries: int = 2
-) -> None:
-    """Replay rows of a data set's table by ``received_at``, with the feed inside ``folder``."""
+def replay_table(rows: DataFrame, job: StreamJob, folder: Folder, deliveries: int = 2) -> None:
+    """Replay rows by ``received_at``, with the feed inside ``folder``."""
     feed = (folder / "feed").create()
     arrival = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
     for delivery in _in_order(rows, arrival, deliveries):
         delivery.write.mode("append").parquet(feed.path)
-        start(table_feed(feed, table), job, folder / "checkpoint").awaitTermination()
+        start(table_feed(feed, rows.schema), job, folder / "checkpoint").awaitTermination()
 
 
 def replay_log(lines: DataFrame, job: StreamJob, folder: Folder, deliveries: int = 2) -> None:

@@ -32,7 +32,8 @@ class ResendFilter:
             .select(utc_day_key(F.col("ts_ms")).alias("day"), *EVENT_COLUMNS)
         )
         logged = self._log.read_before(load, self._log.days_of(dated))
-        arrivals = dated.distinct().withColumn("fingerprint", F.unhex(F.sha2(event_line(), 256)))
+        fingerprint = F.unhex(F.sha2(event_line(), 256))
+        arrivals = dated.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
         self._log.record(arrivals.join(logged, "fingerprint", "left_anti"), load)
 
     def read(self) -> DataFrame:
