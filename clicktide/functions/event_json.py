@@ -7,17 +7,17 @@ cut toward zero, or strings of digits; a blank string is null. Any other value s
 Every text is parsed once with all fields as strings, which settles nearly all events. That parse
 cannot tell ``12.5`` from ``"12.5"``, nor an object from a string that looks like one, so the few
 events with such values are parsed a second time as VARIANT, which keeps their JSON types.
+
+The rules for the eight fields take and return SQL text, so that they serve both a line's columns
+and the elements of a posted array. ``strings`` and ``variants`` name the results of the two parses.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.functions.text import is_blank
+from clicktide.functions.text import BLANK_PATTERN
 
 # The JSON keys of an event, in the order in which they are written, and their columns.
 TEXT_FIELDS = {
@@ -36,6 +36,7 @@ EVENT_SCHEMA = ", ".join(
     f"{column} {'string' if key in TEXT_FIELDS else 'bigint'}" for key, column in FIELDS.items()
 )
 
+_INTEGER_PATTERN = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 _BROKEN = "_broken"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -66,49 +67,48 @@ def parse_objects(text: Column, field_type: str) -> Column:
     return F.from_json(text, f"array<struct<{_fields_as(field_type)}>>", _STRICT_JSON)
 
 
-def needs_types(strings: Column) -> Column:
-    """Whether an event parsed as strings has a value whose meaning depends on its JSON type."""
-    doubts = [_looks_nested(strings[key]) for key in TEXT_FIELDS]
+def needs_types(strings: str) -> str:
+    """Whether an event has a value whose meaning depends on its JSON type."""
+    doubts = [_looks_nested(f"{strings}.{key}") for key in TEXT_FIELDS]
     doubts += [
-        strings[key].isNotNull() & strings[key].try_cast("bigint").isNull() for key in NUMBER_FIELDS
+        f"({strings}.{key} IS NOT NULL AND try_cast({strings}.{key} AS bigint) IS NULL)"
+        for key in NUMBER_FIELDS
     ]
-    return reduce(or_, doubts)
+    return " OR ".join(doubts)
 
 
-def typed_event(strings: Column, variants: Column) -> Column:
+def typed_event(strings: str, variants: str) -> str:
     """The eight event columns as a struct. ``variants`` may be null unless :func:`needs_types`."""
-    return F.struct(
-        *[strings[key].alias(column) for key, column in TEXT_FIELDS.items()],
-        *[_number(strings[key], variants[key]).alias(name) for key, name in NUMBER_FIELDS.items()],
-    )
+    columns = [f"{strings}.{key} AS {column}" for key, column in TEXT_FIELDS.items()]
+    columns += [
+        f"""CASE
+            WHEN {strings}.{key} RLIKE r'{_INTEGER_PATTERN}'
+                THEN try_cast({strings}.{key} AS bigint)
+            WHEN schema_of_variant({variants}.{key}) RLIKE '^(DECIMAL|DOUBLE)'
+                THEN try_cast({variants}.{key} AS bigint)
+        END AS {column}"""
+        for key, column in NUMBER_FIELDS.items()
+    ]
+    return f"struct({', '.join(columns)})"
 
 
-def fields_fit(strings: Column, variants: Column, event: Column) -> Column:
+def fields_fit(strings: str, variants: str, event: str) -> str:
     """Whether every value suited its field when :func:`typed_event` made ``event``."""
     checks = [
-        F.when(_looks_nested(strings[key]), _is_string(variants[key])).otherwise(True)
+        f"if({_looks_nested(f'{strings}.{key}')},"
+        f" schema_of_variant({variants}.{key}) <=> 'STRING', true)"
         for key in TEXT_FIELDS
     ]
     checks += [
-        event[column].isNotNull() | strings[key].isNull() | is_blank(strings[key])
+        f"({event}.{column} IS NOT NULL OR coalesce({strings}.{key}, '') RLIKE r'{BLANK_PATTERN}')"
         for key, column in NUMBER_FIELDS.items()
     ]
-    return reduce(and_, checks)
+    return " AND ".join(checks)
 
 
 def _fields_as(field_type: str) -> str:
     return ", ".join(f"`{key}`: {field_type}" for key in FIELDS)
 
 
-def _looks_nested(text: Column) -> Column:
-    return text.startswith("{") | text.startswith("[")
-
-
-def _is_string(variant: Column) -> Column:
-    return F.schema_of_variant(variant).eqNullSafe("STRING")
-
-
-def _number(text: Column, variant: Column) -> Column:
-    is_integer = text.rlike(r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z")
-    is_fraction = F.schema_of_variant(variant).rlike(r"\A(DECIMAL|DOUBLE)")
-    return F.when(is_integer, text.try_cast("bigint")).when(is_fraction, variant.try_cast("bigint"))
+def _looks_nested(text: str) -> str:
+    return f"(startswith({text}, '{{') OR startswith({text}, '['))"

@@ -7,10 +7,12 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLANK_PATTERN = r"\A[\x00-\x20]*+\z"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but white space; null for null."""
-    return text.rlike(r"\A[\x00-\x20]*+\z")
+    return text.rlike(BLANK_PATTERN)
 
 
 def trim_start(text: Column) -> Column:

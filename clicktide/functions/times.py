@@ -76,6 +76,12 @@ def wall_clock_ms(ts_ms: Column, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(instant, zone))
 
 
+def epoch_ms(utc_time: Column) -> Column:
+    """The epoch milliseconds of a ``timestamp_ntz`` that shows UTC."""
+    epoch = F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, utc_time)
+
+
 def weekday(day_no: Column) -> Column:
     """0 for Monday to 6 for Sunday."""
     return F.pmod(day_no + _EPOCH.weekday(), F.lit(7))

@@ -31,7 +31,8 @@ def score_automation(events: DataFrame, threshold: float = 0.6) -> ModelResult:
     faked and play no part; those that admit to being bots only serve to measure quality.
     """
     users = materialized(_signals(of_users(events)))
-    usual = users.agg(*[F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in SIGNALS]).first()
+    quantiles = [F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in SIGNALS]
+    usual = users.agg(*quantiles).first()
 
     def evidence(signal: str) -> Column:
         median, high = usual[signal] or (0.0, 0.0)

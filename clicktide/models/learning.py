@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.runtime import work_folder
 from clicktide.sources.filesystem import Folder
 
 # Categories are hashed, so their number does not decide the size of the model.
@@ -62,7 +63,11 @@ def with_probability(
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(frame)
 
     labelled = with_features(training).withColumn("label", F.col(outcome).cast("double"))
-    model = LogisticRegression(regParam=penalty, tol=1e-5).fit(labelled)
+    # A freshly fitted model holds the session in its training summary, and Spark 4.1 cannot ship
+    # that to executors once the session has observed a metric. A loaded model has no summary.
+    path = (work_folder(rows.sparkSession, "fitted") / "model").path
+    LogisticRegression(regParam=penalty, tol=1e-5).fit(labelled).save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(with_features(rows)).select(
         *rows.columns, vector_to_array(F.col("probability"))[1].alias("probability")
     )

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import day_number
 from clicktide.functions.web import is_product_page
 from clicktide.models.learning import ModelResult
-from clicktide.operators.skew import spread_join
 from clicktide.operators.ranking import number_rows, top_per_group
+from clicktide.operators.skew import spread_join
 from clicktide.operators.tallies import of_users, on_days
 from clicktide.runtime import materialized
 
 # The chart of all products. No category has an empty name.
 _OVERALL = ""
-_PLACES_PER_TASK = 10_000
+_PLACES_PER_PIECE = 10_000
 
 
 def recommend_products(
@@ -73,14 +73,14 @@ def _charts(seen: DataFrame) -> DataFrame:
 def _places_to_try(seen: DataFrame, count: int) -> DataFrame:
     """The leading places of each of a user's charts that must hold ``count`` unseen pages."""
     last_place = F.col("seen") + count
-    first = F.col("first_place")
+    first, piece = F.col("first_place"), F.lit(_PLACES_PER_PIECE)
     return (
         _by_chart(seen)
         .groupBy("user_id", "chart")
         .agg(F.count("*").alias("seen"))
         # A shared id may have seen most of the catalogue, so its places are listed in pieces.
-        .withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_TASK))))
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, piece)))
         .repartition("user_id", "chart", "first_place")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_TASK - 1, last_place))))
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + piece - 1, last_place))))
         .drop("first_place")
     )

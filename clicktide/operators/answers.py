@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import requested_day_key
 from clicktide.operators.funnels import with_conversion_rate
-from clicktide.operators.skew import spread_join
 from clicktide.operators.pages import most_viewed
+from clicktide.operators.skew import spread_join
 from clicktide.settings import FUNNEL_STEPS
 
 DEFAULT_LIMIT = 10
@@ -55,8 +55,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def answer_daily(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per request: its status and, if found, the day's figures."""
-    stored = daily.select(F.col("row_key").alias("day"), F.lit(True).alias("found"), *_DAILY_FIGURES)
-    return requests.join(stored, "day", "left").select("request_id", _status(), "day", *_DAILY_FIGURES)
+    stored = daily.withColumns({"day": F.col("row_key"), "found": F.lit(True)})
+    answers = requests.join(stored, "day", "left")
+    return answers.select("request_id", _status(), "day", *_DAILY_FIGURES)
 
 
 def answer_daily_range(requests: DataFrame, daily: DataFrame) -> DataFrame:

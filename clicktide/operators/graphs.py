@@ -45,7 +45,7 @@ class Graph:
 
 @contextmanager
 def indexed(nodes: DataFrame, edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Graph]:
-    """Build a :class:`Graph` from distinct ``node`` rows and (src, dst, weight) edges among them."""
+    """Build a :class:`Graph` from distinct ``node`` rows and (src, dst, weight) edges."""
     shards = edges.groupBy(F.col("src").alias("node")).agg(
         F.ceil(F.count("*") / shard_edges).cast("int").alias("shards")
     )
@@ -116,7 +116,7 @@ def absorption_chance(
         .withColumn("is_goal", is_goal(F.col("node")))
     )
     # Chances flow against the direction of the moves.
-    backward = moves.where(F.col("dst").isNotNull()).selectExpr("dst AS src", "src AS dst", "weight")
+    backward = moves.dropna(subset="dst").selectExpr("dst AS src", "src AS dst", "weight")
     chance = F.when(F.col("is_goal"), 1.0).otherwise(F.col("received") / F.col("out_weight"))
     with indexed(nodes, backward) as graph:
         flow = _Flow(graph, "is_goal")
@@ -138,12 +138,14 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     start_row = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start))
     least = [F.min(name).alias(name) for name in ("shards", "distance")]
     with indexed(ends.union(start_row).distinct(), edges) as graph:
-        state = graph.nodes.select("id", "shards", F.when(F.col("node") == start, 0).alias("distance"))
+        known = F.when(F.col("node") == start, 0).alias("distance")
+        state = graph.nodes.select("id", "shards", known)
         for depth in itertools.count():
             frontier = state.where(F.col("distance") == depth)
             if frontier.isEmpty():
                 break
-            offers = graph.send(frontier, F.col("distance") + 1).selectExpr("id", "message AS distance")
+            sent = graph.send(frontier, F.col("distance") + 1)
+            offers = sent.selectExpr("id", "message AS distance")
             state = checkpointed(
                 state.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*least)
             )
@@ -184,7 +186,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = materialized(_relabel(merges.pop(), labels, "label"))
-    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return spread_join(labels, names, ["label"], spread_by="node").drop("label")
 
 
@@ -200,7 +204,8 @@ class _Flow:
 
     def step(self, state: DataFrame, value: Column) -> DataFrame:
         sent = self._graph.send(state, value).selectExpr("id", "message * weight AS received")
-        return self.idle.unionByName(sent, allowMissingColumns=True).groupBy("id").agg(*self._merged)
+        everyone = self.idle.unionByName(sent, allowMissingColumns=True)
+        return everyone.groupBy("id").agg(*self._merged)
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:

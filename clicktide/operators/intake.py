@@ -24,10 +24,10 @@ def event_fault(user_id: Column, ts_ms: Column, strict: Column) -> Column:
     return F.when(no_user, "no_user").when(ts_ms.isNull() | ~on_calendar(ts_ms), "no_time")
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def judge_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """One row per request, with its ``refusal`` as a whole or a verdict on each of its events.
 
-    Only refused requests keep their body. Nothing is shuffled.
+    Only refused requests keep their body. The ``carried`` columns pass through unchanged.
     """
     single = F.col("endpoint") == "event"
 
@@ -39,9 +39,10 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("events").isNull() | (single == F.col("is_array")), "malformed")
         .when(F.size("events") == 0, "empty")
     )
-    return parse_bodies(requests.select("request_id", "endpoint", "body")).select(
+    return parse_bodies(requests).select(
         "request_id",
         "endpoint",
+        *carried,
         refusal.alias("refusal"),
         F.when(refusal.isNotNull(), F.col("body")).alias("body"),
         F.when(refusal.isNull(), F.transform("events", with_verdict)).alias("events"),
@@ -51,7 +52,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 def accepted_events(judged: DataFrame) -> DataFrame:
     """The events that passed, with their request and their place in it."""
     passed = F.col("refusal").isNull() & F.col("reason").isNull()
-    return _one_row_per_event(judged).where(passed).select("request_id", "event_index", *EVENT_COLUMNS)
+    events = _one_row_per_event(judged).where(passed)
+    return events.select("request_id", "event_index", *EVENT_COLUMNS)
 
 
 def refusals(judged: DataFrame) -> DataFrame:
@@ -93,6 +95,5 @@ def receipts(judged: DataFrame) -> DataFrame:
 
 def _one_row_per_event(judged: DataFrame) -> DataFrame:
     request = ["request_id", "refusal", "body"]
-    return judged.select(*request, F.posexplode_outer("events").alias("event_index", "event")).select(
-        *request, "event_index", "event.*"
-    )
+    each_event = F.posexplode_outer("events").alias("event_index", "event")
+    return judged.select(*request, each_event).select(*request, "event_index", "event.*")

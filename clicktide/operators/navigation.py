@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.web import is_checkout
+from clicktide.functions.web import is_checkout, is_product_page
 from clicktide.operators.graphs import absorption_chance
-from clicktide.operators.skew import spread_join
 from clicktide.operators.sessions import IDLE_GAP_MS
+from clicktide.operators.skew import spread_join
 from clicktide.operators.tallies import of_pages, of_users
 from clicktide.operators.timeline import with_neighbours
 from clicktide.runtime import materialized
@@ -61,6 +61,28 @@ def page_transitions(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     )
 
 
+def search_outcomes(events: DataFrame, search_url: str, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """Per search term: its searches, their users and what these did next.
+
+    A search is a view whose URL starts with ``search_url``. Its term follows, up to the next ``&``
+    or ``#``, and is not decoded.
+    """
+    url, next_url = F.col("url"), F.col("next_url")
+    term = F.regexp_extract(F.substr(url, F.lit(len(search_url) + 1)), "[^&#]*", 0)
+    return (
+        linked_views(events, gap_ms)
+        .where(url.startswith(search_url))
+        .groupBy(term.alias("term"))
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(is_product_page(next_url)).alias("product_clicks"),
+            F.count_if(next_url.startswith(search_url)).alias("searched_again"),
+            F.count_if(next_url.isNull()).alias("exits"),
+        )
+    )
+
+
 def checkout_chance(events: DataFrame, max_moves: int = 15, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     """Per URL, the chance of reaching checkout within ``max_moves`` when moving as users do."""
     moves = (

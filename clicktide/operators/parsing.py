@@ -16,31 +16,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``ok``, ``blank`` or ``error``. Only ``ok`` lines have event values and only
     errors have a reason. No line fails the job.
     """
-    text, strings, variants = F.col("_text"), F.col("_strings"), F.col("_variants")
-    event, fault = F.col("_event"), F.col("_fault")
+    text, fault = F.col("_text"), F.col("_fault")
+    needs_types = F.expr(event_json.needs_types("_strings"))
+    is_object = event_json.is_whole_object(F.col("_strings"))
+    fits = F.expr(event_json.fields_fit("_strings", "_variants", "_event"))
     parsed = (
         lines.withColumn("_text", trim_start(F.col("line")))
         .withColumn("_strings", event_json.parse_object(text, "string"))
-        .withColumn(
-            "_variants",
-            F.when(event_json.needs_types(strings), event_json.parse_object(text, "variant")),
-        )
-        .withColumn("_event", event_json.typed_event(strings, variants))
-        .withColumn(
-            "_fault",
-            F.when(~event_json.is_whole_object(strings), "not_a_json_object").when(
-                ~event_json.fields_fit(strings, variants, event), "bad_field_value"
-            ),
-        )
+        .withColumn("_variants", F.when(needs_types, event_json.parse_object(text, "variant")))
+        .withColumn("_event", F.expr(event_json.typed_event("_strings", "_variants")))
+        .withColumn("_fault", F.when(~is_object, "not_json_object").when(~fits, "bad_field_value"))
     )
     outcome = F.struct(
         F.when(text == "", "blank").when(fault.isNull(), "ok").otherwise("error").alias("status"),
         F.when(text != "", fault).alias("reason"),
-        F.when(fault.isNull(), event).alias("event"),
-    )
-    return parsed.select(*lines.columns, _computed_once(outcome)).select(
-        *lines.columns, "status", "reason", "event.*"
+        F.when(fault.isNull(), F.col("_event")).alias("event"),
     )
+    given = lines.columns
+    return parsed.select(*given, _computed_once(outcome)).selectExpr("*", "event.*").drop("event")
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -49,31 +42,19 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     ``events`` lists the body's one event or the events of its array. It is null if the body is
     neither, or if any element is not a parsable event.
     """
-    text, strings, variants = F.col("_text"), F.col("_strings"), F.col("_variants")
-    events = F.col("_events")
-
-    def typed(element: Column, index: Column) -> Column:
-        return event_json.typed_event(element, F.get(variants, index))
-
-    def fits(element: Column, index: Column) -> Column:
-        return element.isNotNull() & event_json.fields_fit(
-            element, F.get(variants, index), F.get(events, index)
-        )
-
+    text, variants = F.col("_text"), "get(_variants, i)"
+    needs_types = F.expr(f"exists(_strings, e -> {event_json.needs_types('e')})")
+    events = F.expr(f"transform(_strings, (e, i) -> {event_json.typed_event('e', variants)})")
+    fits = f"e IS NOT NULL AND {event_json.fields_fit('e', variants, '_events[i]')}"
+    all_fit = F.expr(f"NOT array_contains(transform(_strings, (e, i) -> {fits}), false)")
     parsed = (
         requests.withColumn("_text", trim_start(F.col("body")))
         .withColumn("_strings", event_json.parse_objects(text, "string"))
-        .withColumn(
-            "_variants",
-            F.when(
-                F.exists(strings, event_json.needs_types), event_json.parse_objects(text, "variant")
-            ),
-        )
-        .withColumn("_events", F.transform(strings, typed))
+        .withColumn("_variants", F.when(needs_types, event_json.parse_objects(text, "variant")))
+        .withColumn("_events", events)
     )
     outcome = F.struct(
-        text.startswith("[").alias("is_array"),
-        F.when(~F.array_contains(F.transform(strings, fits), False), events).alias("events"),
+        text.startswith("[").alias("is_array"), F.when(all_fit, F.col("_events")).alias("events")
     )
     return parsed.select(*requests.columns, _computed_once(outcome))
 

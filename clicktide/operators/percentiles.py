@@ -31,7 +31,8 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, names: Mapping[int,
     bands = (
         banded.groupBy(key, "band")
         .agg(F.count("*").alias("rows"))
-        .withColumns({"total": F.sum("rows").over(whole_key), "through": F.sum("rows").over(so_far)})
+        .withColumn("total", F.sum("rows").over(whole_key))
+        .withColumn("through", F.sum("rows").over(so_far))
         .withColumn("below", F.col("through") - F.col("rows"))
         .where(reduce(or_, [reaches("through", p) & ~reaches("below", p) for p in names]))
         .select(key, "band", "total", "below")

@@ -107,7 +107,7 @@ def user_lifecycle(events: DataFrame) -> DataFrame:
         .withColumns(
             {"absence": day_no - F.lag(day_no).over(_days_of_user()), "stays": comes_next_day}
         )
-        .select(F.inline(F.when(F.col("stays"), F.array(today)).otherwise(F.array(today, tomorrow))))
+        .select(F.inline(F.array_compact(F.array(today, F.when(~F.col("stays"), tomorrow)))))
         .groupBy("day_no")
         .agg(
             F.count_if(F.col("stage") != "lapsed").alias("uv"),

@@ -91,7 +91,10 @@ def traffic_rollup(events: DataFrame) -> DataFrame:
         "month": times.month_start(day_no),
         "all": F.lit(0).cast("bigint"),
     }
-    grains = [F.struct(F.lit(name).alias("grain"), at.alias("period")) for name, at in periods.items()]
+    grains = [
+        F.struct(F.lit(name).alias("grain"), period.alias("period"))
+        for name, period in periods.items()
+    ]
     # Once a user's hours sit together, their periods of all grains form without another shuffle.
     user_hours = condense(of_users(events), ["user_id", "hour_no"], measures).repartition("user_id")
     user_periods = condense(
@@ -152,11 +155,12 @@ def hourly_alerts(
     of at least ``min_baseline``.
     """
     hour_no = F.col("hour_no")
+    entry = F.struct(hour_no, F.struct("pv", "uv"))
     figures = F.try_element_at("by_hour", hour_no)
     all_hours = (
         hourly_totals(events)
         .groupBy(period_number(hour_no, 24).alias("day_no"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(hour_no, F.struct("pv", "uv")))).alias("by_hour"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_hour"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("hour_no", F.col("day_no") * 24 + F.col("hour_of_day"))
         .withColumns({name: F.coalesce(figures[name], F.lit(0)) for name in ("pv", "uv")})

@@ -24,7 +24,7 @@ from clicktide.sources.result_store import DAILY_STATS, PAGE_STATS, ResultStore
 FINISHED_DAYS = TableLayout("backfilled_days", "day string, input_lines bigint", grows=False)
 
 
-def backfill(
+def backfill_days(
     logs: Folder,
     output: Folder,
     first: date,
@@ -89,7 +89,10 @@ def _report(output: Folder, days: Sequence[date]) -> DataFrame:
             "day",
             F.when(done, "done").otherwise("missing_input").alias("status"),
             "input_lines",
-            *[F.when(done, F.coalesce(name, F.lit(0))).alias(name) for name in ("pv", "uv", "pages")],
+            *[
+                F.when(done, F.coalesce(name, F.lit(0))).alias(name)
+                for name in ("pv", "uv", "pages")
+            ],
         )
     )
 

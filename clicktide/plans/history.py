@@ -64,10 +64,14 @@ def merge_events(
         with cached(table.keyed(analysis.compute(tallies, settings))) as fresh:
             stored = table.read(table.days_of(fresh))
             before = stored.select(
-                "row_key", _first_of(stored, "pv").alias("old_pv"), F.lit("replaced").alias("action")
+                "row_key",
+                _first_of(stored, "pv").alias("old_pv"),
+                F.lit("replaced").alias("action"),
             )
             changes = materialized(
-                fresh.select("row_key").join(before, "row_key", "left").fillna({"action": "inserted"})
+                fresh.select("row_key")
+                .join(before, "row_key", "left")
+                .fillna({"action": "inserted"})
             )
             table.upsert(fresh)
         after = table.read()

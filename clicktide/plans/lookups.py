@@ -54,9 +54,9 @@ class Lookups:
         """The hours of a day that had events, ascending."""
         return self._of_day(HOURLY_STATS, day).orderBy("hour")
 
-    def retention(self, base_day: date) -> DataFrame:
+    def retention(self, day: date) -> DataFrame:
         """How many of a day's users were active on it and on the days after it."""
-        return self._of_day(USER_RETENTION, base_day).orderBy("active_day")
+        return self._of_day(USER_RETENTION, day).orderBy("active_day")
 
     def funnel(self, day: date) -> DataFrame:
         """A day's funnel steps, each with its conversion rate from the step before."""

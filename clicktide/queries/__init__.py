@@ -4,3 +4,23 @@ They bind the general jobs and operators to the data set's tables and to the sho
 dates. Those that write do so in a fresh work folder on shared storage. A ``.sql`` file beside a
 query states its result a second time, in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+
+from clicktide.queries import shared
+
+
+def all_queries() -> dict[str, shared.Query]:
+    """Every query by name: the public functions of the subpackages."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    modules = [importlib.import_module(name) for name in names if name != shared.__name__]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT user_id, day_no - rank() OVER (PARTITION BY user_id ORDER BY day_no) AS run FROM user_days
+    SELECT user_id, day_no - rank() OVER (PARTITION BY user_id ORDER BY day_no) AS run
+    FROM user_days
 ), streaks AS (
     SELECT user_id, max(days)::INT AS longest_streak
     FROM (SELECT user_id, run, count(*) AS days FROM runs GROUP BY ALL)

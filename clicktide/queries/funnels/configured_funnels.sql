@@ -13,7 +13,8 @@ WITH reached AS (
 SELECT
     *,
     coalesce(
-        floor(users / lag(users) OVER (PARTITION BY funnel, day ORDER BY step) * 100 * 100 + 0.5) / 100,
+        floor(users / lag(users) OVER (PARTITION BY funnel, day ORDER BY step) * 100 * 100 + 0.5)
+            / 100,
         100
     ) AS rate
 FROM counted

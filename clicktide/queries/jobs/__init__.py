@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.plans import analyses
-from clicktide.plans.backfill import backfill
+from clicktide.plans.backfill import backfill_days
 from clicktide.plans.batch_run import require_success, run_analyses, run_day
 from clicktide.plans.history import list_rows
 from clicktide.runtime import work_folder
@@ -74,7 +74,7 @@ def backfill_date_range(
 ) -> DataFrame:
     """Catch up on the nightly runs of a range of dates, and report on each date."""
     logs, output = _restore_log(spark, data_dir)
-    return backfill(logs, output, *dates)
+    return backfill_days(logs, output, *dates)
 
 
 def _table_of(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH calendar AS (
         count(DISTINCT dated.user_id) AS uv,
         count(DISTINCT dated.page_url) AS pages
     FROM log_lines AS lines
-    LEFT JOIN dated_lines AS dated ON dated.line_id = lines.line_id AND dated.own_dir = lines.log_dir
+    LEFT JOIN dated_lines AS dated
+        ON dated.line_id = lines.line_id AND dated.own_dir = lines.log_dir
     GROUP BY ALL
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH nightly AS (SELECT * FROM dated_lines WHERE log_dir = '2025/10/24' AND own_dir = log_dir)
-SELECT 'daily_stats' AS result_table, day AS row_key, count(*) AS pv, count(DISTINCT user_id) AS users
+SELECT
+    'daily_stats' AS result_table, day AS row_key, count(*) AS pv, count(DISTINCT user_id) AS users
 FROM nightly WHERE user_id IS NOT NULL GROUP BY day
 UNION ALL
 SELECT 'hourly_stats', hour, count(*), count(DISTINCT user_id)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.operators import navigation, sessions
 from clicktide.queries.shared import shop_events
 
+SEARCH_URL = "/find?q="
+
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut at 30 idle minutes, with entry page, exit page and funnel depth."""
@@ -26,3 +28,8 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_chance_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance that a visitor moving as observed reaches checkout within 15 moves."""
     return navigation.checkout_chance(shop_events(spark, data_dir))
+
+
+def search_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each term of the site search, whether it leads to a product, a new search or away."""
+    return navigation.search_outcomes(shop_events(spark, data_dir), SEARCH_URL)

@@ -1,5 +1,7 @@
 WITH asked AS (
-    SELECT request_id, day, unnest([0, 1, 2, 3]) AS step FROM checked_requests WHERE route = 'funnel'
+    SELECT request_id, day, unnest([0, 1, 2, 3]) AS step
+    FROM checked_requests
+    WHERE route = 'funnel'
 ), found AS (
     SELECT
         request_id, step, url_cell AS url, step_users AS users,

@@ -1,7 +1,11 @@
 -- Decodes the JSON value at the start of each of `texts` (id, text) token by token. Gives one row
 -- per event, or one without event_index for an empty array. Unparsable texts give no row.
 WITH tokens AS (
-    SELECT id, unnest(list) AS token, generate_subscripts(list, 1) AS place, list[1] = '[' AS is_array
+    SELECT
+        id,
+        unnest(list) AS token,
+        generate_subscripts(list, 1) AS place,
+        list[1] = '[' AS is_array
     FROM (
         SELECT id, regexp_extract_all(
             regexp_replace(text, '^[\x00-\x20]+', ''),
@@ -32,7 +36,9 @@ WITH tokens AS (
     HAVING json_valid(string_agg(token, ' ' ORDER BY place))
         AND NOT bool_or(token = ',' AND next_token IN ('}', ']'))
         AND NOT bool_or(regexp_matches(token, '^-?(nan|inf)', 'i'))
-        AND NOT bool_or(is_array AND depth = 1 AND token IN ('[', ',') AND next_token NOT IN ('{', ']'))
+        AND NOT bool_or(
+            is_array AND depth = 1 AND token IN ('[', ',') AND next_token NOT IN ('{', ']')
+        )
 ), fields AS (
     SELECT
         id,

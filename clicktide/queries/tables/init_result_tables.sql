@@ -10,4 +10,5 @@ SELECT
         WHEN result_table = 'funnel_stats' THEN step_users
     END AS users
 FROM stored_rows
-WHERE result_table IN ('daily_stats', 'hourly_stats', 'page_stats', 'user_retention', 'funnel_stats')
+WHERE result_table
+    IN ('daily_stats', 'hourly_stats', 'page_stats', 'user_retention', 'funnel_stats')

@@ -5,7 +5,9 @@ WITH returns AS (
         ON later.user_id = base.user_id AND later.day_no - base.day_no BETWEEN 1 AND 7
     GROUP BY ALL
 ), loads AS (
-    SELECT *, received_at < TIMESTAMP '2025-11-10' AS early FROM dated_events WHERE user_id IS NOT NULL
+    SELECT *, received_at < TIMESTAMP '2025-11-10' AS early
+    FROM dated_events
+    WHERE user_id IS NOT NULL
 )
 SELECT
     day,

@@ -13,8 +13,11 @@ WITH fresh(result_table, row_key, pv, uv) AS (
 SELECT
     result_table,
     row_key,
-    CASE WHEN earlier.pv IS NULL THEN 'inserted' WHEN fresh.pv IS NULL THEN 'kept' ELSE 'replaced' END
-        AS action,
+    CASE
+        WHEN earlier.pv IS NULL THEN 'inserted'
+        WHEN fresh.pv IS NULL THEN 'kept'
+        ELSE 'replaced'
+    END AS action,
     earlier.pv AS old_pv,
     coalesce(fresh.pv, earlier.pv) AS pv,
     CASE WHEN result_table <> 'page_stats' THEN coalesce(fresh.uv, earlier.uv) END AS uv

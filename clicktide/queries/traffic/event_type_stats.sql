@@ -9,5 +9,8 @@ WITH types AS (
     WHERE user_id IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT *, sum(events) OVER (PARTITION BY day)::BIGINT AS total_events, events / total_events AS share
+SELECT
+    *,
+    sum(events) OVER (PARTITION BY day)::BIGINT AS total_events,
+    events / total_events AS share
 FROM types

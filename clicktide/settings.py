@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zoneinfo import available_timezones
 
 # The steps of the shop's conversion funnel, shallowest first.
 FUNNEL_STEPS = ("/home", "/products", "/cart", "/checkout")
@@ -26,6 +27,8 @@ class Settings:
     view_types: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
+        if self.zone != "UTC" and self.zone not in available_timezones():
+            raise ValueError(f"unknown time zone {self.zone!r}")
         if not self.funnel_steps:
             raise ValueError("a funnel needs at least one step")
         if self.retention_days < 0:

@@ -13,7 +13,8 @@ from clicktide.sources.filesystem import Folder
 def backup_records(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """(key, line) per row: the key's parts joined by ``|``, then the values, all unquoted."""
     record_key = F.concat_ws("|", *key)
-    return rows.select(record_key.alias("key"), F.concat_ws("\t", record_key, *values).alias("line"))
+    line = F.concat_ws("\t", record_key, *values)
+    return rows.select(record_key.alias("key"), line.alias("line"))
 
 
 def write_backup(records: DataFrame, backups: Folder, job: str) -> None:

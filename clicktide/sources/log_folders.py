@@ -49,7 +49,8 @@ def with_origin(text: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, logs: Folder, delivery: str) -> None:
     """Add events to the folders of their own UTC dates, as :func:`append_lines` does."""
     log_dir = utc_day_key(F.col("ts_ms"), "/")
-    append_lines(events.select(log_dir.alias("log_dir"), event_line().alias("line")), logs, delivery)
+    lines = events.select(log_dir.alias("log_dir"), event_line().alias("line"))
+    append_lines(lines, logs, delivery)
 
 
 def append_lines(lines: DataFrame, logs: Folder, delivery: str) -> None:
@@ -60,7 +61,7 @@ def append_lines(lines: DataFrame, logs: Folder, delivery: str) -> None:
     """
     log_dir = F.col("log_dir")
     # Only a date may become a path, and a line feed inside a line must not split it in two.
-    target = F.when(log_dir.rlike(rf"\A{_DATE_FOLDER}\z"), F.replace(log_dir, F.lit("/"), F.lit("-")))
+    target = F.when(log_dir.rlike(rf"\A{_DATE_FOLDER}\z"), F.translate(log_dir, "/", "-"))
     rows = lines.select(
         target.otherwise(_UNDATED_FOLDER).alias("target"),
         F.replace("line", F.lit("\n"), F.lit("\r")).alias("line"),

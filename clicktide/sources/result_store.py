@@ -41,6 +41,12 @@ FUNNEL_STATS = TableLayout(
 RESULT_LAYOUTS = (DAILY_STATS, PAGE_STATS, HOURLY_STATS, USER_RETENTION, FUNNEL_STATS)
 
 
+def well_keyed(rows: DataFrame, layout: TableLayout) -> DataFrame:
+    """The rows whose ``row_key`` has the form of their table's keys, without that column."""
+    expected = F.concat_ws("_", *layout.key)
+    return rows.dropna(subset=layout.key).where(F.col("row_key") == expected).drop("row_key")
+
+
 class ResultTable(DayTable):
     """A table whose rows are replaced one by one.
 
@@ -59,8 +65,8 @@ class ResultTable(DayTable):
         return rows.withColumn("row_key", F.concat_ws("_", *self.layout.key))
 
     def figures(self, days: list[str] | None = None) -> DataFrame:
-        """The rows without their ``row_key``."""
-        return self.read(days).drop("row_key")
+        """The rows for reports: those of :func:`well_keyed`."""
+        return well_keyed(self.read(days), self.layout)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` with its rows there."""
@@ -106,6 +112,10 @@ class ResultStore:
         """One of the five tables."""
         return ResultTable(self.folder, layout)
 
+    def read(self, layout: TableLayout) -> DataFrame:
+        """All rows of one table."""
+        return self.table(layout).read()
+
     def create(self) -> None:
         """Make the tables that are missing."""
         for layout in RESULT_LAYOUTS:

@@ -25,7 +25,7 @@ class StreamJob(Protocol):
 def table_feed(
     folder: Folder, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
+    """The rows of the Parquet files that appear anywhere below a folder."""
     return _reader(folder, batch_bytes).schema(schema).parquet(folder.path)
 
 
@@ -49,4 +49,6 @@ def start(
 
 def _reader(folder: Folder, batch_bytes: int) -> DataStreamReader:
     # By default a file source skips files that are a week older than the newest it has seen.
-    return folder.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return folder.spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )

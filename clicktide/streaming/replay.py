@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import epoch_ms
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import append_lines
 from clicktide.streaming.feeds import StreamJob, log_feed, start, table_feed
@@ -19,8 +20,7 @@ from clicktide.streaming.feeds import StreamJob, log_feed, start, table_feed
 def replay_table(rows: DataFrame, job: StreamJob, folder: Folder, deliveries: int = 2) -> None:
     """Replay rows by ``received_at``, with the feed inside ``folder``."""
     feed = (folder / "feed").create()
-    arrival = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
-    for delivery in _in_order(rows, arrival, deliveries):
+    for delivery in _in_order(rows, epoch_ms(F.col("received_at")), deliveries):
         delivery.write.mode("append").parquet(feed.path)
         start(table_feed(feed, rows.schema), job, folder / "checkpoint").awaitTermination()
 
