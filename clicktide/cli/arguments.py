@@ -41,6 +41,9 @@ def build_parser() -> ArgumentParser:
 
     run_day = add(commands.run_day, input=_LOGS, output=_OUTPUT)
     run_day.add_argument("--date", help="default: today in the reporting zone", **_DATE)
+    run_day.add_argument(
+        "--extend-retention", action="store_true", help="also add the date to earlier base days"
+    )
     _add_job_options(run_day)
 
     backfill = add(commands.backfill, input=_LOGS, output=_OUTPUT)

@@ -64,7 +64,10 @@ def run_day(spark: SparkSession, options: Namespace) -> None:
     """Upsert one date into the result tables from its log folder."""
     settings = _settings(options)
     day = options.date or datetime.now(ZoneInfo(settings.zone)).date()
-    print_reports(batch_run.run_day(*_folders(spark, options), day, _analyses(options), settings))
+    logs, output = _folders(spark, options)
+    print_reports(batch_run.run_day(logs, output, day, _analyses(options), settings))
+    if options.extend_retention:
+        print_reports(batch_run.extend_retention(logs, output, day, settings))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:

@@ -1,4 +1,4 @@
 """Models learned from enriched events. Each returns its rows with a measure of their quality.
 
-A model with a ``cutoff`` learns only from events before that day and is judged on what follows.
+A model with a ``cutoff`` learns only from events before that day and is measured on what follows.
 """

@@ -24,7 +24,7 @@ _LEAST_SPREAD = 0.05
 
 
 def score_automation(events: DataFrame, threshold: float = 0.6) -> ModelResult:
-    """Give each user their signals, a ``score`` from 0 to 1 and the verdict ``automated``.
+    """Give each user their signals, a ``score`` from 0 to 1 and the flag ``automated``.
 
     Each signal is measured against what most users do, and the score is their mean. No one signal
     can reach the threshold, so a busy shared id is not taken for a script. User agents are easily

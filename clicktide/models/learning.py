@@ -1,4 +1,4 @@
-"""Fitting, judging and reporting, as far as the models share them."""
+"""Fitting, measuring and reporting, as far as the models share them."""
 
 from __future__ import annotations
 

@@ -83,9 +83,10 @@ def answer_top_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     at most twice the rows it gets, even if another one asks for all pages of that day.
     """
     asked = _valid(requests, "day", "row_limit").where(F.col("row_limit") > 0)
-    longest = asked.agg(F.max("row_limit")).first()[0] or 0
-    stored = pages.where(F.col("url").isNotNull()).select("day", "url", "pv")
-    ranked = most_viewed(stored, "day", longest).withColumn("tier", _tier_of("rank"))
+    first_day, last_day, longest = asked.agg(F.min("day"), F.max("day"), F.max("row_limit")).first()
+    wanted = F.col("day").between(first_day, last_day) & F.col("url").isNotNull()
+    stored = pages.where(wanted).select("day", "url", "pv")
+    ranked = most_viewed(stored, "day", longest or 0).withColumn("tier", _tier_of("rank"))
     tiers = asked.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier_of("row_limit"))))
     return (
         spread_join(tiers, ranked, ["day", "tier"], spread_by="request_id")

@@ -18,6 +18,8 @@ from clicktide.operators.skew import salt_of, spread_join
 from clicktide.runtime import cached, checkpointed, materialized
 
 SHARD_EDGES = 2_000
+# Adaptive execution cannot merge partitions that must stay put, so a small graph starts with few.
+_EDGES_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ def indexed(nodes: DataFrame, edges: DataFrame, shard_edges: int = SHARD_EDGES)
     numbered = edges.join(nodes.selectExpr("node AS src", "id", "shards"), "src").join(
         nodes.selectExpr("node AS dst", "id AS target"), "dst"
     )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, edges.count() // _EDGES_PER_PARTITION + 2)
     lists = (
         numbered.withColumn("shard", salt_of("target", F.col("shards")))
         .repartition(partitions, "id", "shard")

@@ -1,7 +1,7 @@
 """The collector's rules for posted requests.
 
 The endpoint ``event`` takes one event and insists on a user id that is not blank. The endpoint
-``batch`` takes an array, judges each element on its own and lets blank user ids pass. Both need
+``batch`` takes an array, checks each element on its own and lets blank user ids pass. Both need
 a time in the years 1 to 9999. No event is too late, and a repeated request counts again.
 """
 
@@ -24,14 +24,14 @@ def event_fault(user_id: Column, ts_ms: Column, strict: Column) -> Column:
     return F.when(no_user, "no_user").when(ts_ms.isNull() | ~on_calendar(ts_ms), "no_time")
 
 
-def judge_requests(requests: DataFrame, *carried: str) -> DataFrame:
-    """One row per request, with its ``refusal`` as a whole or a verdict on each of its events.
+def vet_requests(requests: DataFrame, *carried: str) -> DataFrame:
+    """One row per request, with its ``refusal`` as a whole or a ``reason`` on each bad event.
 
     Only refused requests keep their body. The ``carried`` columns pass through unchanged.
     """
     single = F.col("endpoint") == "event"
 
-    def with_verdict(event: Column) -> Column:
+    def with_reason(event: Column) -> Column:
         return event.withField("reason", event_fault(event["user_id"], event["ts_ms"], single))
 
     refusal = (
@@ -45,29 +45,29 @@ def judge_requests(requests: DataFrame, *carried: str) -> DataFrame:
         *carried,
         refusal.alias("refusal"),
         F.when(refusal.isNotNull(), F.col("body")).alias("body"),
-        F.when(refusal.isNull(), F.transform("events", with_verdict)).alias("events"),
+        F.when(refusal.isNull(), F.transform("events", with_reason)).alias("events"),
     )
 
 
-def accepted_events(judged: DataFrame) -> DataFrame:
+def accepted_events(vetted: DataFrame) -> DataFrame:
     """The events that passed, with their request and their place in it."""
     passed = F.col("refusal").isNull() & F.col("reason").isNull()
-    events = _one_row_per_event(judged).where(passed)
+    events = _one_row_per_event(vetted).where(passed)
     return events.select("request_id", "event_index", *EVENT_COLUMNS)
 
 
-def refusals(judged: DataFrame) -> DataFrame:
+def refusals(vetted: DataFrame) -> DataFrame:
     """Refused requests and events with reason and JSON text; a whole request has no index."""
     text = F.when(F.col("refusal").isNull(), event_line()).otherwise(F.col("body"))
     return (
-        _one_row_per_event(judged)
+        _one_row_per_event(vetted)
         .withColumn("reason", F.coalesce("refusal", "reason"))
         .where(F.col("reason").isNotNull())
         .select("request_id", "event_index", "reason", text.alias("text"))
     )
 
 
-def receipts(judged: DataFrame) -> DataFrame:
+def receipts(vetted: DataFrame) -> DataFrame:
     """The answer to each request.
 
     A batch is ``ok`` and counts its successes and failures. A single event is ``accepted`` and
@@ -81,7 +81,7 @@ def receipts(judged: DataFrame) -> DataFrame:
     accepted = F.when(status == "accepted", first)
     total = F.coalesce(F.array_size("events"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.array_size(F.array_compact("events.reason")), F.lit(0)).cast("bigint")
-    return judged.select(
+    return vetted.select(
         "request_id",
         status.alias("status"),
         total.alias("total"),
@@ -93,7 +93,7 @@ def receipts(judged: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_event(judged: DataFrame) -> DataFrame:
+def _one_row_per_event(vetted: DataFrame) -> DataFrame:
     request = ["request_id", "refusal", "body"]
     each_event = F.posexplode_outer("events").alias("event_index", "event")
-    return judged.select(*request, each_event).select(*request, "event_index", "event.*")
+    return vetted.select(*request, each_event).select(*request, "event_index", "event.*")

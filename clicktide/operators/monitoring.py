@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY_MS, HOUR_MS, day_key, epoch_ms, period_number, utc_day_key
-from clicktide.operators.intake import judge_requests
+from clicktide.operators.intake import vet_requests
 
 
 def intake_outcomes(requests: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def intake_outcomes(requests: DataFrame) -> DataFrame:
     outcomes = F.col("outcomes")
     occurrences = F.size(outcomes) - F.size(F.array_remove(outcomes, F.col("outcome")))
     return (
-        judge_requests(requests, "received_at")
+        vet_requests(requests, "received_at")
         .withColumn("outcomes", F.coalesce(of_events, F.array("refusal")))
         .withColumn("outcome", F.explode(F.array_distinct(outcomes)))
         .groupBy(utc_day_key(epoch_ms(F.col("received_at"))).alias("day"), "endpoint", "outcome")

@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size, for when exact counting costs too much."""
+"""Estimates from summaries of bounded size, for when exact counting costs too much.
+
+A large scan has hundreds of thousands of tasks, and each makes its own sketch. The large sketches
+are therefore merged in two levels, first within lanes of tasks, so that no task receives them all.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,10 @@ from clicktide.operators.tallies import of_pages, of_users
 VISITOR_SKETCH_BITS = 16
 # A HyperLogLog sketch has up to 2^13 registers, about 8 KB: a standard error of 1.1%.
 PAGE_SKETCH_BITS = 13
+# A KLL sketch of this size takes about 100 KB and is off by less than 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4_000
+
+_LANES = 512
 
 
 def daily_visitor_sketches(events: DataFrame, bits: int = VISITOR_SKETCH_BITS) -> DataFrame:
@@ -22,9 +30,11 @@ def daily_visitor_sketches(events: DataFrame, bits: int = VISITOR_SKETCH_BITS) -
     Theta sketches can be intersected as well as united, so they answer retention as well as reach.
     """
     return (
-        of_users(events)
-        .groupBy("day_no")
+        _in_lanes(of_users(events))
+        .groupBy("day_no", "lane")
         .agg(F.sum("views").alias("pv"), F.theta_sketch_agg(_user_hash(), bits).alias("visitors"))
+        .groupBy("day_no")
+        .agg(F.sum("pv").alias("pv"), F.theta_union_agg("visitors", bits).alias("visitors"))
         .withColumn("day", day_key(F.col("day_no")))
     )
 
@@ -90,22 +100,26 @@ def heavy_hitters(
     if not 0 < error < share <= 1:
         raise ValueError("share and error must satisfy 0 < error < share <= 1")
     # A sketch that tracks n items is off by less than 3.5 / n of the total: at most error / 2.
-    tracked = int(8 / error)
-    most_hitters = int(1 / (share - error)) + 1
+    tracked = F.lit(int(8 / error))
+    most_hitters = F.lit(int(1 / (share - error)) + 1)
     summaries = [
         F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("total"),
-            F.call_function(
-                "approx_top_k", F.col(field), F.lit(most_hitters), F.lit(tracked)
-            ).alias("top"),
+            F.call_function("approx_top_k_accumulate", F.col(field), tracked).alias("sketch"),
         )
         for field in fields
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_hitters)
     return (
-        events.agg(F.array(*summaries).alias("summaries"))
+        _in_lanes(events)
+        .groupBy("lane")
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
-        .select("field", "total", F.inline("top").alias("field_value", "events_estimate"))
+        .groupBy("field")
+        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
+        .select("field", "total", F.inline(leaders).alias("field_value", "events_estimate"))
         .where(F.col("field_value").isNotNull())
         .where(F.col("events_estimate") >= F.col("total") * (share - error / 2))
         .select("field", "field_value", "total", "events_estimate")
@@ -113,17 +127,20 @@ def heavy_hitters(
 
 
 def dwell_quantiles(
-    events: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
+    events: DataFrame, percents: Sequence[int] = (50, 90, 99), size: int = QUANTILE_SKETCH_SIZE
 ) -> DataFrame:
-    """Dwell time percentiles per day and over ``all`` days, with a rank error of 1 / accuracy."""
-    fractions = [percent / 100 for percent in percents]
+    """Estimated dwell time percentiles per day and over ``all`` days; each really occurs."""
+    fractions = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", size), fractions)
     return (
-        events.where(F.col("duration_ms") >= 0)
-        .rollup("day_no")
+        _in_lanes(events.where(F.col("duration_ms") >= 0))
+        .groupBy("day_no", "lane")
         .agg(
             F.count("*").alias("known_count"),
-            F.percentile_approx("duration_ms", fractions, accuracy).alias("at"),
+            F.kll_sketch_agg_bigint("duration_ms", size).alias("sketch"),
         )
+        .rollup("day_no")
+        .agg(F.sum("known_count").alias("known_count"), quantiles.alias("at"))
         .select(
             F.coalesce(day_key(F.col("day_no")), F.lit("all")).alias("day"),
             "known_count",
@@ -132,6 +149,10 @@ def dwell_quantiles(
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 def _user_hash() -> Column:
     # The sketches skip empty strings, but the empty string is a user.
     return F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))

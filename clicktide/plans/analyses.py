@@ -51,6 +51,10 @@ class Analysis:
         """Whether an event with tally columns takes part."""
         return reduce(and_, [F.col(name).isNotNull() for name in ("day_no", *self.requires)])
 
+    def rows(self, tallies: DataFrame, settings: Settings) -> DataFrame:
+        """The table's rows from those of the tallies that take part."""
+        return self.compute(tallies.where(self.counts_event()), settings)
+
 
 DAILY = Analysis(
     "daily",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.event_json import EVENT_SCHEMA
 from clicktide.functions.times import utc_day_key
 from clicktide.operators.parsing import audit_marks, classify_lines, folder_audit, parse_lines
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.runtime import cached, checkpointed
 from clicktide.sources.day_tables import DayTable, TableLayout
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.rejects import keep_rejects
@@ -49,13 +49,8 @@ def compact_archive(lines: DataFrame, output: Folder) -> DayTable:
         }
     )
     with cached(_text_of_rejects_only(classified)) as rows:
-        in_parallel(
-            output.spark,
-            [
-                lambda: table.replace_days(rows.where(F.col("day").isNotNull())),
-                lambda: keep_rejects(rows.select(*lines.columns, "reason"), output, "compact"),
-            ],
-        )
+        keep_rejects(rows.select(*lines.columns, "reason"), output, "compact")
+        table.replace_days(rows.where(F.col("day").isNotNull()))
     return table
 
 

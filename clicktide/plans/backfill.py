@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import dates_between, format_day
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis
-from clicktide.plans.batch_run import belongs_to, line_tallies, read_days
-from clicktide.runtime import cached, in_parallel
+from clicktide.plans.log_input import belongs_to, keep_bad_lines, line_tallies, read_days
+from clicktide.runtime import cached, checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.day_tables import DayTable, TableLayout
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import date_folder
-from clicktide.sources.rejects import keep_rejects
 from clicktide.sources.result_store import DAILY_STATS, PAGE_STATS, ResultStore
 
 FINISHED_DAYS = TableLayout("backfilled_days", "day string, input_lines bigint", grows=False)
@@ -58,15 +57,13 @@ def _run_pass(logs: Folder, output: Folder, days: Sequence[date], settings: Sett
     nightly = replace(settings, retention_days=0)
     lines = read_days(logs, days, nightly)
     with cached(line_tallies(lines, belongs_to(days), CORE_ANALYSES, nightly)) as tallies:
+        keep_bad_lines(tallies, output, f"{format_day(days[0])}-{format_day(days[-1])}")
 
         def upsert(analysis: Analysis) -> None:
-            with cached(analysis.compute(tallies.where(analysis.counts_event()), nightly)) as rows:
-                ResultStore(output).table(analysis.layout).upsert(rows)
+            rows = checkpointed(analysis.rows(tallies, nightly))
+            ResultStore(output).table(analysis.layout).upsert(rows)
 
-        bad_lines = tallies.select("log_dir", "file_name", "line", "reason")
-        run = f"{format_day(days[0])}-{format_day(days[-1])}"
-        upserts = [partial(upsert, analysis) for analysis in CORE_ANALYSES]
-        in_parallel(output.spark, [*upserts, partial(keep_rejects, bad_lines, output, run)])
+        in_parallel(output.spark, [partial(upsert, analysis) for analysis in CORE_ANALYSES])
 
         folder_day = F.replace("log_dir", F.lit("/")).alias("day")
         line_counts = tallies.groupBy(folder_day).agg(F.count("*").alias("input_lines"))

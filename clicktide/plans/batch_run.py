@@ -20,16 +20,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import day_number, format_day, utc_day_key
-from clicktide.operators.parsing import parse_lines
-from clicktide.operators.tallies import tally_columns
-from clicktide.plans.analyses import CORE_ANALYSES, Analysis, dimensions_of, measures_of
-from clicktide.runtime import cached, in_parallel
+from clicktide.functions.times import dates_between, format_day
+from clicktide.plans.analyses import CORE_ANALYSES, RETENTION, Analysis
+from clicktide.plans.log_input import belongs_to, keep_bad_lines, line_tallies, read_days
+from clicktide.runtime import cached, checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.backups import backup_records, write_backup
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import date_folder, read_log_lines
-from clicktide.sources.rejects import keep_rejects
 from clicktide.sources.result_store import ResultStore
 
 WHOLE_LOG_RUN = "all"
@@ -100,48 +98,28 @@ def run_day(
     return _run(lines, belongs_to([day]), output, format_day(day), analyses, settings)
 
 
-def require_success(reports: list[JobReport]) -> None:
-    """Raise :class:`RunFailedError` unless every job went well, for callers that need them all."""
-    if any(report.status != "ok" for report in reports):
-        raise RunFailedError(reports)
-
-
-def read_days(logs: Folder, days: Sequence[date], settings: Settings) -> DataFrame:
-    """The lines of the days' folders. These go by UTC, so other zones also need the neighbours."""
-    folders = set(days)
-    if settings.zone != "UTC":
-        neighbours = {day + timedelta(offset) for day in days for offset in (-1, 1)}
-        folders |= {day for day in neighbours if date_folder(logs, day).exists()}
-    return read_log_lines(logs, sorted(folders))
+def extend_retention(
+    logs: Folder, output: Folder, day: date, settings: Settings = DEFAULTS
+) -> list[JobReport]:
+    """Follow the users of the days before ``day`` into it, which a nightly run alone cannot do.
 
+    Reads the folders within the retention horizon and upserts the rows whose active day is ``day``.
+    """
+    earlier = dates_between(day - timedelta(settings.retention_days), day)[:-1]
+    days = [*(base for base in earlier if date_folder(logs, base).exists()), day]
 
-def belongs_to(days: Sequence[date]) -> Column:
-    """Whether a parsed line lies in the folder of its own time and falls on one of the days."""
-    well_filed = utc_day_key(F.col("ts_ms"), "/") == F.col("log_dir")
-    return well_filed & F.col("day_no").isin([day_number(day) for day in days])
+    def rows_of_day(tallies: DataFrame, _: Settings) -> DataFrame:
+        return RETENTION.compute(tallies, settings).where(F.col("active_day") == format_day(day))
 
+    analysis, run = replace(RETENTION, compute=rows_of_day), f"{format_day(day)}-retention"
+    lines = read_days(logs, days, settings)
+    return _run(lines, belongs_to(days), output, run, [analysis], settings)
 
-def line_tallies(
-    lines: DataFrame, wanted: Column, analyses: Sequence[Analysis], settings: Settings
-) -> DataFrame:
-    """One narrow row per line, with the tally columns that the analyses read.
 
-    ``day_no`` is null unless the line is a ``wanted`` event. Only unparsable lines keep their
-    file name and text.
-    """
-    failed = F.col("reason").isNotNull()
-    return (
-        parse_lines(lines)
-        .withColumns(tally_columns(settings))
-        .withColumn("day_no", F.when(wanted, F.col("day_no")))
-        .select(
-            "log_dir",
-            *[F.when(failed, F.col(name)).alias(name) for name in ("file_name", "line")],
-            "reason",
-            *dimensions_of(analyses),
-            *measures_of(analyses),
-        )
-    )
+def require_success(reports: list[JobReport]) -> None:
+    """Raise :class:`RunFailedError` unless every job went well, for callers that need them all."""
+    if any(report.status != "ok" for report in reports):
+        raise RunFailedError(reports)
 
 
 def _run(
@@ -167,9 +145,8 @@ def _run(
                 outcome = {"status": "failed"}
             reports[analysis] = replace(reports[analysis], **outcome)
 
-        bad_lines = tallies.select("log_dir", "file_name", "line", "reason")
         first_wave = [partial(attempt, analysis) for analysis in essential]
-        in_parallel(output.spark, [*first_wave, partial(keep_rejects, bad_lines, output, run)])
+        in_parallel(output.spark, [*first_wave, partial(keep_bad_lines, tallies, output, run)])
         if any(reports[analysis].status == "failed" for analysis in essential):
             raise RunFailedError(list(reports.values()))
         in_parallel(output.spark, [partial(attempt, analysis) for analysis in optional])
@@ -194,9 +171,9 @@ def _publish(
 ) -> tuple[int, int]:
     table = ResultStore(output).table(analysis.layout)
     table.create()
-    with cached(analysis.compute(tallies.where(analysis.counts_event()), settings)) as rows:
-        count, total = rows.agg(F.count("*"), F.sum(analysis.backup_values[0])).first()
-        table.upsert(rows)
-        records = backup_records(rows, analysis.layout.key, analysis.backup_values)
-        write_backup(records, output / "backups" / run, analysis.name)
+    rows = checkpointed(analysis.rows(tallies, settings))
+    table.upsert(rows)
+    records = backup_records(rows, analysis.layout.key, analysis.backup_values)
+    write_backup(records, output / "backups" / run, analysis.name)
+    count, total = rows.agg(F.count("*"), F.sum(analysis.backup_values[0])).first()
     return count, total or 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.intake import (
     accepted_events,
     event_fault,
-    judge_requests,
+    vet_requests,
     receipts,
     refusals,
 )
@@ -26,15 +26,10 @@ def collect_requests(requests: DataFrame, logs: Folder, output: Folder, delivery
     after a stop, logs no event twice.
     """
     receipts_path = (output / "receipts").child(delivery).path
-    with cached(judge_requests(requests)) as judged:
-        answers = receipts(judged)
-        in_parallel(
-            output.spark,
-            [
-                lambda: append_events(accepted_events(judged), logs, delivery),
-                lambda: keep_rejects(refusals(judged), output, f"requests-{delivery}"),
-            ],
-        )
+    with cached(vet_requests(requests)) as vetted:
+        keep_rejects(refusals(vetted), output, f"requests-{delivery}")
+        append_events(accepted_events(vetted), logs, delivery)
+        answers = receipts(vetted)
         # Receipts come last: they promise that the events are in the log.
         answers.write.mode("overwrite").parquet(receipts_path)
     return output.spark.read.schema(answers.schema).parquet(receipts_path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.ranking import number_rows
 from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import Analysis
-from clicktide.runtime import cached, in_parallel
+from clicktide.runtime import checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.backups import backup_records, write_backup
 from clicktide.sources.filesystem import Folder
@@ -28,11 +28,11 @@ def export_backups(
     tallies = enrich(events, settings)
 
     def export(analysis: Analysis) -> DataFrame:
-        rows = analysis.compute(tallies, settings)
-        with cached(backup_records(rows, analysis.layout.key, analysis.backup_values)) as records:
-            write_backup(records, backups, analysis.name)
-            of_job = records.withColumn("job", F.lit(analysis.name))
-            return number_rows(of_job, ["job"], ["key"], "line_no")
+        rows = analysis.rows(tallies, settings)
+        records = checkpointed(backup_records(rows, analysis.layout.key, analysis.backup_values))
+        write_backup(records, backups, analysis.name)
+        of_job = records.withColumn("job", F.lit(analysis.name))
+        return number_rows(of_job, ["job"], ["key"], "line_no")
 
     exports = in_parallel(backups.spark, [partial(export, analysis) for analysis in analyses])
     return reduce(DataFrame.union, exports).select("job", "line_no", "line")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import DAILY, HOURLY, PAGE, Analysis
-from clicktide.runtime import cached, in_parallel, materialized
+from clicktide.runtime import in_parallel, materialized
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.cell_dump import decode_cells
 from clicktide.sources.day_tables import TableLayout
@@ -61,19 +61,15 @@ def merge_events(
 
     def merge(analysis: Analysis) -> DataFrame:
         table = store.table(analysis.layout)
-        with cached(table.keyed(analysis.compute(tallies, settings))) as fresh:
-            stored = table.read(table.days_of(fresh))
-            before = stored.select(
-                "row_key",
-                _first_of(stored, "pv").alias("old_pv"),
-                F.lit("replaced").alias("action"),
-            )
-            changes = materialized(
-                fresh.select("row_key")
-                .join(before, "row_key", "left")
-                .fillna({"action": "inserted"})
-            )
-            table.upsert(fresh)
+        fresh = materialized(table.keyed(analysis.rows(tallies, settings)))
+        stored = table.read(table.days_of(fresh))
+        before = stored.select(
+            "row_key", _first_of(stored, "pv").alias("old_pv"), F.lit("replaced").alias("action")
+        )
+        changes = materialized(
+            fresh.select("row_key").join(before, "row_key", "left").fillna({"action": "inserted"})
+        )
+        table.upsert(fresh)
         after = table.read()
         kept = F.col("action").isNull()
         return after.join(changes, "row_key", "left").select(

@@ -1,9 +1,9 @@
 SELECT
     request_id,
-    if(verdict IN ('malformed', 'empty'), verdict, 'ok') AS status,
+    if(decision IN ('malformed', 'empty'), decision, 'ok') AS status,
     count(event_index) AS total,
-    count(*) FILTER (verdict = 'accepted') AS success,
-    count(*) FILTER (verdict IN ('no_user', 'no_time')) AS failed
-FROM judged_events
+    count(*) FILTER (decision = 'accepted') AS success,
+    count(*) FILTER (decision IN ('no_user', 'no_time')) AS failed
+FROM vetted_events
 WHERE endpoint = 'batch'
 GROUP BY ALL

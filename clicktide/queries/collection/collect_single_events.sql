@@ -1,4 +1,5 @@
-SELECT request_id, judged.verdict AS status, logged.user_id, logged.ts_ms, logged.own_dir AS log_dir
-FROM judged_events AS judged
+SELECT
+    request_id, vetted.decision AS status, logged.user_id, logged.ts_ms, logged.own_dir AS log_dir
+FROM vetted_events AS vetted
 LEFT JOIN logged_events AS logged USING (request_id)
-WHERE judged.endpoint = 'event'
+WHERE vetted.endpoint = 'event'

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import format_day
 from clicktide.plans import analyses
 from clicktide.plans.backfill import backfill_days
-from clicktide.plans.batch_run import require_success, run_analyses, run_day
+from clicktide.plans.batch_run import extend_retention, require_success, run_analyses, run_day
 from clicktide.plans.history import list_rows
 from clicktide.runtime import work_folder
+from clicktide.settings import DEFAULTS
 from clicktide.sources.dataset import read_table
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import append_lines
@@ -64,16 +66,23 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_one_day(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
     """The nightly run for one date, and the rows that it wrote to the five tables."""
-    logs, output = _restore_log(spark, data_dir)
+    logs, output = _restore_log(spark, data_dir, (day, day))
     require_success(run_day(logs, output, day))
     return list_rows(ResultStore(output)).select("result_table", "row_key", "pv", "users")
 
 
+def nightly_retention(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
+    """The retention rows that one more day adds: who of the seven days before is active on it."""
+    logs, output = _restore_log(spark, data_dir, (day - timedelta(DEFAULTS.retention_days), day))
+    extend_retention(logs, output, day)
+    return ResultStore(output).table(analyses.RETENTION.layout).figures()
+
+
 def backfill_date_range(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] = BACKFILL_RANGE
 ) -> DataFrame:
     """Catch up on the nightly runs of a range of dates, and report on each date."""
-    logs, output = _restore_log(spark, data_dir)
+    logs, output = _restore_log(spark, data_dir, dates)
     return backfill_days(logs, output, *dates)
 
 
@@ -83,8 +92,13 @@ def _table_of(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -
     return ResultStore(output).table(analysis.layout).figures()
 
 
-def _restore_log(spark: SparkSession, data_dir: str) -> tuple[Folder, Folder]:
-    """The archive as date folders of JSON lines, and an empty output folder beside them."""
+def _restore_log(
+    spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None
+) -> tuple[Folder, Folder]:
+    """The archive, or a range of its dates, as folders of JSON lines; and a folder for output."""
     work = work_folder(spark, "batch-run")
-    append_lines(read_table(spark, data_dir, "log_lines"), work / "logs", "archive")
+    lines = read_table(spark, data_dir, "log_lines")
+    if dates:
+        lines = lines.where(F.col("log_dir").between(*(format_day(day, "/") for day in dates)))
+    append_lines(lines, work / "logs", "archive")
     return work / "logs", work / "output"

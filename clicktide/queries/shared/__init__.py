@@ -28,7 +28,7 @@ _SUBQUERIES = (
     "page_views",
     "line_events",
     "dated_lines",
-    "judged_events",
+    "vetted_events",
     "logged_events",
     "stored_rows",
     "checked_requests",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.event_json import EVENT_SCHEMA
 from clicktide.functions.times import utc_day_key
-from clicktide.operators.intake import accepted_events, judge_requests, refusals
-from clicktide.runtime import cached, in_parallel
+from clicktide.operators.intake import accepted_events, vet_requests, refusals
+from clicktide.runtime import cached
 from clicktide.sources.day_tables import Ledger, TableLayout
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.rejects import keep_rejects
@@ -29,15 +29,10 @@ class LiveCollector:
         """Take in one batch of requests. An empty batch writes nothing."""
         if requests.isEmpty():
             return
-        with cached(judge_requests(requests)) as judged:
-            events = accepted_events(judged).withColumn("day", utc_day_key(F.col("ts_ms")))
-            in_parallel(
-                self._output.spark,
-                [
-                    lambda: self._log.record(events, load),
-                    lambda: keep_rejects(refusals(judged), self._output, f"live-requests-{load}"),
-                ],
-            )
+        with cached(vet_requests(requests)) as vetted:
+            events = accepted_events(vetted).withColumn("day", utc_day_key(F.col("ts_ms")))
+            self._log.record(events, load)
+            keep_rejects(refusals(vetted), self._output, f"live-requests-{load}")
 
     def read(self) -> DataFrame:
         """All events logged so far, each with its request and its place in it."""

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis
-from clicktide.plans.batch_run import line_tallies
 from clicktide.plans.incremental import IncrementalTables
-from clicktide.runtime import cached, in_parallel
+from clicktide.plans.log_input import keep_bad_lines, line_tallies
+from clicktide.runtime import cached
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.rejects import keep_rejects
 
 
 class LiveLogTables:
@@ -33,11 +32,5 @@ class LiveLogTables:
     def apply(self, lines: DataFrame, load: int) -> None:
         """Take in one batch of (log_dir, file_name, line) rows."""
         with cached(line_tallies(lines, F.lit(True), self._analyses, self._settings)) as tallies:
-            bad_lines = tallies.select("log_dir", "file_name", "line", "reason")
-            in_parallel(
-                self._output.spark,
-                [
-                    lambda: self.tables.apply_tallies(tallies, load),
-                    lambda: keep_rejects(bad_lines, self._output, f"live-lines-{load}"),
-                ],
-            )
+            keep_bad_lines(tallies, self._output, f"live-lines-{load}")
+            self.tables.apply_tallies(tallies, load)

@@ -10,7 +10,7 @@ import pytest
 from clicktide.plans import backfill
 from clicktide.plans.analyses import CORE_ANALYSES, DAILY, FUNNEL, PAGE, RETENTION
 from clicktide.plans.archive import audit_folders, compact_archive, decode_lines
-from clicktide.plans.batch_run import RunFailedError, run_analyses, run_day
+from clicktide.plans.batch_run import RunFailedError, extend_retention, run_analyses, run_day
 from clicktide.settings import Settings
 from clicktide.sources.log_folders import MissingInputError, read_log_lines
 from clicktide.sources.rejects import read_rejects
@@ -76,6 +76,15 @@ def test_nightly_run_leaves_the_files_of_other_days_alone(logs, output):
     assert_same_rows(figures(output, DAILY).select("day", "pv"), [("20240528", 3), ("20240529", 1)])
 
 
+def test_retention_grows_night_by_night(logs, output):
+    for day in (28, 29):
+        extend_retention(logs, output, date(2024, 5, day))
+    assert_same_rows(
+        figures(output, RETENTION),
+        [("20240528", "20240528", 2), ("20240528", "20240529", 1), ("20240529", "20240529", 1)],
+    )
+
+
 def test_nightly_run_in_another_zone_reads_the_folders_that_its_day_overlaps(logs, output):
     run_day(logs, output, date(2024, 5, 29), [DAILY], Settings(zone="Asia/Shanghai"))
     assert tuples(figures(output, DAILY).select("day", "pv", "uv")) == [("20240529", 2, 2)]
