@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import salt_of, spread_join
@@ -42,7 +42,8 @@ class Graph:
         shard = F.expr("explode(sequence(0, shards - 1)) AS shard")
         outgoing = senders.where("shards > 0").select("id", message.alias("message"), shard)
         along_edges = self.lists.join(outgoing.hint("merge"), ["id", "shard"])
-        return along_edges.selectExpr("inline(targets)", "message")
+        # No list is empty. The outer form spares Spark a filter, and a Bloom filter built from it.
+        return along_edges.selectExpr("inline_outer(targets)", "message")
 
 
 @contextmanager
@@ -55,14 +56,15 @@ def indexed(nodes: DataFrame, edges: DataFrame, shard_edges: int = SHARD_EDGES)
         nodes.join(shards, "node", "left").withColumn("id", F.monotonically_increasing_id())
     )
     # Each side of these joins comes straight from a shuffle, so adaptive execution can split hubs.
-    numbered = edges.join(nodes.selectExpr("node AS src", "id", "shards"), "src").join(
-        nodes.selectExpr("node AS dst", "id AS target"), "dst"
+    numbered = materialized(
+        edges.join(nodes.selectExpr("node AS src", "id", "shards"), "src")
+        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
+        .select("id", salt_of("target", F.col("shards")).alias("shard"), "target", "weight")
     )
     most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, edges.count() // _EDGES_PER_PARTITION + 2)
+    partitions = min(most_partitions, numbered.count() // _EDGES_PER_PARTITION + 2)
     lists = (
-        numbered.withColumn("shard", salt_of("target", F.col("shards")))
-        .repartition(partitions, "id", "shard")
+        numbered.repartition(partitions, "id", "shard")
         .groupBy("id", "shard")
         .agg(F.collect_list(F.struct(F.col("target").alias("id"), "weight")).alias("targets"))
         .sortWithinPartitions("id", "shard")
@@ -94,11 +96,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         flow = _Flow(graph)
         state, score = flow.idle, F.lit(1 / max(node_count, 1))
         for _ in range(iterations if node_count else 0):
-            travelled = Observation()
-            received = flow.step(state, score / F.col("out_weight"))
-            # Observed in the job's last stage, whose tasks count once even if they are retried.
-            state = checkpointed(received.observe(travelled, F.sum("received").alias("total")))
-            even_share = (1 - damping * travelled.get["total"]) / node_count
+            state = checkpointed(flow.step(state, score / F.col("out_weight")))
+            travelled = state.agg(F.sum("received")).first()[0]
+            even_share = (1 - damping * travelled) / node_count
             score = F.col("received") * damping + even_share
     return graph.nodes.join(state.select("id", score.alias("score")), "id").select(
         "node", "score", "in_weight", "out_weight"

@@ -26,7 +26,7 @@ def linked_views(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
         return F.when(close, F.col(neighbour)["url"]).alias(f"{neighbour}_url")
 
     views = of_users(of_pages(events)).select("user_id", "ts_ms", F.col("page_url").alias("url"))
-    return with_neighbours(views.distinct(), "user_id", ["url"]).select(
+    return with_neighbours(views, "user_id", ["url"]).select(
         "user_id", "ts_ms", "url", within_gap("previous"), within_gap("next")
     )
 

@@ -2,7 +2,7 @@
 WITH newest AS (
     SELECT *, try(decode(cell_value)) AS text
     FROM (
-        SELECT * FROM summary_cells
+        SELECT * FROM summary_cells WHERE result_table <> 'page_stats'
         UNION ALL BY NAME
         SELECT 'page_stats' AS result_table, * FROM page_cells
     )

@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cells of all five result tables as one dump."""
+    summaries = read_table(spark, data_dir, "summary_cells")
     pages = read_table(spark, data_dir, "page_cells")
-    return read_table(spark, data_dir, "summary_cells").unionByName(
+    return summaries.where(F.col("result_table") != PAGE_STATS.name).unionByName(
         pages.withColumn("result_table", F.lit(PAGE_STATS.name))
     )

@@ -84,6 +84,9 @@ class DayTable:
             spread = typed.hint("rebalance", self.layout.day)
         else:
             spread = typed.repartition(self.spark.sparkContext.defaultParallelism, self.layout.day)
+        if self.layout.key:
+            # Files in key order let a lookup skip most of their rows by Parquet's statistics.
+            spread = spread.sortWithinPartitions(*dict.fromkeys([*partitions, *self.layout.key]))
         writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.folder.path)
 

@@ -19,6 +19,8 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with summer time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -69,21 +69,21 @@ DATE_TEXTS = [
 ]
 LIMIT_TEXTS = [None, "", "0", "1", "3", "007", "-1", "+2", "ten", "2147483647", "2147483648"]
 FUNNEL_STEPS = [
-    *[("main", step, url) for step, url in enumerate(["/home", "/products", "/cart", "/checkout"])],
     *[("gaps", -1, ""), ("gaps", 2, "100%"), ("gaps", 7, "?back="), ("gaps", 9, "/never")],
     *[("nested", 0, "/products/kites/red"), ("nested", 1, "/products/kites"), ("unused", 0, "/y")],
 ]
 
 
-def write_data_set(folder: Path, tables: dict[str, list]) -> str:
-    """Write a data set; tables that are not given are empty."""
+def write_data_set(folder: Path, tables: dict[str, list], base: Path | None = None) -> str:
+    """Write a data set with the given rows, after those of a ``base`` data set if there is one."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pq.read_table(base / f"{name}.parquet").to_pylist() if base else []
+        pq.write_table(arrow_table(rows + tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
-    """The rows of all seven tables."""
+    """Rows for all seven tables. Their ids are negative, to stay apart from the sample data's."""
     rng = random.Random(seed)
     return {
         "log_events": odd_events(rng, 1500),
@@ -133,8 +133,8 @@ def _log_lines(rng: random.Random) -> list[tuple]:
     folders = ["2025/10/24", "2025/10/24", "2025/10/25", "2025/11/10", "1970/01/01", "../_misc"]
     lines = _event_texts(rng, 500) + UNUSUAL_LINES * 2
     rows = [
-        (number, rng.choice(folders), rng.choice(["a.json", "b.json"]), line)
-        for number, line in enumerate(lines)
+        (-number, rng.choice(folders), rng.choice(["a.json", "b.json"]), line)
+        for number, line in enumerate(lines, 2)
     ]
     return [*rows, (-1, "2025/10/02", "blank.json", "")]
 
@@ -145,7 +145,7 @@ def _collector_requests(rng: random.Random) -> list[tuple]:
     shapes = [None, "[null]", "[1]", '["{}"]', "[[{}]]", " [ ] ", "[{}]", "[{},]", *UNUSUAL_LINES]
     posts = [("event", text) for text in texts] + [("batch", text) for text in arrays]
     posts += itertools.product(["event", "batch", "health"], shapes)
-    return [(number, _arrival(rng), *post) for number, post in enumerate(posts)]
+    return [(-number, _arrival(rng), *post) for number, post in enumerate(posts, 1)]
 
 
 def _cells(rng: random.Random, keys: list[str], qualifiers: list[str]) -> list[tuple]:
@@ -172,6 +172,7 @@ def _summary_cells(rng: random.Random) -> list[tuple]:
         "user_retention": (keys("_20251024", "_20251103", "_", ""), ["users"]),
         "funnel_stats": (keys("_0", "_1", "_2", "_3", "_4", "_01"), ["c", "url"]),
         "scratch": (STORED_DAYS, ["pv"]),
+        "page_stats": (["20251024_/in-the-wrong-dump"], ["pv", "url"]),
     }
     return [(name, *cell) for name, shape in tables.items() for cell in _cells(rng, *shape)]
 
@@ -179,6 +180,6 @@ def _summary_cells(rng: random.Random) -> list[tuple]:
 def _stats_requests(rng: random.Random) -> list[tuple]:
     routes = ["daily", "daily_range", "top_pages", "page_detail", "hourly", "retention", "funnel"]
     return [
-        (number, route, *rng.choices(DATE_TEXTS, k=3), rng.choice(URLS), rng.choice(LIMIT_TEXTS))
-        for number, route in enumerate([*routes, "health"] * 80)
+        (-number, route, *rng.choices(DATE_TEXTS, k=3), rng.choice(URLS), rng.choice(LIMIT_TEXTS))
+        for number, route in enumerate([*routes, "health"] * 80, 1)
     ]
