@@ -50,4 +50,5 @@ def spread_join(
         raise ValueError(f"a spread join is 'inner' or 'left', not {how!r}")
     salted = left.withColumn("_salt", salt_of(spread_by))
     copies = salted.select(*on, "_salt").distinct().join(right, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Broadcasting the left side instead would put all matches of a hot key back into one task.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

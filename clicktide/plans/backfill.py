@@ -41,7 +41,9 @@ def backfill_days(
         raise ValueError(f"the first date {first} lies after the last date {last}")
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be at least 1")
-    ResultStore(output).create()
+    store = ResultStore(output)
+    store.pin_settings(settings)
+    store.create()
     days = dates_between(first, last)
     finished = set(DayTable(output, FINISHED_DAYS).days())
     pending = [

@@ -132,6 +132,7 @@ def _run(
 ) -> list[JobReport]:
     essential = [analysis for analysis in analyses if analysis.essential] or list(analyses)
     optional = [analysis for analysis in analyses if analysis not in essential]
+    ResultStore(output).pin_settings(settings)
 
     with cached(line_tallies(lines, wanted, analyses, settings)) as tallies:
         reports = _count_input(tallies, analyses)
@@ -144,6 +145,7 @@ def _run(
                 _log.exception("the %s job failed", analysis.name)
                 outcome = {"status": "failed"}
             reports[analysis] = replace(reports[analysis], **outcome)
+            _log.info("%s", reports[analysis])
 
         first_wave = [partial(attempt, analysis) for analysis in essential]
         in_parallel(output.spark, [*first_wave, partial(keep_bad_lines, tallies, output, run)])

@@ -57,6 +57,7 @@ def merge_events(
     ``action`` is ``inserted``, ``replaced`` or ``kept``. ``old_pv`` holds the views before the
     merge, ``pv`` and ``uv`` what the table holds after it. Old and new are never added.
     """
+    store.pin_settings(settings)
     tallies = enrich(events, settings)
 
     def merge(analysis: Analysis) -> DataFrame:

@@ -36,10 +36,12 @@ class IncrementalTables:
         settings: Settings = DEFAULTS,
     ) -> None:
         self.store = ResultStore(output)
+        self.store.pin_settings(settings)
         self._settings = settings
         # Tallies by user are far fewer than those by user and page, so each grain has its ledger.
         grains = defaultdict(list)
         for analysis in analyses:
+            self.store.table(analysis.layout).create()
             grains[frozenset(analysis.dimensions) - {"hour_no"}].append(analysis)
         self._ledgers = {_ledger_for(group, output / "ledgers"): group for group in grains.values()}
 

@@ -26,6 +26,7 @@ _SUBQUERIES = (
     "user_days",
     "numbered_events",
     "page_views",
+    "followed_links",
     "line_events",
     "dated_lines",
     "vetted_events",

@@ -11,7 +11,7 @@ FUNNEL_STEPS = ("/home", "/products", "/cart", "/checkout")
 
 @dataclass(frozen=True)
 class Settings:
-    """How a site's events turn into figures. Use the same settings for every run on one table.
+    """How a site's events turn into figures. An output folder keeps to those of its first run.
 
     Attributes:
         zone: The time zone whose wall clock defines days and hours. The zones of the machine and

@@ -45,8 +45,8 @@ class DayTable:
         self.schema = StructType.fromDDL(layout.schema)
 
     def create(self) -> None:
-        """Make the table if it is missing; an existing table keeps its rows."""
-        self.folder.create()
+        """Make the table with its typed columns, or check those of the one that is there."""
+        self.folder.pin("columns", self.schema.simpleString())
 
     def days(self) -> list[str]:
         """The days that have been written."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -54,6 +54,20 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def pin(self, name: str, text: str) -> None:
+        """Record a fact about the folder's contents in a small file, or check it if it is there."""
+        file = self / f"_{name}"
+        if not file.exists():
+            draft = self / f"_{name}-{uuid.uuid4().hex}"
+            with closing(self._file_system.create(draft._location)) as stream:
+                stream.write(text.encode())
+            draft.move_to(file)
+            return
+        with closing(self._file_system.open(file._location)) as stream:
+            recorded = bytes(stream.readAllBytes()).decode()
+        if recorded != text:
+            raise ValueError(f"{self.path} was written with the {name} {recorded}, not {text}")
+
     def temporary_child(self, name: str) -> Folder:
         """Make a new subfolder that is removed when the application ends."""
         child = self._new_child(name)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.settings import Settings
 from clicktide.sources.day_tables import DayTable, TableLayout
 from clicktide.sources.filesystem import Folder
 
@@ -116,6 +120,10 @@ class ResultStore:
         """All rows of one table."""
         return self.table(layout).read()
 
+    def pin_settings(self, settings: Settings) -> None:
+        """Refuse settings other than those that the stored figures were counted with."""
+        self.folder.pin("settings", json.dumps(asdict(settings)))
+
     def create(self) -> None:
         """Make the tables that are missing."""
         for layout in RESULT_LAYOUTS:

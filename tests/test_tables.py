@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -74,6 +75,15 @@ def test_new_tables_are_empty_and_typed(spark, store):
         assert rows.dtypes == frame(spark, [], layout.schema).dtypes
 
 
+def test_other_columns_or_settings_than_the_stored_ones_are_refused(store, output):
+    for _ in range(2):
+        IncrementalTables(output, settings=Settings(funnel_steps=("/秋",)))
+    with pytest.raises(ValueError, match="settings"):
+        IncrementalTables(output)
+    with pytest.raises(ValueError, match="columns"):
+        store.table(replace(DAILY_STATS, schema="day string, pv int")).create()
+
+
 def test_late_load_rewrites_only_the_days_it_affects(spark, output):
     settings = Settings(zone="Asia/Kolkata", funnel_steps=("/a", "/b"), retention_days=3)
     first = [event("u", f"2024-05-{day} 20:00", "/a") for day in (10, 11, 16, 20)]
