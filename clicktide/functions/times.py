@@ -7,7 +7,7 @@ session's time zone.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,8 +78,13 @@ def wall_clock_ms(ts_ms: Column, zone: str) -> Column:
 
 def epoch_ms(utc_time: Column) -> Column:
     """The epoch milliseconds of a ``timestamp_ntz`` that shows UTC."""
-    epoch = F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", epoch, utc_time)
+    return F.timestamp_diff("MILLISECOND", utc_timestamp(0), utc_time)
+
+
+def utc_timestamp(ts_ms: int) -> Column:
+    """A ``timestamp_ntz`` constant that shows epoch milliseconds in UTC."""
+    shown = datetime.combine(_EPOCH, time.min) + timedelta(milliseconds=ts_ms)
+    return F.lit(shown.isoformat()).cast("timestamp_ntz")
 
 
 def weekday(day_no: Column) -> Column:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import midnight_ms, utc_timestamp
 from clicktide.operators.tallies import of_users
 from clicktide.plans.analyses import DAILY, FUNNEL, HOURLY, PAGE, RETENTION, USER_ACTIVITY
 from clicktide.plans.exports import export_backups
@@ -97,5 +98,5 @@ def user_activity_table(
 def _loads(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The users' events that arrived before ``cutoff``, and those that arrived from then on."""
     events = of_users(read_table(spark, data_dir, "log_events"))
-    early = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    early = F.col("received_at") < utc_timestamp(midnight_ms(cutoff))
     return events.where(early), events.where(~early)

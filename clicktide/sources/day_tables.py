@@ -9,7 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,16 +57,13 @@ class DayTable:
         if days is None:
             folders = [self.folder] if self.folder.exists() else []
         else:
-            written = self._day_folders()
-            folders = [written[day] for day in sorted(written.keys() & set(days))]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*[folder.path for folder in folders]).select(self.schema.names)
+            folders = self._folders_of(days)
+        return self._scan(folders).select(self.schema.names)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` with its rows there."""
-        self._write(rows, self.layout.day)
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path)
 
     def clear_day(self, day: str) -> None:
         """Leave a day without rows."""
@@ -77,22 +74,31 @@ class DayTable:
         """The days of this table that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.layout.day).distinct().collect()]
 
-    def _write(self, rows: DataFrame, *partitions: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        day = self.layout.day
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.layout.grows:
             # Quiet days get one file each; a busy day is split among as many tasks as it needs.
-            spread = typed.hint("rebalance", self.layout.day)
+            spread = typed.hint("rebalance", day)
         else:
-            spread = typed.repartition(self.spark.sparkContext.defaultParallelism, self.layout.day)
-        if self.layout.key:
-            # Files in key order let a lookup skip most of their rows by Parquet's statistics.
-            spread = spread.sortWithinPartitions(*dict.fromkeys([*partitions, *self.layout.key]))
-        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.folder.path)
+            spread = typed.repartition(self.spark.sparkContext.defaultParallelism, day)
+        # Files in key order let a lookup skip most of their rows by Parquet's statistics.
+        order = dict.fromkeys([day, *self.layout.key])
+        return spread.sortWithinPartitions(*order).write.partitionBy(day)
+
+    def _scan(self, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders])
+
+    def _folders_of(self, days: Collection[str]) -> list[Folder]:
+        written = self._day_folders()
+        return [written[day] for day in sorted(written.keys() & set(days))]
 
     def _day_folders(self) -> dict[str, Folder]:
         names = self.folder.find(f"{self.layout.day}=*")
-        return {unquote(name.partition("=")[2]): self.folder / name for name in names}
+        return {_day_of(name): self.folder / name for name in names}
 
     def _no_rows(self) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -102,20 +108,28 @@ class DayTable:
 class Ledger(DayTable):
     """A table that grows by numbered loads, each in its own subfolder of the days it touches.
 
-    Recording a load again replaces that load and no other. Whatever is computed from a ledger
-    therefore counts each load once, however often a stopped run is repeated.
+    A load appears in a day with one rename and is never rewritten. Whatever is computed or
+    streamed from a ledger therefore counts each load once, however often a stopped run is repeated.
     """
 
-    def __init__(self, parent: Folder, layout: TableLayout) -> None:
-        super().__init__(parent, layout)
-        self.schema.add("load", "long")
-
     def record(self, rows: DataFrame, load: int) -> list[str]:
-        """Store the rows of one load and return the days that it touches."""
-        self._write(rows.withColumn("load", F.lit(load)), self.layout.day, "load")
-        touched = self.folder.find(f"{self.layout.day}=*/load={load}")
-        return [path.split("/")[0].partition("=")[2] for path in touched]
+        """Add a load to the days that lack it, and return all days that it touches."""
+        with self.folder.staging() as staging:
+            staged = staging / "rows"
+            self._writer(rows).parquet(staged.path)
+            names = staged.find(f"{self.layout.day}=*")
+            for name in names:
+                (staged / name).move_unless_present(self.folder / name / f"load={load}")
+        return [_day_of(name) for name in names]
 
     def read_before(self, load: int, days: Collection[str]) -> DataFrame:
         """The rows that some days had when ``load`` first arrived."""
-        return self.read(days).where(F.col("load") < load)
+        rows = self._scan(self._folders_of(days))
+        # Spark finds this column in the folder names, so days without any load don't have it.
+        if "load" in rows.columns:
+            rows = rows.where(F.col("load") < load)
+        return rows.select(self.schema.names)
+
+
+def _day_of(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

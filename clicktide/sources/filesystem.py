@@ -54,6 +54,11 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def move_unless_present(self, target: Folder) -> None:
+        """Rename the folder to ``target``, unless an earlier attempt has already put one there."""
+        if not target.exists():
+            self.move_to(target)
+
     def pin(self, name: str, text: str) -> None:
         """Record a fact about the folder's contents in a small file, or check it if it is there."""
         file = self / f"_{name}"

@@ -70,6 +70,5 @@ def append_lines(lines: DataFrame, logs: Folder, delivery: str) -> None:
         staged = staging / "lines"
         rows.hint("rebalance", "target").write.partitionBy("target").text(staged.path)
         for name in staged.find("target=*"):
-            destination = (logs / name.removeprefix("target=").replace("-", "/")).child(delivery)
-            if not destination.exists():
-                (staged / name).move_to(destination)
+            day_folder = logs / name.removeprefix("target=").replace("-", "/")
+            (staged / name).move_unless_present(day_folder.child(delivery))

@@ -36,4 +36,4 @@ class LiveCollector:
 
     def read(self) -> DataFrame:
         """All events logged so far, each with its request and its place in it."""
-        return self._log.read().drop("load")
+        return self._log.read()

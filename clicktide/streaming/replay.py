@@ -6,12 +6,12 @@ anew for each delivery, as a scheduler would start it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import epoch_ms
+from clicktide.functions.times import epoch_ms, utc_timestamp
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import append_lines
 from clicktide.streaming.feeds import StreamJob, log_feed, start, table_feed
@@ -20,7 +20,8 @@ from clicktide.streaming.feeds import StreamJob, log_feed, start, table_feed
 def replay_table(rows: DataFrame, job: StreamJob, folder: Folder, deliveries: int = 2) -> None:
     """Replay rows by ``received_at``, with the feed inside ``folder``."""
     feed = (folder / "feed").create()
-    for delivery in _in_order(rows, epoch_ms(F.col("received_at")), deliveries):
+    cuts = _even_cuts(rows, epoch_ms(F.col("received_at")), deliveries)
+    for delivery in _split(rows, "received_at", [utc_timestamp(cut) for cut in cuts]):
         delivery.write.mode("append").parquet(feed.path)
         start(table_feed(feed, rows.schema), job, folder / "checkpoint").awaitTermination()
 
@@ -28,16 +29,23 @@ def replay_table(rows: DataFrame, job: StreamJob, folder: Folder, deliveries: in
 def replay_log(lines: DataFrame, job: StreamJob, folder: Folder, deliveries: int = 2) -> None:
     """Replay archived log lines by ``line_id``, with the log folders inside ``folder``."""
     logs = (folder / "logs").create()
-    for number, delivery in enumerate(_in_order(lines, F.col("line_id"), deliveries)):
+    cuts = _even_cuts(lines, F.col("line_id"), deliveries)
+    for number, delivery in enumerate(_split(lines, "line_id", cuts)):
         append_lines(delivery, logs, f"replay-{number}")
         start(log_feed(logs), job, folder / "checkpoint").awaitTermination()
 
 
-def _in_order(rows: DataFrame, position: Column, parts: int) -> Iterator[DataFrame]:
-    """Split rows into equally long ranges of a whole-numbered position that is never null."""
+def _even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    """The values that cut the range of a whole-numbered position into equally long parts."""
     first, last = rows.agg(F.min(position), F.max(position)).first()
     if first is None:
-        return
-    length = (last - first) // parts + 1
-    for low in range(first, last + 1, length):
-        yield rows.where(position.between(low, min(low + length - 1, last)))
+        return []
+    return [first + (last - first) * part // parts for part in range(1, parts)]
+
+
+def _split(rows: DataFrame, column: str, cuts: Sequence[Column | int]) -> Iterator[DataFrame]:
+    """The rows below each ascending cut of a column that is never null, and then the rest."""
+    for cut in cuts:
+        yield rows.where(F.col(column) < cut)
+        rows = rows.where(F.col(column) >= cut)
+    yield rows

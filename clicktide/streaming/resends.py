@@ -38,4 +38,4 @@ class ResendFilter:
 
     def read(self) -> DataFrame:
         """The distinct events so far, each with its UTC day."""
-        return self._log.read().drop("load", "fingerprint")
+        return self._log.read().drop("fingerprint")

@@ -16,7 +16,7 @@ from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import DAILY, HOURLY
 from clicktide.plans.incremental import IncrementalTables
 from clicktide.sources.rejects import read_rejects
-from clicktide.streaming.collector import LiveCollector
+from clicktide.streaming.collector import COLLECTED_EVENTS, LiveCollector
 from clicktide.streaming.feeds import log_feed, start, table_feed
 from clicktide.streaming.log_tables import LiveLogTables
 from clicktide.streaming.resends import ResendFilter
@@ -103,6 +103,16 @@ def test_collector_logs_each_event_once_across_a_stop(output):
     )
 
 
+def test_tables_fed_from_the_collectors_log_count_a_repeated_batch_once(spark, output):
+    collector, tables = LiveCollector(output), IncrementalTables(output, [DAILY])
+    requests = frame(spark, [(1, "event", '{"userId":"a","timestamp":0}')], REQUEST_SCHEMA)
+    for _ in range(2):
+        collector.apply(requests, load=0)
+        feed = table_feed(output / COLLECTED_EVENTS.name, EVENT_SCHEMA)
+        start(feed, tables, output / "checkpoint").awaitTermination()
+    assert tuples(tables.read(DAILY).select("day", "pv")) == [("19700101", 1)]
+
+
 def test_copies_are_recognised_after_a_restart(output):
     original, similar = event("a", 0, None), event("a", 0, "")
     deliver(ResendFilter(output), output, [original, original])
