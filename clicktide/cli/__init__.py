@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from clicktide.cli.arguments import build_parser
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("clicktide").setLevel(logging.INFO)
     try:
         options.command(spark or build_session(), options)
-    except (RunFailedError, MissingInputError, ValueError) as error:
+    except (RunFailedError, MissingInputError, AnalysisException, ValueError) as error:
         if isinstance(error, RunFailedError):
             print_reports(error.reports)
         print(f"clicktide: {error}", file=sys.stderr)

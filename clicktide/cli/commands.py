@@ -24,7 +24,7 @@ from clicktide.queries import all_queries
 from clicktide.settings import Settings
 from clicktide.sources.dataset import SCHEMAS, read_cells
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.log_folders import append_events, read_log_lines
+from clicktide.sources.log_folders import MissingInputError, append_events, read_log_lines
 from clicktide.sources.result_store import ResultStore
 from clicktide.sources.sample_events import sample_events
 from clicktide.streaming import feeds
@@ -125,7 +125,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def lookup(spark: SparkSession, options: Namespace) -> None:
     """Put one question to the result tables."""
-    ask = getattr(Lookups(ResultStore(Folder(spark, options.output))), options.question)
+    ask = getattr(Lookups(_existing_store(Folder(spark, options.output))), options.question)
     given = [name for name in ("day", "start", "end", "url", "limit") if name in options]
     _emit(ask(**{name: getattr(options, name) for name in given}))
 
@@ -134,7 +134,7 @@ def answer(spark: SparkSession, options: Namespace) -> None:
     """Answer a whole table of requests from the result tables."""
     output = Folder(spark, options.output)
     requests = spark.read.schema(SCHEMAS["stats_requests"]).parquet(options.requests)
-    _emit(answer_route(requests, options.route, ResultStore(output).read, output), options.save)
+    _emit(answer_route(requests, options.route, _existing_store(output).read, output), options.save)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -156,6 +156,13 @@ def _emit(rows: DataFrame, path: str | None = None) -> None:
         print(json.dumps(row.asDict(), ensure_ascii=False))
 
 
+def _existing_store(output: Folder) -> ResultStore:
+    store = ResultStore(output)
+    if not store.folder.exists():
+        raise MissingInputError(f"there are no result tables in {output.path}")
+    return store
+
+
 def _folders(spark: SparkSession, options: Namespace) -> tuple[Folder, Folder]:
     return Folder(spark, options.input), Folder(spark, options.output)
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import format_day
 from clicktide.plans import analyses
 from clicktide.plans.backfill import backfill_days
-from clicktide.plans.batch_run import extend_retention, require_success, run_analyses, run_day
+from clicktide.plans.batch_run import (
+    JobReport,
+    extend_retention,
+    require_success,
+    run_analyses,
+    run_day,
+)
 from clicktide.plans.history import list_rows
 from clicktide.runtime import work_folder
 from clicktide.settings import DEFAULTS
@@ -51,30 +59,23 @@ def funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all five result tables in one run, and report on each job."""
-    logs, output = _restore_log(spark, data_dir)
-    reports = [
-        F.struct(
-            *[
-                F.lit(value).cast("string" if isinstance(value, str) else "bigint").alias(name)
-                for name, value in asdict(report).items()
-            ]
-        )
-        for report in run_analyses(logs, output)
-    ]
-    return spark.tvf.inline(F.array(*reports))
+    with _restored_log(spark, data_dir) as (logs, output):
+        reports = run_analyses(logs, output)
+    return spark.tvf.inline(F.array(*map(_as_struct, reports)))
 
 
 def run_one_day(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
     """The nightly run for one date, and the rows that it wrote to the five tables."""
-    logs, output = _restore_log(spark, data_dir, (day, day))
-    require_success(run_day(logs, output, day))
+    with _restored_log(spark, data_dir, (day, day)) as (logs, output):
+        require_success(run_day(logs, output, day))
     return list_rows(ResultStore(output)).select("result_table", "row_key", "pv", "users")
 
 
 def nightly_retention(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
     """The retention rows that one more day adds: who of the seven days before is active on it."""
-    logs, output = _restore_log(spark, data_dir, (day - timedelta(DEFAULTS.retention_days), day))
-    extend_retention(logs, output, day)
+    dates = (day - timedelta(DEFAULTS.retention_days), day)
+    with _restored_log(spark, data_dir, dates) as (logs, output):
+        extend_retention(logs, output, day)
     return ResultStore(output).table(analyses.RETENTION.layout).figures()
 
 
@@ -82,23 +83,33 @@ def backfill_date_range(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] = BACKFILL_RANGE
 ) -> DataFrame:
     """Catch up on the nightly runs of a range of dates, and report on each date."""
-    logs, output = _restore_log(spark, data_dir, dates)
-    return backfill_days(logs, output, *dates)
+    with _restored_log(spark, data_dir, dates) as (logs, output):
+        return backfill_days(logs, output, *dates)
 
 
 def _table_of(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:
-    logs, output = _restore_log(spark, data_dir)
-    run_analyses(logs, output, [analysis])
+    with _restored_log(spark, data_dir) as (logs, output):
+        run_analyses(logs, output, [analysis])
     return ResultStore(output).table(analysis.layout).figures()
 
 
-def _restore_log(
+@contextmanager
+def _restored_log(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None
-) -> tuple[Folder, Folder]:
-    """The archive, or a range of its dates, as folders of JSON lines; and a folder for output."""
-    work = work_folder(spark, "batch-run")
+) -> Iterator[tuple[Folder, Folder]]:
+    """A passing copy of the archive, or of some dates, as log folders; and a folder for output."""
     lines = read_table(spark, data_dir, "log_lines")
     if dates:
         lines = lines.where(F.col("log_dir").between(*(format_day(day, "/") for day in dates)))
-    append_lines(lines, work / "logs", "archive")
-    return work / "logs", work / "output"
+    output = work_folder(spark, "batch-run")
+    with output.staging() as logs:
+        append_lines(lines, logs, "archive")
+        yield logs, output
+
+
+def _as_struct(report: JobReport) -> Column:
+    fields = [
+        F.lit(value).cast("string" if isinstance(value, str) else "bigint").alias(name)
+        for name, value in asdict(report).items()
+    ]
+    return F.struct(*fields)

@@ -20,7 +20,8 @@ def collect_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log that the continuous collector builds from both kinds of request."""
     work = work_folder(spark, "live-collector")
     collector = LiveCollector(work)
-    replay_table(read_table(spark, data_dir, "collector_requests"), collector, work)
+    with work.staging() as scratch:
+        replay_table(read_table(spark, data_dir, "collector_requests"), collector, scratch)
     return collector.read()
 
 
@@ -28,7 +29,8 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, kept exact while raw log files keep arriving."""
     work = work_folder(spark, "live-daily")
     job = LiveLogTables(work, [analyses.DAILY])
-    replay_log(read_table(spark, data_dir, "log_lines"), job, work)
+    with work.staging() as scratch:
+        replay_log(read_table(spark, data_dir, "log_lines"), job, scratch)
     return job.tables.read(analyses.DAILY).select("day", "pv", "uv", "avg_duration")
 
 
@@ -56,7 +58,8 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of visits, which late events extend and join."""
     work = work_folder(spark, "live-sessions")
     sessions = LiveSessions(work)
-    replay_table(_counted_feed(spark, data_dir), sessions, work)
+    with work.staging() as scratch:
+        replay_table(_counted_feed(spark, data_dir), sessions, scratch)
     return sessions.read()
 
 
@@ -64,14 +67,16 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event feed without the copies that clients sent again."""
     work = work_folder(spark, "live-resends")
     first_arrivals = ResendFilter(work)
-    replay_table(read_table(spark, data_dir, "log_events"), first_arrivals, work)
+    with work.staging() as scratch:
+        replay_table(read_table(spark, data_dir, "log_events"), first_arrivals, scratch)
     return first_arrivals.read()
 
 
 def _live_table(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, f"live-{analysis.name}")
     tables = IncrementalTables(work, [analysis])
-    replay_table(_counted_feed(spark, data_dir), tables, work)
+    with work.staging() as scratch:
+        replay_table(_counted_feed(spark, data_dir), tables, scratch)
     return tables.read(analysis)
 
 

@@ -50,6 +50,11 @@ def test_nightly_run_defaults_to_today_and_exits_with_1_without_its_folder(spark
     assert any(f"{now:%Y/%m/%d}" in message for now in (before, datetime.now(UTC)))
 
 
+def test_mistyped_folders_are_errors_and_not_empty_answers(cli, output):
+    cli("lookup", "--output", output, "daily", "2024-05-28", exit_code=1)
+    cli("query", "daily_traffic", "--data", output, exit_code=1)
+
+
 def test_run_then_every_lookup(cli, logs, output):
     visits = [
         event("a", "2024-05-28 09:00", "/home"),

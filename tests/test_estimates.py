@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY_MS, format_day
 from clicktide.operators import sketches
+from clicktide.operators.pages import page_stats
 from clicktide.operators.tallies import enrich
 from clicktide.plans.visitor_sketches import store_visitor_sketches
+from clicktide.queries import audience, estimates
+from clicktide.queries.shared import shop_events
+from clicktide.sources.dataset import read_table
 from tests.support import assert_same_rows, event, frame
 
 # The numbers of the users who have one event on each day, by days since 1970.
@@ -105,3 +109,46 @@ def test_heavy_hitters_among_many_rare_values(spark):
     assert {row["field_value"]: row["events_estimate"] for row in rows} == pytest.approx(
         {"guest": 90_000, "": 1_500}, abs=150
     )
+
+
+@pytest.fixture(scope="module")
+def data_dir(sample_data):
+    return str(sample_data / "sf0.1")
+
+
+def test_page_estimates_on_sample_data(spark, data_dir):
+    exact = page_stats(shop_events(spark, data_dir))
+    both = estimates.approx_page_visitors(spark, data_dir).join(exact, ["day", "url", "pv"], "full")
+    close = "abs(users_estimate - unique_users) <= greatest(1, 0.05 * unique_users)"
+    assert both.where(f"({close}) IS NOT TRUE").collect() == []
+
+
+def test_range_estimates_on_sample_data_are_exact_below_the_sketch_size(spark, data_dir):
+    exact = audience.rolling_active_users(spark, data_dir)
+    assert_same_rows(
+        estimates.approx_range_visitors(spark, data_dir).drop("pv"),
+        exact.selectExpr("day", "stack(3, 1, dau, 7, wau, 30, mau)"),
+    )
+
+
+def test_heavy_hitters_on_sample_data(spark, data_dir):
+    reported = estimates.approx_heavy_hitters(spark, data_dir).collect()
+    for field in ("page_url", "user_id", "ip_address"):
+        values = read_table(spark, data_dir, "log_events").select(field).dropna()
+        counts = dict(values.groupBy(field).count().collect())
+        total = sum(counts.values())
+        found = {row["field_value"]: row for row in reported if row["field"] == field}
+        assert found.keys() >= {value for value in counts if counts[value] >= 0.005 * total}
+        for value, row in found.items():
+            assert row["total"] == total
+            assert counts[value] >= 0.004 * total
+            assert row["events_estimate"] == pytest.approx(counts[value], abs=0.001 * total)
+
+
+def test_dwell_quantiles_of_few_values_are_exact(spark):
+    durations = [None, -1, 5, 5, 70, 2**63 - 1]
+    events = enrich(frame(spark, [event(None, -1, duration_ms=value) for value in durations]))
+    assert_same_rows(
+        sketches.dwell_quantiles(events),
+        [(day, 4, 5, 2**63 - 1, 2**63 - 1) for day in ("19691231", "all")],
+    )

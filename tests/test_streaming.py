@@ -15,6 +15,7 @@ from clicktide.operators.sessions import user_sessions
 from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import DAILY, HOURLY
 from clicktide.plans.incremental import IncrementalTables
+from clicktide.sources.log_folders import append_events
 from clicktide.sources.rejects import read_rejects
 from clicktide.streaming.collector import COLLECTED_EVENTS, LiveCollector
 from clicktide.streaming.feeds import log_feed, start, table_feed
@@ -88,6 +89,20 @@ def test_log_files_are_read_once_as_they_appear(logs, output):
     ]
 
 
+def test_stream_with_an_interval_keeps_running(logs, output):
+    job = LiveLogTables(output, [DAILY])
+    stream = start(log_feed(logs.create()), job, output / "checkpoint", every="100 milliseconds")
+    try:
+        for delivery in ("first", "second"):
+            append_events(frame(logs.spark, [event(delivery, 0)]), logs, delivery)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    start(log_feed(logs), job, output / "checkpoint").awaitTermination()
+    assert tuples(job.tables.read(DAILY).select("pv", "uv")) == [(2, 2)]
+    assert any(progress["numInputRows"] for progress in stream.recentProgress)
+
+
 def test_collector_logs_each_event_once_across_a_stop(output):
     collector = LiveCollector(output)
     deliver(collector, output, [], REQUEST_SCHEMA)
