@@ -64,7 +64,11 @@ def is_whole_object(parsed: Column) -> Column:
 
 def parse_objects(text: Column, field_type: str) -> Column:
     """The fields of each object of an array, or of a lone object; null if the text is neither."""
-    return F.from_json(text, f"array<struct<{_fields_as(field_type)}>>", _STRICT_JSON)
+    # In an array, Spark turns a broken string into a null field and reads on, with no sign of the
+    # error. A parse that asks for no field has nothing to recover and fails as it should.
+    is_strict = F.from_json(text, "array<struct<>>", _STRICT_JSON).isNotNull()
+    schema = f"array<struct<{_fields_as(field_type)}>>"
+    return F.when(is_strict, F.from_json(text, schema, _STRICT_JSON))
 
 
 def needs_types(strings: str) -> str:

@@ -35,8 +35,8 @@ class TableLayout:
     grows: bool = True
 
 
-class DayTable:
-    """A table whose days are replaced whole."""
+class _DayFolders:
+    """Reading a table that has a folder per day, and laying rows out for such a table."""
 
     def __init__(self, parent: Folder, layout: TableLayout) -> None:
         self.spark = parent.spark
@@ -60,16 +60,6 @@ class DayTable:
             folders = self._folders_of(days)
         return self._scan(folders).select(self.schema.names)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace each day that occurs in ``rows`` with its rows there."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
-
-    def clear_day(self, day: str) -> None:
-        """Leave a day without rows."""
-        folder = self.folder / f"{self.layout.day}={day}"
-        self._no_rows().drop(self.layout.day).write.mode("overwrite").parquet(folder.path)
-
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days of this table that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.layout.day).distinct().collect()]
@@ -105,7 +95,21 @@ class DayTable:
         return self.spark.range(1).select(columns).where(F.lit(False))
 
 
-class Ledger(DayTable):
+class DayTable(_DayFolders):
+    """A table whose days are replaced whole."""
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace each day that occurs in ``rows`` with its rows there."""
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path)
+
+    def clear_day(self, day: str) -> None:
+        """Leave a day without rows."""
+        folder = self.folder / f"{self.layout.day}={day}"
+        self._no_rows().drop(self.layout.day).write.mode("overwrite").parquet(folder.path)
+
+
+class Ledger(_DayFolders):
     """A table that grows by numbered loads, each in its own subfolder of the days it touches.
 
     A load appears in a day with one rename and is never rewritten. Whatever is computed or

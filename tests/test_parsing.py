@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import random
+import re
+from decimal import Decimal
 
 import pytest
 
-from clicktide.functions.event_json import EVENT_COLUMNS, event_line
+from clicktide.functions.event_json import EVENT_COLUMNS, NUMBER_FIELDS, TEXT_FIELDS, event_line
 from clicktide.operators.parsing import parse_bodies, parse_lines
 from tests.odd_data import odd_events
 from tests.support import assert_same_rows, event, frame
@@ -44,6 +47,7 @@ BAD_VALUES = [
     *['{"timestamp":9223372036854775808}', '{"timestamp":1e19}', '{"duration":1e400}'],
     *['{"timestamp":"-"}', '{"timestamp":"12\\u007f"}', '{"timestamp":"١٢"}'],
 ]
+WHITE_SPACE = "".join(map(chr, range(0x21)))
 BLANK = ["", "  \t ", "\r", "\x00"]
 
 
@@ -101,3 +105,65 @@ def test_written_line_is_compact_and_escapes_only_what_it_must(spark):
         '{"userId":"é\\"\\\\","eventType":null,"pageUrl":"/a\\t\\u001F","referrer":null,'
         '"ipAddress":null,"userAgent":null,"timestamp":5,"duration":null}'
     )
+
+
+def damaged(originals, count):
+    """Distinct texts that differ from one of the originals in one or two places."""
+    rng, texts = random.Random(3), set()
+    while len(texts) < count:
+        text = rng.choice(originals)
+        for _ in range(rng.randint(1, 2)):
+            start = rng.randrange(len(text) + 1)
+            patch = rng.choice([*'{}[]":,\\/.-+eE09 \t\x00\x0cx', "", "null", "true", '"a":'])
+            text = text[:start] + patch + text[start + rng.randint(0, 2) :]
+        texts.add(text)
+    return sorted(texts)
+
+
+def plain_numbers(text):
+    """Timestamp and duration of each event of a text by Python's decoder; None if unparsable."""
+
+    def number(value):
+        if isinstance(value, str) and re.fullmatch(r"([+-]?[0-9]+)?", value.strip(WHITE_SPACE)):
+            value = int(value.strip(WHITE_SPACE)) if value.strip(WHITE_SPACE) else None
+        if value is None:
+            return None
+        if type(value) not in (int, Decimal) or not -(2**63) - 1 < value < 2**63:
+            raise ValueError(value)
+        return int(value)
+
+    def numbers(fields):
+        if not isinstance(fields, dict):
+            raise ValueError(fields)
+        if any(isinstance(fields.get(key), dict | list) for key in TEXT_FIELDS):
+            raise ValueError(fields)
+        return [number(fields.get(key)) for key in NUMBER_FIELDS]
+
+    try:
+        decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=int)
+        value, _ = decoder.raw_decode(text.strip(WHITE_SPACE))
+        return [numbers(fields) for fields in (value if isinstance(value, list) else [value])]
+    except (ValueError, ArithmeticError):
+        return None
+
+
+def test_damaged_lines_are_treated_as_by_a_strict_json_decoder(spark):
+    lines = damaged([*PARSABLE, *NOT_JSON_OBJECTS, *BAD_VALUES], 20_000)
+    parsed = parse_lines(frame(spark, zip(lines), "line string"))
+    assert_same_rows(
+        parsed.selectExpr("line", "if(status = 'ok', array(array(ts_ms, duration_ms)), NULL)"),
+        [
+            (line, plain_numbers(line) if line.strip(WHITE_SPACE).startswith("{") else None)
+            for line in lines
+        ],
+    )
+
+
+def test_damaged_arrays_are_treated_as_by_a_strict_json_decoder(spark):
+    elements = [*PARSABLE, *BAD_VALUES]
+    bodies = damaged([f'[{element},{{"userId":"z"}}]' for element in elements], 20_000)
+    parsed = parse_bodies(frame(spark, zip(bodies), "body string"))
+    assert_same_rows(
+        parsed.selectExpr("body", "transform(events, e -> array(e.ts_ms, e.duration_ms))"),
+        [(body, plain_numbers(body)) for body in bodies],
+    )
