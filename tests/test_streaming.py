@@ -95,12 +95,13 @@ def test_stream_with_an_interval_keeps_running(logs, output):
     try:
         for delivery in ("first", "second"):
             append_events(frame(logs.spark, [event(delivery, 0)]), logs, delivery)
+            # The first wait may end on a listing that began before the files appeared.
             stream.processAllAvailable()
+            stream.processAllAvailable()
+        assert stream.isActive
     finally:
         stream.stop()
-    start(log_feed(logs), job, output / "checkpoint").awaitTermination()
     assert tuples(job.tables.read(DAILY).select("pv", "uv")) == [(2, 2)]
-    assert any(progress["numInputRows"] for progress in stream.recentProgress)
 
 
 def test_collector_logs_each_event_once_across_a_stop(output):
