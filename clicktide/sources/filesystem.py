@@ -59,18 +59,28 @@ class Folder:
         if not target.exists():
             self.move_to(target)
 
-    def pin(self, name: str, text: str) -> None:
-        """Record a fact about the folder's contents in a small file, or check it if it is there."""
+    def write_bytes(self, name: str, content: bytes) -> Folder:
+        """Make a small file in this folder. It appears whole or not at all, and must be new."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._file_system.create(draft._location)) as stream:
+            stream.write(content)
+        draft.move_to(self / name)
+        return self / name
+
+    def fact(self, name: str) -> str | None:
+        """What :meth:`pin` has recorded under this name, if anything."""
         file = self / f"_{name}"
         if not file.exists():
-            draft = self / f"_{name}-{uuid.uuid4().hex}"
-            with closing(self._file_system.create(draft._location)) as stream:
-                stream.write(text.encode())
-            draft.move_to(file)
-            return
+            return None
         with closing(self._file_system.open(file._location)) as stream:
-            recorded = bytes(stream.readAllBytes()).decode()
-        if recorded != text:
+            return bytes(stream.readAllBytes()).decode()
+
+    def pin(self, name: str, text: str) -> None:
+        """Record a fact about the folder's contents in a small file, or check it if it is there."""
+        recorded = self.fact(name)
+        if recorded is None:
+            self.write_bytes(f"_{name}", text.encode())
+        elif recorded != text:
             raise ValueError(f"{self.path} was written with the {name} {recorded}, not {text}")
 
     def temporary_child(self, name: str) -> Folder:
