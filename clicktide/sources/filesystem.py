@@ -33,6 +33,11 @@ class Folder:
             raise ValueError(f"{name!r} is not a plain folder name")
         return self / name
 
+    @property
+    def uri(self) -> str:
+        """The full path with its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._location)
