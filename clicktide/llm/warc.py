@@ -34,10 +34,8 @@ _NAMED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "warc-target-uri",
 
 def archives_in(folder: Folder) -> DataFrame:
     """The ``path`` of each archive below a folder that some other program has written."""
-    listing = folder.spark.read.format("binaryFile")
-    return listing.load(folder.path, recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}").select(
-        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")
-    )
+    listing = folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    return listing.load(folder.path, format="binaryFile").select("path")
 
 
 def read_warc(
