@@ -4,64 +4,70 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import day_number, hour_key, period_number, weekday
 from clicktide.models.learning import ModelResult
-from clicktide.operators.tallies import of_users, on_days
+from clicktide.operators.tallies import of_users
 from clicktide.runtime import checkpointed
 
-# A day with less than this share of its weekday's mean is a stray date, not a quiet day.
+# A day with less than this share of an ordinary day's views is a stray date, not a quiet day.
 _STRAY_SHARE = 0.1
+_WEEK_HOURS = 7 * 24
 
 
-def forecast_hourly_views(events: DataFrame, cutoff: date, history_weeks: int = 8) -> ModelResult:
+def forecast_hourly_views(events: DataFrame, cutoff: date) -> ModelResult:
     """Forecast the 168 hours from ``cutoff`` as (hour, pv, last_week_pv, forecast).
 
     The forecast is the usual total of the weekday times the usual share of the hour of day. Both
-    are medians, so that a sale or an outage in the history does not come back as a forecast.
+    are medians over all earlier days, so that a sale or an outage does not come back as a forecast.
     """
-    today = day_number(cutoff)
-    first_day, last_day = today - 7 * history_weeks, today + 6
-    hour_no, pv = F.col("hour_no"), F.col("pv")
-    counted = (
-        on_days(of_users(events), first_day, last_day)
-        .groupBy("hour_no")
-        .agg(F.sum("views").alias("pv"))
-    )
-    hours = checkpointed(
-        events.sparkSession.range(first_day * 24, (last_day + 1) * 24, numPartitions=1)
-        .toDF("hour_no")
+    first_hour, hour_no, pv = day_number(cutoff) * 24, F.col("hour_no"), F.col("pv")
+    counted = checkpointed(of_users(events).groupBy("hour_no").agg(F.sum("views").alias("pv")))
+    history = (
+        _ordinary_days(counted.where(hour_no < first_hour))
+        .withColumn("hour_no", F.expr("explode(sequence(day_no * 24, day_no * 24 + 23))"))
         .join(counted, "hour_no", "left")
         .fillna(0)
-        .withColumn("day_no", period_number(hour_no, 24))
-        .withColumns({"weekday": weekday(F.col("day_no")), "hour_of_day": F.pmod(hour_no, 24)})
-    )
-
-    same_weekday, day_pv = Window.partitionBy("weekday"), F.col("day_pv")
-    history = (
-        hours.where(F.col("day_no") < today)
-        .withColumn("day_pv", F.sum(pv).over(Window.partitionBy("day_no")))
-        .withColumn("mean_day_pv", F.avg(day_pv).over(same_weekday))
-        .where(day_pv > F.col("mean_day_pv") * _STRAY_SHARE)
-        .withColumn("level", F.median(day_pv).over(same_weekday))
+        .withColumns(_place_in_week())
+        .withColumn("level", F.median("day_pv").over(Window.partitionBy("weekday")))
     )
     levels = history.groupBy("weekday").agg(F.max("level").alias("level"))
     shares = history.groupBy("hour_of_day").agg(
-        F.median(pv / F.col("level")).alias("share"), F.median(day_pv).alias("any_day_level")
+        F.median(pv / F.col("level")).alias("share"), F.median("day_pv").alias("any_day_level")
     )
-    forecast = F.coalesce(F.coalesce("level", "any_day_level") * F.col("share"), F.lit(0.0))
-    week_by_week = Window.partitionBy("weekday", "hour_of_day").orderBy("hour_no")
+    forecast = F.coalesce("level", "any_day_level") * F.col("share")
+    week_later = counted.select((hour_no + _WEEK_HOURS).alias("hour_no"), pv.alias("last_week_pv"))
     rows = checkpointed(
-        hours.withColumn("last_week_pv", F.lag(pv).over(week_by_week))
-        .where(F.col("day_no") >= today)
+        events.sparkSession.range(first_hour, first_hour + _WEEK_HOURS)
+        .toDF("hour_no")
+        .withColumns(_place_in_week())
+        .join(counted, "hour_no", "left")
+        .join(week_later, "hour_no", "left")
         .join(levels, "weekday", "left")
         .join(shares, "hour_of_day", "left")
         .select(hour_key(hour_no).alias("hour"), "pv", "last_week_pv", forecast.alias("forecast"))
+        .fillna(0)
     )
     errors = rows.agg(
         F.avg(F.abs(F.col("forecast") - pv)).alias("absolute_error"),
         F.avg(F.abs(F.col("last_week_pv") - pv)).alias("last_week_absolute_error"),
     )
     return ModelResult(rows, errors.first().asDict())
+
+
+def _ordinary_days(hours: DataFrame) -> DataFrame:
+    """(day_no, day_pv) without the dates that only wrong clocks have named.
+
+    Those may outnumber the real days, so the yardstick is the day on which the median view falls.
+    """
+    day_no = period_number(F.col("hour_no"), 24).alias("day_no")
+    days = hours.groupBy(day_no).agg(F.sum("pv").alias("day_pv"))
+    ordinary = days.agg(F.percentile("day_pv", 0.5, F.col("day_pv"))).first()[0] or 0
+    return days.where(F.col("day_pv") > ordinary * _STRAY_SHARE)
+
+
+def _place_in_week() -> dict[str, Column]:
+    hour_no = F.col("hour_no")
+    return {"weekday": weekday(period_number(hour_no, 24)), "hour_of_day": F.pmod(hour_no, 24)}

@@ -112,6 +112,19 @@ def test_forecast_beats_repeating_last_week(events):
     assert blind["forecast"] == pytest.approx(hours["forecast"])
 
 
+def test_forecast_learns_from_all_history_but_not_from_stray_dates(spark):
+    def first_hour(rows):
+        forecast = forecast_hourly_views(enrich(frame(spark, rows)), LATEST_WEEK).rows
+        return forecast.orderBy("hour").first()["forecast"]
+
+    def mondays(weeks_ago, views):
+        return [event("a", CUTOFF_MS - week * 168 * HOUR_MS) for week in weeks_ago] * views
+
+    recent, old = mondays(range(1, 9), 20), mondays(range(9, 30), 50)
+    strays = [event("a", day * 24 * HOUR_MS) for day in range(400)]
+    assert [first_hour(recent), first_hour(recent + old + strays)] == [20, 50]
+
+
 def test_segments_are_tight_and_settled(events):
     users = columns(segment_visitors(events).rows, "user_id")
     shares = [users[f"{kind}_share"] for kind in ("search", "product", "checkout")]
