@@ -10,27 +10,16 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import day_key
 from clicktide.functions.web import funnel_step
 from clicktide.operators.funnels import with_conversion_rate
-from clicktide.operators.skew import spread_join
 from clicktide.operators.tallies import of_pages, of_users
 
-INLINE_STEP_LIMIT = 100
-_ANCHOR_LENGTH = 16
 
-
-def funnels_from_table(
-    events: DataFrame, steps: DataFrame, inline_limit: int = INLINE_STEP_LIMIT
-) -> DataFrame:
+def funnels_from_table(events: DataFrame, steps: DataFrame) -> DataFrame:
     """Daily users and conversion rate for every step of every funnel.
 
-    Up to ``inline_limit`` steps become expressions, and one scan serves all funnels. A longer
-    table of steps is matched to the URLs by a join.
+    The steps are configuration, which people write and traffic does not enlarge. They become
+    expressions, so that one scan and one shuffle of the events serve all funnels.
     """
-    visits = of_users(of_pages(events)).select("day_no", "user_id", "page_url")
-    listed = steps.limit(inline_limit + 1).collect()
-    if 0 < len(listed) <= inline_limit:
-        depths = _depths_by_expression(visits, listed)
-    else:
-        depths = _depths_by_join(visits, steps)
+    depths = _depths(of_users(of_pages(events)), steps.collect())
     funnels = (
         depths.groupBy("funnel", "day_no", "depth")
         .agg(F.count("*").alias("users"))
@@ -44,7 +33,7 @@ def funnels_from_table(
     return with_conversion_rate(funnels, ["funnel", "day"])
 
 
-def _depths_by_expression(visits: DataFrame, listed: list[Row]) -> DataFrame:
+def _depths(visits: DataFrame, listed: list[Row]) -> DataFrame:
     funnels = defaultdict(list)
     for row in listed:
         funnels[row["funnel"]].append((row["step"], row["step_url"]))
@@ -56,33 +45,6 @@ def _depths_by_expression(visits: DataFrame, listed: list[Row]) -> DataFrame:
     ]
     return (
         visits.groupBy("day_no", "user_id")
-        .agg(F.array(*depths).alias("depths"))
+        .agg(F.array(*depths).cast("array<struct<funnel: string, depth: int>>").alias("depths"))
         .select("day_no", F.inline("depths"))
     )
-
-
-def _depths_by_join(visits: DataFrame, steps: DataFrame) -> DataFrame:
-    """Turn "URL contains text" into an equi-join of the text's end with the URL's substrings."""
-    anchored = steps.withColumn("anchor", F.right("step_url", F.lit(_ANCHOR_LENGTH)))
-    lengths = [row[0] for row in anchored.select(F.length("anchor")).distinct().collect()]
-    url = F.col("page_url")
-    substrings = F.transform(
-        F.sequence(F.lit(1), F.length(url) + 1), lambda start: F.substr(url, start, "length")
-    )
-    pieces = (
-        visits.select(url)
-        .distinct()
-        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .select(url, F.explode(F.array_distinct(substrings)).alias("anchor"))
-    )
-    url_steps = (
-        spread_join(pieces, anchored, ["anchor"], spread_by="page_url")
-        .where(url.contains(F.col("step_url")))
-        .groupBy("page_url", "funnel")
-        .agg(F.max("step").alias("step"))
-    )
-    return (
-        spread_join(visits.distinct(), url_steps, ["page_url"], spread_by="user_id")
-        .groupBy("funnel", "day_no", "user_id")
-        .agg(F.max("step").alias("depth"))
-    )

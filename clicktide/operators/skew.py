@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.runtime import materialized
+
 # Into how many parts a join splits the rows of one key at most.
 SALTS = 1024
-# A key is hot from this many rows on. Only the largest are set apart, which bounds their list; any
-# other key then holds less than one in MAX_HOT_KEYS of all rows.
+# A key is hot from this many rows on.
 HOT_ROWS = 10_000
-MAX_HOT_KEYS = 5_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,14 +22,20 @@ def by_key_size(
 ) -> DataFrame:
     """Compute one result in two ways: the cheap way for most keys, and a spread one for hot keys.
 
-    Finding the hot keys takes one pass over the key column, which must not be null.
+    Finding the hot keys takes one pass over the key column, which must not be null. However many
+    there are, they go into a table, which Spark broadcasts if it is small and else joins by
+    splitting the skewed partitions.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") >= hot_rows)
-    hot_keys = [row[0] for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    if not hot_keys:
+    # A join on the key itself would leave the rows divided by key, and later steps would keep that.
+    key_hash = F.xxhash64(key)
+    sizes = rows.groupBy(key_hash.alias("_hot")).count()
+    hot_keys = materialized(sizes.where(F.col("count") >= hot_rows).select("_hot"))
+    if hot_keys.isEmpty():
         return ordinary(rows)
-    is_hot = F.col(key).isin(hot_keys)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    others, of_hot_keys = (
+        rows.join(hot_keys, key_hash == F.col("_hot"), how) for how in ("left_anti", "left_semi")
+    )
+    return ordinary(others).unionByName(hot(of_hot_keys))
 
 
 def salt_of(column: str, salts: Column | int = SALTS) -> Column:

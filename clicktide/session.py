@@ -17,6 +17,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(options or {}))
     )

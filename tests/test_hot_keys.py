@@ -10,17 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE_MS
-from clicktide.operators.configured_funnels import funnels_from_table
 from clicktide.operators.funnels import ordered_funnel
 from clicktide.operators.percentiles import exact_percentiles
 from clicktide.operators.ranking import number_rows, top_per_group
 from clicktide.operators.sessions import user_sessions
-from clicktide.operators.skew import spread_join
+from clicktide.operators.skew import by_key_size, spread_join
 from clicktide.operators.tallies import enrich
 from clicktide.operators.timeline import asof_join, trailing_counts, with_neighbours
 from clicktide.settings import FUNNEL_STEPS
-from clicktide.sources.dataset import SCHEMAS
-from tests import odd_data
 from tests.support import assert_same_rows, event, frame
 
 TIMELINE = "key string, ts_ms bigint, label string"
@@ -156,9 +153,21 @@ def test_exact_percentiles(spark):
     )
 
 
-def test_funnel_steps_match_the_same_by_join_as_by_expression(spark):
-    events = enrich(frame(spark, odd_data.odd_events(random.Random(7), 400)))
-    steps = frame(spark, odd_data.FUNNEL_STEPS, SCHEMAS["funnel_steps"])
-    assert_same_rows(
-        funnels_from_table(events, steps, inline_limit=3), funnels_from_table(events, steps)
-    )
+def marked_by_size(rows, hot_rows):
+    ordinary, hot = (lambda part, flag=flag: part.withColumn("hot", F.lit(flag)) for flag in (0, 1))
+    return by_key_size(rows, "key", ordinary, hot, hot_rows)
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(50_000).selectExpr("id % 20000 AS key")
+    keys = marked_by_size(rows, hot_rows=3).groupBy("hot").agg(F.count_distinct("key"))
+    assert_same_rows(keys, [(0, 10_000), (1, 10_000)])
+
+
+def test_hot_key_is_split_even_if_the_hot_keys_cannot_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 1) AS key", "id")
+    assert largest_partition_share(marked_by_size(rows, hot_rows=100)) < 1 / 4
