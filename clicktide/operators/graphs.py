@@ -10,16 +10,19 @@ import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import salt_of, spread_join
-from clicktide.runtime import cached, checkpointed, materialized
+from clicktide.runtime import cached, checkpointed, materialized, work_folder
 
 SHARD_EDGES = 2_000
 # Adaptive execution cannot merge partitions that must stay put, so a small graph starts with few.
 _EDGES_PER_PARTITION = 100_000
+# A search drops the edges into visited nodes after this many levels.
+_LEVELS_PER_PRUNING = 6
 
 
 @dataclass(frozen=True)
@@ -134,34 +137,34 @@ def absorption_chance(
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """(node, distance, via) from ``start`` by breadth-first search, to any depth.
 
-    ``via`` is the first by name of the nodes one hop nearer. Unreachable nodes have nulls.
+    ``via`` is the first by name of the nodes one hop nearer. Unreachable nodes have nulls. A level
+    writes only the nodes that it finds, and the edges that are left to search keep shrinking.
     """
-    edges = materialized(edges.select("src", "dst", F.lit(1).alias("weight")))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    start_row = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start))
-    least = [F.min(name).alias(name) for name in ("shards", "distance")]
-    with indexed(ends.union(start_row).distinct(), edges) as graph:
-        known = F.when(F.col("node") == start, 0).alias("distance")
-        state = graph.nodes.select("id", "shards", known)
-        for depth in itertools.count():
-            frontier = state.where(F.col("distance") == depth)
-            if frontier.isEmpty():
-                break
-            sent = graph.send(frontier, F.col("distance") + 1)
-            offers = sent.selectExpr("id", "message AS distance")
-            state = checkpointed(
-                state.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*least)
-            )
-        # Names stay out of the iterations; one last exchange finds every node's predecessor.
-        reached = graph.nodes.join(state.select("id", "distance"), "id")
-        nearest = materialized(
-            graph.send(reached.where("distance IS NOT NULL"), F.struct("distance", "node"))
-            .groupBy("id")
-            .agg(F.min("message")["node"].alias("via"))
+    spark = edges.sparkSession
+    edges = unexplored = materialized(edges.select("src", "dst"))
+    levels, level_reader = work_folder(spark, "levels"), spark.read.schema("node string, via string")
+    found = spark.range(1).select(F.lit(start).alias("node"), F.expr("string(NULL) AS via"))
+    recent: list[DataFrame] = []
+    for distance in itertools.count():
+        level = (levels / f"distance={distance}").path
+        found.write.parquet(level)
+        frontier = level_reader.parquet(level).select("node")
+        if frontier.isEmpty():
+            break
+        recent.append(frontier)
+        visited = reduce(DataFrame.union, recent)
+        if len(recent) == _LEVELS_PER_PRUNING:
+            unexplored = materialized(unexplored.join(visited.toDF("dst"), "dst", "left_anti"))
+            recent = []
+        found = (
+            unexplored.join(frontier.toDF("src"), "src", "left_semi")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("src").alias("via"))
+            .join(visited, "node", "left_anti")
         )
-    return reached.join(nearest, "id", "left").select(
-        "node", "distance", F.when(F.col("distance") > 0, F.col("via")).alias("via")
-    )
+    reached = spark.read.schema("node string, distance int, via string").parquet(levels.path)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.join(reached, "node", "full").select("node", "distance", "via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

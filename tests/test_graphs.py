@@ -80,6 +80,13 @@ def test_shortest_hops(spark, edges, start):
     )
 
 
+def test_each_level_of_a_search_writes_only_its_frontier(spark):
+    chain = [(f"/{n}", f"/{target}", 1) for n in range(14) for target in (n + 1, n // 2)]
+    hops = graphs.shortest_hops(frame(spark, chain, EDGES), "/0")
+    assert_same_rows(hops.select("node", "distance"), [(f"/{n}", n) for n in range(15)])
+    assert spark.read.parquet(*[f for f in hops.inputFiles() if "distance=" in f]).count() == 15
+
+
 def test_checkout_chance(spark):
     events = enrich(frame(spark, odd_events(random.Random(2), 800)))
     views = sorted(set(tuples(events.select("user_id", "ts_ms", "page_url").dropna())))
