@@ -2,14 +2,16 @@
 
 An event is one strict JSON object at the start of a text. Unknown keys are ignored and the last
 of repeated keys wins. Text fields take strings, numbers and booleans. Number fields take numbers,
-cut toward zero, or strings of digits; a blank string is null. Any other value spoils the event.
+cut toward zero, or strings of digits; a blank string is null. Any other value spoils the event,
+even under a key that comes again.
 
 Every text is parsed once with all fields as strings, which settles nearly all events. That parse
-cannot tell ``12.5`` from ``"12.5"``, nor an object from a string that looks like one, so the few
-events with such values are parsed a second time as VARIANT, which keeps their JSON types.
+cannot tell ``12.5`` from ``"12.5"`` or an object from a string that looks like one, and it forgets
+all but the last of repeated keys. The few doubtful events are parsed a second time into entries,
+after their strings have been marked as ``":text"`` and their numbers as ``"digits:"``.
 
 The rules for the eight fields take and return SQL text, so that they serve both a line's columns
-and the elements of a posted array. ``strings`` and ``variants`` name the results of the two parses.
+and the elements of a posted array. ``strings`` and ``entries`` name the results of the two parses.
 """
 
 from __future__ import annotations
@@ -17,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.functions.text import BLANK_PATTERN
-
 # The JSON keys of an event, in the order in which they are written, and their columns.
 TEXT_FIELDS = {
     "userId": "user_id",
@@ -36,7 +36,11 @@ EVENT_SCHEMA = ", ".join(
     f"{column} {'string' if key in TEXT_FIELDS else 'bigint'}" for key, column in FIELDS.items()
 )
 
+_STRING_FIELDS = ", ".join(f"`{key}`: string" for key in FIELDS)
 _INTEGER_PATTERN = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
+_MARKED_BLANK_PATTERN = r"\A:[\x00-\x20]*+\z"
+_STRING_OR_NUMBER_PATTERN = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_KEY_WITH_VALUE_PATTERN = r'"\s*+:\s*+(?!null)'
 _BROKEN = "_broken"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -51,9 +55,9 @@ def event_line() -> Column:
     return F.to_json(event, {"ignoreNullFields": "false"})
 
 
-def parse_object(text: Column, field_type: str) -> Column:
-    """The fields of the object that starts the text, all as ``field_type``."""
-    schema = f"struct<{_fields_as(field_type)}, {_BROKEN}: string>"
+def parse_object(text: Column) -> Column:
+    """The fields of the object that starts the text, all as strings."""
+    schema = f"struct<{_STRING_FIELDS}, {_BROKEN}: string>"
     return F.when(text.startswith("{"), F.from_json(text, schema, _STRICT_JSON))
 
 
@@ -62,57 +66,87 @@ def is_whole_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_BROKEN].isNull()
 
 
-def parse_objects(text: Column, field_type: str) -> Column:
+def parse_objects(text: Column) -> Column:
     """The fields of each object of an array, or of a lone object; null if the text is neither."""
     # In an array, Spark turns a broken string into a null field and reads on, with no sign of the
     # error. A parse that asks for no field has nothing to recover and fails as it should.
     is_strict = F.from_json(text, "array<struct<>>", _STRICT_JSON).isNotNull()
-    schema = f"array<struct<{_fields_as(field_type)}>>"
-    return F.when(is_strict, F.from_json(text, schema, _STRICT_JSON))
-
-
-def needs_types(strings: str) -> str:
-    """Whether an event has a value whose meaning depends on its JSON type."""
-    doubts = [_looks_nested(f"{strings}.{key}") for key in TEXT_FIELDS]
-    doubts += [
-        f"({strings}.{key} IS NOT NULL AND try_cast({strings}.{key} AS bigint) IS NULL)"
-        for key in NUMBER_FIELDS
-    ]
-    return " OR ".join(doubts)
-
-
-def typed_event(strings: str, variants: str) -> str:
-    """The eight event columns as a struct. ``variants`` may be null unless :func:`needs_types`."""
+    return F.when(is_strict, F.from_json(text, f"array<struct<{_STRING_FIELDS}>>", _STRICT_JSON))
+
+
+def parse_entries(text: Column) -> Column:
+    """For each object of strict JSON, a map of its marked keys and values that keeps repeats."""
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER_PATTERN, '"$2:$1"')
+    entries = "map<string, string>"
+    of_array = F.when(text.startswith("["), F.from_json(marked, f"array<{entries}>"))
+    return of_array.otherwise(F.array(F.from_json(marked, entries)))
+
+
+def values_in(text: Column) -> Column:
+    """At least the number of keys in the text whose value is not null."""
+    return F.regexp_count(text, F.lit(_KEY_WITH_VALUE_PATTERN))
+
+
+def plain_values(strings: str) -> str:
+    """How many fields have a value that suits them whatever its JSON type.
+
+    An event is doubtful if its text has more :func:`values_in` it than that.
+    """
+    plain = [f"left({strings}.{key}, 1) NOT IN ('{{', '[')" for key in TEXT_FIELDS]
+    plain += [f"{_integer(f'{strings}.{key}')} IS NOT NULL" for key in NUMBER_FIELDS]
+    return " + ".join(f"if({condition}, 1, 0)" for condition in plain)
+
+
+def checked_entries(entries: str) -> str:
+    """For each entry of a map from :func:`parse_entries`: its key, its number, and if it fits."""
+    text_keys, number_keys = (
+        ", ".join(f"':{key}'" for key in fields) for fields in (TEXT_FIELDS, NUMBER_FIELDS)
+    )
+    number = f"""CASE
+        WHEN entry.key NOT IN ({number_keys}) THEN NULL
+        WHEN startswith(entry.value, ':') THEN {_integer("substr(entry.value, 2)")}
+        WHEN endswith(entry.value, ':') THEN {_whole_part("entry.value")}
+    END"""
+    fits = f"""CASE
+        WHEN entry.value IS NULL THEN true
+        WHEN entry.key IN ({text_keys}) THEN left(entry.value, 1) NOT IN ('{{', '[')
+        WHEN entry.key IN ({number_keys})
+            THEN entry.number IS NOT NULL OR entry.value RLIKE r'{_MARKED_BLANK_PATTERN}'
+        ELSE true
+    END"""
+    numbered = f"struct(entry.key AS key, entry.value AS value, {number} AS number)"
+    return f"""transform(
+        transform(map_entries({entries}), entry -> {numbered}),
+        entry -> struct(entry.key AS key, entry.number AS number, {fits} AS fits))"""
+
+
+def typed_event(strings: str, checked: str) -> str:
+    """The eight event columns as a struct, or null if a value does not suit its field.
+
+    ``checked`` has the :func:`checked_entries` of a doubtful event, and is null for any other.
+    """
     columns = [f"{strings}.{key} AS {column}" for key, column in TEXT_FIELDS.items()]
-    columns += [
-        f"""CASE
-            WHEN {strings}.{key} RLIKE r'{_INTEGER_PATTERN}'
-                THEN try_cast({strings}.{key} AS bigint)
-            WHEN schema_of_variant({variants}.{key}) RLIKE '^(DECIMAL|DOUBLE)'
-                THEN try_cast({variants}.{key} AS bigint)
-        END AS {column}"""
-        for key, column in NUMBER_FIELDS.items()
-    ]
-    return f"struct({', '.join(columns)})"
-
-
-def fields_fit(strings: str, variants: str, event: str) -> str:
-    """Whether every value suited its field when :func:`typed_event` made ``event``."""
-    checks = [
-        f"if({_looks_nested(f'{strings}.{key}')},"
-        f" schema_of_variant({variants}.{key}) <=> 'STRING', true)"
-        for key in TEXT_FIELDS
-    ]
-    checks += [
-        f"({event}.{column} IS NOT NULL OR coalesce({strings}.{key}, '') RLIKE r'{BLANK_PATTERN}')"
-        for key, column in NUMBER_FIELDS.items()
-    ]
-    return " AND ".join(checks)
-
-
-def _fields_as(field_type: str) -> str:
-    return ", ".join(f"`{key}`: {field_type}" for key in FIELDS)
-
-
-def _looks_nested(text: str) -> str:
-    return f"(startswith({text}, '{{') OR startswith({text}, '['))"
+    for key, column in NUMBER_FIELDS.items():
+        last = f"size({checked}) - int(array_position(reverse({checked}.key), ':{key}'))"
+        columns.append(
+            f"if({checked} IS NULL, try_cast({strings}.{key} AS bigint),"
+            f" get({checked}.number, {last})) AS {column}"
+        )
+    return f"if(array_contains({checked}.fits, false), NULL, struct({', '.join(columns)}))"
+
+
+def _integer(text: str) -> str:
+    return f"if({text} RLIKE r'{_INTEGER_PATTERN}', try_cast({text} AS bigint), NULL)"
+
+
+def _whole_part(number: str) -> str:
+    """A JSON number cut toward zero, by moving its point rather than rounding it to a double."""
+    fraction = f"regexp_extract({number}, '[.]([0-9]+)')"
+    digits = f"trim(LEADING '0' FROM regexp_extract({number}, '([0-9]+)') || {fraction})"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE]([-+0-9]+)') AS double), 0)"
+    places = f"(length({digits}) - length({fraction}) + {exponent})"
+    sign = f"if(startswith({number}, '-'), '-', '')"
+    return f"""CASE
+        WHEN {digits} = '' OR {places} <= 0 THEN 0L
+        WHEN {places} <= 19 THEN try_cast({sign} || rpad({digits}, int({places}), '0') AS bigint)
+    END"""

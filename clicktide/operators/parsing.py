@@ -17,15 +17,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     errors have a reason. No line fails the job.
     """
     text, fault = F.col("_text"), F.col("_fault")
-    needs_types = F.expr(event_json.needs_types("_strings"))
     is_object = event_json.is_whole_object(F.col("_strings"))
-    fits = F.expr(event_json.fields_fit("_strings", "_variants", "_event"))
+    doubtful = event_json.values_in(text) > F.expr(event_json.plain_values("_strings"))
+    spoilt = F.col("_event").isNull()
     parsed = (
         lines.withColumn("_text", trim_start(F.col("line")))
-        .withColumn("_strings", event_json.parse_object(text, "string"))
-        .withColumn("_variants", F.when(needs_types, event_json.parse_object(text, "variant")))
-        .withColumn("_event", F.expr(event_json.typed_event("_strings", "_variants")))
-        .withColumn("_fault", F.when(~is_object, "not_json_object").when(~fits, "bad_field_value"))
+        .withColumn("_strings", event_json.parse_object(text))
+        .withColumn("_entries", F.when(is_object & doubtful, event_json.parse_entries(text)))
+        .withColumn("_checked", F.expr(event_json.checked_entries("get(_entries, 0)")))
+        .withColumn("_event", F.expr(event_json.typed_event("_strings", "_checked")))
+        .withColumn("_fault", F.when(~is_object, "not_json_object").when(spoilt, "bad_field_value"))
     )
     outcome = F.struct(
         F.when(text == "", "blank").when(fault.isNull(), "ok").otherwise("error").alias("status"),
@@ -42,16 +43,17 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     ``events`` lists the body's one event or the events of its array. It is null if the body is
     neither, or if any element is not a parsable event.
     """
-    text, variants = F.col("_text"), "get(_variants, i)"
-    needs_types = F.expr(f"exists(_strings, e -> {event_json.needs_types('e')})")
-    events = F.expr(f"transform(_strings, (e, i) -> {event_json.typed_event('e', variants)})")
-    fits = f"e IS NOT NULL AND {event_json.fields_fit('e', variants, '_events[i]')}"
-    all_fit = F.expr(f"NOT array_contains(transform(_strings, (e, i) -> {fits}), false)")
+    text = F.col("_text")
+    plain = F.expr(f"aggregate(_strings, 0, (n, e) -> n + {event_json.plain_values('e')})")
+    doubtful = event_json.values_in(text) > plain
+    event = f"if(e IS NULL, NULL, {event_json.typed_event('e', 'get(_checked, i)')})"
+    all_fit = F.forall("_events", lambda each: each.isNotNull())
     parsed = (
         requests.withColumn("_text", trim_start(F.col("body")))
-        .withColumn("_strings", event_json.parse_objects(text, "string"))
-        .withColumn("_variants", F.when(needs_types, event_json.parse_objects(text, "variant")))
-        .withColumn("_events", events)
+        .withColumn("_strings", event_json.parse_objects(text))
+        .withColumn("_entries", F.when(doubtful, event_json.parse_entries(text)))
+        .selectExpr("*", f"transform(_entries, m -> {event_json.checked_entries('m')}) AS _checked")
+        .selectExpr("*", f"transform(_strings, (e, i) -> {event}) AS _events")
     )
     outcome = F.struct(
         text.startswith("[").alias("is_array"), F.when(all_fit, F.col("_events")).alias("events")

@@ -39,7 +39,7 @@ WITH tokens AS (
         AND NOT bool_or(
             is_array AND depth = 1 AND token IN ('[', ',') AND next_token NOT IN ('{', ']')
         )
-), fields AS (
+), entries AS (
     SELECT
         id,
         event_index,
@@ -63,7 +63,8 @@ WITH tokens AS (
         END AS spoils
     FROM first_value_tokens
     WHERE next_token = ':' AND depth = 1 + is_array::INT
-    QUALIFY place = max(place) OVER (PARTITION BY id, event_index, name)
+), fields AS (
+    SELECT * FROM entries QUALIFY place = max(place) OVER (PARTITION BY id, event_index, name)
 ), objects AS (
     SELECT id, event_index FROM first_value_tokens WHERE token = '{' AND depth = 1 + is_array::INT
 )
@@ -82,5 +83,5 @@ SELECT
 FROM well_formed
 LEFT JOIN objects USING (id)
 LEFT JOIN fields USING (id, event_index)
-WHERE id NOT IN (SELECT id FROM fields WHERE spoils)
+WHERE id NOT IN (SELECT id FROM entries WHERE spoils)
 GROUP BY ALL

@@ -36,6 +36,10 @@ PARSABLE = {
     '{"timestamp":1e3,"duration":5e-1}': {"ts_ms": 1000, "duration_ms": 0},
     '{"timestamp":9223372036854775807}': {"ts_ms": 2**63 - 1},
     '{"timestamp":"-9223372036854775808"}': {"ts_ms": -(2**63)},
+    '{"timestamp":1.7170000000009999999e12}': {"ts_ms": 1717000000000},
+    '{"timestamp":-9.2233720368547758089e18,"duration":0e999}': {"ts_ms": -(2**63), "duration_ms": 0},
+    '{"timestamp":0.0012e+4,"duration":7e-99999999999}': {"ts_ms": 12, "duration_ms": 0},
+    '{"timestamp":1.5,"timestamp":"2","x":{"a":[],"a":{"duration":true}}}': {"ts_ms": 2},
 }
 NOT_JSON_OBJECTS = [
     *["null", "not json", "7", '[{"userId":"z"}]', '{"userId":"a"', "{'userId':'q'}", "{userId:1}"],
@@ -46,6 +50,8 @@ BAD_VALUES = [
     *['{"duration":"abc"}', '{"timestamp":"12.5"}', '{"timestamp":"1e3"}', '{"timestamp":"1 2"}'],
     *['{"timestamp":9223372036854775808}', '{"timestamp":1e19}', '{"duration":1e400}'],
     *['{"timestamp":"-"}', '{"timestamp":"12\\u007f"}', '{"timestamp":"١٢"}'],
+    *['{"timestamp":9.223372036854775808e18}', '{"duration":"x","duration":1}'],
+    *['{"userId":[],"userId":"a"}', '{"\\u0074imestamp" : true,"timestamp":null}'],
 ]
 WHITE_SPACE = "".join(map(chr, range(0x21)))
 BLANK = ["", "  \t ", "\r", "\x00"]
@@ -132,15 +138,16 @@ def plain_numbers(text):
             raise ValueError(value)
         return int(value)
 
-    def numbers(fields):
-        if not isinstance(fields, dict):
-            raise ValueError(fields)
-        if any(isinstance(fields.get(key), dict | list) for key in TEXT_FIELDS):
-            raise ValueError(fields)
-        return [number(fields.get(key)) for key in NUMBER_FIELDS]
+    def numbers(pairs):
+        if not isinstance(pairs, tuple):
+            raise ValueError(pairs)
+        if any(key in TEXT_FIELDS and isinstance(value, tuple | list) for key, value in pairs):
+            raise ValueError(pairs)
+        found = {key: number(value) for key, value in pairs if key in NUMBER_FIELDS}
+        return [found.get(key) for key in NUMBER_FIELDS]
 
     try:
-        decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=int)
+        decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=int, object_pairs_hook=tuple)
         value, _ = decoder.raw_decode(text.strip(WHITE_SPACE))
         return [numbers(fields) for fields in (value if isinstance(value, list) else [value])]
     except (ValueError, ArithmeticError):
