@@ -9,6 +9,7 @@ from datetime import date
 from clicktide.cli import commands
 from clicktide.operators.answers import DEFAULT_LIMIT
 from clicktide.plans.analyses import ANALYSES, CORE_ANALYSES
+from clicktide.plans.backfill import DAYS_PER_PASS
 from clicktide.plans.questions import ROUTES
 from clicktide.queries import all_queries
 from clicktide.settings import DEFAULTS
@@ -49,7 +50,9 @@ def build_parser() -> ArgumentParser:
     backfill = add(commands.backfill, input=_LOGS, output=_OUTPUT)
     backfill.add_argument("--first", required=True, **_DATE)
     backfill.add_argument("--last", required=True, **_DATE)
+    backfill.add_argument("--days-per-pass", type=int, default=DAYS_PER_PASS, metavar="N")
     _add_settings(backfill)
+    _add_settings(add(commands.purge, users="Parquet with user_id", input=_LOGS, output=_OUTPUT))
 
     refresh = add(commands.refresh, events="Parquet with the event columns", output=_OUTPUT)
     refresh.add_argument("--load", type=int, required=True, help="a number unique to these events")
@@ -58,6 +61,8 @@ def build_parser() -> ArgumentParser:
     stream = add(commands.stream, input="the folder in which files appear", output=_OUTPUT)
     stream.add_argument("kind", choices=commands.STREAM_KINDS)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop once caught up")
+    stream.add_argument("--logs", metavar="PATH", help="let the collector fill this raw log")
+    stream.add_argument("--name", default="live", help="tells apart collectors that share a log")
     _add_job_options(stream)
 
     init_tables = add(commands.init_tables, output=_OUTPUT)
@@ -68,7 +73,7 @@ def build_parser() -> ArgumentParser:
     _add_questions(add(commands.lookup, output=_OUTPUT))
 
     answer = add(commands.answer, requests="Parquet shaped like stats_requests", output=_OUTPUT)
-    answer.add_argument("route", choices=ROUTES)
+    answer.add_argument("route", nargs="?", choices=ROUTES, help="default: all, in one shape")
 
     query = add(commands.query, data="the folder of a data set")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

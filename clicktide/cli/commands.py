@@ -19,7 +19,8 @@ from clicktide.plans.collector import collect_requests
 from clicktide.plans.history import import_history
 from clicktide.plans.incremental import IncrementalTables
 from clicktide.plans.lookups import Lookups
-from clicktide.plans.questions import answer_route
+from clicktide.plans.purge import purge_users
+from clicktide.plans.questions import answer_all_routes, answer_route
 from clicktide.queries import all_queries
 from clicktide.settings import Settings
 from clicktide.sources.dataset import SCHEMAS, read_cells
@@ -28,7 +29,7 @@ from clicktide.sources.log_folders import MissingInputError, append_events, read
 from clicktide.sources.result_store import ResultStore
 from clicktide.sources.sample_events import sample_events
 from clicktide.streaming import feeds
-from clicktide.streaming.collector import LiveCollector
+from clicktide.streaming.collector import LiveCollector, LiveLogCollector
 from clicktide.streaming.log_tables import LiveLogTables
 from clicktide.streaming.resends import ResendFilter
 from clicktide.streaming.sessions import LiveSessions
@@ -73,7 +74,8 @@ def run_day(spark: SparkSession, options: Namespace) -> None:
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Catch up on the dates of a range that are not finished yet."""
     logs, output = _folders(spark, options)
-    report = backfill_days(logs, output, options.first, options.last, _settings(options))
+    dates = options.first, options.last
+    report = backfill_days(logs, output, *dates, _settings(options), options.days_per_pass)
     _emit(report.orderBy("day"))
 
 
@@ -93,6 +95,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job = LiveLogTables(output, _analyses(options), _settings(options))
     elif options.kind == "collector":
         feed, job = feeds.table_feed(source, SCHEMAS["collector_requests"]), LiveCollector(output)
+        if options.logs:
+            job = LiveLogCollector(Folder(spark, options.logs), output, options.name)
     elif options.kind == "event-tables":
         feed = feeds.table_feed(source, EVENT_SCHEMA)
         job = IncrementalTables(output, _analyses(options), _settings(options))
@@ -102,6 +106,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     feeds.start(feed, job, output / "checkpoints" / options.kind, options.every).awaitTermination()
 
 
+def purge(spark: SparkSession, options: Namespace) -> None:
+    """Remove listed users from the raw log and correct the result tables."""
+    users = spark.read.parquet(options.users)
+    days = purge_users(*_folders(spark, options), users, _settings(options))
+    print(json.dumps({"corrected_days": days}))
+
+
 def init_tables(spark: SparkSession, options: Namespace) -> None:
     """Create the result tables that are missing, and load exported history if given."""
     store = ResultStore(Folder(spark, options.output))
@@ -134,7 +145,11 @@ def answer(spark: SparkSession, options: Namespace) -> None:
     """Answer a whole table of requests from the result tables."""
     output = Folder(spark, options.output)
     requests = spark.read.schema(SCHEMAS["stats_requests"]).parquet(options.requests)
-    _emit(answer_route(requests, options.route, _existing_store(output).read, output), options.save)
+    rows_of = _existing_store(output).read
+    if options.route:
+        _emit(answer_route(requests, options.route, rows_of, output), options.save)
+    else:
+        _emit(answer_all_routes(requests, rows_of, output), options.save)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import requested_day_key
 from clicktide.operators.funnels import with_conversion_rate
 from clicktide.operators.pages import most_viewed
+from clicktide.operators.ranking import longest_short_list
 from clicktide.operators.skew import spread_join
+from clicktide.runtime import checkpointed
 from clicktide.settings import FUNNEL_STEPS
 
 DEFAULT_LIMIT = 10
 
 _DAILY_FIGURES = ("pv", "uv", "avg_duration", "total_events")
+_PAGE_FIGURES = ("pv", "avg_duration", "unique_users")
+# The most ranks in one tier of a day's pages.
+_TIER_RANKS = 4096
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -62,11 +67,15 @@ def answer_daily(requests: DataFrame, daily: DataFrame) -> DataFrame:
 
 def answer_daily_range(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """The stored days within each request's range, ascending, with their number."""
-    years = F.sequence(_year_of("start_day"), _year_of("end_day"))
-    asked = _valid(requests, "start_day", "end_day").withColumn("year", F.explode(years))
     stored = daily.select(
         F.col("row_key").alias("day"), _year_of("row_key").alias("year"), *_DAILY_FIGURES
     )
+    stored_years = [year for (year,) in stored.select("year").distinct().collect()]
+    years = F.filter(
+        F.lit(stored_years).cast("array<int>"),
+        lambda year: year.between(_year_of("start_day"), _year_of("end_day")),
+    )
+    asked = _valid(requests, "start_day", "end_day").withColumn("year", F.explode(years))
     return (
         asked.join(stored, "year")
         .where(F.col("day").between(F.col("start_day"), F.col("end_day")))
@@ -79,28 +88,41 @@ def answer_daily_range(requests: DataFrame, daily: DataFrame) -> DataFrame:
 def answer_top_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The most viewed pages of each request's day, as many as it asks for.
 
-    Each day is ranked once. Ranks are joined in tiers that double in length, so a request meets
-    at most twice the rows it gets, even if another one asks for all pages of that day.
+    Each day is ranked once, and in full only if one of its own requests needs a long list. Ranks
+    are joined in tiers that double in length up to a bound, so a request meets at most twice the
+    rows it gets, and no tier holds a large share of a day's pages.
     """
     asked = _valid(requests, "day", "row_limit").where(F.col("row_limit") > 0)
-    first_day, last_day, longest = asked.agg(F.min("day"), F.max("day"), F.max("row_limit")).first()
-    wanted = F.col("day").between(first_day, last_day) & F.col("url").isNotNull()
-    stored = pages.where(wanted).select("day", "url", "pv")
-    ranked = most_viewed(stored, "day", longest or 0).withColumn("tier", _tier_of("rank"))
-    tiers = asked.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier_of("row_limit"))))
+    limits = dict(asked.groupBy("day").agg(F.max("row_limit")).collect())
+    stored = pages.dropna(subset="url").select("day", "url", *_PAGE_FIGURES)
+    short = longest_short_list(pages.sparkSession)
+
+    def leaders(days: list[str]) -> DataFrame:
+        longest = max((limits[day] for day in days), default=0)
+        return most_viewed(stored.where(F.col("day").isin(days)), "day", longest)
+
+    ranked = checkpointed(
+        leaders([day for day, limit in limits.items() if limit <= short])
+        .unionByName(leaders([day for day, limit in limits.items() if limit > short]))
+        .withColumn("tier", _tier_of(F.col("rank")))
+    )
+    last_ranks = ranked.groupBy("day").agg(F.max("rank").alias("last_rank"))
+    last_tier = _tier_of(F.least("row_limit", "last_rank"))
+    each_tier = F.explode(F.sequence(F.lit(1), last_tier))
+    tiers = asked.join(last_ranks, "day").withColumn("tier", each_tier)
     return (
         spread_join(tiers, ranked, ["day", "tier"], spread_by="request_id")
         .where(F.col("rank") <= F.col("row_limit"))
-        .select("request_id", "rank", "day", "url", "pv")
+        .select("request_id", "rank", "day", "url", *_PAGE_FIGURES)
     )
 
 
 def answer_page_detail(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per request: its status and, if found, the page's views."""
+    """One row per request: its status and, if found, the page's figures."""
     asked = requests.select("request_id", "reason", "day", "url")
-    stored = pages.select("day", "url", "pv", F.lit(True).alias("found"))
+    stored = pages.select("day", "url", *_PAGE_FIGURES, F.lit(True).alias("found"))
     answers = spread_join(asked, stored, ["day", "url"], spread_by="request_id", how="left")
-    return answers.select("request_id", _status(), "day", "url", "pv")
+    return answers.select("request_id", _status(), "day", "url", *_PAGE_FIGURES)
 
 
 def answer_hourly(requests: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -140,8 +162,8 @@ def _year_of(day: str) -> Column:
     return F.substring(day, 1, 4).try_cast("int")
 
 
-def _tier_of(rank: str) -> Column:
-    return F.length(F.bin(rank))
+def _tier_of(rank: Column) -> Column:
+    return F.length(F.bin(F.least(rank, F.lit(_TIER_RANKS - 1)))) + (rank / _TIER_RANKS).cast("int")
 
 
 def _each_in_order(answers: DataFrame, column: str) -> DataFrame:

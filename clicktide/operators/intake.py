@@ -83,6 +83,7 @@ def receipts(vetted: DataFrame) -> DataFrame:
     failed = F.coalesce(F.array_size(F.array_compact("events.reason")), F.lit(0)).cast("bigint")
     return vetted.select(
         "request_id",
+        "endpoint",
         status.alias("status"),
         total.alias("total"),
         (total - failed).alias("success"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.runtime import checkpointed
@@ -12,6 +12,11 @@ from clicktide.runtime import checkpointed
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def longest_short_list(spark: SparkSession) -> int:
+    """The greatest limit up to which Spark cuts ranked lists before their shuffle."""
+    return int(spark.conf.get(_EARLY_LIMIT_SETTING))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -22,7 +27,7 @@ def top_per_group(
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
-    if limit <= int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+    if limit <= longest_short_list(rows.sparkSession):
         window = Window.partitionBy(*group).orderBy(*order)
         ranked = rows.withColumn("rank", F.row_number().over(window))
     else:
@@ -33,16 +38,22 @@ def top_per_group(
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number all rows of each group from 1, with a sort that spans the cluster.
+    """Number all rows of each group from 1, with a sort that spans the cluster."""
+    return number_sorted_rows(sorted_blocks(rows, *group, *order), group, name)
+
 
-    A row's number is its place in its block of the sort plus the group's rows in earlier blocks.
-    Block borders come from sampling, so the sorted rows are checkpointed before they are counted.
+def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in order, each with its block of the sort and its place there.
+
+    Block borders come from sampling, so the sorted rows are checkpointed.
     """
-    placed = checkpointed(
-        rows.orderBy(*group, *order).withColumns(
-            {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_group", F.struct(*group))
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpointed(rows.orderBy(*order).withColumns(places))
+
+
+def number_sorted_rows(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Number :func:`sorted_blocks` by their place in a block plus the group's rows before it."""
+    placed = rows.withColumn("_group", F.struct(*group))
     blocks = placed.groupBy("_group", "_block").agg(
         F.count("*").alias("size"), F.min("_place").alias("first_place")
     )
@@ -51,5 +62,5 @@ def number_rows(
         "_group", "_block", (rows_before + 1 - F.col("first_place")).alias("_shift")
     )
     return placed.join(shifts, ["_group", "_block"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+        *rows.drop("_block", "_place").columns, (F.col("_place") + F.col("_shift")).alias(name)
     )

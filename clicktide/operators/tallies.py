@@ -25,6 +25,8 @@ DIMENSION_TYPES = {
     "hour_no": "bigint",
     "user_id": "string",
     "page_url": "string",
+    "active_no": "bigint",
+    "reached": "int",
 }
 
 # The known dwell time, in parts that can be added up without overflow.
@@ -39,6 +41,7 @@ MEASURES = {
     "first_ts_ms": ("bigint", F.min),
     "last_ts_ms": ("bigint", F.max),
     "step": ("int", F.max),
+    "users": ("bigint", F.sum),
 }
 
 

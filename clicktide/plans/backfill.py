@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import dates_between, format_day
-from clicktide.plans.analyses import CORE_ANALYSES, Analysis
-from clicktide.plans.log_input import belongs_to, keep_bad_lines, line_tallies, read_days
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.operators.parsing import parse_lines
+from clicktide.plans.analyses import CORE_ANALYSES, DAILY, PAGE, Analysis
+from clicktide.plans.log_input import belongs_to, condensed_log, read_days
+from clicktide.runtime import checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.day_tables import DayTable, TableLayout
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.log_folders import date_folder
-from clicktide.sources.result_store import DAILY_STATS, PAGE_STATS, ResultStore
+from clicktide.sources.log_folders import logged_dates, traced
+from clicktide.sources.rejects import keep_rejects
+from clicktide.sources.result_store import BY_RUNS, ResultStore
 
-FINISHED_DAYS = TableLayout("backfilled_days", "day string, input_lines bigint", grows=False)
+DAYS_PER_PASS = 7
+FINISHED_DAYS = TableLayout(
+    "backfilled_days",
+    "day string, input_lines bigint, pv bigint, uv bigint, pages bigint",
+    grows=False,
+)
 
 
 def backfill_days(
@@ -29,72 +36,74 @@ def backfill_days(
     first: date,
     last: date,
     settings: Settings = DEFAULTS,
-    days_per_pass: int = 31,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
-    """Upsert what the nightly run would for each date from ``first`` to ``last``, and report.
+    """:func:`catch_up` on the dates from ``first`` to ``last``, and report on each.
 
-    Many days share one pass over their folders. A day is recorded as finished once its pass has
-    written every table, and a later call resumes with the others. A date without a folder is
-    reported as ``missing_input`` and tried again next time.
+    The figures are those of a date's own lines, whatever else the tables hold. A date without
+    lines is ``missing_input``, with 0 lines and null figures.
     """
     if first > last:
         raise ValueError(f"the first date {first} lies after the last date {last}")
+    catch_up(logs, output, first, last, settings, days_per_pass)
+    keys = [format_day(day) for day in dates_between(first, last)]
+    status = F.when(F.col("input_lines").isNotNull(), "done").otherwise("missing_input")
+    return (
+        output.spark.tvf.explode(F.lit(keys))
+        .toDF("day")
+        .join(DayTable(output, FINISHED_DAYS).read(keys), "day", "left")
+        .select("day", status.alias("status"), "input_lines", "pv", "uv", "pages")
+        .fillna({"input_lines": 0})
+    )
+
+
+def catch_up(
+    logs: Folder,
+    output: Folder,
+    first: date = date.min,
+    last: date = date.max,
+    settings: Settings = DEFAULTS,
+    days_per_pass: int = DAYS_PER_PASS,
+) -> None:
+    """Upsert what the nightly run would for each date folder that is not finished yet.
+
+    A few days share one pass over their folders. They are recorded as finished once the pass has
+    written every table, so a stop loses that pass alone. A date without lines is never finished.
+    """
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be at least 1")
     store = ResultStore(output)
     store.pin_settings(settings)
-    store.create()
-    days = dates_between(first, last)
+    for analysis in CORE_ANALYSES:
+        store.table(analysis.layout).claim(BY_RUNS)
     finished = set(DayTable(output, FINISHED_DAYS).days())
-    pending = [
-        day for day in days if format_day(day) not in finished and date_folder(logs, day).exists()
-    ]
+    in_range = [day for day in logged_dates(logs) if first <= day <= last]
+    pending = [day for day in in_range if format_day(day) not in finished]
     for start in range(0, len(pending), days_per_pass):
         _run_pass(logs, output, pending[start : start + days_per_pass], settings)
-    return _report(output, days)
 
 
 def _run_pass(logs: Folder, output: Folder, days: Sequence[date], settings: Settings) -> None:
     # A nightly run sees no later day. Keeping to that makes the tables independent of the passes.
     nightly = replace(settings, retention_days=0)
-    lines = read_days(logs, days, nightly)
-    with cached(line_tallies(lines, belongs_to(days), CORE_ANALYSES, nightly)) as tallies:
-        keep_bad_lines(tallies, output, f"{format_day(days[0])}-{format_day(days[-1])}")
+    keys = [format_day(day) for day in days]
+    parsed = parse_lines(read_days(logs, days, nightly))
+    with condensed_log(parsed, belongs_to(days), CORE_ANALYSES, nightly) as log:
 
-        def upsert(analysis: Analysis) -> None:
-            rows = checkpointed(analysis.rows(tallies, nightly))
+        def upsert(analysis: Analysis) -> DataFrame:
+            rows = checkpointed(analysis.rows(log.tallies(analysis), nightly))
             ResultStore(output).table(analysis.layout).upsert(rows)
-
-        in_parallel(output.spark, [partial(upsert, analysis) for analysis in CORE_ANALYSES])
-
-        folder_day = F.replace("log_dir", F.lit("/")).alias("day")
-        line_counts = tallies.groupBy(folder_day).agg(F.count("*").alias("input_lines"))
-        finished = _calendar(output, days).join(line_counts, "day", "left").fillna(0)
-        DayTable(output, FINISHED_DAYS).replace_days(finished)
-
-
-def _report(output: Folder, days: Sequence[date]) -> DataFrame:
-    keys = [format_day(day) for day in days]
-    store = ResultStore(output)
-    daily = store.table(DAILY_STATS).read(keys)
-    pages = store.table(PAGE_STATS).read(keys).groupBy("day").agg(F.count("*").alias("pages"))
-    done = F.col("input_lines").isNotNull()
-    return (
-        _calendar(output, days)
-        .join(DayTable(output, FINISHED_DAYS).read(keys), "day", "left")
-        .join(daily, "day", "left")
-        .join(pages, "day", "left")
-        .select(
-            "day",
-            F.when(done, "done").otherwise("missing_input").alias("status"),
-            "input_lines",
-            *[
-                F.when(done, F.coalesce(name, F.lit(0))).alias(name)
-                for name in ("pv", "uv", "pages")
-            ],
+            return rows
+
+        upserts = [partial(upsert, analysis) for analysis in CORE_ANALYSES]
+        bad_lines = traced(log.bad_lines(), logs)
+        rejects = partial(keep_rejects, bad_lines, output, f"{keys[0]}-{keys[-1]}")
+        written = dict(zip(CORE_ANALYSES, in_parallel(output.spark, [*upserts, rejects])))
+        DayTable(output, FINISHED_DAYS).replace_days(
+            log.counters("log_dir")
+            .select(F.replace("log_dir", F.lit("/")).alias("day"), "input_lines")
+            .where(F.col("day").isin(keys))
+            .join(written[DAILY], "day", "left")
+            .join(written[PAGE].groupBy("day").agg(F.count("*").alias("pages")), "day", "left")
+            .fillna(0)
         )
-    )
-
-
-def _calendar(output: Folder, days: Sequence[date]) -> DataFrame:
-    return output.spark.tvf.explode(F.lit([format_day(day) for day in days])).toDF("day")

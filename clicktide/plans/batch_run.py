@@ -1,6 +1,6 @@
 """Batch runs from raw log folders to result tables, backups and a report.
 
-The lines are parsed once for all analyses. An output folder ends up as::
+The lines are parsed and condensed once for all analyses. An output folder ends up as::
 
     tables/NAME/day=yyyyMMdd/    the result tables, upserted by key
     backups/RUN/ANALYSIS/        tab-separated text, replaced by each run of that name
@@ -12,23 +12,26 @@ RUN is ``all`` for a run over the whole log, and the day for a nightly run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import dates_between, format_day
+from clicktide.operators.parsing import parse_lines
 from clicktide.plans.analyses import CORE_ANALYSES, RETENTION, Analysis
-from clicktide.plans.log_input import belongs_to, keep_bad_lines, line_tallies, read_days
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.plans.log_input import CondensedLog, belongs_to, condensed_log, read_days
+from clicktide.runtime import checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.backups import backup_records, write_backup
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.log_folders import date_folder, read_log_lines
-from clicktide.sources.result_store import ResultStore
+from clicktide.sources.log_folders import date_folder, read_log_lines, traced
+from clicktide.sources.rejects import keep_rejects
+from clicktide.sources.result_store import BY_RUNS, ResultStore
 
 WHOLE_LOG_RUN = "all"
 
@@ -75,11 +78,11 @@ def run_analyses(
 ) -> list[JobReport]:
     """Run analyses over all files below ``logs``. An event's time decides its day, not its folder.
 
-    The essential analyses go first; if one fails, the rest are skipped and
-    :class:`RunFailedError` is raised. The failure of any other is only reported, unless the run
-    has no essential analysis at all.
+    All are computed side by side, but published in order, the essential ones first. If one of these
+    fails, nothing after it is published and :class:`RunFailedError` is raised. The failure of any
+    other is only reported, unless the run has no essential analysis at all.
     """
-    return _run(read_log_lines(logs), F.lit(True), output, WHOLE_LOG_RUN, analyses, settings)
+    return _run(logs, None, output, WHOLE_LOG_RUN, analyses, settings)
 
 
 def run_day(
@@ -94,8 +97,7 @@ def run_day(
     Events of other days that lie in the folder are ignored, since their partial counts would
     replace those days' whole ones. Failures are treated as in :func:`run_analyses`.
     """
-    lines = read_days(logs, [day], settings)
-    return _run(lines, belongs_to([day]), output, format_day(day), analyses, settings)
+    return _run(logs, [day], output, format_day(day), analyses, settings)
 
 
 def extend_retention(
@@ -112,8 +114,7 @@ def extend_retention(
         return RETENTION.compute(tallies, settings).where(F.col("active_day") == format_day(day))
 
     analysis, run = replace(RETENTION, compute=rows_of_day), f"{format_day(day)}-retention"
-    lines = read_days(logs, days, settings)
-    return _run(lines, belongs_to(days), output, run, [analysis], settings)
+    return _run(logs, days, output, run, [analysis], settings)
 
 
 def require_success(reports: list[JobReport]) -> None:
@@ -123,59 +124,77 @@ def require_success(reports: list[JobReport]) -> None:
 
 
 def _run(
-    lines: DataFrame,
-    wanted: Column,
+    logs: Folder,
+    days: Sequence[date] | None,
     output: Folder,
     run: str,
     analyses: Sequence[Analysis],
     settings: Settings,
 ) -> list[JobReport]:
-    essential = [analysis for analysis in analyses if analysis.essential] or list(analyses)
-    optional = [analysis for analysis in analyses if analysis not in essential]
-    ResultStore(output).pin_settings(settings)
-
-    with cached(line_tallies(lines, wanted, analyses, settings)) as tallies:
-        reports = _count_input(tallies, analyses)
-
-        def attempt(analysis: Analysis) -> None:
-            try:
-                rows, total = _publish(analysis, tallies, output, run, settings)
-                outcome = {"status": "ok", "output_rows": rows, "output_total": total}
-            except Exception:
-                _log.exception("the %s job failed", analysis.name)
-                outcome = {"status": "failed"}
-            reports[analysis] = replace(reports[analysis], **outcome)
-            _log.info("%s", reports[analysis])
-
-        first_wave = [partial(attempt, analysis) for analysis in essential]
-        in_parallel(output.spark, [*first_wave, partial(keep_bad_lines, tallies, output, run)])
-        if any(reports[analysis].status == "failed" for analysis in essential):
-            raise RunFailedError(list(reports.values()))
-        in_parallel(output.spark, [partial(attempt, analysis) for analysis in optional])
-    return list(reports.values())
-
-
-def _count_input(tallies: DataFrame, analyses: Sequence[Analysis]) -> dict[Analysis, JobReport]:
-    # An aggregation, unlike an accumulator, does not count a retried task twice.
-    input_lines, parse_errors, *processed = tallies.agg(
-        F.count("*"),
-        F.count("reason"),
-        *[F.count_if(analysis.counts_event()) for analysis in analyses],
-    ).first()
-    return {
-        analysis: JobReport(analysis.name, "skipped", input_lines, parse_errors, count)
-        for analysis, count in zip(analyses, processed, strict=True)
-    }
-
-
-def _publish(
-    analysis: Analysis, tallies: DataFrame, output: Folder, run: str, settings: Settings
-) -> tuple[int, int]:
-    table = ResultStore(output).table(analysis.layout)
-    table.create()
-    rows = checkpointed(analysis.rows(tallies, settings))
-    table.upsert(rows)
-    records = backup_records(rows, analysis.layout.key, analysis.backup_values)
-    write_backup(records, output / "backups" / run, analysis.name)
-    count, total = rows.agg(F.count("*"), F.sum(analysis.backup_values[0])).first()
-    return count, total or 0
+    lines = read_days(logs, days, settings) if days else read_log_lines(logs)
+    wanted = belongs_to(days) if days else F.lit(True)
+    store = ResultStore(output)
+    store.pin_settings(settings)
+    for analysis in analyses:
+        store.table(analysis.layout).claim(BY_RUNS)
+
+    with condensed_log(parse_lines(lines), wanted, analyses, settings) as log, ExitStack() as stack:
+        # An aggregation, unlike an accumulator, does not count a retried task twice.
+        counters = log.counters().first()
+        jobs = [_Job(analysis, counters, output, run) for analysis in analyses]
+        preparations = [partial(job.prepare, log, settings, stack) for job in jobs]
+        rejects = partial(keep_rejects, traced(log.bad_lines(), logs), output, run)
+        in_parallel(output.spark, [*preparations, rejects])
+
+        essential = [job for job in jobs if job.analysis.essential] or jobs
+        succeeded = all(job.publish() for job in essential)
+        if succeeded:
+            in_parallel(output.spark, [job.publish for job in jobs if job not in essential])
+    reports = [job.report for job in jobs]
+    if not succeeded:
+        raise RunFailedError(reports)
+    return reports
+
+
+class _Job:
+    """One analysis of a run. It stays ``skipped``, and out of sight, until it is published."""
+
+    def __init__(self, analysis: Analysis, counters: Row, output: Folder, run: str) -> None:
+        self.analysis = analysis
+        counts = [counters[name] for name in ("input_lines", "parse_errors", analysis.name)]
+        self.report = JobReport(analysis.name, "skipped", *counts)
+        self._table = ResultStore(output).table(analysis.layout)
+        self._backups = output / "backups" / run
+        self._finish: Callable[[], JobReport] | None = None
+
+    def prepare(self, log: CondensedLog, settings: Settings, stack: ExitStack) -> None:
+        """Compute the rows and stage them until ``stack`` closes."""
+        analysis = self.analysis
+        with self._failure_logged():
+            rows = checkpointed(analysis.rows(log.tallies(analysis), settings))
+            count, total = rows.agg(F.count("*"), F.sum(analysis.backup_values[0])).first()
+            upsert = stack.enter_context(self._table.prepared_upsert(rows))
+
+            def finish() -> JobReport:
+                upsert()
+                records = backup_records(rows, analysis.layout.key, analysis.backup_values)
+                write_backup(records, self._backups, analysis.name)
+                return replace(self.report, status="ok", output_rows=count, output_total=total or 0)
+
+            self._finish = finish
+
+    def publish(self) -> bool:
+        """Upsert the table and replace the backup; tell whether all went well."""
+        self.report = replace(self.report, status="failed")
+        if self._finish:
+            with self._failure_logged():
+                self.report = self._finish()
+        _log.info("%s", self.report)
+        return self.report.status == "ok"
+
+    @contextmanager
+    def _failure_logged(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            _log.exception("the %s job failed", self.analysis.name)

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.intake import (
     accepted_events,
     event_fault,
-    vet_requests,
     receipts,
     refusals,
+    vet_requests,
 )
-from clicktide.runtime import cached, in_parallel
+from clicktide.runtime import cached, no_rows
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import append_events
 from clicktide.sources.rejects import keep_rejects
+from clicktide.sources.stamps import claim_name, stamp_of
+
+_RECEIPT_SCHEMA = (
+    "request_id bigint, endpoint string, status string, total bigint, success bigint,"
+    " failed bigint, user_id string, ts_ms bigint, log_dir string"
+)
 
 
 def collect_requests(requests: DataFrame, logs: Folder, output: Folder, delivery: str) -> DataFrame:
@@ -23,25 +31,39 @@ def collect_requests(requests: DataFrame, logs: Folder, output: Folder, delivery
 
     Refused requests and events go to ``rejects`` in ``output``, and the answers, which are also
     returned, to ``receipts``. ``delivery`` names this set of requests: collecting it again, as
-    after a stop, logs no event twice.
+    after a stop, logs no event twice, and other requests under that name are refused.
     """
-    receipts_path = (output / "receipts").child(delivery).path
+
+    def log(events: DataFrame, stamp: str) -> None:
+        append_events(events, logs, delivery, stamp)
+
+    take_in(requests, log, output, delivery)
+    return read_receipts(output, delivery)
+
+
+def take_in(
+    requests: DataFrame, log: Callable[[DataFrame, str], None], output: Folder, delivery: str
+) -> None:
+    """Vet requests, ``log`` the accepted events with the requests' stamp, and then answer."""
+    stamp = stamp_of(requests.select("request_id", "endpoint", "body"))
+    claim_name(output / "receipts", delivery, stamp)
     with cached(vet_requests(requests)) as vetted:
+        log(accepted_events(vetted), stamp)
         keep_rejects(refusals(vetted), output, f"requests-{delivery}")
-        append_events(accepted_events(vetted), logs, delivery)
-        answers = receipts(vetted)
         # Receipts come last: they promise that the events are in the log.
-        answers.write.mode("overwrite").parquet(receipts_path)
-    return output.spark.read.schema(answers.schema).parquet(receipts_path)
+        receipts(vetted).write.mode("overwrite").parquet((output / "receipts" / delivery).path)
+
+
+def read_receipts(output: Folder, delivery: str | None = None) -> DataFrame:
+    """The answers to all requests so far, or to those of one delivery."""
+    folder = (output / "receipts").child(delivery) if delivery else output / "receipts"
+    if not folder.exists():
+        return no_rows(output.spark, _RECEIPT_SCHEMA)
+    return output.spark.read.schema(_RECEIPT_SCHEMA).parquet(folder.path, recursiveFileLookup=True)
 
 
 def log_decoded_events(events: DataFrame, logs: Folder, output: Folder, delivery: str) -> None:
     """Append events that are already typed to the log; keep those without user or time aside."""
     fault = event_fault(F.col("user_id"), F.col("ts_ms"), strict=F.lit(False))
-    in_parallel(
-        output.spark,
-        [
-            lambda: append_events(events.where(fault.isNull()), logs, delivery),
-            lambda: keep_rejects(events.withColumn("reason", fault), output, f"events-{delivery}"),
-        ],
-    )
+    append_events(events.where(fault.isNull()), logs, delivery, stamp_of(events))
+    keep_rejects(events.withColumn("reason", fault), output, f"events-{delivery}")

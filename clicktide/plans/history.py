@@ -14,18 +14,22 @@ from clicktide.runtime import in_parallel, materialized
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.cell_dump import decode_cells
 from clicktide.sources.day_tables import TableLayout
-from clicktide.sources.result_store import RESULT_LAYOUTS, ResultStore
+from clicktide.sources.result_store import BY_RUNS, RESULT_LAYOUTS, ResultStore
 
 
 def import_history(
     store: ResultStore, cells: DataFrame, layouts: Sequence[TableLayout] = RESULT_LAYOUTS
 ) -> None:
-    """Create the tables that are missing and upsert the newest values of a cell dump into them."""
+    """Create the tables that are missing, and add the rows of a cell dump that they lack.
+
+    A stored row may be newer than the dump, so it is never replaced.
+    """
+
+    def load(layout: TableLayout) -> None:
+        store.table(layout).insert_missing(decode_cells(cells, layout))
+
     store.create()
-    in_parallel(
-        cells.sparkSession,
-        [partial(store.table(layout).upsert, decode_cells(cells, layout)) for layout in layouts],
-    )
+    in_parallel(cells.sparkSession, [partial(load, layout) for layout in layouts])
 
 
 def list_rows(store: ResultStore) -> DataFrame:
@@ -62,6 +66,7 @@ def merge_events(
 
     def merge(analysis: Analysis) -> DataFrame:
         table = store.table(analysis.layout)
+        table.claim(BY_RUNS)
         fresh = materialized(table.keyed(analysis.rows(tallies, settings)))
         stored = table.read(table.days_of(fresh))
         before = stored.select(

@@ -1,14 +1,12 @@
 """Result tables that stay exact while loads of new and late events keep arriving.
 
-Unique visitors cannot be added to, so each load is condensed to tallies that still name the user,
-and these are kept in a ledger by event day. The days that a load touches are then computed again
-from the ledger. No event is ever too late, nothing is held in memory between loads, and old days
-cost nothing until a late event touches them.
+A ledger remembers which users have been counted where, and running totals for each table. A load
+looks up its own users, adds what it brings to the totals, and upserts the rows that changed. Its
+cost thus follows its own size and not that of the days it touches, and no event is ever too late.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -16,18 +14,24 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import day_key, days_around
-from clicktide.operators.tallies import DIMENSION_TYPES, MEASURES, condense, enrich
+from clicktide.functions.times import day_key, day_number, days_around, parse_day
+from clicktide.operators.tallies import condense, enrich
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis, dimensions_of, measures_of
-from clicktide.runtime import in_parallel
+from clicktide.plans.running_totals import RUNNING_TOTALS
+from clicktide.runtime import cached, checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
-from clicktide.sources.day_tables import Ledger, TableLayout
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.result_store import ResultStore
+from clicktide.sources.ledger import Ledger, Part
+from clicktide.sources.result_store import BY_LOADS, ResultStore
+from clicktide.sources.stamps import stamp_of
 
 
 class IncrementalTables:
-    """The tables of some analyses in an output folder, with the ledgers that they derive from."""
+    """The tables of some analyses in an output folder, with the ledger that they derive from.
+
+    The folder keeps to the analyses and settings of its first load, since the ledger holds nothing
+    from which others could catch up. Tables that batch runs fill are refused for the same reason.
+    """
 
     def __init__(
         self,
@@ -37,53 +41,85 @@ class IncrementalTables:
     ) -> None:
         self.store = ResultStore(output)
         self.store.pin_settings(settings)
-        self._settings = settings
-        # Tallies by user are far fewer than those by user and page, so each grain has its ledger.
-        grains = defaultdict(list)
+        self._analyses, self._settings = analyses, settings
+        self._ledger_folder = output / "ledgers" / "tables"
+        self._ledger_folder.pin("jobs", ", ".join(sorted(analysis.name for analysis in analyses)))
         for analysis in analyses:
-            self.store.table(analysis.layout).create()
-            grains[frozenset(analysis.dimensions) - {"hour_no"}].append(analysis)
-        self._ledgers = {_ledger_for(group, output / "ledgers"): group for group in grains.values()}
+            self.store.table(analysis.layout).claim(BY_LOADS)
 
     def apply(self, events: DataFrame, load: int) -> list[str]:
         """Merge a load of events into the tables and return the days that it touched.
 
-        A load is known by its number: applying it again, as after a stop, changes nothing.
+        A load is known by its number: applying it again, as after a stop, changes nothing, and
+        other events under a used number are refused.
         """
-        return self.apply_tallies(enrich(events, self._settings), load)
-
-    def apply_tallies(self, tallies: DataFrame, load: int) -> list[str]:
-        """As :meth:`apply`, for events that already have their tally columns."""
-        updates = [partial(self._update, ledger, tallies, load) for ledger in self._ledgers]
-        return sorted(set().union(*in_parallel(self.store.folder.spark, updates)))
+        analyses, ledger = self._analyses, Ledger(self._ledger_folder)
+        counted = enrich(events, self._settings).where(
+            reduce(or_, [analysis.counts_event() for analysis in analyses])
+        )
+        measures = sorted({*measures_of(analyses), "events", "step"})
+        with cached(condense(counted, dimensions_of(analyses), measures)) as tallies:
+            days = tallies.select(day_key(F.col("day_no"))).distinct().collect()
+            touched = sorted(day for (day,) in days)
+            self._refuse_imported_days(ledger, touched)
+            if ledger.is_new(load, stamp_of(tallies)):
+                ledger.record(load, self._additions(ledger, tallies))
+            if touched:
+                updates = [partial(self._publish, each, ledger, tallies, touched) for each in analyses]
+                in_parallel(ledger.folder.spark, updates)
+        return touched
 
     def read(self, analysis: Analysis) -> DataFrame:
         """The current rows of one table."""
         return self.store.table(analysis.layout).figures()
 
-    def _update(self, ledger: Ledger, tallies: DataFrame, load: int) -> list[str]:
-        analyses = self._ledgers[ledger]
-        counts = reduce(or_, [analysis.counts_event() for analysis in analyses])
-        condensed = condense(tallies.where(counts), dimensions_of(analyses), measures_of(analyses))
-        touched = ledger.record(condensed.withColumn("day", day_key(F.col("day_no"))), load)
-        if touched:
-            in_parallel(
-                ledger.spark,
-                [partial(self._refresh, analysis, ledger, touched) for analysis in analyses],
+    def _refuse_imported_days(self, ledger: Ledger, touched: list[str]) -> None:
+        """Figures whose events the ledger lacks would be replaced by those of the late few."""
+        for analysis in self._analyses:
+            running = RUNNING_TOTALS[analysis.name]
+            held = ledger.shelves(running.seen or running.totals)
+            affected = set(days_around(touched, before=self._reach(analysis)))
+            stored = affected.intersection(self.store.table(analysis.layout).days())
+            if foreign := sorted(day for day in stored if day_number(parse_day(day)) not in held):
+                raise ValueError(
+                    f"{analysis.layout.name} has figures for {', '.join(foreign)} that no load made"
+                )
+
+    def _additions(self, ledger: Ledger, tallies: DataFrame) -> dict[Part, DataFrame]:
+        def gains(analysis: Analysis) -> dict[Part, DataFrame]:
+            running, own = RUNNING_TOTALS[analysis.name], tallies.where(analysis.counts_event())
+            if not running.seen:
+                return {running.totals: running.gains(own, self._settings)}
+            reach = self._reach(analysis)
+            known = ledger.matching(running.seen, _on_nearby_days(own, reach, reach))
+            both = own.withColumn("known", F.lit(False)).unionByName(
+                known.withColumn("known", F.lit(True)), allowMissingColumns=True
             )
-        return touched
-
-    def _refresh(self, analysis: Analysis, ledger: Ledger, touched: list[str]) -> None:
-        reach = self._settings.retention_days if analysis.looks_ahead else 0
-        affected = days_around(touched, before=reach)
-        rows = analysis.compute(ledger.read(days_around(affected, after=reach)), self._settings)
-        if reach:
-            rows = rows.where(F.col(analysis.layout.day).isin(affected))
-        self.store.table(analysis.layout).replace_days(rows)
+            return {
+                running.totals: running.gains(both, self._settings),
+                running.seen: running.seen.merge(tallies.dropna(subset=running.seen.lookup)),
+            }
 
+        lookups = [partial(gains, analysis) for analysis in self._analyses]
+        return reduce(or_, in_parallel(ledger.folder.spark, lookups))
 
-def _ledger_for(analyses: Sequence[Analysis], parent: Folder) -> Ledger:
-    columns = [f"{name} {DIMENSION_TYPES[name]}" for name in dimensions_of(analyses)]
-    columns += [f"{name} {MEASURES[name][0]}" for name in measures_of(analyses)]
-    name = "-".join(sorted(analysis.name for analysis in analyses))
-    return Ledger(parent, TableLayout(name, ", ".join([*columns, "day string"])))
+    def _publish(
+        self, analysis: Analysis, ledger: Ledger, tallies: DataFrame, touched: list[str]
+    ) -> None:
+        running, table = RUNNING_TOTALS[analysis.name], self.store.table(analysis.layout)
+        part = running.totals
+        keys = tallies.where(analysis.counts_event()).select(*part.lookup).distinct()
+        totals = part.merge(ledger.matching(part, _on_nearby_days(keys, self._reach(analysis), 0)))
+        if running.rivals:
+            table.finish_stopped_upserts()
+            rivals = running.rivals(table.read(touched)).join(keys, "hour_no", "left_semi")
+            totals = totals.unionByName(rivals.join(totals, list(part.lookup), "left_anti"))
+        table.upsert(checkpointed(running.rows(totals, self._settings)))
+
+    def _reach(self, analysis: Analysis) -> int:
+        return self._settings.retention_days if analysis.looks_ahead else 0
+
+
+def _on_nearby_days(rows: DataFrame, before: int, after: int) -> DataFrame:
+    day_no = F.col("day_no")
+    return rows.withColumn("day_no", F.explode(F.sequence(day_no - before, day_no + after)))

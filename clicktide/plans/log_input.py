@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import day_number, utc_day_key
-from clicktide.operators.parsing import parse_lines
-from clicktide.operators.tallies import tally_columns
+from clicktide.operators.tallies import merged, tally_columns
 from clicktide.plans.analyses import Analysis, dimensions_of, measures_of
+from clicktide.runtime import cached
 from clicktide.settings import Settings
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import date_folder, read_log_lines
-from clicktide.sources.rejects import keep_rejects
+
+_BAD_LINE = ("file_name", "line", "reason")
 
 
 def read_days(logs: Folder, days: Sequence[date], settings: Settings) -> DataFrame:
@@ -33,29 +36,67 @@ def belongs_to(days: Sequence[date]) -> Column:
     return well_filed & F.col("day_no").isin([day_number(day) for day in days])
 
 
-def line_tallies(
-    lines: DataFrame, wanted: Column, analyses: Sequence[Analysis], settings: Settings
-) -> DataFrame:
-    """One narrow row per line, with the tally columns that the analyses read.
+@dataclass(frozen=True)
+class CondensedLog:
+    """All that a run needs of its lines, made by :func:`condensed_log` in one pass."""
+
+    rows: DataFrame
+
+    def tallies(self, analysis: Analysis) -> DataFrame:
+        """The tallies at the grain that an analysis reads."""
+        return self.rows.where(F.col("by_page") == _is_by_page(analysis))
+
+    def counters(self, *keys: str) -> DataFrame:
+        """``input_lines``, ``parse_errors`` and, under each analysis's name, its events."""
+        lines = F.col("lines")
+        counted = [name for name in self.rows.columns if name.startswith("counted_")]
+        sums = {"input_lines": lines, "parse_errors": F.when(F.col("reason").isNotNull(), lines)}
+        sums |= {name.removeprefix("counted_"): F.col(name) for name in counted}
+        totals = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()]
+        return self.rows.where("grain = 0").groupBy(*keys).agg(*totals)
+
+    def bad_lines(self) -> DataFrame:
+        """(log_dir, file_name, line, reason) for each unparsable line, as often as it occurs."""
+        bad = self.rows.where("grain = 0 AND reason IS NOT NULL")
+        return bad.selectExpr("*", "explode(sequence(1, lines))").select("log_dir", *_BAD_LINE)
 
-    ``day_no`` is null unless the line is a ``wanted`` event. Only unparsable lines keep their
-    file name and text.
+
+@contextmanager
+def condensed_log(
+    parsed: DataFrame, wanted: Column, analyses: Sequence[Analysis], settings: Settings
+) -> Iterator[CondensedLog]:
+    """Add up parsed lines by user, and by user and page, as far as the analyses need each.
+
+    Every line goes into both grains, with a null ``day_no`` unless it is a ``wanted`` event, so
+    the first grain also carries the counters. Only unparsable lines keep their text.
     """
-    failed = F.col("reason").isNotNull()
-    return (
-        parse_lines(lines)
-        .withColumns(tally_columns(settings))
+    by_page = sorted({_is_by_page(analysis) for analysis in analyses})
+    is_bad = F.col("reason").isNotNull()
+
+    def dimension(name: str) -> Column:
+        grains = {_is_by_page(analysis) for analysis in analyses if name in analysis.dimensions}
+        return F.when(F.col("by_page").isin(grains), F.col(name)).alias(name)
+
+    rows = (
+        parsed.withColumns(tally_columns(settings))
         .withColumn("day_no", F.when(wanted, F.col("day_no")))
-        .select(
+        .select("*", F.posexplode(F.lit(by_page)).alias("grain", "by_page"))
+        .groupBy(
+            "grain",
+            "by_page",
             "log_dir",
-            *[F.when(failed, F.col(name)).alias(name) for name in ("file_name", "line")],
-            "reason",
-            *dimensions_of(analyses),
-            *measures_of(analyses),
+            *[F.when(is_bad, F.col(name)).alias(name) for name in _BAD_LINE],
+            *map(dimension, dimensions_of(analyses)),
+        )
+        .agg(
+            F.count("*").alias("lines"),
+            *[F.count_if(each.counts_event()).alias(f"counted_{each.name}") for each in analyses],
+            *merged(*measures_of(analyses)),
         )
     )
+    with cached(rows):
+        yield CondensedLog(rows)
 
 
-def keep_bad_lines(tallies: DataFrame, output: Folder, run: str) -> None:
-    """Keep the unparsable lines among :func:`line_tallies` aside."""
-    keep_rejects(tallies.select("log_dir", "file_name", "line", "reason"), output, run)
+def _is_by_page(analysis: Analysis) -> bool:
+    return "page_url" in analysis.dimensions

@@ -1,13 +1,15 @@
-"""Answering a table of requests for stored figures, one route at a time."""
+"""Answering a table of requests for stored figures, for one route or for all at once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators import answers
+from clicktide.runtime import in_parallel, materialized
 from clicktide.sources import result_store
 from clicktide.sources.day_tables import TableLayout
 from clicktide.sources.filesystem import Folder
@@ -24,15 +26,68 @@ ROUTES = {
     "funnel": (result_store.FUNNEL_STATS, answers.answer_funnel),
 }
 
+# Supplies a result table's rows, from a result store or straight from a cell dump. Given a table of
+# days, or of days and URLs, it may leave out the rows of all others.
+RowSource = Callable[[TableLayout, DataFrame | None], DataFrame]
 
-def answer_route(
-    requests: DataFrame, route: str, rows_of: Callable[[TableLayout], DataFrame], output: Folder
-) -> DataFrame:
-    """Answer all requests of one route, and keep the invalid ones aside with their reason.
 
-    ``rows_of`` supplies a result table's rows, from a result store or straight from a cell dump.
-    """
-    layout, answer = ROUTES[route]
+def answer_route(requests: DataFrame, route: str, rows_of: RowSource, output: Folder) -> DataFrame:
+    """Answer all requests of one route, and keep the invalid ones aside with their reason."""
     checked = answers.check_requests(requests.where(F.col("route") == route))
     keep_rejects(checked.select(*requests.columns, "reason"), output, f"questions-{route}")
-    return answer(checked, rows_of(layout))
+    return _answer(checked, route, rows_of)
+
+
+def answer_all_routes(requests: DataFrame, rows_of: RowSource, output: Folder) -> DataFrame:
+    """Answer requests of any route in one shape, and keep the invalid ones aside.
+
+    Each matching table row is an item, numbered from 1, with its ``row_key`` and its figures. A
+    request without any has one row with ``item_no`` 0 and the status ``bad_request`` or ``empty``.
+    A range that ends before it starts is valid here, and empty.
+    """
+    reason = F.when(F.col("route").isin(*ROUTES), F.nullif("reason", F.lit("start_after_end")))
+    checked = answers.check_requests(requests).withColumn("reason", reason.otherwise("bad_route"))
+    keep_rejects(checked.select(*requests.columns, "reason"), output, "questions")
+    by_route = [partial(_items, checked, route, rows_of) for route in ROUTES]
+    items = materialized(reduce(DataFrame.union, in_parallel(output.spark, by_route)))
+    status = F.when(F.col("reason").isNull(), "empty").otherwise("bad_request")
+    unanswered = checked.join(items.where("item_no = 1"), "request_id", "left_anti").select(
+        "request_id", F.lit(0).alias("item_no"), "route", status.alias("status")
+    )
+    return items.unionByName(unanswered, allowMissingColumns=True)
+
+
+def _answer(checked: DataFrame, route: str, rows_of: RowSource) -> DataFrame:
+    layout, answer = ROUTES[route]
+    keys = ["day", "url"] if route == "page_detail" else ["day"]
+    asked = checked.where(F.col("reason").isNull()).select(keys) if layout.grows else None
+    return answer(checked, rows_of(layout, asked))
+
+
+def _items(checked: DataFrame, route: str, rows_of: RowSource) -> DataFrame:
+    found = _answer(checked.where(F.col("route") == route), route, rows_of)
+    key = ROUTES[route][0].key
+
+    def first_of(*names: str, kind: str = "bigint") -> Column:
+        present = [F.col(name) for name in names if name in found.columns]
+        return [*present, F.lit(None)][0].cast(kind).alias(names[0])
+
+    if route == "funnel":
+        found = found.join(checked.select("request_id", "day"), "request_id")
+    if "status" in found.columns:
+        found = found.where("status = 'ok'").withColumn("rank", F.lit(1))
+    if "rank" not in found.columns:
+        in_key_order = Window.partitionBy("request_id").orderBy(*key)
+        found = found.withColumn("rank", F.row_number().over(in_key_order))
+    return found.select(
+        "request_id",
+        F.col("rank").alias("item_no"),
+        F.lit(route).alias("route"),
+        F.lit("ok").alias("status"),
+        F.concat_ws("_", *key).alias("row_key"),
+        first_of("pv"),
+        first_of("users", "uv", "unique_users"),
+        first_of("avg_duration"),
+        first_of("total_events"),
+        first_of("rate", kind="double"),
+    )

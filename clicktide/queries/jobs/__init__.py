@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import format_day
+from clicktide.operators.reviews import latest_verdicts
 from clicktide.plans import analyses
 from clicktide.plans.backfill import backfill_days
 from clicktide.plans.batch_run import (
@@ -21,11 +19,11 @@ from clicktide.plans.batch_run import (
     run_day,
 )
 from clicktide.plans.history import list_rows
-from clicktide.runtime import work_folder
+from clicktide.plans.purge import purge_users
+from clicktide.queries.shared import restored_log
+from clicktide.runtime import materialized
 from clicktide.settings import DEFAULTS
 from clicktide.sources.dataset import read_table
-from clicktide.sources.filesystem import Folder
-from clicktide.sources.log_folders import append_lines
 from clicktide.sources.result_store import ResultStore
 
 NIGHTLY_DATE = date(2025, 10, 24)
@@ -59,14 +57,14 @@ def funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all five result tables in one run, and report on each job."""
-    with _restored_log(spark, data_dir) as (logs, output):
+    with restored_log(spark, data_dir) as (logs, output):
         reports = run_analyses(logs, output)
     return spark.tvf.inline(F.array(*map(_as_struct, reports)))
 
 
 def run_one_day(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
     """The nightly run for one date, and the rows that it wrote to the five tables."""
-    with _restored_log(spark, data_dir, (day, day)) as (logs, output):
+    with restored_log(spark, data_dir, (day, day)) as (logs, output):
         require_success(run_day(logs, output, day))
     return list_rows(ResultStore(output)).select("result_table", "row_key", "pv", "users")
 
@@ -74,7 +72,7 @@ def run_one_day(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) ->
 def nightly_retention(spark: SparkSession, data_dir: str, day: date = NIGHTLY_DATE) -> DataFrame:
     """The retention rows that one more day adds: who of the seven days before is active on it."""
     dates = (day - timedelta(DEFAULTS.retention_days), day)
-    with _restored_log(spark, data_dir, dates) as (logs, output):
+    with restored_log(spark, data_dir, dates) as (logs, output):
         extend_retention(logs, output, day)
     return ResultStore(output).table(analyses.RETENTION.layout).figures()
 
@@ -83,30 +81,30 @@ def backfill_date_range(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] = BACKFILL_RANGE
 ) -> DataFrame:
     """Catch up on the nightly runs of a range of dates, and report on each date."""
-    with _restored_log(spark, data_dir, dates) as (logs, output):
+    with restored_log(spark, data_dir, dates) as (logs, output):
         return backfill_days(logs, output, *dates)
 
 
+def purge_users_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the scripts that staff confirmed from the log, and show what that does to each row."""
+    verdicts = latest_verdicts(read_table(spark, data_dir, "visitor_reviews"))
+    key = ["result_table", "row_key"]
+    with restored_log(spark, data_dir) as (logs, output):
+        require_success(run_analyses(logs, output))
+        store = ResultStore(output)
+        before = materialized(list_rows(store).selectExpr(*key, "pv old_pv", "users old_users"))
+        purge_users(logs, output, verdicts.where("verdict = 'script'"))
+    return before.join(list_rows(store), key, "left").select(
+        *key, F.isnull("day").alias("removed"), "old_pv", "old_users", "pv", "users"
+    )
+
+
 def _table_of(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:
-    with _restored_log(spark, data_dir) as (logs, output):
+    with restored_log(spark, data_dir) as (logs, output):
         run_analyses(logs, output, [analysis])
     return ResultStore(output).table(analysis.layout).figures()
 
 
-@contextmanager
-def _restored_log(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None
-) -> Iterator[tuple[Folder, Folder]]:
-    """A passing copy of the archive, or of some dates, as log folders; and a folder for output."""
-    lines = read_table(spark, data_dir, "log_lines")
-    if dates:
-        lines = lines.where(F.col("log_dir").between(*(format_day(day, "/") for day in dates)))
-    output = work_folder(spark, "batch-run")
-    with output.staging() as logs:
-        append_lines(lines, logs, "archive")
-        yield logs, output
-
-
 def _as_struct(report: JobReport) -> Column:
     fields = [
         F.lit(value).cast("string" if isinstance(value, str) else "bigint").alias(name)

@@ -15,7 +15,7 @@ WITH calendar AS (
 SELECT
     strftime(date, '%Y%m%d') AS day,
     if(log_dir IS NULL, 'missing_input', 'done') AS status,
-    input_lines,
+    coalesce(input_lines, 0) AS input_lines,
     pv,
     uv,
     pages

@@ -1,4 +1,4 @@
-"""Answering the logged questions from the stored history. Invalid requests are kept aside."""
+"""Answering the logged questions from stored figures. Invalid requests are kept aside."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.plans.questions import answer_route
+from clicktide.plans.batch_run import require_success, run_analyses
+from clicktide.plans.questions import answer_all_routes, answer_route
+from clicktide.queries.shared import restored_log
 from clicktide.runtime import work_folder
 from clicktide.sources.cell_dump import decode_cells
 from clicktide.sources.dataset import read_cells, read_table
+from clicktide.sources.result_store import ResultStore
 
 
 def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +27,12 @@ def read_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most viewed pages of each request's day, up to its limit."""
-    return _answer(spark, data_dir, "top_pages")
+    return _answer(spark, data_dir, "top_pages").drop("avg_duration", "unique_users")
 
 
 def read_page_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page's stored views on one day for each request."""
-    return _answer(spark, data_dir, "page_detail")
+    return _answer(spark, data_dir, "page_detail").drop("avg_duration", "unique_users")
 
 
 def read_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,14 @@ def read_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, "funnel")
 
 
+def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the five jobs over the raw log, and answer every request from the tables they wrote."""
+    with restored_log(spark, data_dir) as (logs, output):
+        require_success(run_analyses(logs, output))
+    requests = read_table(spark, data_dir, "stats_requests")
+    return answer_all_routes(requests, ResultStore(output).read, output)
+
+
 def _answer(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     requests = read_table(spark, data_dir, "stats_requests")
     stored_rows = partial(decode_cells, read_cells(spark, data_dir))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators.tallies import enrich
-from clicktide.sources.dataset import read_table
+from clicktide.runtime import work_folder
+from clicktide.sources.dataset import read_table, table_path
+from clicktide.sources.filesystem import Folder
+from clicktide.sources.log_folders import restore_archive
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +33,8 @@ _SUBQUERIES = (
     "followed_links",
     "line_events",
     "dated_lines",
+    "job_rows",
+    "purged_job_rows",
     "vetted_events",
     "logged_events",
     "stored_rows",
@@ -41,6 +47,17 @@ def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_table(spark, data_dir, "log_events"))
 
 
+@contextmanager
+def restored_log(
+    spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None
+) -> Iterator[tuple[Folder, Folder]]:
+    """A passing copy of the archive, or of some dates, as log folders; and a folder for output."""
+    output = work_folder(spark, "batch-run")
+    with output.staging() as logs:
+        restore_archive(table_path(data_dir, "log_lines"), logs, dates)
+        yield logs, output
+
+
 def sql_of(query: Query) -> str | None:
     """One DuckDB statement over the data set's tables with the query's result, if there is one."""
     file = resources.files(query.__module__) / f"{query.__name__}.sql"

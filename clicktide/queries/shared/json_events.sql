@@ -43,6 +43,7 @@ WITH tokens AS (
     SELECT
         id,
         event_index,
+        place,
         json_extract_string(try_cast(token AS JSON), '$') AS name,
         CASE
             WHEN raw[1] = '"' THEN json_extract_string(try_cast(raw AS JSON), '$')

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators.tallies import TALLY_INPUTS
 from clicktide.plans import analyses
+from clicktide.plans.backfill import catch_up
+from clicktide.plans.collector import read_receipts
 from clicktide.plans.incremental import IncrementalTables
+from clicktide.plans.questions import answer_route
 from clicktide.runtime import work_folder
 from clicktide.sources.dataset import read_table
-from clicktide.streaming.collector import LiveCollector
+from clicktide.sources.filesystem import Folder
+from clicktide.sources.result_store import ResultStore
+from clicktide.streaming.collector import LiveCollector, LiveLogCollector
 from clicktide.streaming.log_tables import LiveLogTables
 from clicktide.streaming.replay import replay_log, replay_table
 from clicktide.streaming.resends import ResendFilter
@@ -25,6 +30,20 @@ def collect_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.read()
 
 
+def stream_collector_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer that the continuous collector gives each request while it fills the raw log."""
+    receipts = read_receipts(_collected_live(spark, data_dir))
+    return receipts.select("request_id", "endpoint", "status", "total", "success", "failed")
+
+
+def collect_stream_to_page_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream requests into the raw log, give every date its nightly run, answer page requests."""
+    work = _collected_live(spark, data_dir)
+    catch_up(work / "logs", work, days_per_pass=31)
+    requests = read_table(spark, data_dir, "stats_requests")
+    return answer_route(requests, "page_detail", ResultStore(work).read, work)
+
+
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, kept exact while raw log files keep arriving."""
     work = work_folder(spark, "live-daily")
@@ -72,6 +91,14 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals.read()
 
 
+def _collected_live(spark: SparkSession, data_dir: str) -> Folder:
+    work = work_folder(spark, "live-log")
+    requests = read_table(spark, data_dir, "collector_requests")
+    with work.staging() as scratch:
+        replay_table(requests, LiveLogCollector(work / "logs", work), scratch)
+    return work
+
+
 def _live_table(analysis: analyses.Analysis, spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, f"live-{analysis.name}")
     tables = IncrementalTables(work, [analysis])

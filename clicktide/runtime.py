@@ -11,6 +11,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktide.sources.filesystem import Folder
 
@@ -66,6 +68,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(columns).where(F.lit(False))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

@@ -19,4 +19,9 @@ def backup_records(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -
 
 def write_backup(records: DataFrame, backups: Folder, job: str) -> None:
     """Replace a job's backup. Its files, taken in name order, are sorted by key."""
-    records.orderBy("key").select("line").write.mode("overwrite").text(backups.child(job).path)
+    write_sorted_backup(records.orderBy("key"), backups, job)
+
+
+def write_sorted_backup(records: DataFrame, backups: Folder, job: str) -> None:
+    """As :func:`write_backup`, for records that are in the order of their keys already."""
+    records.select("line").write.mode("overwrite").text(backups.child(job).path)

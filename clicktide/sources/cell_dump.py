@@ -34,11 +34,14 @@ _COUNTERS = {
 }
 
 
-def decode_cells(cells: DataFrame, layout: TableLayout) -> DataFrame:
+def decode_cells(cells: DataFrame, layout: TableLayout, asked: DataFrame | None = None) -> DataFrame:
     """The rows of a result table, with their ``row_key``, from a dump of cells.
 
     A missing or unreadable counter is 0. A part of a key that lacks its table's form is null.
+    With ``asked``, only the rows of its ``day`` values, or its (day, url) pairs, are decoded.
     """
+    if asked is not None:
+        cells = _asked_for(cells, asked)
     value = F.col("cell_value")
     figures = [
         F.coalesce(_newest(qualifier, stored_counter(value)), F.lit(0)).alias(column)
@@ -50,6 +53,18 @@ def decode_cells(cells: DataFrame, layout: TableLayout) -> DataFrame:
     return rows.withColumns({layout.day: F.substring("row_key", 1, 8), **_other_columns(layout)})
 
 
+def _asked_for(cells: DataFrame, asked: DataFrame) -> DataFrame:
+    """A range of keys lets the scan skip other days, and a semi-join thins what is left."""
+    key = F.col("row_key")
+    first_day, last_day = asked.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return cells.limit(0)
+    in_range = cells.where((key >= first_day) & (key < f"{int(last_day) + 1:08}"))
+    part = key if "url" in asked.columns else F.substring(key, 1, 8)
+    wanted = asked.select(F.xxhash64(F.concat_ws("_", *asked.columns)).alias("_asked")).distinct()
+    return in_range.join(wanted, F.xxhash64(part) == F.col("_asked"), "left_semi")
+
+
 def _newest(qualifier: str, value: Column) -> Column:
     wanted = F.col("qualifier") == qualifier
     return F.max_by(F.when(wanted, value), F.when(wanted, F.col("written_ms")))

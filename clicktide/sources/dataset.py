@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_json import EVENT_SCHEMA
+from clicktide.sources.log_folders import LINE_SCHEMA
 from clicktide.sources.result_store import PAGE_STATS
 
 _CELL = "row_key string, qualifier string, written_ms bigint, cell_value binary"
 
 SCHEMAS = {
     "log_events": f"{EVENT_SCHEMA}, received_at timestamp_ntz",
-    "log_lines": "line_id bigint, log_dir string, file_name string, line string",
+    "log_lines": f"line_id bigint, {LINE_SCHEMA}",
     "collector_requests": (
         "request_id bigint, received_at timestamp_ntz, endpoint string, body string"
     ),
@@ -23,12 +24,20 @@ SCHEMAS = {
         " url string, limit_text string"
     ),
     "funnel_steps": "funnel string, step int, step_url string",
+    "visitor_reviews": (
+        "review_id bigint, user_id string, verdict string, reviewed_at timestamp_ntz"
+    ),
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one table of the data set lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data set with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:

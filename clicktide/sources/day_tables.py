@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicktide.runtime import no_rows
 from clicktide.sources.filesystem import Folder
+from clicktide.sources.stamps import claim_name
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class TableLayout:
     day: str = "day"
     grows: bool = True
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return [column.split()[0] for column in self.schema.split(",")]
+
 
 class _DayFolders:
     """Reading a table that has a folder per day, and laying rows out for such a table."""
@@ -78,7 +85,7 @@ class _DayFolders:
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
         if not folders:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders])
 
@@ -90,10 +97,6 @@ class _DayFolders:
         names = self.folder.find(f"{self.layout.day}=*")
         return {_day_of(name): self.folder / name for name in names}
 
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(columns).where(F.lit(False))
-
 
 class DayTable(_DayFolders):
     """A table whose days are replaced whole."""
@@ -106,33 +109,25 @@ class DayTable(_DayFolders):
     def clear_day(self, day: str) -> None:
         """Leave a day without rows."""
         folder = self.folder / f"{self.layout.day}={day}"
-        self._no_rows().drop(self.layout.day).write.mode("overwrite").parquet(folder.path)
+        nothing = no_rows(self.spark, self.schema).drop(self.layout.day)
+        nothing.write.mode("overwrite").parquet(folder.path)
 
 
-class Ledger(_DayFolders):
+class DayLog(_DayFolders):
     """A table that grows by numbered loads, each in its own subfolder of the days it touches.
 
     A load appears in a day with one rename and is never rewritten. Whatever is computed or
-    streamed from a ledger therefore counts each load once, however often a stopped run is repeated.
+    streamed from the log therefore counts each load once, however often a stopped run is repeated.
     """
 
-    def record(self, rows: DataFrame, load: int) -> list[str]:
-        """Add a load to the days that lack it, and return all days that it touches."""
+    def append(self, rows: DataFrame, load: int, stamp: str) -> None:
+        """Add a load to the days that lack it, unless its number stands for another stamp."""
+        claim_name(self.folder, f"load-{load}", stamp)
         with self.folder.staging() as staging:
             staged = staging / "rows"
             self._writer(rows).parquet(staged.path)
-            names = staged.find(f"{self.layout.day}=*")
-            for name in names:
+            for name in staged.find(f"{self.layout.day}=*"):
                 (staged / name).move_unless_present(self.folder / name / f"load={load}")
-        return [_day_of(name) for name in names]
-
-    def read_before(self, load: int, days: Collection[str]) -> DataFrame:
-        """The rows that some days had when ``load`` first arrived."""
-        rows = self._scan(self._folders_of(days))
-        # Spark finds this column in the folder names, so days without any load don't have it.
-        if "load" in rows.columns:
-            rows = rows.where(F.col("load") < load)
-        return rows.select(self.schema.names)
 
 
 def _day_of(folder_name: str) -> str:

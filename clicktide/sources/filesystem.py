@@ -14,6 +14,13 @@ from pyspark.sql import SparkSession
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
+def plain_name(name: str) -> str:
+    """Check that a name from outside leads to no other folder than the one it is used in."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain folder name")
+    return name
+
+
 class Folder:
     """A folder on any file system that the session can reach: local, HDFS or an object store."""
 
@@ -29,9 +36,7 @@ class Folder:
 
     def child(self, name: str) -> Folder:
         """A direct subfolder. Use this for a name from outside, which must not lead elsewhere."""
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} is not a plain folder name")
-        return self / name
+        return self / plain_name(name)
 
     @property
     def uri(self) -> str:
@@ -64,6 +69,17 @@ class Folder:
         if not target.exists():
             self.move_to(target)
 
+    def take_place_of(self, file: Folder) -> None:
+        """Make this file the new content of another, in one step that readers never see half done."""
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._file_system.getUri(), self.spark._jsc.hadoopConfiguration()
+        )
+        context.rename(self._location, file._location, options)
+
     def write_bytes(self, name: str, content: bytes) -> Folder:
         """Make a small file in this folder. It appears whole or not at all, and must be new."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
@@ -72,12 +88,15 @@ class Folder:
         draft.move_to(self / name)
         return self / name
 
+    def has_fact(self, name: str) -> bool:
+        """Whether :meth:`pin` has recorded anything under this name."""
+        return (self / f"_{name}").exists()
+
     def fact(self, name: str) -> str | None:
         """What :meth:`pin` has recorded under this name, if anything."""
-        file = self / f"_{name}"
-        if not file.exists():
+        if not self.has_fact(name):
             return None
-        with closing(self._file_system.open(file._location)) as stream:
+        with closing(self._file_system.open((self / f"_{name}")._location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def pin(self, name: str, text: str) -> None:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_json import event_line
 from clicktide.functions.times import format_day, utc_day_key
 from clicktide.sources.filesystem import Folder
+from clicktide.sources.stamps import claim_name, stamp_of
 
+LINE_SCHEMA = "log_dir string, file_name string, line string"
 # Only a line feed ends a line; a carriage return is white space within it.
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+BYTE_ORDER_MARK = "\ufeff"
 
 _DATE_FOLDER = "[0-9]{4}/[0-9]{2}/[0-9]{2}"
 _UNDATED_FOLDER = "undated"
+_ARCHIVE = "archive"
 
 
 class MissingInputError(FileNotFoundError):
@@ -28,6 +34,15 @@ def date_folder(logs: Folder, day: date) -> Folder:
     return logs / format_day(day, "/")
 
 
+def logged_dates(logs: Folder) -> list[date]:
+    """The dates that have a folder, ascending."""
+    dates = []
+    for name in logs.find("[0-9]*/[0-9]*/[0-9]*"):
+        with suppress(ValueError):
+            dates.append(date.fromisoformat(name.replace("/", "-")))
+    return dates
+
+
 def read_log_lines(logs: Folder, days: Sequence[date] | None = None) -> DataFrame:
     """(log_dir, file_name, line) for all files of the log, or only those in the days' folders."""
     folders = [logs] if days is None else [date_folder(logs, day) for day in days]
@@ -46,29 +61,77 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def append_events(events: DataFrame, logs: Folder, delivery: str) -> None:
+def append_events(events: DataFrame, logs: Folder, delivery: str, stamp: str | None = None) -> None:
     """Add events to the folders of their own UTC dates, as :func:`append_lines` does."""
     log_dir = utc_day_key(F.col("ts_ms"), "/")
     lines = events.select(log_dir.alias("log_dir"), event_line().alias("line"))
-    append_lines(lines, logs, delivery)
+    append_lines(lines, logs, delivery, stamp)
 
 
-def append_lines(lines: DataFrame, logs: Folder, delivery: str) -> None:
+def append_lines(lines: DataFrame, logs: Folder, delivery: str, stamp: str | None = None) -> None:
     """Add (log_dir, line) rows to the log, in a subfolder named ``delivery`` of each date.
 
     The files are written out of sight and appear with one rename per date. A date that already
     has this delivery is left alone, so repeating a stopped call completes it and doubles nothing.
+    Other lines under a used name are refused. A caller who has a ``stamp`` of what the lines are
+    made from saves a pass over them.
+    """
+    claim_name(logs, delivery, stamp or stamp_of(lines.select("log_dir", "line")))
+    _write_lines(_file_rows(lines).hint("rebalance", "target"), logs, delivery)
+
+
+def restore_archive(archive: str, logs: Folder, dates: tuple[date, date] | None = None) -> None:
+    """Turn a Parquet table of (log_dir, file_name, line) rows, or some dates, back into a log.
+
+    The copy is meant to be read once, so each task writes its own lines and none is shuffled. The
+    log remembers the table, so that :func:`traced` can name the files that the lines came from.
     """
+    folders = dates and [format_day(day, "/") for day in dates]
+    logs.pin(_ARCHIVE, json.dumps({"path": archive, "folders": folders}))
+    _write_lines(_file_rows(_archived_lines(logs)), logs, _ARCHIVE)
+
+
+def traced(rejects: DataFrame, logs: Folder) -> DataFrame:
+    """Give (log_dir, file_name, line, reason) rows of a restored log their archived origin.
+
+    The archive's lines are found by hash, and equal lines have one reason wherever they are.
+    """
+    if not logs.has_fact(_ARCHIVE):
+        return rejects
+    reasons = rejects.select(F.xxhash64("line").alias("hash"), "line", "reason").distinct()
+    origins = _archived_lines(logs).withColumn("hash", F.xxhash64(_file_line())).drop("line")
+    return origins.join(reasons, "hash").select(rejects.columns)
+
+
+def _archived_lines(logs: Folder) -> DataFrame:
+    archive = json.loads(logs.fact(_ARCHIVE))
+    lines = logs.spark.read.schema(LINE_SCHEMA).parquet(archive["path"])
+    folders = archive["folders"]
+    return lines.where(F.col("log_dir").between(*folders)) if folders else lines
+
+
+def _file_line() -> Column:
+    """The line in a form that parses alike, and that a file gives back as it was written.
+
+    A line feed would split it in two, and a byte-order mark would vanish from a file's first line.
+    """
+    line = F.replace("line", F.lit("\n"), F.lit("\r"))
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    return F.when(is_marked, F.concat(F.lit(" "), line)).otherwise(line)
+
+
+def _file_rows(lines: DataFrame) -> DataFrame:
     log_dir = F.col("log_dir")
-    # Only a date may become a path, and a line feed inside a line must not split it in two.
+    # Only a date may become a path.
     target = F.when(log_dir.rlike(rf"\A{_DATE_FOLDER}\z"), F.translate(log_dir, "/", "-"))
-    rows = lines.select(
-        target.otherwise(_UNDATED_FOLDER).alias("target"),
-        F.replace("line", F.lit("\n"), F.lit("\r")).alias("line"),
-    )
+    target = target.otherwise(_UNDATED_FOLDER)
+    return lines.select(target.alias("target"), _file_line().alias("line"))
+
+
+def _write_lines(rows: DataFrame, logs: Folder, delivery: str) -> None:
     with logs.staging() as staging:
         staged = staging / "lines"
-        rows.hint("rebalance", "target").write.partitionBy("target").text(staged.path)
+        rows.write.partitionBy("target").text(staged.path)
         for name in staged.find("target=*"):
             day_folder = logs / name.removeprefix("target=").replace("-", "/")
             (staged / name).move_unless_present(day_folder.child(delivery))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +47,9 @@ FUNNEL_STATS = TableLayout(
 )
 RESULT_LAYOUTS = (DAILY_STATS, PAGE_STATS, HOURLY_STATS, USER_RETENTION, FUNNEL_STATS)
 
+# The two ways to fill a table. Each counts a day from its own events, unknown to the other.
+BY_RUNS, BY_LOADS = "runs over whole days", "incremental loads"
+
 
 def well_keyed(rows: DataFrame, layout: TableLayout) -> DataFrame:
     """The rows whose ``row_key`` has the form of their table's keys, without that column."""
@@ -74,34 +80,56 @@ class ResultTable(DayTable):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` with its rows there."""
-        self._finish_stopped_upserts()
+        self.finish_stopped_upserts()
         super().replace_days(self.keyed(rows))
 
+    def claim(self, method: str) -> None:
+        """Create the table if missing, and refuse to fill it in another way than before."""
+        self.create()
+        self.folder.pin("method", method)
+
     def upsert(self, rows: DataFrame) -> None:
-        """Replace the rows whose keys match, add the new ones and keep all others.
+        """Replace the rows whose keys match, add the new ones and keep all others."""
+        with self.prepared_upsert(rows) as publish:
+            publish()
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose keys are not stored, and change no stored row."""
+        self.finish_stopped_upserts()
+        self.upsert(self.keyed(rows).join(self.read(), "row_key", "left_anti"))
+
+    @contextmanager
+    def prepared_upsert(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        """Do the work of an upsert out of sight, and give a function that makes it visible.
 
         ``rows`` is evaluated more than once. The merged days are saved in full before any stored
         day is replaced, so a stop in the middle of replacing them loses no kept row.
         """
-        self._finish_stopped_upserts()
+        self.finish_stopped_upserts()
         fresh = self.keyed(rows).select(self.schema.names)
         stored_days = set(self.days())
         shared_days = stored_days and stored_days & set(self.days_of(fresh))
-        if not shared_days:
-            super().replace_days(fresh)
-            return
-        kept = self.read(shared_days).join(fresh, "row_key", "left_anti")
         with self.folder.staging() as staging:
-            fresh.unionByName(kept).to(self.schema).write.parquet((staging / "merged").path)
-            (staging / "saved").create()
-            self._publish(staging)
-
-    def _finish_stopped_upserts(self) -> None:
+            if shared_days:
+                kept = self.read(shared_days).join(fresh, "row_key", "left_anti")
+                fresh.unionByName(kept).to(self.schema).write.parquet((staging / "merged").path)
+                yield partial(self._publish, staging)
+            else:
+                self._writer(fresh).parquet((staging / "new").path)
+                yield partial(self._adopt_days, staging / "new")
+
+    def finish_stopped_upserts(self) -> None:
+        """Complete an upsert that was stopped while it replaced days. Every write does so first."""
         for staging in self.folder.abandoned_stagings():
             if (staging / "saved").exists():
                 self._publish(staging)
 
+    def _adopt_days(self, staged: Folder) -> None:
+        for name in staged.find(f"{self.layout.day}=*"):
+            (staged / name).move_to(self.folder / name)
+
     def _publish(self, staging: Folder) -> None:
+        (staging / "saved").create()
         super().replace_days(self.spark.read.schema(self.schema).parquet((staging / "merged").path))
         (staging / "saved").move_to(staging / "published")
 
@@ -116,9 +144,12 @@ class ResultStore:
         """One of the five tables."""
         return ResultTable(self.folder, layout)
 
-    def read(self, layout: TableLayout) -> DataFrame:
-        """All rows of one table."""
-        return self.table(layout).read()
+    def read(self, layout: TableLayout, asked: DataFrame | None = None) -> DataFrame:
+        """All rows of one table, or those of the days in the column ``day`` of ``asked``."""
+        table = self.table(layout)
+        if asked is None:
+            return table.read()
+        return table.read(table.days_of(asked.select(F.col("day").alias(layout.day))))
 
     def pin_settings(self, settings: Settings) -> None:
         """Refuse settings other than those that the stored figures were counted with."""

@@ -1,4 +1,4 @@
-"""The collector as a stream: from posted requests to a typed event log divided by day."""
+"""The collector as a stream: from posted requests to a log divided by day, with receipts."""
 
 from __future__ import annotations
 
@@ -7,32 +7,45 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.event_json import EVENT_SCHEMA
 from clicktide.functions.times import utc_day_key
-from clicktide.operators.intake import accepted_events, vet_requests, refusals
-from clicktide.runtime import cached
-from clicktide.sources.day_tables import Ledger, TableLayout
+from clicktide.plans.collector import collect_requests, take_in
+from clicktide.sources.day_tables import DayLog, TableLayout
 from clicktide.sources.filesystem import Folder
-from clicktide.sources.rejects import keep_rejects
 
 COLLECTED_EVENTS = TableLayout(
     "collected_events", f"request_id bigint, event_index int, day string, {EVENT_SCHEMA}"
 )
 
 
+class LiveLogCollector:
+    """Appends the valid events of a stream of requests to the raw log that the nightly run reads.
+
+    Receipts and refusals go to ``output``. Collectors that share a log need different names.
+    """
+
+    def __init__(self, logs: Folder, output: Folder, name: str = "live") -> None:
+        self._logs, self._output, self._name = logs, output, name
+
+    def apply(self, requests: DataFrame, load: int) -> None:
+        """Take in one batch of requests. An empty batch writes nothing."""
+        if not requests.isEmpty():
+            collect_requests(requests, self._logs, self._output, f"{self._name}-{load}")
+
+
 class LiveCollector:
-    """Logs the valid events of a stream of requests and keeps what it refuses aside."""
+    """As :class:`LiveLogCollector`, but into a typed table that names each event's request."""
 
     def __init__(self, output: Folder) -> None:
         self._output = output
-        self._log = Ledger(output, COLLECTED_EVENTS)
+        self._log = DayLog(output, COLLECTED_EVENTS)
 
     def apply(self, requests: DataFrame, load: int) -> None:
         """Take in one batch of requests. An empty batch writes nothing."""
-        if requests.isEmpty():
-            return
-        with cached(vet_requests(requests)) as vetted:
-            events = accepted_events(vetted).withColumn("day", utc_day_key(F.col("ts_ms")))
-            self._log.record(events, load)
-            keep_rejects(refusals(vetted), self._output, f"live-requests-{load}")
+
+        def log(events: DataFrame, stamp: str) -> None:
+            self._log.append(events.withColumn("day", utc_day_key(F.col("ts_ms"))), load, stamp)
+
+        if not requests.isEmpty():
+            take_in(requests, log, self._output, f"typed-{load}")
 
     def read(self) -> DataFrame:
         """All events logged so far, each with its request and its place in it."""

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.parsing import parse_lines
+from clicktide.operators.tallies import TALLY_INPUTS
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis
 from clicktide.plans.incremental import IncrementalTables
-from clicktide.plans.log_input import keep_bad_lines, line_tallies
 from clicktide.runtime import cached
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.filesystem import Folder
+from clicktide.sources.rejects import keep_rejects
 
 
 class LiveLogTables:
@@ -26,11 +28,11 @@ class LiveLogTables:
     ) -> None:
         self.tables = IncrementalTables(output, analyses, settings)
         self._output = output
-        self._analyses = analyses
-        self._settings = settings
 
     def apply(self, lines: DataFrame, load: int) -> None:
         """Take in one batch of (log_dir, file_name, line) rows."""
-        with cached(line_tallies(lines, F.lit(True), self._analyses, self._settings)) as tallies:
-            keep_bad_lines(tallies, self._output, f"live-lines-{load}")
-            self.tables.apply_tallies(tallies, load)
+        origin = ("log_dir", "file_name", "line")
+        if_bad = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in origin]
+        with cached(parse_lines(lines).select(*if_bad, "reason", *TALLY_INPUTS)) as parsed:
+            self.tables.apply(parsed, load)
+            keep_rejects(parsed.select(*origin, "reason"), self._output, f"live-lines-{load}")

@@ -6,36 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_json import EVENT_COLUMNS, EVENT_SCHEMA, event_line
-from clicktide.functions.times import on_calendar, utc_day_key
+from clicktide.functions.times import DAY_MS, on_calendar, period_number, utc_day_key
 from clicktide.operators.tallies import of_users
-from clicktide.sources.day_tables import Ledger, TableLayout
+from clicktide.runtime import cached
+from clicktide.sources.day_tables import DayLog, TableLayout
 from clicktide.sources.filesystem import Folder
+from clicktide.sources.ledger import CELLS, Ledger, Part
+from clicktide.sources.stamps import stamp_of
 
-FIRST_ARRIVALS = TableLayout("first_arrivals", f"day string, {EVENT_SCHEMA}, fingerprint binary")
+FIRST_ARRIVALS = TableLayout("first_arrivals", f"day string, {EVENT_SCHEMA}")
+
+# A copy has its original's time, so it is only looked for within the same few minutes.
+_FINGERPRINTS = Part(
+    "fingerprints",
+    "period bigint, fingerprint binary",
+    lookup=("period", "fingerprint"),
+    merge=lambda rows: rows,
+    shelf=f"floor(period / {CELLS})",
+    cell=f"pmod(period, {CELLS})",
+)
 
 
 class ResendFilter:
     """Logs each distinct event once, however much later its copies come.
 
-    Events are the same if all eight columns agree. A copy has its original's time, so only the
-    logged days that a batch touches are searched, and only their SHA-256 fingerprints are read.
+    Events are the same if all eight columns agree, which their SHA-256 fingerprints tell.
     """
 
     def __init__(self, output: Folder) -> None:
-        self._log = Ledger(output, FIRST_ARRIVALS)
+        self._log = DayLog(output, FIRST_ARRIVALS)
+        self._ledger_folder = output / "ledgers" / "resends"
 
     def apply(self, events: DataFrame, load: int) -> None:
         """Take in one batch of events. Those without a user or a usable time are left out."""
-        dated = (
-            of_users(events)
-            .where(on_calendar(F.col("ts_ms")))
-            .select(utc_day_key(F.col("ts_ms")).alias("day"), *EVENT_COLUMNS)
+        ts_ms, ledger = F.col("ts_ms"), Ledger(self._ledger_folder)
+        marked = of_users(events.where(on_calendar(ts_ms))).select(
+            *EVENT_COLUMNS,
+            utc_day_key(ts_ms).alias("day"),
+            period_number(ts_ms, DAY_MS // CELLS).alias("period"),
+            F.unhex(F.sha2(event_line(), 256)).alias("fingerprint"),
         )
-        logged = self._log.read_before(load, self._log.days_of(dated))
-        fingerprint = F.unhex(F.sha2(event_line(), 256))
-        arrivals = dated.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
-        self._log.record(arrivals.join(logged, "fingerprint", "left_anti"), load)
+        with cached(marked.distinct()) as arrivals:
+            stamp = stamp_of(arrivals.select("fingerprint"))
+            if ledger.is_new(load, stamp):
+                known = ledger.matching(_FINGERPRINTS, arrivals)
+                first_arrivals = arrivals.join(known, "fingerprint", "left_anti")
+                self._log.append(first_arrivals, load, stamp)
+                ledger.record(load, {_FINGERPRINTS: first_arrivals})
 
     def read(self) -> DataFrame:
         """The distinct events so far, each with its UTC day."""
-        return self._log.read().drop("fingerprint")
+        return self._log.read()

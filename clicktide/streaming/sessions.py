@@ -5,40 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import DAY_MS, days_around, utc_day_key
+from clicktide.functions.times import DAY_MS, period_number
 from clicktide.operators.sessions import IDLE_GAP_MS, activity_spans, with_session_number
 from clicktide.operators.tallies import enrich
 from clicktide.runtime import cached
-from clicktide.sources.day_tables import DayTable, Ledger, TableLayout
 from clicktide.sources.filesystem import Folder
+from clicktide.sources.ledger import Ledger, Part
+from clicktide.sources.stamps import stamp_of
 
-SESSIONS = TableLayout(
-    "sessions",
-    "user_id string, start_ms bigint, end_ms bigint, events bigint, purchases bigint, day string",
-)
-SESSION_CHANGES = TableLayout("session_changes", f"{SESSIONS.schema}, change int")
+_FIGURES = ("start_ms", "end_ms", "events", "purchases")
+# A session is filed under the period in which it starts, of the shortest of these lengths that it
+# does not exceed. The sessions near a time are thus found in a few periods, however long they are.
+_PERIOD_MS = (DAY_MS, 32 * DAY_MS, 1024 * DAY_MS, 2**22 * DAY_MS)
 
-# Sessions are filed under the day they start. The few that last longer than a day are filed
-# together under this name, so that finding the sessions near a time never means searching history.
-LONG_SESSIONS = "long"
 
-_FIGURES = ("start_ms", "end_ms", "events", "purchases")
+def _net_changes(changes: DataFrame) -> DataFrame:
+    net = changes.groupBy("period", "user_id", *_FIGURES).agg(F.sum("change").alias("change"))
+    return net.where("change != 0")
+
+
+SESSIONS = Part(
+    "sessions",
+    "period bigint, user_id string, start_ms bigint, end_ms bigint, events bigint,"
+    " purchases bigint, change bigint",
+    lookup=("period", "user_id"),
+    merge=_net_changes,
+    shelf="period",
+)
 
 
 class LiveSessions:
     """Keeps the session table current from a stream of events.
 
-    A batch is merged with its users' nearby sessions. The outcome goes into a ledger as +1 for
-    each new session and -1 for each superseded one, and the days that changed are then rewritten
-    from that ledger.
+    A batch is merged with its own users' nearby sessions. It adds the new sessions to the table
+    and cancels those that they supersede; all other sessions stay unread and unwritten.
     """
 
     def __init__(self, output: Folder, gap_ms: int = IDLE_GAP_MS) -> None:
         if not 0 < gap_ms <= DAY_MS // 2:
             raise ValueError("the idle gap must be above zero and at most twelve hours")
         self._gap_ms = gap_ms
-        self._changes = Ledger(output / "ledgers", SESSION_CHANGES)
-        self._table = DayTable(output / "tables", SESSIONS)
+        self._folder = output / "ledgers" / "sessions"
+        self._folder.pin("gap", str(gap_ms))
 
     def apply(self, events: DataFrame, load: int) -> None:
         """Take in one batch of events."""
@@ -47,19 +55,24 @@ class LiveSessions:
             F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         ]
         spans = activity_spans(enrich(events), *counts, gap_ms=self._gap_ms)
-        with cached(spans.select("user_id", *_FIGURES, _filing_day())) as fresh:
-            nearby = days_around(self._table.days_of(fresh), before=2, after=1)
-            history = self._changes.read_before(load, [*nearby, LONG_SESSIONS])
-            stored = _standing(history.join(fresh, "user_id", "left_semi"))
-            changed_days = self._changes.record(self._merge(stored, fresh), load)
-        with cached(_standing(self._changes.read(changed_days))) as sessions:
-            self._table.replace_days(sessions)
-            for day in set(changed_days) - set(self._table.days_of(sessions)):
-                self._table.clear_day(day)
+        table = Ledger(self._folder)
+        with cached(spans.select("user_id", *_FIGURES)) as fresh:
+            if table.is_new(load, stamp_of(fresh)):
+                nearby = fresh.select("user_id", F.explode(self._periods_in_reach()).alias("period"))
+                stored = _net_changes(table.matching(SESSIONS, nearby)).select(fresh.columns)
+                table.record(load, {SESSIONS: self._merge(stored, fresh)})
 
     def read(self) -> DataFrame:
         """All sessions so far, including those that may still go on."""
-        return self._table.read().drop("day")
+        return Ledger(self._folder).read(SESSIONS).select("user_id", *_FIGURES)
+
+    def _periods_in_reach(self) -> Column:
+        """Where a session may be filed that comes within the idle gap of the row's span."""
+        earliest, latest = F.col("start_ms") - self._gap_ms, F.col("end_ms") + self._gap_ms
+        step = F.lit(len(_PERIOD_MS)).cast("bigint")
+        return F.concat(
+            *[F.sequence(_period(earliest - ms, ms), _period(latest, ms), step) for ms in _PERIOD_MS]
+        )
 
     def _merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         is_fresh = F.col("is_fresh")
@@ -79,7 +92,7 @@ class LiveSessions:
             )
             .where(is_fresh)
             .select("user_id", F.inline(F.concat(F.array(_change(+1)), "superseded")))
-            .select("*", _filing_day())
+            .select("*", _filing_period())
         )
 
 
@@ -87,16 +100,12 @@ def _change(sign: int) -> Column:
     return F.struct(*_FIGURES, F.lit(sign).alias("change"))
 
 
-def _filing_day() -> Column:
-    is_long = F.col("end_ms") - F.col("start_ms") > DAY_MS
-    return F.when(is_long, LONG_SESSIONS).otherwise(utc_day_key(F.col("start_ms"))).alias("day")
+def _period(ts_ms: Column, length_ms: int) -> Column:
+    """The number of the period that holds a time. Periods of different lengths never share one."""
+    return period_number(ts_ms, length_ms) * len(_PERIOD_MS) + _PERIOD_MS.index(length_ms)
 
 
-def _standing(changes: DataFrame) -> DataFrame:
-    """The sessions that were added and not taken back."""
-    return (
-        changes.groupBy("user_id", *_FIGURES, "day")
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") > 0)
-        .drop("change")
-    )
+def _filing_period() -> Column:
+    start, length = F.col("start_ms"), F.col("end_ms") - F.col("start_ms")
+    fitting = [F.when(length <= ms, _period(start, ms)) for ms in _PERIOD_MS]
+    return F.coalesce(*fitting).alias("period")

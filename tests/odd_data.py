@@ -56,6 +56,8 @@ UNUSUAL_LINES = [
     '{"userId":"a","timestamp":1,"duration":false}',
     '{"userId":"a","timestamp":1,"more":NaN}',
     '[{"userId":"z","timestamp":9}]',
+    '{"userId":["early"],"userId":"a","timestamp":1761264000000}',
+    '\ufeff{"userId":"marked","timestamp":1761264000000}',
 ]
 COUNTERS = [
     *(value.to_bytes(8, signed=True) for value in (0, 1, 3, 3, 8, 800, -4, 2**40)),
@@ -83,7 +85,7 @@ def write_data_set(folder: Path, tables: dict[str, list], base: Path | None = No
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
-    """Rows for all seven tables. Their ids are negative, to stay apart from the sample data's."""
+    """Rows for all tables. Their ids are negative, to stay apart from the sample data's."""
     rng = random.Random(seed)
     return {
         "log_events": odd_events(rng, 1500),
@@ -93,6 +95,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "summary_cells": _summary_cells(rng),
         "stats_requests": _stats_requests(rng),
         "funnel_steps": FUNNEL_STEPS,
+        "visitor_reviews": _visitor_reviews(),
     }
 
 
@@ -136,7 +139,7 @@ def _log_lines(rng: random.Random) -> list[tuple]:
         (-number, rng.choice(folders), rng.choice(["a.json", "b.json"]), line)
         for number, line in enumerate(lines, 2)
     ]
-    return [*rows, (-1, "2025/10/02", "blank.json", "")]
+    return [*rows, (-1, "2025/10/02", "blank.json", ""), (-9_999, "2025/10/03", "a", lines[-1])]
 
 
 def _collector_requests(rng: random.Random) -> list[tuple]:
@@ -183,3 +186,12 @@ def _stats_requests(rng: random.Random) -> list[tuple]:
         (-number, route, *rng.choices(DATE_TEXTS, k=3), rng.choice(URLS), rng.choice(LIMIT_TEXTS))
         for number, route in enumerate([*routes, "health"] * 80, 1)
     ]
+
+
+def _visitor_reviews() -> list[tuple]:
+    verdicts = [("ann", "script", 2), ("ann", "person", 1), ("", "script", 1), (None, "script", 1)]
+    verdicts += [("7", None, 1), ("7", "script", 1), ("😀", "script", 1), ("nobody", "script", 1)]
+    return [
+        (-number, user_id, verdict, datetime(2025, 12, day))
+        for number, (user_id, verdict, day) in enumerate(verdicts, 1)
+    ]

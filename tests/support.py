@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -85,6 +87,29 @@ def text_of(folder: Folder) -> str:
     return "".join(file.read_bytes().decode() for file in files)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, scratch: Path) -> Iterator[list[int]]:
+    """After the block, the rows that each of its tasks shuffled, as Spark's event log has them."""
+    context, folder = spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(dir=scratch))
+    plain_file = context.getConf().set("spark.eventLog.compress", "false")
+    plain_file.set("spark.eventLog.rolling.enabled", "false")
+    listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(folder.as_uri()), plain_file
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    counts: list[int] = []
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for entry in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
+        if "Task Metrics" in entry:
+            counts.append(entry["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"])
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a data set."""
     with duckdb.connect() as connection:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import astuple, replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from clicktide.plans import backfill
@@ -12,10 +13,25 @@ from clicktide.plans.analyses import CORE_ANALYSES, DAILY, FUNNEL, PAGE, RETENTI
 from clicktide.plans.archive import audit_folders, compact_archive, decode_lines
 from clicktide.plans.batch_run import RunFailedError, extend_retention, run_analyses, run_day
 from clicktide.settings import Settings
-from clicktide.sources.log_folders import MissingInputError, read_log_lines
+from clicktide.sources.log_folders import (
+    LINE_SCHEMA,
+    MissingInputError,
+    read_log_lines,
+    restore_archive,
+)
 from clicktide.sources.rejects import read_rejects
 from clicktide.sources.result_store import ResultStore
-from tests.support import assert_same_rows, data_files, event, text_of, tuples, write_log
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    event,
+    frame,
+    shuffled_rows,
+    text_of,
+    tuples,
+    write_log,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -132,7 +148,7 @@ def test_stopped_backfill_resumes_with_the_unfinished_days(logs, output, monkeyp
     assert_same_rows(
         backfill.backfill_days(logs, output, *dates),
         [
-            ("20240527", "missing_input", None, None, None, None),
+            ("20240527", "missing_input", 0, None, None, None),
             ("20240528", "done", 6, 3, 2, 3),
             ("20240529", "done", 3, 1, 1, 1),
         ],
@@ -140,6 +156,33 @@ def test_stopped_backfill_resumes_with_the_unfinished_days(logs, output, monkeyp
     assert before_the_stop and before_the_stop <= data_files(output)
 
 
+def test_backfill_reports_its_own_figures_and_tries_an_empty_folder_again(spark, logs, output):
+    imported = frame(spark, [("20240529", "/imported", 9, None, None)], PAGE.layout.schema)
+    ResultStore(output).table(PAGE.layout).upsert(imported)
+    dates, first_day = (date(2024, 5, 29), date(2024, 5, 30)), ("20240529", "done", 3, 1, 1, 1)
+    write_log(logs, "2024/05/30/events.json", [])
+    assert_same_rows(
+        backfill.backfill_days(logs, output, *dates),
+        [first_day, ("20240530", "missing_input", 0, None, None, None)],
+    )
+    write_log(logs, "2024/05/30/events.json", [""])
+    assert_same_rows(
+        backfill.backfill_days(logs, output, *dates), [first_day, ("20240530", "done", 1, 0, 0, 0)]
+    )
+
+
+def test_restored_archive_is_not_shuffled_and_its_rejects_name_their_files(spark, tmp_path, output):
+    good = ("2024/05/28", "big.json", '{"userId":"a","pageUrl":"/home","timestamp":0}')
+    bad = [("2024/05/28", "a.json", "{"), ("2024/05/28", "a.json", "{"), ("misc", "b.json", "{")]
+    pq.write_table(arrow_table([good] * 20_000 + bad, LINE_SCHEMA), tmp_path / "archive.parquet")
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        restore_archive(str(tmp_path / "archive.parquet"), output / "restored")
+        reports = run_analyses(output / "restored", output)
+    assert astuple(reports[0]) == ("daily", "ok", 20_003, 3, 20_000, 1, 20_000)
+    assert 0 < sum(shuffled) < 100
+    assert_same_rows(read_rejects(output, "all").drop("reason"), bad)
+
+
 def test_compaction_refiles_events_and_can_be_repeated(logs, output):
     for _ in range(2):
         table = compact_archive(read_log_lines(logs), output)

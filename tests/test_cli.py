@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
 from clicktide.cli import main
-from tests.support import event, write_log
+from clicktide.plans.analyses import ANALYSES, DAILY
+from tests.support import data_files, event, frame, write_log
 
 
 @pytest.fixture
@@ -80,6 +82,35 @@ def test_run_then_every_lookup(cli, logs, output):
     assert sorted(lookup("next_day_users", "overview")) == [0, 1]
 
 
+def test_failed_daily_job_exits_with_1_and_nothing_after_it_is_published(
+    cli, logs, output, monkeypatch
+):
+    write_log(logs, "2024/05/28/a.json", [event("a", "2024-05-28")])
+    monkeypatch.setitem(ANALYSES, "daily", replace(DAILY, compute=lambda rows, _: rows["nothing"]))
+    reports = cli("run", "--input", logs, "--output", output, exit_code=1)
+    assert [report["status"] for report in reports] == ["failed"] + ["skipped"] * 4
+    assert not data_files(output / "tables") and not data_files(output / "backups")
+
+
+def test_streamed_requests_reach_the_nightly_run_and_can_be_purged(cli, spark, logs, output):
+    bodies = [f'{{"userId":"{user}","pageUrl":"/a","timestamp":0,"duration":4}}' for user in "abb"]
+    requests = [(number, "event", body) for number, body in enumerate(bodies)]
+    feed, users = output / "feed", output / "users"
+    frame(spark, requests, "request_id bigint, endpoint string, body string").write.save(feed.path)
+    frame(spark, [("b",)], "user_id string").write.save(users.path)
+
+    def page():
+        (row,) = cli("lookup", "--output", output, "page_detail", "1970-01-01", "/a")
+        return row["pv"], row["avg_duration"], row["unique_users"]
+
+    cli("stream", "collector", "--input", feed, "--logs", logs, "--output", output)
+    cli("run-day", "--input", logs, "--output", output, "--date", "1970-01-01")
+    assert page() == (3, 4, 2)
+    purge = ("purge", "--users", users, "--input", logs, "--output", output)
+    assert cli(*purge) == [{"corrected_days": ["19700101"]}]
+    assert page() == (1, 4, 1)
+
+
 def test_sample_events_pass_audit_and_compaction(cli, logs, output):
     cli("sample", "--logs", logs, "--count", 40, "--days", 2)
     folders = ("--input", logs, "--output", output)

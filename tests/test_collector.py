@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 
 from clicktide.operators.parsing import parse_lines
-from clicktide.plans.collector import collect_requests, log_decoded_events
+from clicktide.plans.collector import collect_requests, log_decoded_events, read_receipts
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import MissingInputError, append_events, read_log_lines
 from clicktide.sources.rejects import read_rejects
 from clicktide.sources.sample_events import sample_events
+from clicktide.sources.stamps import ReusedNameError
 from tests.support import assert_same_rows, at, data_files, event, frame, write_log
 
 REQUEST_SCHEMA = "request_id bigint, endpoint string, body string"
@@ -70,7 +71,7 @@ def test_stopped_delivery_is_completed_without_doubling(spark, logs, output, mon
         patch.setattr(Folder, "move_to", stop_at_second_date)
         collect_requests(requests, logs, output, "first")
     assert_same_rows(logged(logs), LOGGED[:1])
-    assert not (output / "receipts").exists()
+    assert read_receipts(output).isEmpty()
 
     collect_requests(requests, logs, output, "first")
     assert_same_rows(logged(logs), LOGGED)
@@ -78,6 +79,19 @@ def test_stopped_delivery_is_completed_without_doubling(spark, logs, output, mon
     assert_same_rows(logged(logs), LOGGED * 2)
 
 
+def test_other_requests_under_a_used_name_are_refused_and_not_confirmed(spark, logs, output):
+    requests = frame(spark, REQUESTS, REQUEST_SCHEMA)
+    collect_requests(requests, logs, output, "first")
+    collect_requests(requests.repartition(3), logs, output, "first")
+    others = frame(spark, [(8, "event", '{"userId":"b","timestamp":0}')], REQUEST_SCHEMA)
+    for answers in (output, output / "elsewhere"):
+        with pytest.raises(ReusedNameError):
+            collect_requests(others, logs, answers, "first")
+        assert read_receipts(answers).where("request_id = 8").isEmpty()
+    assert read_receipts(output).count() == len(REQUESTS)
+    assert_same_rows(logged(logs), LOGGED)
+
+
 def test_appending_leaves_earlier_lines_alone(spark, logs, output):
     write_log(logs, "1970/01/01/events.json", [event("old", 0)])
     rows = [event("new", 1), event(None, 1), event("undated", 2**62)]

@@ -12,10 +12,12 @@ from clicktide.operators.tallies import enrich
 from clicktide.operators.traffic import daily_stats
 from clicktide.queries import audience, pages, traffic
 from clicktide.runtime import CHECKPOINT_SETTING, in_parallel, materialized, shared_folder
-from clicktide.sources.dataset import read_table
+from clicktide.sources.cell_dump import decode_cells
+from clicktide.sources.dataset import read_cells, read_table
 from clicktide.sources.day_tables import DayTable, TableLayout
 from clicktide.sources.filesystem import Folder
-from tests.support import data_files
+from clicktide.sources.result_store import PAGE_STATS
+from tests.support import data_files, frame
 
 
 @pytest.fixture
@@ -55,6 +57,15 @@ def test_top_lists_are_cut_before_their_shuffle(spark, data_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(pages.top_pages_per_day(spark, data_dir))
 
 
+@pytest.mark.parametrize("columns", [["day"], ["day", "url"]])
+def test_page_cells_are_narrowed_before_they_are_grouped(spark, data_dir, plan_of, columns):
+    asked = frame(spark, [("20250920", "/a"), ("20250923", "")], "day string, url string")
+    plan = plan_of(decode_cells(read_cells(spark, data_dir), PAGE_STATS, asked.select(columns)))
+    assert "GreaterThanOrEqual(row_key,20250920), LessThan(row_key,20250924)" in plan
+    tree = plan.split("\n\n")[0].split("LeftSemi")
+    assert tree[0].count("Aggregate") == 2 and "Scan parquet" in tree[1]
+
+
 def test_busy_day_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")

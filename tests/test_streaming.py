@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,11 +15,13 @@ from clicktide.functions.event_json import EVENT_SCHEMA
 from clicktide.functions.times import DAY_MS, HOUR_MS
 from clicktide.operators.sessions import user_sessions
 from clicktide.operators.tallies import enrich
-from clicktide.plans.analyses import DAILY, HOURLY
+from clicktide.plans.analyses import ANALYSES, DAILY, HOURLY
+from clicktide.plans.collector import read_receipts
 from clicktide.plans.incremental import IncrementalTables
-from clicktide.sources.log_folders import append_events
+from clicktide.settings import DEFAULTS
+from clicktide.sources.log_folders import append_events, read_log_lines
 from clicktide.sources.rejects import read_rejects
-from clicktide.streaming.collector import COLLECTED_EVENTS, LiveCollector
+from clicktide.streaming.collector import COLLECTED_EVENTS, LiveCollector, LiveLogCollector
 from clicktide.streaming.feeds import log_feed, start, table_feed
 from clicktide.streaming.log_tables import LiveLogTables
 from clicktide.streaming.resends import ResendFilter
@@ -29,6 +33,7 @@ from tests.support import (
     data_files,
     event,
     frame,
+    shuffled_rows,
     tuples,
     write_log,
 )
@@ -114,11 +119,54 @@ def test_collector_logs_each_event_once_across_a_stop(output):
     logged = collector.read().select("request_id", "event_index", "day")
     assert tuples(logged) == [(1, 1, "19700101")]
     assert_same_rows(
-        read_rejects(output, "live-requests-1").select("request_id", "reason"),
+        read_rejects(output, "requests-typed-1").select("request_id", "reason"),
         [(1, "no_user"), (2, "malformed")],
     )
 
 
+def test_collector_fills_the_raw_log_and_answers_once_across_a_stop(logs, output):
+    collector, body = LiveLogCollector(logs, output), '{"userId":"秋","timestamp":0}'
+    deliver(collector, output, [(1, "event", body)], REQUEST_SCHEMA)
+    deliver(collector, output, [(2, "batch", f"[{body},{{}}]")], REQUEST_SCHEMA, with_stop=True)
+    assert_same_rows(
+        read_receipts(output).select("request_id", "status", "total", "success", "failed"),
+        [(1, "accepted", 1, 1, 0), (2, "ok", 2, 1, 1)],
+    )
+    assert tuples(read_log_lines(logs).select("log_dir")) == [("1970/01/01",)] * 2
+
+
+def test_every_table_equals_the_batch_result_after_loads_in_any_order(spark, output):
+    rng, pages = random.Random(4), [None, "/home", "/cart", *(f"/{n}" for n in range(15))]
+    times = [day * DAY_MS + hour * HOUR_MS for day in (-1, 0, 1, 7, 9) for hour in (0, 23)]
+    users = [None, *map(str, range(60))]
+    rows = [
+        event(rng.choice(users), rng.choice(times), rng.choice(pages), duration_ms=rng.randint(-1, 9))
+        for _ in range(500)
+    ]
+    tables = IncrementalTables(output, list(ANALYSES.values()))
+    for load, (first, stop) in enumerate(pairwise([0, 200, 200, 400, 497, 500])):
+        tables.apply(frame(spark, rows[first:stop]), load)
+    for analysis in ANALYSES.values():
+        assert_same_rows(tables.read(analysis), analysis.rows(enrich(frame(spark, rows)), DEFAULTS))
+
+
+@pytest.mark.parametrize(
+    "job_in", [partial(IncrementalTables, analyses=[HOURLY]), LiveSessions, ResendFilter]
+)
+def test_work_and_folders_per_batch_stay_level_while_a_day_grows(spark, output, tmp_path, job_in):
+    job, work, folders = job_in(output), [], []
+    for load in range(24):
+        users = [f"{load if n % 2 else 'regular'}-{n}" for n in range(400)]
+        batch = frame(spark, [event(user, load * 1_000) for user in users])
+        with shuffled_rows(spark, tmp_path) as shuffled:
+            job.apply(batch, load)
+        work.append(sum(shuffled))
+        shelves = Path(output.path).rglob("shelf=*")
+        folders.append(max(len(list(shelf.glob("slot=*"))) for shelf in shelves))
+    assert 0 < sum(work[20:]) <= 1.3 * sum(work[4:8])
+    assert max(folders) <= 7
+
+
 def test_tables_fed_from_the_collectors_log_count_a_repeated_batch_once(spark, output):
     collector, tables = LiveCollector(output), IncrementalTables(output, [DAILY])
     requests = frame(spark, [(1, "event", '{"userId":"a","timestamp":0}')], REQUEST_SCHEMA)

@@ -9,16 +9,20 @@ import pytest
 
 from clicktide.operators.answers import answer_daily_range, check_requests
 from clicktide.operators.tallies import enrich
-from clicktide.plans.analyses import ANALYSES
+from clicktide.plans.analyses import ANALYSES, DAILY, HOURLY
+from clicktide.plans.batch_run import run_analyses
+from clicktide.plans.history import import_history
 from clicktide.plans.incremental import IncrementalTables
 from clicktide.plans.lookups import Lookups
 from clicktide.plans.questions import answer_route
 from clicktide.settings import Settings
 from clicktide.sources.dataset import SCHEMAS
 from clicktide.sources.day_tables import DayTable
+from clicktide.sources.filesystem import Folder
 from clicktide.sources.rejects import read_rejects
 from clicktide.sources.result_store import DAILY_STATS, PAGE_STATS, RESULT_LAYOUTS, ResultStore
-from tests.support import assert_same_rows, data_files, event, frame
+from clicktide.sources.stamps import ReusedNameError
+from tests.support import assert_same_rows, data_files, event, frame, write_log
 
 
 def pages(spark, *rows):
@@ -102,6 +106,71 @@ def test_late_load_rewrites_only_the_days_it_affects(spark, output):
         assert_same_rows(tables.read(analysis), analysis.compute(everything, settings))
 
 
+def daily_views(store):
+    return store.table(DAILY_STATS).figures().select("day", "pv", "uv")
+
+
+def daily_cells(spark, *days):
+    cells = [("daily_stats", day, "pv", 1, b"77") for day in days]
+    return frame(spark, cells, SCHEMAS["summary_cells"])
+
+
+def test_changed_job_list_and_reused_load_number_are_refused(spark, store, output):
+    tables = IncrementalTables(output, [DAILY])
+    tables.apply(frame(spark, [event("a", "2024-05-28")] * 100), load=1)
+    with pytest.raises(ValueError, match="jobs"):
+        IncrementalTables(output, [DAILY, HOURLY])
+    with pytest.raises(ReusedNameError):
+        tables.apply(frame(spark, [event("b", "2024-05-28")]), load=1)
+    assert_same_rows(daily_views(store), [("20240528", 100, 1)])
+
+
+def test_runs_and_loads_cannot_fill_the_same_table(logs, output):
+    write_log(logs, "2024/05/28/a.json", [event("a", "2024-05-28")])
+    run_analyses(logs, output / "run", [DAILY])
+    with pytest.raises(ValueError, match="method"):
+        IncrementalTables(output / "run", [DAILY])
+    IncrementalTables(output / "loaded", [DAILY])
+    with pytest.raises(ValueError, match="method"):
+        run_analyses(logs, output / "loaded", [DAILY])
+
+
+def test_loads_go_on_after_imported_history_but_never_replace_it(spark, store, output):
+    import_history(store, daily_cells(spark, "20240527"))
+    tables = IncrementalTables(output, [DAILY])
+    tables.apply(frame(spark, [event("a", "2024-05-28")]), load=1)
+    with pytest.raises(ValueError, match="20240527"):
+        tables.apply(frame(spark, [event("a", "2024-05-27")]), load=2)
+    assert_same_rows(daily_views(store), [("20240527", 77, 0), ("20240528", 1, 1)])
+
+
+def test_importing_again_keeps_what_a_job_has_written_since(spark, store, logs, output):
+    write_log(logs, "2024/05/28/a.json", [event("a", "2024-05-28")])
+    import_history(store, daily_cells(spark, "20240528"))
+    run_analyses(logs, output, [DAILY])
+    import_history(store, daily_cells(spark, "20240527", "20240528"))
+    assert_same_rows(daily_views(store), [("20240527", 77, 0), ("20240528", 1, 1)])
+
+
+def test_stopped_load_may_be_repeated_after_later_ones(spark, store, output, monkeypatch):
+    tables, pin = IncrementalTables(output, [DAILY]), Folder.pin
+    visits = frame(spark, [event("a", "2024-05-28")])
+
+    def stop_before_the_manifest(folder, name, text):
+        if folder.path.endswith("_manifests"):
+            raise OSError("stopped")
+        pin(folder, name, text)
+
+    for load in range(3):
+        tables.apply(visits, load)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "pin", stop_before_the_manifest)
+        tables.apply(visits, load=3)
+    for load in (4, 3, 0):
+        tables.apply(visits, load)
+    assert_same_rows(daily_views(store), [("20240528", 5, 1)])
+
+
 def test_top_pages_break_ties_by_url_and_respect_the_limit(spark, store):
     rows = [("20240528", "/b", 5), ("20240528", "/a", 5), ("20240528", "/z", 9)]
     store.table(PAGE_STATS).upsert(pages(spark, *rows, ("20240529", "/later", 99)))
