@@ -13,6 +13,7 @@ from clicktide.functions.web import path_segments
 from clicktide.operators.percentiles import exact_percentiles
 from clicktide.operators.ranking import top_per_group
 from clicktide.operators.tallies import mean_duration, of_pages, of_users
+from clicktide.runtime import materialized
 
 
 def page_stats(events: DataFrame) -> DataFrame:
@@ -29,9 +30,17 @@ def most_viewed(pages: DataFrame, period: str, limit: int) -> DataFrame:
 
 def top_pages_per_day(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's most viewed pages, with their users and their share of all views that day."""
-    day_totals = of_pages(events).groupBy("day_no").agg(F.sum("views").alias("day_pv"))
-    leaders = most_viewed(_page_days(events), "day_no", limit)
-    return leaders.join(day_totals, "day_no").select(
+    views = _views_per(events, "day_no")
+    day_totals = views.groupBy("day_no").agg(F.sum("pv").alias("day_pv"))
+    leaders = materialized(most_viewed(views, "day_no", limit).join(day_totals, "day_no"))
+    # Distinct users are costly, so they are counted for the leaders alone.
+    users = (
+        events.withColumnRenamed("page_url", "url")
+        .join(leaders, ["day_no", "url"], "left_semi")
+        .groupBy("day_no", "url")
+        .agg(F.count_distinct("user_id").alias("unique_users"))
+    )
+    return leaders.join(users, ["day_no", "url"]).select(
         day_key(F.col("day_no")).alias("day"),
         "rank",
         "url",

@@ -8,12 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.ranking import number_rows
+from clicktide.operators.ranking import number_sorted_rows, sorted_blocks
 from clicktide.operators.tallies import enrich
 from clicktide.plans.analyses import Analysis
-from clicktide.runtime import checkpointed, in_parallel
+from clicktide.runtime import in_parallel
 from clicktide.settings import DEFAULTS, Settings
-from clicktide.sources.backups import backup_records, write_backup
+from clicktide.sources.backups import backup_records, write_sorted_backup
 from clicktide.sources.filesystem import Folder
 
 
@@ -29,10 +29,10 @@ def export_backups(
 
     def export(analysis: Analysis) -> DataFrame:
         rows = analysis.rows(tallies, settings)
-        records = checkpointed(backup_records(rows, analysis.layout.key, analysis.backup_values))
-        write_backup(records, backups, analysis.name)
-        of_job = records.withColumn("job", F.lit(analysis.name))
-        return number_rows(of_job, ["job"], ["key"], "line_no")
+        records = backup_records(rows, analysis.layout.key, analysis.backup_values)
+        ordered = sorted_blocks(records.withColumn("job", F.lit(analysis.name)), "key")
+        write_sorted_backup(ordered, backups, analysis.name)
+        return number_sorted_rows(ordered, ["job"], "line_no")
 
     exports = in_parallel(backups.spark, [partial(export, analysis) for analysis in analyses])
     return reduce(DataFrame.union, exports).select("job", "line_no", "line")
