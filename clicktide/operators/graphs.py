@@ -173,19 +173,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node. By randomised contraction (Bögeholz, Brand and
     Todor, 2020), each node merges into the neighbour, itself included, with the least hash. That
     removes a constant share of the nodes on average, so even a long chain takes a logarithmic
-    number of iterations, and the graph never grows.
+    number of iterations, and the graph never grows. The first iteration goes by name instead,
+    which settles stars around their least node at once.
     """
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.stack(F.lit(2), src, dst, dst, src).alias("src", "dst")
     graph = materialized(edges.where(src != dst).select(both_ways).distinct())
     merges = []
     for seed in itertools.count():
-        lots = [F.struct(F.xxhash64(end, F.lit(seed)), end.alias("node")) for end in (src, dst)]
+        draws = [F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in (src, dst)]
+        lots = [F.struct(draw, end.alias("node")) for draw, end in zip(draws, (src, dst))]
         merge = materialized(
             graph.groupBy(src.alias("node")).agg(F.min(F.least(*lots))["node"].alias("label"))
         )
         merges.append(merge)
-        contracted = _relabel(_relabel(graph, merge, "src"), merge, "dst")
+        contracted = _relabel(graph, merge, "src", "dst")
         graph = materialized(contracted.where(src != dst).distinct())
         if graph.isEmpty():
             break
@@ -214,10 +216,10 @@ class _Flow:
         return everyone.groupBy("id").agg(*self._merged)
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    # Both sides come straight from a shuffle, so adaptive execution can split a hot node's rows.
-    return (
-        rows.join(labels.toDF(column, "_label"), column, "left")
-        .withColumn(column, F.coalesce("_label", column))
-        .select(rows.columns)
-    )
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns that have a label. A hub's rows are salted."""
+    relabelled = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    for column in columns:
+        joined = spread_join(relabelled, labels.toDF(column, "_label"), [column], "_row", "left")
+        relabelled = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.select(rows.columns)
