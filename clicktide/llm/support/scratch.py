@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,6 +15,10 @@ from clicktide.sources.filesystem import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writers: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, str] = {}
+_counting_writers = threading.Lock()
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -30,12 +36,26 @@ def lasting_table(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Once the table is there, nothing needs the shuffle files behind it, so Spark drops them."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once a table is there, nothing needs the shuffle files behind it, so Spark may drop them.
+
+    The setting belongs to the session, and is put back when the last of its writers is done.
+    """
+    with _counting_writers:
+        _settings_before.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writers[spark] += 1
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+        with _counting_writers:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _settings_before.pop(spark))

@@ -111,7 +111,8 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes], max_bytes: int) ->
         sampled += len(record)
     dictionary, size = None, 0
     if len(samples) >= _LEAST_SAMPLES:
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, f=16)
+        heads = [sample[:_SAMPLE_BYTES] for sample in samples]
+        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, heads, k=256, d=8, f=16)
         stored = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
         size += stream.write(struct.pack("<II", _DICTIONARY_MAGIC, len(stored)) + stored)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
