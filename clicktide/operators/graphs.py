@@ -142,13 +142,13 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """
     spark = edges.sparkSession
     edges = unexplored = materialized(edges.select("src", "dst"))
-    levels, level_reader = work_folder(spark, "levels"), spark.read.schema("node string, via string")
+    levels = work_folder(spark, "levels")
     found = spark.range(1).select(F.lit(start).alias("node"), F.expr("string(NULL) AS via"))
     recent: list[DataFrame] = []
     for distance in itertools.count():
         level = (levels / f"distance={distance}").path
         found.write.parquet(level)
-        frontier = level_reader.parquet(level).select("node")
+        frontier = spark.read.schema("node string").parquet(level)
         if frontier.isEmpty():
             break
         recent.append(frontier)

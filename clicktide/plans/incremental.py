@@ -65,8 +65,8 @@ class IncrementalTables:
             if ledger.is_new(load, stamp_of(tallies)):
                 ledger.record(load, self._additions(ledger, tallies))
             if touched:
-                updates = [partial(self._publish, each, ledger, tallies, touched) for each in analyses]
-                in_parallel(ledger.folder.spark, updates)
+                publish = partial(self._publish, ledger, tallies, touched)
+                in_parallel(ledger.folder.spark, [partial(publish, each) for each in analyses])
         return touched
 
     def read(self, analysis: Analysis) -> DataFrame:
@@ -104,7 +104,7 @@ class IncrementalTables:
         return reduce(or_, in_parallel(ledger.folder.spark, lookups))
 
     def _publish(
-        self, analysis: Analysis, ledger: Ledger, tallies: DataFrame, touched: list[str]
+        self, ledger: Ledger, tallies: DataFrame, touched: list[str], analysis: Analysis
     ) -> None:
         running, table = RUNNING_TOTALS[analysis.name], self.store.table(analysis.layout)
         part = running.totals

@@ -26,8 +26,8 @@ def purge_users(
     """Remove every line that parses to a listed ``user_id``, and return the days corrected.
 
     Those days, and the retention base days before them, end up as after a run over the whole
-    remaining log. Only files that hold such lines are rewritten. The tables go first: until the last
-    file is done, its lines tell a repeated call which days it has to see to.
+    remaining log. Only files that hold such lines are rewritten. The tables go first: until the
+    last file is done, its lines tell a repeated call which days it has to see to.
     """
     store = ResultStore(output)
     parsed = parse_lines(read_placed_lines(logs))

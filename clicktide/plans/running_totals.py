@@ -116,7 +116,8 @@ def _leaders_as_totals(leaders: DataFrame) -> DataFrame:
     """Views only grow, so a page that neither led nor got new views cannot lead now."""
     day_no = day_no_of(F.col("day")).cast("bigint")
     hour_no = day_no * 24 + F.substring("hour", 9, 2).cast("int")
-    return leaders.select(day_no, hour_no, "url", "pv").toDF("day_no", "hour_no", "page_url", "views")
+    totals = leaders.select(day_no, hour_no, "url", "pv")
+    return totals.toDF("day_no", "hour_no", "page_url", "views")
 
 
 _BY_DAY = {"lookup": ("day_no",), "shelf": _YEAR_SHELF}

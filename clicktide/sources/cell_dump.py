@@ -34,7 +34,9 @@ _COUNTERS = {
 }
 
 
-def decode_cells(cells: DataFrame, layout: TableLayout, asked: DataFrame | None = None) -> DataFrame:
+def decode_cells(
+    cells: DataFrame, layout: TableLayout, asked: DataFrame | None = None
+) -> DataFrame:
     """The rows of a result table, with their ``row_key``, from a dump of cells.
 
     A missing or unreadable counter is 0. A part of a key that lacks its table's form is null.

@@ -70,7 +70,7 @@ class Folder:
             self.move_to(target)
 
     def take_place_of(self, file: Folder) -> None:
-        """Make this file the new content of another, in one step that readers never see half done."""
+        """Make this file the new content of another, in a single step."""
         jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
         rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         options = gateway.new_array(rename, 1)

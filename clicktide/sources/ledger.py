@@ -159,7 +159,7 @@ class Ledger:
 
     def _live(self, part: Part, shelves: Iterable[int]) -> dict[int, list[_Segment]]:
         listed = self._segments.get(part.name, {})
-        return {shelf: [_Segment(*each) for each in listed.get(str(shelf), [])] for shelf in shelves}
+        return {shelf: [*map(_Segment._make, listed.get(str(shelf), []))] for shelf in shelves}
 
     def _scan(self, part: Part, segments: Mapping[int, list[_Segment]]) -> DataFrame:
         spark, schema = self.folder.spark, f"{part.schema}, cell bigint"

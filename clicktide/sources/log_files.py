@@ -13,7 +13,13 @@ from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import BYTE_ORDER_MARK, read_log_lines
 
 # The compression that Spark's text reader takes each file ending to mean.
-_CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".lz4": "lz4", ".snappy": "snappy"}
+_CODECS = {
+    ".gz": "gzip",
+    ".bz2": "bzip2",
+    ".deflate": "deflate",
+    ".lz4": "lz4",
+    ".snappy": "snappy",
+}
 
 
 def read_placed_lines(logs: Folder) -> DataFrame:

@@ -58,7 +58,7 @@ class LiveSessions:
         table = Ledger(self._folder)
         with cached(spans.select("user_id", *_FIGURES)) as fresh:
             if table.is_new(load, stamp_of(fresh)):
-                nearby = fresh.select("user_id", F.explode(self._periods_in_reach()).alias("period"))
+                nearby = fresh.select("user_id", self._periods_in_reach())
                 stored = _net_changes(table.matching(SESSIONS, nearby)).select(fresh.columns)
                 table.record(load, {SESSIONS: self._merge(stored, fresh)})
 
@@ -68,11 +68,10 @@ class LiveSessions:
 
     def _periods_in_reach(self) -> Column:
         """Where a session may be filed that comes within the idle gap of the row's span."""
-        earliest, latest = F.col("start_ms") - self._gap_ms, F.col("end_ms") + self._gap_ms
+        first, last = F.col("start_ms") - self._gap_ms, F.col("end_ms") + self._gap_ms
         step = F.lit(len(_PERIOD_MS)).cast("bigint")
-        return F.concat(
-            *[F.sequence(_period(earliest - ms, ms), _period(latest, ms), step) for ms in _PERIOD_MS]
-        )
+        runs = [F.sequence(_period(first - ms, ms), _period(last, ms), step) for ms in _PERIOD_MS]
+        return F.explode(F.concat(*runs)).alias("period")
 
     def _merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         is_fresh = F.col("is_fresh")

@@ -93,8 +93,9 @@ def shuffled_rows(spark: SparkSession, scratch: Path) -> Iterator[list[int]]:
     context, folder = spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(dir=scratch))
     plain_file = context.getConf().set("spark.eventLog.compress", "false")
     plain_file.set("spark.eventLog.rolling.enabled", "false")
-    listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "tasks", spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(folder.as_uri()), plain_file
+    jvm = spark._jvm
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain_file
     )
     listener.start()
     context.addSparkListener(listener)

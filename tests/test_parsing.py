@@ -37,7 +37,8 @@ PARSABLE = {
     '{"timestamp":9223372036854775807}': {"ts_ms": 2**63 - 1},
     '{"timestamp":"-9223372036854775808"}': {"ts_ms": -(2**63)},
     '{"timestamp":1.7170000000009999999e12}': {"ts_ms": 1717000000000},
-    '{"timestamp":-9.2233720368547758089e18,"duration":0e999}': {"ts_ms": -(2**63), "duration_ms": 0},
+    '{"timestamp":-9.2233720368547758089e18}': {"ts_ms": -(2**63)},
+    '{"duration":0e999}': {"duration_ms": 0},
     '{"timestamp":0.0012e+4,"duration":7e-99999999999}': {"ts_ms": 12, "duration_ms": 0},
     '{"timestamp":1.5,"timestamp":"2","x":{"a":[],"a":{"duration":true}}}': {"ts_ms": 2},
 }

@@ -140,7 +140,7 @@ def test_every_table_equals_the_batch_result_after_loads_in_any_order(spark, out
     times = [day * DAY_MS + hour * HOUR_MS for day in (-1, 0, 1, 7, 9) for hour in (0, 23)]
     users = [None, *map(str, range(60))]
     rows = [
-        event(rng.choice(users), rng.choice(times), rng.choice(pages), duration_ms=rng.randint(-1, 9))
+        event(*map(rng.choice, (users, times, pages)), duration_ms=rng.randint(-1, 9))
         for _ in range(500)
     ]
     tables = IncrementalTables(output, list(ANALYSES.values()))

@@ -172,7 +172,9 @@ EXAMPLES = {
         + [(SATURDAY, 1, "/a", 3, 1, 2)],
     ),
     "site_section_stats": (
-        events(seen("a", 0, "/p//q/r?x/y"), seen("a", 0, "p#/z"), seen(None, 0, "/P"), seen("b", 0, "")),
+        events(
+            seen("a", 0, "/p//q/r?x/y"), seen("a", 0, "p#/z"), seen(None, 0, "/P"), seen("b", 0, "")
+        ),
         "day string, section string, depth int, pv bigint, unique_users bigint, pages bigint",
         [
             (FRIDAY, "/", 0, 4, 2, 4),
@@ -209,7 +211,10 @@ EXAMPLES = {
         RETURNS,
         "user_id string, first_day string, last_day string, active_days int, longest_streak int,"
         " events bigint, purchases bigint, pages bigint, top_url string",
-        [("a", FRIDAY, MONDAY, 3, 2, 4, 1, 2, "/cart"), ("b", FRIDAY, "20251101", 2, 1, 2, 0, 0, None)],
+        [
+            ("a", FRIDAY, MONDAY, 3, 2, 4, 1, 2, "/cart"),
+            ("b", FRIDAY, "20251101", 2, 1, 2, 0, 0, None),
+        ],
     ),
     "retention_by_funnel_depth": (
         RETURNS,
@@ -223,7 +228,7 @@ EXAMPLES = {
         ],
     ),
     "configured_funnels": (
-        events(seen("a", 0, "/x?100%"), seen("b", 0, "/x"), seen("c", 0, "/x"), seen("d", 0, "/100"))
+        events(*[seen(user, 0, url) for user, url in zip("abcd", ["/x?100%", "/x", "/x", "/100"])])
         | {"funnel_steps": [("f", 2, "/x"), ("f", 5, "100%"), ("f", 6, "/no"), ("g", 0, "?")]},
         "funnel string, day string, step int, url string, users bigint, rate double",
         [
@@ -297,7 +302,8 @@ EXAMPLES = {
     ),
     "landing_and_exit_pages": (
         VISITS,
-        "url string, views bigint, entries bigint, exits bigint, bounces bigint, bounce_rate double",
+        "url string, views bigint, entries bigint, exits bigint, bounces bigint,"
+        " bounce_rate double",
         [("/home", 2, 2, 0, 0, 0.0), ("/cart", 1, 0, 1, 0, None), ("/x", 2, 1, 2, 1, 1.0)],
     ),
     "page_transitions": (
