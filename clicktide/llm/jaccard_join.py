@@ -5,7 +5,9 @@ the documents out to trees of bounded size, in such a way that no link is lost:
 
 1. Similar sets share one of the few rarest shingles of each, its prefix. Most documents have
    nothing but their own shingles there and are finished. Equal sets go on as one.
-2. The least holder of a prefix shingle leads a block, which all holders of that shingle join.
+2. The least holder of a prefix shingle leads a block. The other holders join it, except those with
+   too little left after that shingle to match even the smallest of them. A passage that many
+   unlike documents share thus makes no block.
 3. A large block is cut into tiles. A few pivots go to every tile, so that a large group of near
    copies comes together without its tiles ever meeting.
 4. Only the members left outside a block's largest group then probe the trees of all its tiles.
@@ -26,7 +28,7 @@ from clicktide.llm.support.arrays import bounds_of
 from clicktide.llm.support.counting import CHUNK_BYTES, ChunkedCorpus
 from clicktide.llm.support.scratch import Keep, lasting_table, scratch_tables
 from clicktide.llm.support.tasks import Columns, columns_of, map_groups, text_bytes
-from clicktide.llm.support.words import Words, window_hashes
+from clicktide.llm.support.words import Words, shingle_hashes
 from clicktide.operators.graphs import connected_components
 from clicktide.operators.skew import salt_of, spread_join
 
@@ -72,7 +74,7 @@ def similar_groups(
 def _shingle_sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
     sets = []
     for words in Words(rows["text"].to_pylist()).by_text():
-        hashes = np.sort(window_hashes(words, range(max(min(width, len(words)), 1))))
+        hashes = np.sort(shingle_hashes(words, width))
         sets.append(np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
     return sets
 
@@ -116,8 +118,9 @@ def _distinct_sets(profiles: DataFrame, originals: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int, tile_places: int, keep: Keep) -> DataFrame:
     """(src, dst) edges between documents that connect exactly what all links would connect."""
-    members = keep(_tiled(keep(_blocks(sets)), tile_places))
-    is_pivot = salt_of("set_id", F.col("members")) < _PIVOTS
+    members = keep(_tiled(keep(_blocks(sets, percent)), tile_places))
+    by_lot = salt_of("set_id", F.col("members")) < _PIVOTS
+    is_pivot = by_lot | F.col("set_id").isin(F.col("smallest"), F.col("plainest"))
     own_tile = F.array(_one_below("tiles"))
     within_tiles = members.select(
         "block",
@@ -140,23 +143,40 @@ def _links(sets: DataFrame, percent: int, tile_places: int, keep: Keep) -> DataF
     return links.unionByName(keep(_join_in_trees(across_tiles, sets, percent)))
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    places = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("long").alias("places")
-    postings = sets.select("set_id", "doc_id", places, F.explode("prefix").alias("shingle"))
-    leaders = (
-        postings.groupBy("shingle")
-        .agg(F.min("set_id").alias("block"), F.count("*").alias("holders"))
-        .where("holders > 1")
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Linked sets both pass the size test at the rarest shingle they share, and so meet there."""
+    described = sets.selectExpr(
+        "set_id",
+        "doc_id",
+        "n_shingles",
+        f"1 + n_shingles DIV {_SHINGLES_PER_PLACE} AS places",
+        f"n_shingles * {100 - percent} DIV 100 + 1 - size(prefix) AS n_own",
+        "prefix",
+    )
+    member = described.drop("prefix").columns
+    postings = described.select(*member, F.posexplode("prefix").alias("n_rarer", "shingle"))
+    leaders = postings.groupBy("shingle").agg(
+        F.min("set_id").alias("block"), F.min("n_shingles").alias("least"), F.count("*").alias("n")
+    )
+    most_shared = F.col("n_shingles") - F.col("n_own") - F.col("n_rarer")
+    least_union = F.col("n_shingles") + F.col("least") - most_shared
+    return (
+        spread_join(postings, leaders.where("n > 1"), ["shingle"], spread_by="set_id")
+        .where(100 * most_shared >= percent * least_union)
+        .select("block", *member)
+        .distinct()
     )
-    led = spread_join(postings, leaders, ["shingle"], spread_by="set_id")
-    return led.select("block", "set_id", "doc_id", "places").distinct()
 
 
 def _tiled(members: DataFrame, tile_places: int) -> DataFrame:
-    sizes = members.groupBy("block").agg(
-        F.count("*").alias("members"), _parts(tile_places).alias("tiles")
+    """The smallest member, and that with fewest shingles of its own, link with the most others."""
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("members"),
+        _parts(tile_places).alias("tiles"),
+        F.min(F.struct("n_shingles", "set_id"))["set_id"].alias("smallest"),
+        F.min(F.struct("n_own", "set_id"))["set_id"].alias("plainest"),
     )
-    return spread_join(members, sizes, ["block"], spread_by="set_id")
+    return spread_join(members, blocks.where("members > 1"), ["block"], spread_by="set_id")
 
 
 def _stray_probes(members: DataFrame, tile_places: int, keep: Keep) -> DataFrame:

@@ -85,6 +85,11 @@ def window_hashes(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     return hashes
 
 
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words of a text, or one of them all if it has fewer."""
+    return window_hashes(words, range(max(min(width, len(words)), 1)))
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, in place."""
     values ^= values >> 30

@@ -11,7 +11,7 @@ import pytest
 from clicktide.llm.count_tree import CountTreeJoin
 from clicktide.llm.jaccard_join import similar_groups
 from tests.llm.corpora import ODD_TEXTS, documents, edited, plain_words, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def components(sets, percent):
@@ -62,6 +62,20 @@ def test_threshold_itself_links_and_odd_ids_have_a_place(spark):
     )
 
 
+def test_work_grows_in_proportion_with_hot_groups_and_a_hot_passage(spark, tmp_path):
+    def work(count):
+        rng = random.Random(1)
+        original, passage = prose(rng, 100), prose(rng, 60)
+        tails = (" ".join(f"{n}-{word}" for word in range(8 + n % 11)) for n in range(count))
+        texts = [edited(rng, original, n % 5) for n in range(count)]
+        texts += [f"{passage} {tail}" for tail in tails]
+        with shuffled_rows(spark, tmp_path) as shuffled:
+            similar_groups(documents(spark, enumerate(texts)), tile_places=20)
+        return sum(shuffled)
+
+    assert work(4_000) < 4.5 * work(1_000)
+
+
 def test_no_documents(spark):
     assert similar_groups(documents(spark, [])).isEmpty()
 
