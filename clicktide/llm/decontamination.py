@@ -35,9 +35,11 @@ from clicktide.operators.skew import spread_join
 _WITHOUT_PUNCTUATION = spelling(string.whitespace + string.punctuation)
 _FOREIGN_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
-# The Bloom filter of the benchmark's seeds has this many cells of 64 bits, at least and at most.
+# The Bloom filter of the benchmark's seeds has from 2**17 to 2**22 cells of 64 bits.
 # A benchmark too large for it lets more seeds through to the join, and loses none.
-_FILTER_CELL_BITS = range(14, 23)
+_FILTER_CELL_BITS = range(17, 23)
+# Where the six-bit fields of a seed begin that each set one bit of its cell.
+_FILTER_FIELDS = range(0, 42, 6)
 _OVERLAP = "item_id long, start long, item_start long, n_words long, n_replaced long"
 
 
@@ -151,9 +153,9 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """A seed's high bits pick a cell, and three fields of its low bits each set a bit there."""
+    """A seed's high bits pick a cell, and some fields of its low bits each set a bit there."""
     bits = min(max(seeds.count().bit_length(), _FILTER_CELL_BITS[0]), _FILTER_CELL_BITS[-1])
-    marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {low}) & 63))" for low in (0, 6, 12))
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _FILTER_FIELDS)
     filled = seeds.groupBy(F.shiftrightunsigned("seed", 64 - bits)).agg(F.bit_or(F.expr(marks)))
     places, values = (column.to_numpy() for column in filled.toArrow().columns)
     cells = np.zeros(1 << bits, np.int64)
@@ -165,8 +167,9 @@ def _may_be_in(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The places of the seeds that pass the Bloom filter."""
     cell = cells.take((seeds.view(np.uint64) >> 65 - len(cells).bit_length()).view(np.int64))
     places = np.flatnonzero(cell >> (seeds & 63) & 1 != 0)
-    cell, seeds = cell[places], seeds[places]
-    return places[cell >> (seeds >> 6 & 63) & cell >> (seeds >> 12 & 63) & 1 != 0]
+    for field in _FILTER_FIELDS[1:]:
+        places = places[cell[places] >> (seeds[places] >> field & 63) & 1 != 0]
+    return places
 
 
 def _sift_texts(masks: list[tuple[int, ...]], sieve: Broadcast, rows: pa.RecordBatch) -> Columns:
