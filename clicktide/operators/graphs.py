@@ -187,19 +187,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
             graph.groupBy(src.alias("node")).agg(F.min(F.least(*lots))["node"].alias("label"))
         )
         merges.append(merge)
-        contracted = _relabel(graph, merge, "src", "dst")
+        contracted = relabel(graph, merge, "src", "dst")
         graph = materialized(contracted.where(src != dst).distinct())
         if graph.isEmpty():
             break
     labels = merges.pop()
     while merges:
-        labels = materialized(_relabel(merges.pop(), labels, "label"))
+        labels = materialized(relabel(merges.pop(), labels, "label"))
     names = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return spread_join(labels, names, ["label"], spread_by="node").drop("label")
 
 
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their (node, label), if any. Hubs are salted."""
+    relabelled = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    for column in columns:
+        joined = spread_join(relabelled, labels.toDF(column, "_label"), [column], "_row", "left")
+        relabelled = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.select(rows.columns)
+
+
 class _Flow:
     """Passes a number along all edges, times their weight, and adds up what each node receives."""
 
@@ -214,12 +223,3 @@ class _Flow:
         sent = self._graph.send(state, value).selectExpr("id", "message * weight AS received")
         everyone = self.idle.unionByName(sent, allowMissingColumns=True)
         return everyone.groupBy("id").agg(*self._merged)
-
-
-def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in some columns that have a label. A hub's rows are salted."""
-    relabelled = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    for column in columns:
-        joined = spread_join(relabelled, labels.toDF(column, "_label"), [column], "_row", "left")
-        relabelled = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-    return relabelled.select(rows.columns)
