@@ -42,8 +42,8 @@ def top_inner_products(
     queries: DataFrame,
     rows: DataFrame,
     k: int,
-    shard_rows: int = 16_000,
-    block_queries: int = 500,
+    shard_rows: int = 8_000,
+    block_queries: int = 8_000,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` best rows for each query, or all if fewer.
 
@@ -56,7 +56,8 @@ def top_inner_products(
         raise ValueError("k, shard_rows and block_queries must be positive")
     with scratch_tables(rows.sparkSession) as keep:
         queries, rows = keep(_usable(queries)), keep(_usable(rows))
-        shards, blocks = rows.count() // shard_rows + 1, queries.count() // block_queries + 1
+        shards = rows.count() // shard_rows + 1
+        blocks = queries.count() // block_queries + 1
         indexed = rows.select(
             "*", salt_of("vec_id", shards).alias("shard"), _each_of(blocks).alias("block")
         )
