@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.support.tasks import text_bytes
+from clicktide.llm.support.tasks import Columns, map_texts, text_bytes
+from clicktide.llm.support.words import Words, shingle_hashes
+
+_SHINGLE_WORDS = 5
+# Each of these odd factors puts the shingles in another order, which gives one MinHash value.
+_ORDERS = np.array([1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -28,3 +35,30 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
     )
+
+
+def without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first among all with their label and one of their MinHash values.
+
+    A text with thousands of near copies would else make each of its words look like a sure sign of
+    its label. ``examples``, which is read twice, must come from :func:`labelled_examples`.
+    """
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    signed = map_texts(keyed, _min_hashes, "key long, label double, values array<long>")
+    firsts = (
+        signed.select("key", "label", F.posexplode("values").alias("order", "value"))
+        .groupBy("label", "order", "value")
+        .agg(F.min("key").alias("key"))
+        .groupBy("key")
+        .count()
+        .where(F.col("count") == len(_ORDERS))
+    )
+    return keyed.join(F.broadcast(firsts), "key", "left_semi").drop("key")
+
+
+def _min_hashes(examples: pa.RecordBatch) -> Columns:
+    values = [
+        np.outer(_ORDERS, shingle_hashes(words, _SHINGLE_WORDS)).min(axis=1, initial=2**64 - 1)
+        for words in Words(examples["text"].to_pylist()).by_text()
+    ]
+    return examples["key"], examples["label"], [each.view(np.int64) for each in values]

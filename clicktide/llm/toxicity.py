@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.folding import folded_words
-from clicktide.llm.support.examples import labelled_examples
+from clicktide.llm.support.examples import labelled_examples, without_near_copies
 from clicktide.llm.support.scratch import scratch_tables
 from clicktide.llm.support.tasks import Batches, map_batches, resized, supply_library, text_bytes
 
@@ -39,9 +39,9 @@ _HALF_SCORE_DENSITY = 0.01
 _LENGTH_PADDING = 100
 
 _STEM_LENGTHS = (5, 6, 7)
-_MIN_WEIGHT = 0.5
+_MIN_WEIGHT = 0.4
 # The log-likelihood ratio that a term needs against being no more toxic than the average text.
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 6.0
 _PRIOR_TEXTS = 2
 _EVERY_TEXT = ""
 _TALLY_BYTES = 8 << 20
@@ -92,13 +92,13 @@ def learn_terms(
     """Weights for the words and stems that best mark the texts whose (doc_id, label) is 1.
 
     A weight says how far the term lifts the chance of toxicity from the average towards certainty.
-    The lexicon is fitted on at most ``max_examples`` texts, and is empty unless they have both
-    labels.
+    The lexicon is fitted on at most ``max_examples`` texts, near copies counting once, and is
+    empty unless they have both labels.
     """
-    examples = labelled_examples(docs, labels, max_examples)
-    tallies = map_batches(examples, _tally_terms, "term string, toxic long, clean long")
     toxic, clean = F.col("toxic"), F.col("clean")
     with scratch_tables(docs.sparkSession) as keep:
+        examples = without_near_copies(keep(labelled_examples(docs, labels, max_examples)))
+        tallies = map_batches(examples, _tally_terms, "term string, toxic long, clean long")
         terms = keep(
             tallies.groupBy("term")
             .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))

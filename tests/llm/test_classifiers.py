@@ -10,7 +10,7 @@ import pytest
 from clicktide.llm.folding import folded_words
 from clicktide.llm.quality import fit_quality, score_quality
 from clicktide.llm.toxicity import Lexicon, learn_terms, score_toxicity
-from tests.llm.corpora import LABELS, ODD_TEXTS, documents, prose
+from tests.llm.corpora import LABELS, ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, frame
 
 SPOILERS = [
@@ -126,6 +126,16 @@ def test_learned_terms_catch_disguised_insults_in_held_out_texts(spark):
     assert_same_rows(scores.where("score >= 0.3").select("doc_id"), zip(range(0, 400, 8)))
 
 
+def test_many_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(4)
+    rant = prose(rng, 150) + " nitwit" * 4
+    texts = [prose(rng, 80) + " nitwit" * 3 * (n % 10 == 0) for n in range(400)]
+    texts += [edited(rng, rant, 2) for _ in range(200)]
+    labels = frame(spark, [(n, int("nitwit" in text)) for n, text in enumerate(texts)], LABELS)
+    terms = learn_terms(documents(spark, enumerate(texts)), labels)
+    assert set(terms) == {"nitwit", "nitwi*", "nitwit*"}
+
+
 def test_toxicity_of_odd_rows(spark):
     late = "fine " * 50_000 + "nitwit " * 1_000
     rows = [*enumerate(ODD_TEXTS), (None, "nitwit"), (7, late), (7, late)]
