@@ -77,9 +77,9 @@ class IncrementalTables:
         """Figures whose events the ledger lacks would be replaced by those of the late few."""
         for analysis in self._analyses:
             running = RUNNING_TOTALS[analysis.name]
-            held = ledger.shelves(running.seen or running.totals)
-            affected = set(days_around(touched, before=self._reach(analysis)))
-            stored = affected.intersection(self.store.table(analysis.layout).days())
+            by_day = running.totals if running.totals.shelf == "day_no" else running.seen
+            held = ledger.shelves(by_day)
+            stored = set(touched).intersection(self.store.table(analysis.layout).days())
             if foreign := sorted(day for day in stored if day_number(parse_day(day)) not in held):
                 raise ValueError(
                     f"{analysis.layout.name} has figures for {', '.join(foreign)} that no load made"

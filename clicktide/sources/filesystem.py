@@ -114,11 +114,15 @@ class Folder:
         return child
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
-        """Make a new subfolder that readers ignore, and remove it if the block succeeds."""
+    def staging(self, unless_it_has: str | None = None) -> Iterator[Folder]:
+        """Make a new subfolder that readers ignore, and remove it if the block succeeds.
+
+        ``unless_it_has`` names an entry that marks the subfolder as still needed.
+        """
         child = self._new_child(f"_staging/{uuid.uuid4().hex}")
         yield child
-        self._file_system.delete(child._location, True)
+        if not (unless_it_has and (child / unless_it_has).exists()):
+            self._file_system.delete(child._location, True)
 
     def abandoned_stagings(self) -> list[Folder]:
         """The staging folders of blocks that failed or were stopped."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -62,6 +63,10 @@ class Part:
         within = F.expr(self.cell) if self.cell else F.pmod(F.xxhash64(*self.lookup), F.lit(CELLS))
         return rows.withColumns({"shelf": shelf, "cell": shelf * CELLS + within})
 
+    def shelves_of(self, rows: DataFrame) -> list[int]:
+        """The shelves on which rows belong."""
+        return [shelf for (shelf,) in self.placed(rows).select("shelf").distinct().collect()]
+
 
 class _Segment(NamedTuple):
     slot: int
@@ -128,22 +133,23 @@ class Ledger:
 
     def _write(self, part: Part, rows: DataFrame) -> dict[str, list[_Segment]]:
         """Write one segment for each shelf of the rows, and return those shelves' live segments."""
-        with cached(rows.to(StructType.fromDDL(part.schema))) as added:
-            touched = part.placed(added).select("shelf").distinct().collect()
-            live = self._live(part, [shelf for (shelf,) in touched])
+        with ExitStack() as caches:
+            rows = caches.enter_context(cached(rows.to(StructType.fromDDL(part.schema))))
+            live = filled = self._live(part, part.shelves_of(rows))
             folded = {shelf: _due_for_folding(segments) for shelf, segments in live.items()}
-            slots = {shelf: _free_slot(segments) for shelf, segments in live.items()}
             if any(folded.values()):
-                added = part.merge(added.unionByName(self._scan(part, folded).drop("cell")))
+                merged = part.merge(rows.unionByName(self._scan(part, folded).drop("cell")))
+                rows = caches.enter_context(cached(merged))
+                # Merged rows may cancel out, and a slot without new rows would keep its old ones.
+                filled = part.shelves_of(rows)
+            slots = {shelf: _free_slot(live[shelf]) for shelf in filled}
             if slots:
-                self._fill_slots(part, added, slots)
-        return {
-            str(shelf): [
-                *(segment for segment in live[shelf] if segment not in folded[shelf]),
-                _Segment(slot, 1 + sum(segment.loads for segment in folded[shelf])),
-            ]
-            for shelf, slot in slots.items()
-        }
+                self._fill_slots(part, rows, slots)
+        for shelf, segments in live.items():
+            del segments[len(segments) - len(folded[shelf]) :]
+            if shelf in slots:
+                segments.append(_Segment(slots[shelf], 1 + sum(old.loads for old in folded[shelf])))
+        return {str(shelf): segments for shelf, segments in live.items()}
 
     def _fill_slots(self, part: Part, rows: DataFrame, slots: Mapping[int, int]) -> None:
         pairs = ", ".join(f"{shelf}L, {slot}" for shelf, slot in slots.items())

@@ -109,7 +109,7 @@ class ResultTable(DayTable):
         fresh = self.keyed(rows).select(self.schema.names)
         stored_days = set(self.days())
         shared_days = stored_days and stored_days & set(self.days_of(fresh))
-        with self.folder.staging() as staging:
+        with self.folder.staging(unless_it_has="saved") as staging:
             if shared_days:
                 kept = self.read(shared_days).join(fresh, "row_key", "left_anti")
                 fresh.unionByName(kept).to(self.schema).write.parquet((staging / "merged").path)

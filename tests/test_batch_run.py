@@ -13,6 +13,7 @@ from clicktide.plans.analyses import CORE_ANALYSES, DAILY, FUNNEL, PAGE, RETENTI
 from clicktide.plans.archive import audit_folders, compact_archive, decode_lines
 from clicktide.plans.batch_run import RunFailedError, extend_retention, run_analyses, run_day
 from clicktide.settings import Settings
+from clicktide.sources.day_tables import DayTable
 from clicktide.sources.log_folders import (
     LINE_SCHEMA,
     MissingInputError,
@@ -121,6 +122,21 @@ def test_failure_of_an_essential_job_stops_the_run(logs, output):
     assert figures(output, FUNNEL).isEmpty()
 
 
+def test_run_that_fails_while_replacing_a_day_loses_no_kept_row(spark, logs, output, monkeypatch):
+    imported = frame(spark, [("20240528", "/imported", 9, None, None)], PAGE.layout.schema)
+    ResultStore(output).table(PAGE.layout).upsert(imported)
+
+    def lose_the_day_and_stop(table, rows):
+        table.clear_day("20240528")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RunFailedError):
+        patch.setattr(DayTable, "replace_days", lose_the_day_and_stop)
+        run_analyses(logs, output, [PAGE])
+    run_analyses(logs, output, [PAGE])
+    assert_same_rows(figures(output, PAGE).where("pv = 9"), imported)
+
+
 def test_failure_of_another_job_is_only_reported(logs, output):
     reports = run_analyses(logs, output, [DAILY, failing(RETENTION), FUNNEL])
     assert [report.status for report in reports] == ["ok", "failed", "ok"]

@@ -193,6 +193,13 @@ def test_late_event_joins_two_sessions_across_midnight(output):
     assert tuples(sessions.read()) == [("a", at("2024-05-28 23:40"), at("2024-05-29 00:40"), 3, 1)]
 
 
+def test_day_whose_sessions_have_all_been_superseded_stays_empty(spark, output):
+    sessions = LiveSessions(output)
+    for load, time in enumerate(["29 00:03", "29 00:02", "29 00:01", "28 23:59", "29 00:04"]):
+        sessions.apply(frame(spark, [event("a", f"2024-05-{time}")]), load)
+    assert tuples(sessions.read()) == [("a", at("2024-05-28 23:59"), at("2024-05-29 00:04"), 5, 0)]
+
+
 def test_sessions_of_many_days_equal_the_batch_result_in_any_order(spark, output):
     rng, gap_ms = random.Random(3), 12 * HOUR_MS
     rows = [event(rng.choice("aaaabbc"), rng.randrange(20 * 4) * DAY_MS // 4) for _ in range(160)]

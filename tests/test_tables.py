@@ -9,7 +9,7 @@ import pytest
 
 from clicktide.operators.answers import answer_daily_range, check_requests
 from clicktide.operators.tallies import enrich
-from clicktide.plans.analyses import ANALYSES, DAILY, HOURLY
+from clicktide.plans.analyses import ANALYSES, DAILY, HOURLY, PAGE
 from clicktide.plans.batch_run import run_analyses
 from clicktide.plans.history import import_history
 from clicktide.plans.incremental import IncrementalTables
@@ -144,6 +144,13 @@ def test_loads_go_on_after_imported_history_but_never_replace_it(spark, store, o
     assert_same_rows(daily_views(store), [("20240527", 77, 0), ("20240528", 1, 1)])
 
 
+def test_day_whose_page_views_had_no_user_takes_further_loads(spark, output):
+    tables = IncrementalTables(output, [PAGE])
+    for load, user in enumerate([None, "a"]):
+        tables.apply(frame(spark, [event(user, "2024-05-28")]), load)
+    assert_same_rows(tables.read(PAGE), [("20240528", "/home", 2, None, 1)])
+
+
 def test_importing_again_keeps_what_a_job_has_written_since(spark, store, logs, output):
     write_log(logs, "2024/05/28/a.json", [event("a", "2024-05-28")])
     import_history(store, daily_cells(spark, "20240528"))
