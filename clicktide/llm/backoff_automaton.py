@@ -14,6 +14,7 @@ that it needs nothing but counts. Every state's probabilities add up to one.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,6 +80,29 @@ class TokenStream:
         return np.add.reduceat(values, self.bounds[:-1])
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The distinct n-grams of one length. As histories they are states, followed by a start state.
+
+    Attributes:
+        first_state: The number of the first n-gram's state.
+        gram_at: For each token of the stream, the n-gram that ends there.
+        counts: How often each n-gram occurs in training.
+        chances: The probability of each n-gram's last token after its others.
+        suffix_states: The state of each n-gram without its oldest token.
+    """
+
+    first_state: int
+    gram_at: np.ndarray
+    counts: np.ndarray
+    chances: np.ndarray
+    suffix_states: np.ndarray
+
+    @property
+    def start_state(self) -> int:
+        return self.first_state + len(self.counts)
+
+
 class BackoffAutomaton:
     """The part of a corpus-wide model that one token stream can reach.
 
@@ -93,41 +117,21 @@ class BackoffAutomaton:
         size: TrainingSize,
         smoothing: Smoothing,
     ) -> None:
-        self._order = len(counts)
+        self._stream, self._order = stream, len(counts)
         self._alphabet, self.symbols = np.unique(stream.tokens, return_inverse=True)
-        texts = counts[0][self.symbols[-1]]
-        # States are numbered by length: the root, then for each length its n-grams and a start.
-        firsts = np.cumsum([_ROOT, 1, *(len(level) + 1 for level in counts[:-1])])
-        self._start = firsts[-1] - 1
-        self._failure_target = np.zeros(firsts[-1], np.int32)
-        self._failure_weight = np.zeros(firsts[-1])
-        arcs = []
-        shorter, shorter_chance = np.zeros_like(self.symbols), None
-        for length, (hashes, count) in enumerate(zip(stream.grams(self._order), counts), 1):
-            gram = np.unique(hashes, return_inverse=True)[1] if length > 1 else self.symbols
-            place = np.empty(len(count), np.int64)
-            place[gram] = np.arange(len(gram))
-            suffix = shorter[place]
-            if length == 1:
-                history, chance, has_arc = suffix, size.add_one(count), count >= 0
-            else:
-                history = stream.before(shorter, len(shorter_chance))[place]
-                own = np.append(counts[length - 2], texts)
-                borrowed = smoothing.borrowed_mass(own)
-                whole = own + borrowed
-                self._failure_weight[firsts[length - 1] : firsts[length]] = np.log10(borrowed / whole)
-                chance = (count + borrowed[history] * shorter_chance[suffix]) / whole[history]
-                has_arc = count > 0
-            target = firsts[length - 1] + suffix
-            if length < self._order:
-                states = slice(firsts[length], firsts[length + 1])
-                self._failure_target[states] = np.append(target, firsts[length] - 1)
-                target = firsts[length] + np.arange(len(count))
-            target[stream.tokens[place] == _END] = self._start
-            key = self._arc_key(firsts[length - 1] + history, self.symbols[place])
-            arcs.append((key[has_arc], np.log10(chance[has_arc]), target[has_arc].astype(np.int32)))
-            shorter, shorter_chance = gram, chance
-        keys, self._arc_weight, self._arc_target = map(np.concatenate, zip(*arcs))
+        self._texts = counts[0][self.symbols[-1]]
+        self._start = sum(len(level) + 1 for level in counts[:-1])
+        self._failure_target, self._failure_weight = np.array([_ROOT]), np.zeros(1)
+        self._new_arcs: list[tuple[np.ndarray, ...]] = []
+
+        level, shorter_start = self._add_root(counts[0], size), _ROOT
+        longer_grams = itertools.islice(stream.grams(self._order), 1, None)
+        for hashes, gram_counts in zip(longer_grams, counts[1:]):
+            histories = level
+            level = self._add_states(histories, shorter_start, hashes, gram_counts, smoothing)
+            shorter_start = histories.start_state
+        keys, self._arc_weight, self._arc_target = map(np.concatenate, zip(*self._new_arcs))
+        self._new_arcs.clear()
         self._arcs = pd.Index(keys)
 
     def traverse(self) -> np.ndarray:
@@ -159,5 +163,49 @@ class BackoffAutomaton:
             states[waiting] = self._failure_target[states[waiting]]
         return weights
 
+    def _add_root(self, counts: np.ndarray, size: TrainingSize) -> _Level:
+        roots, symbols = np.full(len(counts), _ROOT), np.arange(len(counts))
+        tokens = _Level(_ROOT + 1, self.symbols, counts, size.add_one(counts), roots)
+        self._add_arcs(tokens, symbols, roots, symbols)
+        return tokens
+
+    def _add_states(
+        self,
+        histories: _Level,
+        shorter_start: int,
+        hashes: np.ndarray,
+        counts: np.ndarray,
+        smoothing: Smoothing,
+    ) -> _Level:
+        """Make states of one level, with arcs for the n-grams of the next, and return that."""
+        seen = np.append(histories.counts, self._texts)
+        borrowed = smoothing.borrowed_mass(seen)
+        whole = seen + borrowed
+        failure_targets = self._failure_target, histories.suffix_states, [shorter_start]
+        self._failure_target = np.concatenate(failure_targets)
+        self._failure_weight = np.append(self._failure_weight, np.log10(borrowed / whole))
+
+        _, gram_at = np.unique(hashes, return_inverse=True)
+        some_place = np.empty(len(counts), np.int64)
+        some_place[gram_at] = np.arange(len(gram_at))
+        history = self._stream.before(histories.gram_at, len(histories.counts))[some_place]
+        suffix = histories.gram_at[some_place]
+        chances = (counts + borrowed[history] * histories.chances[suffix]) / whole[history]
+        first = histories.first_state
+        grams = _Level(histories.start_state + 1, gram_at, counts, chances, first + suffix)
+        trained = np.flatnonzero(counts)
+        self._add_arcs(grams, trained, first + history[trained], self.symbols[some_place[trained]])
+        return grams
+
+    def _add_arcs(
+        self, level: _Level, grams: np.ndarray, sources: np.ndarray, symbols: np.ndarray
+    ) -> None:
+        """An arc leads to the longest end of its n-gram that is a state, or to the start."""
+        has_states = level.first_state <= self._start
+        targets = level.first_state + grams if has_states else level.suffix_states[grams]
+        targets[self._alphabet[symbols] == _END] = self._start
+        weights = np.log10(level.chances[grams])
+        self._new_arcs.append((self._arc_key(sources, symbols), weights, targets.astype(np.int32)))
+
     def _arc_key(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         return states * len(self._alphabet) + symbols

@@ -149,7 +149,8 @@ def _seed_items(masks: list[tuple[int, ...]], rows: pa.RecordBatch) -> Columns:
 
 
 def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    return texts.select(key, F.inline(F.arrays_zip("seeds", "places")).alias("seed", f"{key}_place"))
+    each_seed = F.inline(F.arrays_zip("seeds", "places")).alias("seed", f"{key}_place")
+    return texts.select(key, each_seed)
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -208,7 +209,7 @@ def _verify(tolerance: Tolerance, batches: Batches):
 
 
 def _aligned(document: np.ndarray, item: np.ndarray, shift: int, tolerance: Tolerance):
-    """(item_start, n_words, n_replaced) of each union of good windows, the item lying at ``shift``."""
+    """(item_start, n_words, n_replaced) of each run of good windows at one ``shift``."""
     is_short = len(item) < tolerance.window
     window, allowed = (len(item), 0) if is_short else (tolerance.window, tolerance.replaced)
     first, stop = max(-shift, 0), min(len(item), len(document) - shift)

@@ -144,7 +144,8 @@ def _each_of(count: int) -> Column:
 def _answer(k: int, cell: pa.Table) -> Columns:
     lengths = pc.list_value_length(cell["vector"]).to_numpy()
     vectors = np.zeros((len(cell), lengths.max()), np.int64)
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(cell["vector"]).to_numpy()
+    is_given = np.arange(lengths.max()) < lengths[:, None]
+    vectors[is_given] = pc.list_flatten(cell["vector"]).to_numpy()
     ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy()
     index = ImpactIndex(ids[~is_query], vectors[~is_query])
     winners = []

@@ -10,8 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm import decontamination, impact_search, jaccard_join, language_model, line_dedup
-from clicktide.llm import packing, quality, token_files, toxicity, warc
+from clicktide.llm import (
+    decontamination,
+    impact_search,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
 from clicktide.llm.support.tokenizing import ID_TYPE, DocumentEncoder, vocabulary_file
 from clicktide.runtime import work_folder
 
@@ -58,7 +68,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC archives, storing equal payloads once, and describe what they hold."""
+    """Write all pages as WARC archives, storing equal payloads once, and read them back."""
     archives = warc.write_warc(corpus_table(spark, data_dir, "pages"), work_folder(spark, "warc"))
     return warc.read_warc(archives, strict=True).select(
         warc.page_id_of("record_id").alias("page_id"),

@@ -36,7 +36,7 @@ KeyCounter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 class ChunkedCorpus:
-    """Rows with a binary ``text`` column, written once so that retried tasks see the same chunks."""
+    """Rows with a binary ``text`` column, stored so that retried tasks see the same chunks."""
 
     def __init__(self, rows: DataFrame, keep: Keep, chunk_bytes: int = CHUNK_BYTES) -> None:
         packed = map_batches(rows, partial(_pack, chunk_bytes), "size long, content binary")

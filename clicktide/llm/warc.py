@@ -45,7 +45,7 @@ def read_warc(
 
     ``payload_bytes`` and the hex SHA-1 ``payload_digest`` describe the full payload. A revisit has
     a null ``payload`` and gives both as it states them. A record that fails validation has only
-    its ``path``, ``offset`` and ``error``, or fails the job if ``strict``. An empty file has no rows.
+    ``path``, ``offset`` and ``error``, or fails the job if ``strict``. An empty file has no rows.
     """
     read = partial(_read_archives, strict, max_record_bytes)
     return map_batches(files.dealt_out(archives.select("path").dropna()), read, _RECORDS)
@@ -58,7 +58,7 @@ def write_warc(
     revisit_bytes: int = 1_000,
     archive_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Write a record for each (page_id, url, html) row, and list the archives for :func:`read_warc`.
+    """Write a record for each (page_id, url, html) row; list the archives for :func:`read_warc`.
 
     Of equal payloads with at least ``revisit_bytes``, that with the largest id is a response and
     the others revisit it. Null html is an empty payload and a null URL is ``about:blank``. Repeated

@@ -17,7 +17,7 @@ from tests.support import frame
 
 DOCS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, label int"
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "\x00", "É é x y 秋天 😀", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "\x00", "É é\u00a0x\u2028y 秋天 😀", "x" * 70_000]
 
 # Names that the operators use for columns of their own.
 _CLASHING_COLUMNS = (

@@ -79,7 +79,7 @@ def test_classifiers_without_examples_or_documents(spark):
 @pytest.mark.parametrize(
     "disguise",
     [
-        *["LOSERS", "l0s3r5", "1osers", "lo$er$", "lоsеrs", "ｌｏｓｅｒｓ", "lósèrs", "los​ers"],
+        *["LOSERS", "l0s3r5", "1osers", "lo$er$", "lоsеrs", "ｌｏｓｅｒｓ", "lósèrs", "los\u200bers"],
         *["(losers)", "losers!!", "losers$$$", "𝐥𝐨𝐬𝐞𝐫𝐬"],
     ],
 )

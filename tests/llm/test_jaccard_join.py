@@ -38,7 +38,7 @@ def tangled_corpus(seed):
     hot, passage = prose(rng, 120), prose(rng, 60)
     texts = [hot] * 40 + [edited(rng, hot, rng.randrange(1, 8)) for _ in range(90)]
     texts += [f"{passage} {prose(rng, rng.randrange(30))}" for _ in range(60)]
-    texts += itertools.accumulate(range(25), lambda text, _: edited(rng, text, 2), initial=passage * 2)
+    texts += itertools.accumulate([passage * 2, *range(25)], lambda text, _: edited(rng, text, 2))
     texts += [prose(rng, rng.randrange(1, 12), vocabulary=3) for _ in range(80)]
     texts += [hot.upper().replace(" ", "\t\n"), "É b", "é b", "é B", *ODD_TEXTS, *ODD_TEXTS]
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
@@ -81,7 +81,8 @@ def test_no_documents(spark):
 
 
 def joined(sets, percent=75):
-    tree = CountTreeJoin([np.array(sorted(s), np.uint64) for s in sets], np.arange(len(sets)), percent)
+    arrays = [np.array(sorted(tokens), np.uint64) for tokens in sets]
+    tree = CountTreeJoin(arrays, np.arange(len(sets)), percent)
     tree.join(np.arange(len(sets)), np.arange(len(sets)))
     return tree
 

@@ -96,10 +96,12 @@ def test_stored_and_packed_ids_are_the_tokenizers(spark, data_dir):
 
 
 def test_no_long_line_is_left_in_two_documents(spark, data_dir):
-    result = queries.deduplicated_lines(spark, data_dir).collect()
-    lines = [line for row in result for line in set(row.text.split("\n")) if len(line.strip()) >= 50]
-    given = {line for doc in rows_of(data_dir, "documents") for line in doc["text"].split("\n")}
-    assert sorted(lines) == sorted(line for line in given if len(line.strip()) >= 50)
+    def long_lines(docs):
+        lines = (line for doc in docs for line in set(doc["text"].split("\n")))
+        return sorted(line for line in lines if len(line.strip()) >= 50)
+
+    left = long_lines(queries.deduplicated_lines(spark, data_dir).collect())
+    assert left == sorted(set(long_lines(rows_of(data_dir, "documents"))))
 
 
 def test_documents_that_quote_an_item_are_flagged_and_few_others(spark, data_dir):

@@ -58,7 +58,8 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, output, encoder):
     rows += [(500, "b"), (500, "a c"), (500, "b")]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    write_token_files(documents(session, [*rows, (None, "no id")]), encoder, output, block_ids=3_000)
+    docs = documents(session, [*rows, (None, "no id")])
+    write_token_files(docs, encoder, output, block_ids=3_000)
 
     expected, start = [], 0
     for doc_id, text in sorted(rows):

@@ -47,8 +47,8 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, output):
     assert archives.count() > 3
     for listed in (archives, archives_in(folder)):
         records = read_warc(listed, strict=True)
-        figures = "payload_bytes", "payload_digest", "record_type"
-        found = records.select(page_id_of("record_id"), *figures, page_id_of("refers_to"), "payload")
+        figures = "payload_bytes", "payload_digest", "record_type", page_id_of("refers_to")
+        found = records.select(page_id_of("record_id"), *figures, "payload")
         assert_same_rows(found, [expected(*row) for row in rows])
     magics = {file.read_bytes()[:4] for file in Path(folder.path).glob("*.warc.zst")}
     assert struct.pack("<I", 0x184D2A5D) in magics
@@ -71,7 +71,8 @@ def test_dictionary_of_another_writer_is_loaded(store):
     stored = store(dictionary.as_bytes())
     head = struct.pack("<II", 0x184D2A5D, len(stored)) + stored
     extension = struct.pack("<II", 0x184D2A50, 3) + b"abc"
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frame = compressor.compress(RECORD)
     found = dict(read_archive(io.BytesIO(head + frame + extension + frame), 1 << 20))
     assert list(found) == [len(head), len(head + frame + extension)]
     assert {record.block for record in found.values()} == {b"hi\r\n\r\nyou"}
