@@ -15,7 +15,7 @@ from clicktide.sources.log_folders import append_events, read_log_lines
 from clicktide.sources.result_store import ResultStore
 from tests.support import assert_same_rows, data_files, event, frame, write_log
 
-KEPT = ["﻿{}", "", 'cut {"userId":"bot"', "{} 秋\r", "{} 秋\r", '{"userId":"BOT"}']
+KEPT = ["\ufeff{}", "", 'cut {"userId":"bot"', "{} 秋\r", "{} 秋\r", '{"userId":"BOT"}']
 
 
 @pytest.fixture(autouse=True)
