@@ -81,7 +81,8 @@ def remove_repeated_lines(
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", _version())
     is_cut = F.col("spans").isNotNull()
     supply_library(docs.sparkSession)
-    cut = F.arrow_udf(_cut_lines, "text binary, n_lines long")
+    # Unless marked like this, a filter on the result would cut each text twice, in a second worker.
+    cut = F.arrow_udf(_cut_lines, "text binary, n_lines long").asNondeterministic()
     marked = rows.join(cuts, ["doc_id", "version"], "left").withColumn(
         "cut", cut(F.when(is_cut, F.col("text").cast("binary")), "spans")
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,7 @@ Columns = Sequence
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
+_step_caches: list = []
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -39,11 +42,12 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the stream of batches of each partition."""
-    layout = _prepare(rows, schema)
+    step = _Step(rows.sparkSession, schema)
 
     def run(batches):
+        step.enter()
         for columns in work(batches):
-            yield from pa.table(list(columns), schema=layout).to_batches()
+            yield from step.table(columns).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -57,10 +61,8 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group. The caller must have bounded the size of the groups."""
-    layout = _prepare(rows, schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.table(list(work(group)), schema=layout), schema
-    )
+    step = _Step(rows.sparkSession, schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: step.apply(work, group), schema)
 
 
 def map_group_pairs(
@@ -71,17 +73,17 @@ def map_group_pairs(
     schema: str,
 ) -> DataFrame:
     """As :func:`map_groups`, for the rows of two tables that have the same keys."""
-    layout = _prepare(left, schema)
+    step = _Step(left.sparkSession, schema)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return pairs.applyInArrow(lambda a, b: pa.table(list(work(a, b)), schema=layout), schema)
+    return pairs.applyInArrow(lambda a, b: step.apply(work, a, b), schema)
 
 
-def resized(batches: Batches, size: int = PIECE_BYTES, by: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the row at which a column reaches ``size`` bytes."""
+def resized(batches: Batches, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row at which ``text`` reaches ``size`` bytes."""
     waiting, room = [], size
     for batch in batches:
         # Rows have a weight of their own, so that empty ones cannot pile up.
-        ends = np.cumsum(pc.binary_length(batch[by]).to_numpy() + 64, dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 64, dtype=np.int64)
         first, used = 0, 0
         while first < len(batch):
             stop = min(int(np.searchsorted(ends, used + room)) + 1, len(batch))
@@ -113,6 +115,12 @@ def batched_rows(rows: Iterable[tuple], bytes_of: Callable[[tuple], int]) -> Ite
         yield columns_of(waiting, len(waiting[0]))
 
 
+def cached_within_step(function: Callable) -> Callable:
+    """Keep a function's last result from task to task, until the worker turns to other work."""
+    _step_caches.append(lru_cache(maxsize=1)(function))
+    return _step_caches[-1]
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that they need not have it installed."""
     context = spark.sparkContext
@@ -129,6 +137,29 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
-def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    supply_library(rows.sparkSession)
-    return to_arrow_schema(StructType.fromDDL(schema))
+class _Step:
+    """One use of Python in a plan, as its tasks know it."""
+
+    def __init__(self, spark: SparkSession, schema: str) -> None:
+        supply_library(spark)
+        self._layout = to_arrow_schema(StructType.fromDDL(schema))
+        self._name = uuid.uuid4()
+
+    def enter(self) -> None:
+        _turn_to(self._name)
+
+    def table(self, columns: Columns) -> pa.Table:
+        return pa.table(list(columns), schema=self._layout)
+
+    def apply(self, work: Callable[..., Columns], *groups: pa.Table) -> pa.Table:
+        self.enter()
+        return self.table(work(*groups))
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: uuid.UUID) -> None:
+    """Workers outlive their jobs, so each step begins by giving back what the last one held."""
+    for cache in _step_caches:
+        cache.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

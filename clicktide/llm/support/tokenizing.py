@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from clicktide.llm.support.arrays import bounds_of, ranges
+from clicktide.llm.support.tasks import cached_within_step
 from clicktide.llm.support.words import Words, spelling
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
@@ -45,7 +45,7 @@ class DocumentEncoder:
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
-@lru_cache(maxsize=1)
+@cached_within_step
 def _loaded(definition: str) -> _ByText | _ByWord:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
