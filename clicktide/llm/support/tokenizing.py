@@ -3,26 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clicktide.llm.support.arrays import bounds_of, ranges
+from clicktide.llm.support.arrays import bounds_of
 from clicktide.llm.support.tasks import cached_within_step
-from clicktide.llm.support.words import Words, spelling
+from clicktide.llm.support.word_ids import WordMemo, goes_word_by_word
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_AS_WRITTEN = spelling(lower_case=False)
-_SPACING_PROBE = " It's one,  two\t3 4 .\n\nNew\vYork\f- b\r\n"
-_MEMO_SLOTS = 1 << 21
-_MEMO_IDS = 1 << 23
-_WORDS_PER_CALL = 2_000
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
@@ -41,77 +36,25 @@ class DocumentEncoder:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the bounds between the texts."""
-        ids, bounds = _loaded(self._definition.value).encode(texts)
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        ids, bounds = _loaded(self._definition.value)(texts)
+        ended = np.insert(ids.astype(ID_TYPE), bounds[1:], self._end_id)
+        return ended, bounds + np.arange(len(bounds))
 
 
 @cached_within_step
-def _loaded(definition: str) -> _ByText | _ByWord:
+def _loaded(definition: str) -> Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]:
+    # A task has one core, and Spark runs as many tasks as there are cores.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-    apart = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return _ByWord(tokenizer) if whole.ids == apart.ids else _ByText(tokenizer)
-
-
-class _ByText:
-    """For vocabularies in which white space is part of the tokens."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        runs = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return np.concatenate(runs), bounds_of([len(run) for run in runs])
+    if goes_word_by_word(tokenizer):
+        return WordMemo(tokenizer).encode
+    return partial(_encode_whole, tokenizer)
 
 
-class _ByWord:
-    """For vocabularies that drop white space, where a text's ids are those of its words in turn.
-
-    Most words of a corpus have been seen before, so their ids come from a memo of fixed size, in
-    which a word's hash picks its slot and a newcomer replaces the occupant.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if self._used >= _MEMO_IDS:
-            self._forget()
-        words = Words(texts, _AS_WRITTEN)
-        hashes = words.hashes.view(np.int64)
-        slots = hashes & (_MEMO_SLOTS - 1)
-        occupants, spans = self._slots.take(slots, axis=0).T
-        unknown = np.flatnonzero(occupants != hashes)
-        if len(unknown):
-            _, first, number = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-            new = unknown[first]
-            new_spans = self._learn(words.spell(new))
-            spans[unknown] = new_spans[number]
-            self._slots[slots[new]] = np.column_stack((hashes[new], new_spans))
-        lengths = spans & 0xFFFFFFFF
-        return self._ids.take(ranges(spans >> 32, lengths)), bounds_of(lengths)[words.bounds]
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """Store the ids of the words. A span has their start in its high half, then their number."""
-        spans = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            bounds = self._used + bounds_of(lengths)
-            if bounds[-1] > len(self._ids):
-                self._ids = np.pad(self._ids, (0, len(encoding) + len(self._ids) // 8))
-            self._ids[self._used : bounds[-1]] = encoding.ids
-            self._used = bounds[-1]
-            spans.append(bounds[:-1] << 32 | lengths)
-        return np.concatenate(spans)
-
-    def _forget(self) -> None:
-        self._slots = np.zeros((_MEMO_SLOTS, 2), np.int64)
-        self._ids = np.empty(_MEMO_IDS, ID_TYPE)
-        self._used = 0
+def _encode_whole(tokenizer: Tokenizer, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    strings = [text.decode(errors="replace") for text in texts]
+    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    runs = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    return np.concatenate(runs), bounds_of([len(run) for run in runs])

@@ -62,9 +62,17 @@ class Words:
 
     def spell(self, places: np.ndarray) -> list[str]:
         """The words at these places as strings."""
-        letters = ranges(self.starts[places], self.lengths[places] + 1)
-        spaced = np.frombuffer(self.data, np.uint8)[letters].tobytes()
-        return spaced.decode(errors="replace").split(" ")[:-1]
+        sizes = self.lengths[places] + 1
+        letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts[places], sizes)]
+        letters[np.cumsum(sizes) - 1] = ord(" ")
+        return letters.tobytes().decode(errors="replace").split(" ")[:-1]
+
+    def detach_endings(self, places: np.ndarray, sizes: np.ndarray) -> None:
+        """Make words of their own of the last bytes of some words, before any is hashed."""
+        self.lengths[places] -= sizes
+        self.starts = np.insert(self.starts, places + 1, self.starts[places] + self.lengths[places])
+        self.lengths = np.insert(self.lengths, places + 1, sizes)
+        self.bounds += np.searchsorted(places, self.bounds)
 
     def _octets(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         at_each_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

@@ -10,17 +10,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from clicktide.llm.support import tokenizing
 from clicktide.llm.support.examples import labelled_examples
 from clicktide.llm.support.scratch import lasting_table, scratch_tables
 from clicktide.llm.support.tasks import resized
 from clicktide.llm.support.tokenizing import DocumentEncoder, vocabulary_file
+from clicktide.llm.support.word_ids import WordMemo, goes_word_by_word
 from clicktide.llm.support.words import Words
 from tests.llm.corpora import LABELS, ODD_TEXTS, documents, plain_ids, plain_words, prose
 from tests.support import assert_same_rows, frame
 
-FRAGMENTS = [*"aAbÉé' \n\t\v\x00\x1c ́Σς1.İ秋😀", "'s", "abcdefgh", "<|endoftext|>"]
+FRAGMENTS = [*"aAbÉé' \n\t\v\x00\x01\x1c\u00a0\u0301Σς1.,İ秋😀", "'s", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
 
@@ -43,21 +44,18 @@ def test_ids_are_those_of_the_tokenizer(spark, vocabulary):
     def compare(texts):
         ids, bounds = encoder.encode([text.encode() for text in texts])
         runs = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
-        assert runs == [plain_ids(text, vocabulary) for text in texts]
+        assert ids.dtype == "<u4" and runs == [plain_ids(text, vocabulary) for text in texts]
 
     compare()
 
 
-def test_ids_stay_right_when_the_memo_of_words_overflows(spark, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_SLOTS", 16)
-    monkeypatch.setattr(tokenizing, "_MEMO_IDS", 300)
-    tokenizing._loaded.cache_clear()
-    encoder, rng = DocumentEncoder(spark, vocabulary_file("word_bpe_49k.json"), 1), random.Random(1)
-    try:
-        for text in [prose(rng, 100) for _ in range(20)] + ODD_TEXTS[1:]:
-            assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
-    finally:
-        tokenizing._loaded.cache_clear()
+def test_ids_stay_right_for_all_latin_letters_and_when_the_memo_overflows():
+    tokenizer, rng = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")), random.Random(1)
+    assert goes_word_by_word(tokenizer)
+    memo, latin = WordMemo(tokenizer, slots=16, room=300), [*map(chr, range(0x250)), *"  .,!" * 100]
+    texts = [prose(rng, 100) for _ in range(20)] + ["".join(rng.choices(latin, k=200_000))]
+    for text in texts + ODD_TEXTS[1:]:
+        assert memo.encode([text.encode()])[0].tolist() == plain_ids(text)[:-1]
 
 
 def test_resized_batches_keep_all_rows_in_order_and_within_the_size():
