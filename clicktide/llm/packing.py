@@ -2,13 +2,15 @@
 
 The rule counts the open sequences that have each gap left, and puts a piece where the sum of the
 squared counts becomes least (Csirik, Johnson, Kenyon, Orlin, Shor and Weber, 2006). That keeps
-gaps of every size on offer, so that most sequences end up exactly full.
+gaps of every size on offer, so that most sequences end up exactly full. Since all pieces are known
+in advance, they go in longest first, and no more sequences are opened for the sake of their gaps
+once there are enough to hold everything.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -21,7 +23,7 @@ from clicktide.llm.support.scratch import lasting_table
 from clicktide.llm.support.tasks import Columns, map_groups, map_texts, text_bytes
 from clicktide.llm.support.tokenizing import DocumentEncoder
 
-_NOT_OPEN = 1 << 29
+_LAST_RESORT, _NOT_OPEN = 1 << 28, 1 << 29
 
 
 def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> DataFrame:
@@ -83,17 +85,22 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: Iterable[int], capacity: int) -> list[tuple[int, int]]:
-    """(sequence, offset) for each length in turn. Of equally good places, the tightest is taken."""
+def sum_of_squares(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
+    """(sequence, offset) for each length in turn. Of equally good places, the tightest is taken.
+
+    Once the sequences could hold all the lengths, a new one is only for a piece that fits no other.
+    """
     open_with_gap = defaultdict(list)
     # What the sum gains when a sequence ceases, or comes, to have each gap. Empty and full
     # sequences are not counted.
     on_leaving = np.append(np.full(capacity, _NOT_OPEN, np.int32), np.int32(0))
     on_entering = np.append(np.int32(0), np.ones(capacity, np.int32))
-    places, opened = [], 0
+    places, opened, total = [], 0, sum(lengths)
     for length in lengths:
         if not 0 < length <= capacity:
             raise ValueError(f"a piece of {length} ids does not fit a sequence of {capacity}")
+        if opened * capacity >= total:
+            on_leaving[capacity] = _LAST_RESORT
         rest = int((on_leaving[length:] + on_entering[: capacity + 1 - length]).argmin())
         gap = rest + length
         sequence = opened if gap == capacity else open_with_gap[gap].pop()
@@ -108,10 +115,6 @@ def sum_of_squares(lengths: Iterable[int], capacity: int) -> list[tuple[int, int
 
 
 def _pack_group(capacity: int, groups: int, pieces: pa.Table) -> Columns:
-    """Longest first suits few pieces and a random order suits many, so both are tried."""
-    packings = []
-    for order in ([("length", "descending")], []):
-        ordered = pieces.sort_by([*order, ("lot", "ascending"), ("number", "ascending")])
-        sequences, offsets = np.array(sum_of_squares(ordered["length"].to_pylist(), capacity)).T
-        packings.append((ordered["number"], sequences * groups + pieces["group"][0].as_py(), offsets))
-    return min(packings, key=lambda packing: packing[1].max())
+    ordered = pieces.sort_by([("length", "descending"), ("lot", "ascending")])
+    sequences, offsets = np.array(sum_of_squares(ordered["length"].to_pylist(), capacity)).T
+    return ordered["number"], sequences * groups + pieces["group"][0].as_py(), offsets

@@ -30,7 +30,9 @@ def test_every_placement_gives_the_least_sum_of_squares(lengths):
 
     filled = Counter()
     for length, (sequence, offset) in zip(lengths, sum_of_squares(lengths, 12), strict=True):
-        fitting = [each for each in [*filled, len(filled)] if filled[each] + length <= 12]
+        fitting = [each for each in filled if filled[each] + length <= 12]
+        if not fitting or 12 * len(filled) < sum(lengths):
+            fitting.append(len(filled))
         assert sequence in fitting and offset == filled[sequence]
         assert squares_after(sequence, length) == min(squares_after(n, length) for n in fitting)
         filled[sequence] += length
@@ -61,7 +63,7 @@ def test_sequences_hold_every_piece_and_waste_little(spark, encoder):
         ],
     )
     sizes = [len(ids) for ids in sequences.values()]
-    assert max(sizes) == capacity and sum(sizes) > 0.98 * capacity * len(sizes)
+    assert max(sizes) == capacity and sum(sizes) > 0.995 * capacity * len(sizes)
 
 
 def test_no_documents(spark, encoder):
