@@ -111,9 +111,9 @@ def _lines_seen_before(lines: DataFrame, min_chars: int) -> DataFrame:
     """For each document its lines that an earlier one has, with their uses and first holders."""
     shared = (
         lines.groupBy("hash")
-        .agg(F.count("*").alias("uses"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.count("*"), F.min("doc_id"), F.max("doc_id"))
+        .toDF("hash", "uses", "first", "last")
         .where("first < last")
-        .drop("last")
     )
     seen = spread_join(lines, shared, ["hash"], spread_by="doc_id").where("first < doc_id")
     in_order = F.sort_array(F.collect_set(F.struct(*_Line._fields, "uses", "first")))

@@ -71,14 +71,14 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 50_000) -
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets) for each sequence; the offsets mark where pieces start."""
+    """(sequence_id, ids, doc_ids, offsets) for each sequence; offsets mark where pieces start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -46,14 +46,16 @@ def test_piece_that_cannot_fit_is_refused():
 def test_sequences_hold_every_piece_and_waste_little(spark, encoder):
     rng, capacity = random.Random(1), 128
     texts = [prose(rng, int(rng.lognormvariate(3, 1))) for _ in range(1_500)] + ODD_TEXTS
-    rows = [*enumerate(texts), (-1, "a " * 127), (-2, "a " * 128), (None, "no id"), *[(-3, "b")] * 2]
+    rows = [*enumerate(texts), (-1, "a " * 127), (-2, "a " * 128)]
+    rows += [(None, "no id"), (-3, "b"), (-3, "b")]
     pieces = cut_pieces(documents(spark, rows), encoder, capacity)
     placed = place_pieces(pieces, capacity, group_pieces=700)
-    sequences = {row[0]: np.frombuffer(row[1], "<u4") for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     assert_same_rows(
         [
-            (row.doc_id, row.piece, row.start, [*sequences[row.sequence_id][row.offset :][: row.length]])
+            (*row[:3], sequences[row.sequence_id][row.offset : row.offset + row.length])
             for row in placed.collect()
         ],
         [
