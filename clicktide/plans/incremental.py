@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import day_key, day_number, days_around, parse_day
+from clicktide.functions.times import day_key, day_number, parse_day
 from clicktide.operators.tallies import condense, enrich
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis, dimensions_of, measures_of
 from clicktide.plans.running_totals import RUNNING_TOTALS
