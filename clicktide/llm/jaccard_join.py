@@ -29,7 +29,7 @@ from clicktide.llm.support.counting import CHUNK_BYTES, ChunkedCorpus
 from clicktide.llm.support.scratch import Keep, lasting_table, scratch_tables
 from clicktide.llm.support.tasks import Columns, columns_of, map_groups, text_bytes
 from clicktide.llm.support.words import Words, shingle_hashes
-from clicktide.operators.graphs import connected_components
+from clicktide.operators.graphs import connected_components, relabel
 from clicktide.operators.skew import salt_of, spread_join
 
 _PIVOTS = 8
@@ -67,8 +67,23 @@ def similar_groups(
         )
         originals = keep(_originals(profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL")))
         sets = keep(_distinct_sets(profiles, originals))
-        links = _links(sets, percent, tile_places, keep)
-        return lasting_table(_name_components(profiles, originals, links))
+        members = keep(_tiled(keep(_blocks(sets, percent)), tile_places))
+
+        links = _join_in_trees(_tile_meetings(members), sets, percent)
+        classes = keep(_components(links.unionByName(_links_by_id(originals))))
+        named = relabel(originals.selectExpr("doc_id", "original AS name"), classes, "name")
+        split = members.where("tiles > 1").withColumn("class_id", F.col("doc_id"))
+        if not split.isEmpty():
+            meetings = _stray_meetings(keep(relabel(split, classes, "class_id")), tile_places, keep)
+            late_links = keep(_join_in_trees(meetings, sets, percent))
+            if not late_links.isEmpty():
+                named = relabel(named, _components(late_links), "name")
+
+        return lasting_table(
+            profiles.join(named.distinct(), "doc_id", "left").select(
+                "doc_id", "n_shingles", F.coalesce("name", "doc_id").alias("component_id")
+            )
+        )
 
 
 def _shingle_sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -116,31 +131,14 @@ def _distinct_sets(profiles: DataFrame, originals: DataFrame) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, percent: int, tile_places: int, keep: Keep) -> DataFrame:
-    """(src, dst) edges between documents that connect exactly what all links would connect."""
-    members = keep(_tiled(keep(_blocks(sets, percent)), tile_places))
-    by_lot = salt_of("set_id", F.col("members")) < _PIVOTS
-    is_pivot = by_lot | F.col("set_id").isin(F.col("smallest"), F.col("plainest"))
-    own_tile = F.array(_one_below("tiles"))
-    within_tiles = members.select(
-        "block",
-        F.explode(F.when(is_pivot, _all_below("tiles")).otherwise(own_tile)).alias("tile"),
-        F.lit(0).alias("batch"),
-        "set_id",
-        F.col("doc_id").alias("class_id"),
-        F.lit(True).alias("probes"),
-        F.lit(True).alias("indexed"),
-    )
-    links = keep(_join_in_trees(within_tiles, sets, percent))
-    split = members.where("tiles > 1")
-    if split.isEmpty():
-        return links
-    split_links = links.join(split.selectExpr("doc_id AS src"), "src", "left_semi")
-    classes = connected_components(split_links).selectExpr("node AS doc_id", "component")
-    classed = split.join(classes, "doc_id", "left")
-    classed = keep(classed.withColumn("class_id", F.coalesce("component", "doc_id")))
-    across_tiles = _stray_probes(classed, tile_places, keep)
-    return links.unionByName(keep(_join_in_trees(across_tiles, sets, percent)))
+def _links_by_id(originals: DataFrame) -> DataFrame:
+    """Edges between the originals of different texts that came under one id."""
+    of_id = originals.groupBy("doc_id").agg(F.collect_set("original").alias("ids"))
+    return of_id.where("size(ids) > 1").selectExpr("explode(ids) AS src", "array_min(ids) AS dst")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).select("node", "component")
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +177,17 @@ def _tiled(members: DataFrame, tile_places: int) -> DataFrame:
     return spread_join(members, blocks.where("members > 1"), ["block"], spread_by="set_id")
 
 
-def _stray_probes(members: DataFrame, tile_places: int, keep: Keep) -> DataFrame:
+def _tile_meetings(members: DataFrame) -> DataFrame:
+    """Each tile's own members and its block's pivots, who all probe a tree of them all."""
+    by_lot = salt_of("set_id", F.col("members")) < _PIVOTS
+    is_pivot = by_lot | F.col("set_id").isin(F.col("smallest"), F.col("plainest"))
+    tiles = F.when(is_pivot, _all_below("tiles")).otherwise(F.array(_one_below("tiles")))
+    return members.withColumn("tile", F.explode(tiles)).selectExpr(
+        "block", "tile", "0 batch", "set_id", "doc_id class_id", "true probes", "true indexed"
+    )
+
+
+def _stray_meetings(members: DataFrame, tile_places: int, keep: Keep) -> DataFrame:
     """Meetings of each tile with each batch of the members outside their block's largest class."""
     largest = (
         members.groupBy("block", "class_id")
@@ -209,6 +217,8 @@ def _stray_probes(members: DataFrame, tile_places: int, keep: Keep) -> DataFrame
 
 
 def _join_in_trees(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) edges between classes, just enough to connect what each meeting links."""
+
     def join(tile: pa.Table) -> Columns:
         before = tile["class_id"].to_numpy()
         shingles = [np.frombuffer(each, np.uint64) for each in tile["shingles"].to_pylist()]
@@ -221,14 +231,6 @@ def _join_in_trees(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return map_groups(loaded, ["block", "tile", "batch"], join, "src long, dst long")
 
 
-def _name_components(profiles: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
-    copies = originals.selectExpr("doc_id AS src", "original AS dst")
-    components = connected_components(links.unionByName(copies))
-    return profiles.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
-
-
 def _parts(tile_places: int) -> Column:
     return F.ceil(F.sum("places") / tile_places).cast("int")
 
