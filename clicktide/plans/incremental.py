@@ -14,11 +14,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import day_key, day_number, parse_day
+from clicktide.functions.times import day_key, day_number, days_around, parse_day
 from clicktide.operators.tallies import condense, enrich
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis, dimensions_of, measures_of
 from clicktide.plans.running_totals import RUNNING_TOTALS
-from clicktide.runtime import cached, checkpointed, in_parallel
+from clicktide.runtime import cached, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.ledger import Ledger, Part
@@ -107,14 +107,14 @@ class IncrementalTables:
         self, ledger: Ledger, tallies: DataFrame, touched: list[str], analysis: Analysis
     ) -> None:
         running, table = RUNNING_TOTALS[analysis.name], self.store.table(analysis.layout)
-        part = running.totals
+        part, reach = running.totals, self._reach(analysis)
         keys = tallies.where(analysis.counts_event()).select(*part.lookup).distinct()
-        totals = part.merge(ledger.matching(part, _on_nearby_days(keys, self._reach(analysis), 0)))
+        totals = part.merge(ledger.matching(part, _on_nearby_days(keys, reach, 0)))
         if running.rivals:
             table.finish_stopped_upserts()
             rivals = running.rivals(table.read(touched)).join(keys, "hour_no", "left_semi")
             totals = totals.unionByName(rivals.join(totals, list(part.lookup), "left_anti"))
-        table.upsert(checkpointed(running.rows(totals, self._settings)))
+        table.upsert(running.rows(totals, self._settings), days_around(touched, before=reach))
 
     def _reach(self, analysis: Analysis) -> int:
         return self._settings.retention_days if analysis.looks_ahead else 0

@@ -18,6 +18,9 @@ def build_session(
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Every batch of a stream has the same few hundred pieces of generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(options or {}))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
@@ -88,9 +88,9 @@ class ResultTable(DayTable):
         self.create()
         self.folder.pin("method", method)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Replace the rows whose keys match, add the new ones and keep all others."""
-        with self.prepared_upsert(rows) as publish:
+        with self.prepared_upsert(rows, days) as publish:
             publish()
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -99,16 +99,19 @@ class ResultTable(DayTable):
         self.upsert(self.keyed(rows).join(self.read(), "row_key", "left_anti"))
 
     @contextmanager
-    def prepared_upsert(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+    def prepared_upsert(
+        self, rows: DataFrame, days: Collection[str] = ()
+    ) -> Iterator[Callable[[], None]]:
         """Do the work of an upsert out of sight, and give a function that makes it visible.
 
-        ``rows`` is evaluated more than once. The merged days are saved in full before any stored
-        day is replaced, so a stop in the middle of replacing them loses no kept row.
+        ``rows`` is evaluated twice, unless ``days`` names all days that it may have. The merged
+        days are saved in full before any stored day is replaced, so a stop in the middle of
+        replacing them loses no kept row.
         """
         self.finish_stopped_upserts()
         fresh = self.keyed(rows).select(self.schema.names)
         stored_days = set(self.days())
-        shared_days = stored_days and stored_days & set(self.days_of(fresh))
+        shared_days = stored_days and stored_days & set(days or self.days_of(fresh))
         with self.folder.staging(unless_it_has="saved") as staging:
             if shared_days:
                 kept = self.read(shared_days).join(fresh, "row_key", "left_anti")
