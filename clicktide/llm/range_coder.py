@@ -17,7 +17,8 @@ from clicktide.llm.support.arrays import bounds_of
 
 MAX_ID = (1 << 21) - 1
 
-_LANE_IDS = 500
+# A prime, so that texts of a round length do not put all lanes in step with nothing to learn from.
+_LANE_IDS = 499
 _WEIGHT_BITS = 8
 _ORDER_2_BITS = 18
 # A coder's range stays below 2**63. When it falls below 2**31, a 32-bit word is shifted out.
