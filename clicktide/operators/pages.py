@@ -28,11 +28,16 @@ def most_viewed(pages: DataFrame, period: str, limit: int) -> DataFrame:
     return top_per_group(pages, [period], [F.desc("pv"), "url"], limit)
 
 
-def top_pages_per_day(events: DataFrame, limit: int = 10) -> DataFrame:
-    """Each day's most viewed pages, with their users and their share of all views that day."""
+def daily_leaders(events: DataFrame, limit: int = 10) -> DataFrame:
+    """(day_no, url, pv, rank) of each day's most viewed pages, and the ``day_pv`` of all pages."""
     views = _views_per(events, "day_no")
     day_totals = views.groupBy("day_no").agg(F.sum("pv").alias("day_pv"))
-    leaders = materialized(most_viewed(views, "day_no", limit).join(day_totals, "day_no"))
+    return most_viewed(views, "day_no", limit).join(day_totals, "day_no")
+
+
+def top_pages_per_day(events: DataFrame, limit: int = 10) -> DataFrame:
+    """Each day's most viewed pages, with their users and their share of all views that day."""
+    leaders = materialized(daily_leaders(events, limit))
     # Distinct users are costly, so they are counted for the leaders alone.
     users = (
         events.withColumnRenamed("page_url", "url")

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.operators.pages import daily_leaders
 from clicktide.operators.parsing import parse_lines
 from clicktide.operators.tallies import enrich
 from clicktide.operators.traffic import daily_stats
-from clicktide.queries import audience, pages, traffic
+from clicktide.queries import audience, traffic
+from clicktide.queries.shared import shop_events
 from clicktide.runtime import CHECKPOINT_SETTING, in_parallel, materialized, shared_folder
 from clicktide.sources.cell_dump import decode_cells
 from clicktide.sources.dataset import read_cells, read_table
@@ -54,7 +56,7 @@ def test_range_of_days_reaches_the_scan(spark, data_dir, plan_of):
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, data_dir, plan_of):
-    assert "row_number(), 10, Partial" in plan_of(pages.top_pages_per_day(spark, data_dir))
+    assert "row_number(), 10, Partial" in plan_of(daily_leaders(shop_events(spark, data_dir)))
 
 
 @pytest.mark.parametrize("columns", [["day"], ["day", "url"]])
