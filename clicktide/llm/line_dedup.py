@@ -12,10 +12,11 @@ from __future__ import annotations
 import itertools
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from clicktide.llm import patience
 from clicktide.llm.support.scratch import lasting_table, scratch_tables
 from clicktide.llm.support.tasks import Batches, batched_rows, map_batches, supply_library
+from clicktide.llm.support.words import window_hashes
 from clicktide.operators.skew import salt_of, spread_join
 
 _PADDING = " \t\v\f\r"
@@ -190,34 +192,48 @@ class _Source:
     def __init__(self, hashes: list[int], min_chars: int) -> None:
         self._hashes, self._min_chars = hashes, min_chars
         self._places = patience.places_of(hashes, 0, len(hashes))
-        self._alignments: dict[tuple[int, ...], list[patience.Match]] = {}
+        self._runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def common_blocks(self, lines: list[_Line]) -> Iterator[tuple[int, int, int]]:
         """(line, n_lines, source_line) for each block.
 
-        One alignment keeps the order of both documents. The stretches that it leaves over were
-        moved or used twice, and are aligned each on its own.
+        The alignment keeps the order of both documents. What it leaves over may have been moved or
+        used twice, and is looked for anywhere in the source.
         """
-        self._alignments.clear()
         by_number, covered = {line.line: line for line in lines}, set()
-        for stretch in [slice(None), *_stretches(lines, self._min_chars)]:
-            some = lines[stretch]
-            if all(line.line in covered for line in some):
-                continue
-            for origin, place in self._align(tuple(line.hash for line in some)):
-                if (number := some[place].line) in covered:
-                    continue
-                block = self._grown(by_number, number, origin - number)
-                if sum(by_number[each].size for each in block) >= self._min_chars:
-                    covered.update(block)
-                    yield block.start, len(block), block.start + origin - number
-
-    def _align(self, hashes: tuple[int, ...]) -> list[patience.Match]:
-        if hashes not in self._alignments:
-            places = sorted(place for each in set(hashes) for place in self._places.get(each, ()))
-            matches = patience.align([self._hashes[place] for place in places], hashes)
-            self._alignments[hashes] = [(places[old], new) for old, new in matches]
-        return self._alignments[hashes]
+
+        def blocks_around(matches: Iterable[patience.Match]):
+            for origin, place in matches:
+                if (number := lines[place].line) not in covered:
+                    block = self._grown(by_number, number, origin - number)
+                    if sum(by_number[each].size for each in block) >= self._min_chars:
+                        covered.update(block)
+                        yield block.start, len(block), block.start + origin - number
+
+        hashes = [line.hash for line in lines]
+        yield from blocks_around(self._align(hashes))
+        stretches = _stretches(lines, self._min_chars)
+        left = [some for some in stretches if any(line.line not in covered for line in lines[some])]
+        yield from blocks_around(self._moved(hashes, left))
+
+    def _align(self, hashes: list[int]) -> list[patience.Match]:
+        places = sorted(place for each in set(hashes) for place in self._places.get(each, ()))
+        matches = patience.align([self._hashes[place] for place in places], hashes)
+        return [(places[old], new) for old, new in matches]
+
+    def _moved(self, hashes: list[int], stretches: list[slice]) -> Iterator[patience.Match]:
+        """The first lines of the stretches that the source has whole, there and here."""
+        starts_by_length = defaultdict(list)
+        for stretch in stretches:
+            starts_by_length[stretch.stop - stretch.start].append(stretch.start)
+        for length, starts in starts_by_length.items():
+            if length not in self._runs:
+                self._runs[length] = np.unique(_run_hashes(self._hashes, length), return_index=True)
+            known, origins = self._runs[length]
+            wanted = _run_hashes(hashes, length)[starts]
+            for start, run, at in zip(starts, wanted, known.searchsorted(wanted)):
+                if at < len(known) and known[at] == run:
+                    yield int(origins[at]), start
 
     def _grown(self, lines: dict[int, _Line], number: int, shift: int) -> range:
         """The lines around an aligned one that run alike in both documents."""
@@ -234,6 +250,10 @@ class _Source:
         return range(start, stop)
 
 
+def _run_hashes(hashes: list[int], length: int) -> np.ndarray:
+    return window_hashes(np.array(hashes, np.int64).view(np.uint64), range(length))
+
+
 def _cut_lines(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def cut(text: bytes, blocks: list[list[int]]) -> tuple[bytes, int]:
         doomed = {line for first, count in blocks for line in range(first, first + count)}

@@ -79,6 +79,14 @@ def test_long_lines_survive_exactly_in_their_first_document(spark):
     assert_same_rows(cut.select("doc_id", "text", "n_cut"), expected)
 
 
+def test_passage_is_found_in_long_texts_of_a_few_short_lines(spark):
+    rng = random.Random(2)
+    first, second = (rng.choices("01234", k=30_000) for _ in range(2))
+    rows = [first, [*second, "x", *first[100:400], "y"]]
+    cut = remove_repeated_lines(documents(spark, enumerate(map("\n".join, rows))))
+    assert_same_rows(cut.select("text"), [("\n".join(first),), ("\n".join([*second, "x", "y"]),)])
+
+
 def test_odd_rows(spark):
     untouched = [*enumerate(ODD_TEXTS), (None, A), (10, A), (10, A), (10, B), (20, None), (21, "")]
     rows = [*untouched, (11, f"{A}\nx"), (11, f"{A}\nx"), (11, f"y\n{B}")]
