@@ -115,18 +115,22 @@ def dwell_percentiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
     Takes raw or enriched events. A dwell time is known if it is 0 or more.
     """
-    duration = F.col("duration_ms")
-    visits = of_pages(events).select(
-        F.col("page_url").alias("url"), F.when(duration >= 0, duration).alias("known")
+    duration, known, visits = F.col("duration_ms"), F.col("known"), F.col("visits")
+    counted = materialized(
+        of_pages(events)
+        .select(F.col("page_url").alias("url"), F.when(duration >= 0, duration).alias("known"))
+        .groupBy("url", "known")
+        .agg(F.count("*").alias("visits"))
     )
-    total = exact_total(summable_parts(F.col("known")))
-    totals = visits.groupBy("url").agg(
-        F.count("known").alias("known_count"),
-        F.count_if(F.col("known").isNull()).alias("unknown_count"),
-        floor_mean(total, F.count("known")).alias("avg_duration"),
+    known_count = F.sum(F.when(known.isNotNull(), visits).otherwise(0))
+    total = exact_total([part * visits for part in summable_parts(known)])
+    totals = counted.groupBy("url").agg(
+        known_count.alias("known_count"),
+        (F.sum(visits) - known_count).alias("unknown_count"),
+        floor_mean(total, known_count).alias("avg_duration"),
     )
     names = {percent: f"p{percent}_ms" for percent in percents}
-    return totals.join(exact_percentiles(visits, "url", "known", names), "url", "left")
+    return totals.join(exact_percentiles(counted, "url", "known", names, "visits"), "url", "left")
 
 
 def _views_per(events: DataFrame, period: str) -> DataFrame:

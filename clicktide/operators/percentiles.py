@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 _BANDS_PER_DOUBLING = 64
 
 
-def exact_percentiles(rows: DataFrame, key: str, value: str, names: Mapping[int, str]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, key: str, value: str, names: Mapping[int, str], weight: str | None = None
+) -> DataFrame:
     """Per key, the least value at or below which a given percentage of its values lie.
 
     ``names`` maps each percentage to its column. Values are whole numbers of 0 or more; nulls are
     ignored. A histogram with logarithmic bands finds the band that holds each percentile, and only
-    the distinct values of those bands are put in order.
+    the distinct values of those bands are put in order. ``weight`` may name a column that tells
+    for how many values a row stands.
     """
+    total_weight = (F.sum(weight) if weight else F.count("*")).alias("rows")
     band = F.floor(F.log2(F.col(value) + 1.0) * _BANDS_PER_DOUBLING)
     banded = rows.where(F.col(value).isNotNull()).withColumn("band", band)
 
@@ -30,7 +34,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, names: Mapping[int,
     whole_key = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (
         banded.groupBy(key, "band")
-        .agg(F.count("*").alias("rows"))
+        .agg(total_weight)
         .withColumn("total", F.sum("rows").over(whole_key))
         .withColumn("through", F.sum("rows").over(so_far))
         .withColumn("below", F.col("through") - F.col("rows"))
@@ -40,7 +44,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, names: Mapping[int,
     in_band = Window.partitionBy(key, "band").orderBy(value)
     return (
         banded.groupBy(key, "band", value)
-        .agg(F.count("*").alias("rows"))
+        .agg(total_weight)
         .join(bands, [key, "band"])
         .withColumn("through", F.col("below") + F.sum("rows").over(in_band))
         .groupBy(key)
