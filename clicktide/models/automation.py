@@ -49,6 +49,19 @@ def score_automation(events: DataFrame, threshold: float = 0.6) -> ModelResult:
     return ModelResult(rows, quality.first().asDict())
 
 
+def agreement_with_staff(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per staff verdict, null for none: its users, how many are flagged, and their mean score."""
+    return (
+        scores.join(verdicts, "user_id", "left")
+        .groupBy("verdict")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("automated").alias("flagged"),
+            F.avg("score").alias("mean_score"),
+        )
+    )
+
+
 def traffic_without_automation(events: DataFrame, scores: DataFrame) -> DataFrame:
     """Per day: all views and visitors, and those left once the automated users are taken out."""
     human = ~F.col("automated").eqNullSafe(True)

@@ -13,8 +13,10 @@ from clicktide.models import (
     segments,
 )
 from clicktide.models.learning import ModelResult
+from clicktide.operators.reviews import latest_verdicts
 from clicktide.queries.shared import LATEST_WEEK, SHOP_HOST, shop_events
 from clicktide.runtime import work_folder
+from clicktide.sources.dataset import read_table
 
 
 def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,12 @@ def score_automated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(automation.score_automation(shop_events(spark, data_dir)), "automation")
 
 
+def automation_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the flag for scripts, which learns from no labels, agrees with the staff's verdicts."""
+    verdicts = latest_verdicts(read_table(spark, data_dir, "visitor_reviews"))
+    return automation.agreement_with_staff(score_automated_visitors(spark, data_dir), verdicts)
+
+
 def human_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views and visitors with and without the users who count as scripts."""
     scores = score_automated_visitors(spark, data_dir)

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY_MS, HOUR_MS, midnight_ms
 from clicktide.functions.web import is_product_page
-from clicktide.models.automation import score_automation, traffic_without_automation
+from clicktide.models.automation import (
+    agreement_with_staff,
+    score_automation,
+    traffic_without_automation,
+)
 from clicktide.models.cart_checkout import predict_cart_checkout
 from clicktide.models.hourly_forecast import forecast_hourly_views
 from clicktide.models.recommendations import recommend_products
 from clicktide.models.return_chance import predict_return
 from clicktide.models.segments import segment_visitors
+from clicktide.operators.reviews import latest_verdicts
 from clicktide.operators.tallies import enrich, of_users
 from clicktide.queries.shared import LATEST_WEEK, SHOP_HOST, shop_events
 from tests.support import assert_same_rows, at, event, frame, text_of, tuples
@@ -186,3 +191,15 @@ def test_script_with_a_browser_agent_is_found_and_taken_out(spark, events):
     assert len(flagged) < 0.01 * scores.count()
     traffic = traffic_without_automation(mixed, scores).where("day = '20240101'")
     assert tuples(traffic) == [("20240101", 202, 2, 2, 1)]
+
+
+def test_flags_are_counted_by_each_users_latest_verdict(spark):
+    reviews = [(1, "a", "script", 2), (2, "a", "person", 1)]
+    reviews += [(3, "b", "script", 1), (4, "b", None, 1)]
+    columns = "review_id bigint, user_id string, verdict string, reviewed_at int"
+    scores = [("a", True, 1.0), ("b", False, 0.0), ("c", True, 1.0)]
+    agreement = agreement_with_staff(
+        spark.createDataFrame(scores, ["user_id", "automated", "score"]),
+        latest_verdicts(frame(spark, reviews, columns)),
+    )
+    assert_same_rows(agreement, [("script", 1, 1, 1.0), (None, 2, 1, 0.5)])
