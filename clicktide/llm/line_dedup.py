@@ -5,10 +5,14 @@ is just long enough to be removed, the rarest line names a partner: the first do
 that line. Rarity is thus relative, no line is too common to be handled, and a passage shared by a
 million documents makes a million pairs rather than their square. The stretches are then aligned
 with the partner by patience diff, and the common blocks are cut from the later document.
+
+A partner lacks the stretch if the rarest line first occurred without the others. Such stretches are
+looked up by their hashes among those of all documents, so no repeated passage is missed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -24,12 +28,11 @@ from pyspark.sql import functions as F
 from clicktide.llm import patience
 from clicktide.llm.support.scratch import lasting_table, scratch_tables
 from clicktide.llm.support.tasks import Batches, batched_rows, map_batches, supply_library
-from clicktide.llm.support.words import window_hashes
 from clicktide.operators.skew import salt_of, spread_join
 
 _PADDING = " \t\v\f\r"
 _ASKED_LINE = "struct<line: int, hash: long, size: int>"
-_BLOCKS = "doc_id long, version long, line int, n_lines int, source_id long, source_line int"
+_SPAN = "doc_id long, version long, line int, n_lines int"
 
 
 class _Line(NamedTuple):
@@ -48,16 +51,17 @@ def repeated_blocks(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 
     Returns:
         ``doc_id``; ``version``, a hash that tells apart texts with one id; the block's first
-        ``line`` from 0 and its ``n_lines``; and its ``source_id`` and ``source_line``. Blocks from
-        different sources may overlap.
+        ``line`` from 0 and its ``n_lines``; and its ``source_id`` and ``source_line``. Blocks may
+        overlap.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
     with scratch_tables(docs.sparkSession) as keep:
         lines = keep(_hashed_lines(docs))
+        shared = keep(_shared_lines(lines, min_chars))
         requests = keep(
             map_batches(
-                _lines_seen_before(lines, min_chars),
+                _seen_before(shared),
                 partial(_choose_partners, min_chars),
                 f"source_id long, doc_id long, version long, lines array<{_ASKED_LINE}>",
             ).withColumn("salt", salt_of("doc_id"))
@@ -67,7 +71,18 @@ def repeated_blocks(docs: DataFrame, min_chars: int = 50) -> DataFrame:
             .repartition("source_id", "salt")
             .sortWithinPartitions("source_id", "salt", F.col("doc_id").asc_nulls_first())
         )
-        return lasting_table(map_batches(meetings, partial(_align_pairs, min_chars), _BLOCKS))
+        aligned = keep(
+            map_batches(
+                meetings,
+                partial(_align_pairs, min_chars),
+                f"{_SPAN}, source_id long, source_line int, stretch long",
+            )
+        )
+        blocks = aligned.where("stretch IS NULL").drop("stretch")
+        unmatched = aligned.where("stretch IS NOT NULL").drop("source_id", "source_line")
+        if not unmatched.isEmpty():
+            blocks = blocks.unionByName(_found_elsewhere(unmatched, shared, min_chars))
+        return lasting_table(blocks)
 
 
 def remove_repeated_lines(
@@ -109,27 +124,37 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _lines_seen_before(lines: DataFrame, min_chars: int) -> DataFrame:
-    """For each document its lines that an earlier one has, with their uses and first holders."""
+def _shared_lines(lines: DataFrame, min_chars: int) -> DataFrame:
+    """For each document its lines that another one has, with their uses and first holders."""
     shared = (
         lines.groupBy("hash")
         .agg(F.count("*"), F.min("doc_id"), F.max("doc_id"))
         .toDF("hash", "uses", "first", "last")
         .where("first < last")
     )
-    seen = spread_join(lines, shared, ["hash"], spread_by="doc_id").where("first < doc_id")
     in_order = F.sort_array(F.collect_set(F.struct(*_Line._fields, "uses", "first")))
     return (
-        seen.groupBy("doc_id", "version")
+        spread_join(lines, shared, ["hash"], spread_by="doc_id")
+        .groupBy("doc_id", "version")
         .agg(in_order.alias("lines"), F.sum("size").alias("size"))
         .where(F.col("size") >= min_chars)
+        .drop("size")
     )
 
 
+def _seen_before(shared: DataFrame) -> DataFrame:
+    earlier = F.filter("lines", lambda line: line["first"] < F.col("doc_id"))
+    return shared.withColumn("lines", earlier).where("size(lines) > 0")
+
+
+def _lines_of(row: dict) -> list[_Line]:
+    return [_Line(line["line"], line["hash"], line["size"]) for line in row["lines"]]
+
+
 def _choose_partners(min_chars: int, batches: Batches):
     def requests():
         for doc in (doc for batch in batches for doc in batch.to_pylist()):
-            lines = [_Line(seen["line"], seen["hash"], seen["size"]) for seen in doc["lines"]]
+            lines = _lines_of(doc)
             # Of equally rare lines, the newest is the likeliest to have come with the others.
             rarity = [(seen["uses"], -seen["first"]) for seen in doc["lines"]]
             asked = defaultdict(set)
@@ -152,6 +177,16 @@ def _stretches(lines: Sequence[_Line], min_chars: int) -> Iterator[slice]:
                 yield slice(start, stop)
 
 
+def _hashed_stretches(
+    lines: Sequence[_Line], stretches: Iterable[slice]
+) -> Iterator[tuple[int, int, int]]:
+    """(line, n_lines, hash) for each stretch."""
+    hashes = np.array([line.hash for line in lines], "<i8")
+    for stretch in stretches:
+        key = int.from_bytes(hashlib.blake2b(hashes[stretch], digest_size=8).digest(), signed=True)
+        yield lines[stretch.start].line, stretch.stop - stretch.start, key
+
+
 def _sources(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The line hashes of each partner, once for each salt under which it is asked."""
     asked = requests.groupBy(F.col("source_id").alias("doc_id")).agg(
@@ -168,22 +203,61 @@ def _sources(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _align_pairs(min_chars: int, batches: Batches):
-    """Each source comes just before the requests for it, so only one is held at a time."""
+    """The blocks of each pair, and the hashes of the stretches that these leave uncovered.
 
-    def blocks():
+    Each source comes just before the requests for it, so only one is held at a time.
+    """
+
+    def spans(request: dict, sources: list[_Source]):
+        document = request["doc_id"], request["version"]
+        lines, covered = _lines_of(request), set()
+        for source in sources:
+            for line, n_lines, origin in source.common_blocks(lines):
+                covered.update(range(line, line + n_lines))
+                yield *document, line, n_lines, request["source_id"], origin, None
+        if len(covered) < len(lines):
+            is_covered = [line.line in covered for line in lines]
+            left = (some for some in _stretches(lines, min_chars) if not all(is_covered[some]))
+            for line, n_lines, key in _hashed_stretches(lines, left):
+                yield *document, line, n_lines, None, None, key
+
+    def all_spans():
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, meeting in itertools.groupby(rows, lambda row: (row["source_id"], row["salt"])):
             sources = []
             for row in meeting:
                 if row["doc_id"] is None:
                     sources.append(_Source(row["hashes"], min_chars))
-                    continue
-                lines = [_Line(**line) for line in row["lines"]]
-                for source in sources:
-                    for line, n_lines, origin in source.common_blocks(lines):
-                        yield row["doc_id"], row["version"], line, n_lines, row["source_id"], origin
+                else:
+                    yield from spans(row, sources)
+
+    return batched_rows(all_spans(), lambda row: 0)
 
-    return batched_rows(blocks(), lambda row: 0)
+
+def _found_elsewhere(unmatched: DataFrame, shared: DataFrame, min_chars: int) -> DataFrame:
+    """A block for each unmatched stretch that an earlier document has whole.
+
+    A stretch of one line is never unmatched, since its partner is that line's first holder.
+    """
+
+    def stretches(batches: Batches):
+        for doc in (doc for batch in batches for doc in batch.to_pylist()):
+            lines = _lines_of(doc)
+            longer = (some for some in _stretches(lines, min_chars) if some.stop - some.start > 1)
+            for line, _, key in _hashed_stretches(lines, longer):
+                yield doc["doc_id"], line, key
+
+    held = map_batches(
+        shared.where(F.array_min("lines.size") < min_chars),
+        lambda batches: batched_rows(stretches(batches), lambda row: 0),
+        "source_id long, source_line int, stretch long",
+    )
+    firsts = held.groupBy("stretch").agg(F.min(F.struct("source_id", "source_line")).alias("first"))
+    return (
+        spread_join(unmatched.distinct(), firsts, ["stretch"], spread_by="doc_id")
+        .select("doc_id", "version", "line", "n_lines", "first.*")
+        .where("source_id < doc_id")
+    )
 
 
 class _Source:
@@ -192,49 +266,28 @@ class _Source:
     def __init__(self, hashes: list[int], min_chars: int) -> None:
         self._hashes, self._min_chars = hashes, min_chars
         self._places = patience.places_of(hashes, 0, len(hashes))
-        self._runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def common_blocks(self, lines: list[_Line]) -> Iterator[tuple[int, int, int]]:
         """(line, n_lines, source_line) for each block.
 
-        The alignment keeps the order of both documents. What it leaves over may have been moved or
-        used twice, and is looked for anywhere in the source.
+        The alignment keeps the order of both documents. A line that it leaves over may have been
+        moved or used twice, and is tried at its first place in the source.
         """
         by_number, covered = {line.line: line for line in lines}, set()
-
-        def blocks_around(matches: Iterable[patience.Match]):
-            for origin, place in matches:
-                if (number := lines[place].line) not in covered:
-                    block = self._grown(by_number, number, origin - number)
-                    if sum(by_number[each].size for each in block) >= self._min_chars:
-                        covered.update(block)
-                        yield block.start, len(block), block.start + origin - number
-
         hashes = [line.hash for line in lines]
-        yield from blocks_around(self._align(hashes))
-        stretches = _stretches(lines, self._min_chars)
-        left = [some for some in stretches if any(line.line not in covered for line in lines[some])]
-        yield from blocks_around(self._moved(hashes, left))
+        moved = ((self._places[h][0], at) for at, h in enumerate(hashes) if h in self._places)
+        for origin, place in itertools.chain(self._align(hashes), moved):
+            if (number := lines[place].line) not in covered:
+                block = self._grown(by_number, number, origin - number)
+                if sum(by_number[each].size for each in block) >= self._min_chars:
+                    covered.update(block)
+                    yield block.start, len(block), block.start + origin - number
 
     def _align(self, hashes: list[int]) -> list[patience.Match]:
         places = sorted(place for each in set(hashes) for place in self._places.get(each, ()))
         matches = patience.align([self._hashes[place] for place in places], hashes)
         return [(places[old], new) for old, new in matches]
 
-    def _moved(self, hashes: list[int], stretches: list[slice]) -> Iterator[patience.Match]:
-        """The first lines of the stretches that the source has whole, there and here."""
-        starts_by_length = defaultdict(list)
-        for stretch in stretches:
-            starts_by_length[stretch.stop - stretch.start].append(stretch.start)
-        for length, starts in starts_by_length.items():
-            if length not in self._runs:
-                self._runs[length] = np.unique(_run_hashes(self._hashes, length), return_index=True)
-            known, origins = self._runs[length]
-            wanted = _run_hashes(hashes, length)[starts]
-            for start, run, at in zip(starts, wanted, known.searchsorted(wanted)):
-                if at < len(known) and known[at] == run:
-                    yield int(origins[at]), start
-
     def _grown(self, lines: dict[int, _Line], number: int, shift: int) -> range:
         """The lines around an aligned one that run alike in both documents."""
 
@@ -250,10 +303,6 @@ class _Source:
         return range(start, stop)
 
 
-def _run_hashes(hashes: list[int], length: int) -> np.ndarray:
-    return window_hashes(np.array(hashes, np.int64).view(np.uint64), range(length))
-
-
 def _cut_lines(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def cut(text: bytes, blocks: list[list[int]]) -> tuple[bytes, int]:
         doomed = {line for first, count in blocks for line in range(first, first + count)}

@@ -87,6 +87,34 @@ def test_passage_is_found_in_long_texts_of_a_few_short_lines(spark):
     assert_same_rows(cut.select("text"), [("\n".join(first),), ("\n".join([*second, "x", "y"]),)])
 
 
+def test_passage_is_cut_though_each_of_its_lines_first_occurred_alone(spark):
+    texts = [*VERSE, "\n".join(VERSE), "\n".join(["own", *VERSE])]
+    cut = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate([*texts[:-1], "own"])))
+
+
+@pytest.mark.parametrize("min_chars", [1, 8, 20])
+def test_blocks_cover_just_the_runs_that_any_earlier_document_has(spark, min_chars):
+    rng = random.Random(min_chars)
+    pool = [letter * size for letter, size in zip("abcdefg", (1, 2, 3, 5, 7, 11, 25))]
+    docs = [rng.choices([*pool, f"own {n}"], k=rng.randrange(25)) for n in range(200)]
+    expected, seen = set(), set()
+    for doc_id, lines in enumerate(docs):
+        bounds = itertools.combinations(range(len(lines) + 1), 2)
+        runs = {range(start, stop): tuple(lines[start:stop]) for start, stop in bounds}
+        for numbers, run in runs.items():
+            if run in seen and sum(map(len, run)) >= min_chars:
+                expected.update((doc_id, number) for number in numbers)
+        seen.update(runs.values())
+
+    table, covered = documents(spark, enumerate(map("\n".join, docs))), set()
+    for doc_id, _, line, n_lines, source_id, origin in repeated_blocks(table, min_chars).collect():
+        assert source_id < doc_id
+        assert docs[doc_id][line : line + n_lines] == docs[source_id][origin : origin + n_lines]
+        covered.update((doc_id, number) for number in range(line, line + n_lines))
+    assert covered == expected
+
+
 def test_odd_rows(spark):
     untouched = [*enumerate(ODD_TEXTS), (None, A), (10, A), (10, A), (10, B), (20, None), (21, "")]
     rows = [*untouched, (11, f"{A}\nx"), (11, f"{A}\nx"), (11, f"y\n{B}")]
