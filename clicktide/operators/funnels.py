@@ -16,7 +16,7 @@ from clicktide.functions.times import day_key
 from clicktide.functions.web import DIRECT_SOURCE, device_kind, outside_host
 from clicktide.operators.skew import HOT_ROWS, by_key_size
 from clicktide.operators.tallies import condense, of_users
-from clicktide.operators.timeline import time_slice
+from clicktide.operators.timeline import even_slices
 from clicktide.settings import FUNNEL_STEPS
 
 
@@ -89,9 +89,9 @@ def ordered_funnel(
     """
 
     def thinned(part: DataFrame) -> DataFrame:
-        sliced = part.distinct().withColumn("slice", time_slice())
-        user_slice = Window.partitionBy("user_id", "day_no", "slice")
-        return _chain_events(sliced, user_slice, range(step_count), step_count).drop("slice")
+        sliced = even_slices(part.distinct(), "user_id", "ts_ms")
+        user_slice = Window.partitionBy("user_id", "day_no", "_slice")
+        return _chain_events(sliced, user_slice, range(step_count), step_count).drop("_slice")
 
     visits = _in_funnel(events).select("user_id", "day_no", "ts_ms", "step")
     candidates = by_key_size(visits, "user_id", lambda part: part, thinned, hot_rows)

@@ -1,8 +1,8 @@
 """Order-dependent work on each key's events that never puts a hot key's events in one task.
 
 A window per user stalls on a shared id such as that of signed-out visitors. For such keys these
-operators order rows within slices of time, and hand on at most two rows per slice to connect the
-slices. All take the time from ``ts_ms``.
+operators order rows within slices of the timeline, and hand on at most two rows per slice to
+connect the slices. All take the time from ``ts_ms``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE_MS, period_number
+from clicktide.operators.ranking import sorted_blocks
 from clicktide.operators.skew import HOT_ROWS, by_key_size
 from clicktide.runtime import materialized
 
@@ -24,6 +25,16 @@ def time_slice(slice_ms: int = SLICE_MS) -> Column:
     return period_number(F.col("ts_ms"), slice_ms)
 
 
+def even_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``_slice``, which numbers runs of about equally many rows in the given order.
+
+    Unlike slices of time, these cut through a burst too. Rows that tie share a slice.
+    """
+    sliced = sorted_blocks(rows, *order).drop("_place").withColumnRenamed("_block", "_slice")
+    # There are only as many slices as tasks, so hashing would give some tasks several.
+    return sliced.repartitionByRange("_slice")
+
+
 def with_neighbours(
     rows: DataFrame, key: str, tie_breakers: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
@@ -42,13 +53,13 @@ def with_neighbours(
         return part.repartition(key).distinct().withColumns(neighbours(in_key))
 
     def hot(part: DataFrame) -> DataFrame:
-        in_slice = Window.partitionBy(key, time_slice()).orderBy(*order)
-        linked = part.distinct().withColumns(neighbours(in_slice))
+        in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+        linked = even_slices(part.distinct(), key, *order).withColumns(neighbours(in_slice))
         complete = F.col("previous").isNotNull() & F.col("next").isNotNull()
         slice_ends = linked.where(~complete).withColumns(
             {side: F.coalesce(side, other_end) for side, other_end in neighbours(in_key).items()}
         )
-        return linked.where(complete).unionByName(slice_ends)
+        return linked.where(complete).unionByName(slice_ends).drop("_slice")
 
     return by_key_size(rows.select(key, *order), key, ordinary, hot, hot_rows)
 
@@ -63,7 +74,8 @@ def asof_join(
     """
     payload = F.struct(*[column for column in marks.columns if column != key]).alias("mark")
     merged = probes.unionByName(marks.select(key, "ts_ms", payload), allowMissingColumns=True)
-    timeline = materialized(merged).withColumns(
+    # The row number lets even the probes of one instant fall into several slices.
+    timeline = materialized(merged.withColumn("_row", F.monotonically_increasing_id())).withColumns(
         {"_position": F.col("ts_ms") * (-1 if forward else 1), "_is_probe": F.isnull("mark")}
     )
     latest_mark = F.last("mark", ignorenulls=True)
@@ -77,7 +89,7 @@ def asof_join(
         return answered_within(part, key).select(*probes.columns, "mark")
 
     def hot(part: DataFrame) -> DataFrame:
-        sliced = part.withColumn("_slice", period_number(F.col("_position"), SLICE_MS))
+        sliced = even_slices(part, key, "_position", "_is_probe", "_row")
         last_of_slice = F.max_by("mark", F.when(~F.col("_is_probe"), F.col("_position")))
         in_order = Window.partitionBy(key).orderBy("_slice")
         from_earlier = latest_mark.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -99,7 +111,8 @@ def trailing_counts(rows: DataFrame, key: str, span_ms: int, hot_rows: int = HOT
     """For each key and time t that occurs: its ``rows`` at t and ``trailing`` in (t - span, t].
 
     The count is the difference of two running totals, since a sliding frame would add up the whole
-    span again for every row. For a hot key, the end of each slice is repeated in the next one.
+    span again for every row. For a hot key, the end of each slice is repeated in the next one. A
+    slice holds one row per millisecond at most, however large a burst is.
     """
 
     def instants(part: DataFrame) -> DataFrame:

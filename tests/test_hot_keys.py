@@ -87,6 +87,23 @@ def test_asof_join(spread_out, forward):
     )
 
 
+def test_neighbours_within_a_burst_are_found_by_many_tasks(spread_out):
+    burst = [(7, f"{number:04}") for number in range(2_000)]
+    rows = frame(spread_out, [("hot", *row) for row in burst], TIMELINE)
+    linked = with_neighbours(rows, "key", ["label"], HOT_ROWS)
+    around = zip(burst, [None, *burst], [*burst[1:], None])
+    assert_same_rows(linked, [("hot", *row, before, after) for row, before, after in around])
+    assert largest_partition_share(linked) < 1 / 3
+
+
+def test_equal_probes_of_one_instant_are_answered_by_many_tasks(spread_out):
+    probes, marks = [("hot", 7, "x")] * 2_000, [("hot", time, "y") for time in (6, 7, 8)]
+    sides = [frame(spread_out, rows, TIMELINE) for rows in (probes, marks)]
+    answered = asof_join(*sides, "key", hot_rows=HOT_ROWS)
+    assert_same_rows(answered, [(*probe, (7, "y")) for probe in probes])
+    assert largest_partition_share(answered) < 1 / 2
+
+
 @pytest.mark.parametrize("span_ms", [MINUTE_MS, 5 * MINUTE_MS])
 def test_trailing_counts(spread_out, span_ms):
     rows = timeline(4)
