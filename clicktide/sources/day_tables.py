@@ -126,8 +126,8 @@ class DayLog(_DayFolders):
         with self.folder.staging() as staging:
             staged = staging / "rows"
             self._writer(rows).parquet(staged.path)
-            for name in staged.find(f"{self.layout.day}=*"):
-                (staged / name).move_unless_present(self.folder / name / f"load={load}")
+            days, name = f"{self.layout.day}=*", f"load={load}"
+            staged.move_each(days, lambda day: self.folder / day / name, unless_present=True)
 
 
 def _day_of(folder_name: str) -> str:

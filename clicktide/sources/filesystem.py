@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_MOVES_AT_ONCE = 16
 
 
 def plain_name(name: str) -> str:
@@ -69,6 +71,20 @@ class Folder:
         if not target.exists():
             self.move_to(target)
 
+    def move_each(
+        self, pattern: str, target_of: Callable[[str], Folder], unless_present: bool = False
+    ) -> None:
+        """Rename each subfolder that matches a glob to the target for its name.
+
+        A rename mostly waits for the file system, so several run at once. All are tried before the
+        first failure is raised.
+        """
+        move = Folder.move_unless_present if unless_present else Folder.move_to
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            moves = [pool.submit(move, self / name, target_of(name)) for name in self.find(pattern)]
+        for each in moves:
+            each.result()
+
     def take_place_of(self, file: Folder) -> None:
         """Make this file the new content of another, in a single step."""
         jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway

@@ -129,9 +129,10 @@ def _file_rows(lines: DataFrame) -> DataFrame:
 
 
 def _write_lines(rows: DataFrame, logs: Folder, delivery: str) -> None:
+    def target_of(name: str) -> Folder:
+        return (logs / name.removeprefix("target=").replace("-", "/")).child(delivery)
+
     with logs.staging() as staging:
         staged = staging / "lines"
         rows.write.partitionBy("target").text(staged.path)
-        for name in staged.find("target=*"):
-            day_folder = logs / name.removeprefix("target=").replace("-", "/")
-            (staged / name).move_unless_present(day_folder.child(delivery))
+        staged.move_each("target=*", target_of, unless_present=True)

@@ -128,8 +128,7 @@ class ResultTable(DayTable):
                 self._publish(staging)
 
     def _adopt_days(self, staged: Folder) -> None:
-        for name in staged.find(f"{self.layout.day}=*"):
-            (staged / name).move_to(self.folder / name)
+        staged.move_each(f"{self.layout.day}=*", lambda day: self.folder / day)
 
     def _publish(self, staging: Folder) -> None:
         (staging / "saved").create()
