@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 import ahocorasick
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +42,14 @@ _HALF_SCORE_DENSITY = 0.01
 _LENGTH_PADDING = 100
 
 _STEM_LENGTHS = (5, 6, 7)
+# Each of a term's first uses in a text is one vote, or less if the term is thinner there than this.
+_DENSITY_PER_VOTE = 0.004
+_MAX_VOTES = 2
+# Votes are rounded to binary fractions, which add up alike in any order.
+_VOTE_PARTS = 1024
 _MIN_WEIGHT = 0.4
 # The log-likelihood ratio that a term needs against being no more toxic than the average text.
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 8.0
 _PRIOR_TEXTS = 2
 _EVERY_TEXT = ""
 _TALLY_BYTES = 8 << 20
@@ -92,13 +100,16 @@ def learn_terms(
     """Weights for the words and stems that best mark the texts whose (doc_id, label) is 1.
 
     A weight says how far the term lifts the chance of toxicity from the average towards certainty.
+    A text counts for a term by how dense the term is there, so a word that a long text uses in
+    passing learns little from that text's label.
+
     The lexicon is fitted on at most ``max_examples`` texts, near copies counting once, and is
     empty unless they have both labels.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     with scratch_tables(docs.sparkSession) as keep:
         examples = without_near_copies(keep(labelled_examples(docs, labels, max_examples)))
-        tallies = map_batches(examples, _tally_terms, "term string, toxic long, clean long")
+        tallies = map_batches(examples, _tally_terms, "term string, toxic double, clean double")
         terms = keep(
             tallies.groupBy("term")
             .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
@@ -137,11 +148,33 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _tally_terms(batches: Batches):
+    """The votes of toxic and of clean texts for each term, and the numbers of those texts."""
     for examples in resized(batches, _TALLY_BYTES):
-        toxic, clean = Counter(), Counter()
-        for text, label in zip(examples["text"].to_pylist(), examples["label"].to_pylist()):
-            words = set(folded_words(text.decode(errors="replace")))
-            stems = {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-            (toxic if label >= 0.5 else clean).update([_EVERY_TEXT, *words, *stems])
-        terms = list(toxic.keys() | clean.keys())
-        yield terms, *([counts.get(term, 0) for term in terms] for counts in (toxic, clean))
+        vocabulary, words, lengths = _numbered_words(examples["text"].to_pylist())
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        is_toxic = examples["label"].to_numpy() >= 0.5
+        sides = is_toxic, ~is_toxic
+        yield [_EVERY_TEXT], *([float(side.sum())] for side in sides)
+        stems = ([w[:n] + "*" if len(w) >= n else None for w in vocabulary] for n in _STEM_LENGTHS)
+        for spellings in (vocabulary, *stems):
+            term_of_word, terms = pd.factorize(np.array(spellings, object))
+            used = term_of_word[words]
+            pairs, uses = np.unique((used * len(lengths) + owners)[used >= 0], return_counts=True)
+            term, text = np.divmod(pairs, len(lengths))
+            votes = _votes(uses, lengths[text])
+            if len(terms):
+                yield terms.tolist(), *(np.bincount(term, votes * side[text]) for side in sides)
+
+
+def _numbered_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct folded words, the texts end to end as numbers of those, and their lengths."""
+    numbers = defaultdict(itertools.count().__next__)
+    folded = (folded_words(text.decode(errors="replace")) for text in texts)
+    numbered = [np.fromiter(map(numbers.__getitem__, words), np.int64) for words in folded]
+    return list(numbers), np.concatenate(numbered), np.array([len(text) for text in numbered])
+
+
+def _votes(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    by_density = uses / (n_words + _LENGTH_PADDING) / _DENSITY_PER_VOTE
+    votes = np.minimum(np.minimum(uses, _MAX_VOTES), by_density)
+    return np.round(votes * _VOTE_PARTS) / _VOTE_PARTS

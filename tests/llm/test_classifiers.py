@@ -136,6 +136,21 @@ def test_many_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(sp
     assert set(terms) == {"nitwit", "nitwi*", "nitwit*"}
 
 
+def test_passing_uses_in_long_clean_texts_do_not_hide_an_insult(spark):
+    rng = random.Random(5)
+    toxic = [prose(rng, 80) + " nitwit" * 3 for _ in range(10)]
+    clean = [prose(rng, 3_000) + " nitwit" for _ in range(20)] + [prose(rng, 80) for _ in range(80)]
+    docs = documents(spark, enumerate([*toxic, *clean, *ODD_TEXTS]))
+    labels = docs.select("doc_id", (docs["doc_id"] < len(toxic)).cast("int").alias("label"))
+    scores = score_toxicity(docs, Lexicon(learn_terms(docs, labels)))
+    assert_same_rows(scores.where("score >= 0.3").select("doc_id"), zip(range(len(toxic))))
+
+
+def test_labelled_texts_without_words_teach_no_term(spark):
+    docs = documents(spark, [(0, "..."), (1, " ")])
+    assert learn_terms(docs, frame(spark, [(0, 0), (1, 1)], LABELS)) == {}
+
+
 def test_toxicity_of_odd_rows(spark):
     late = "fine " * 50_000 + "nitwit " * 1_000
     rows = [*enumerate(ODD_TEXTS), (None, "nitwit"), (7, late), (7, late)]
