@@ -61,6 +61,11 @@ def parse_object(text: Column) -> Column:
     return F.when(text.startswith("{"), F.from_json(text, schema, _STRICT_JSON))
 
 
+def named_user(text: Column) -> Column:
+    """The user of the text if it is an event, found without checking the other fields."""
+    return F.from_json(text, "struct<userId: string>", _STRICT_JSON)["userId"]
+
+
 def is_whole_object(parsed: Column) -> Column:
     """Whether :func:`parse_object` found strict JSON."""
     return parsed.isNotNull() & parsed[_BROKEN].isNull()

@@ -63,12 +63,17 @@ class CondensedLog:
 
 @contextmanager
 def condensed_log(
-    parsed: DataFrame, wanted: Column, analyses: Sequence[Analysis], settings: Settings
+    parsed: DataFrame,
+    wanted: Column,
+    analyses: Sequence[Analysis],
+    settings: Settings,
+    keys: Sequence[str] = (),
 ) -> Iterator[CondensedLog]:
     """Add up parsed lines by user, and by user and page, as far as the analyses need each.
 
     Every line goes into both grains, with a null ``day_no`` unless it is a ``wanted`` event, so
-    the first grain also carries the counters. Only unparsable lines keep their text.
+    the first grain also carries the counters. Only unparsable lines keep their text. Lines that
+    differ in one of the further columns ``keys`` are added up apart.
     """
     by_page = sorted({_is_by_page(analysis) for analysis in analyses})
     is_bad = F.col("reason").isNotNull()
@@ -85,6 +90,7 @@ def condensed_log(
             "grain",
             "by_page",
             "log_dir",
+            *keys,
             *[F.when(is_bad, F.col(name)).alias(name) for name in _BAD_LINE],
             *map(dimension, dimensions_of(analyses)),
         )

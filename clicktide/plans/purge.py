@@ -8,17 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.event_json import named_user
+from clicktide.functions.text import trim_start
 from clicktide.functions.times import day_key, day_number, days_around, parse_day
 from clicktide.operators.parsing import parse_lines
 from clicktide.operators.tallies import tally_columns
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis
-from clicktide.plans.log_input import condensed_log
+from clicktide.plans.log_input import CondensedLog, condensed_log
 from clicktide.runtime import checkpointed, in_parallel, materialized
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_files import read_placed_lines, rewrite_files
 from clicktide.sources.result_store import BY_RUNS, ResultStore
 
+_ORIGIN = ("log_dir", "path")
+
 
 def purge_users(
     logs: Folder, output: Folder, users: DataFrame, settings: Settings = DEFAULTS
@@ -35,18 +39,22 @@ def purge_users(
     for analysis in CORE_ANALYSES:
         store.table(analysis.layout).claim(BY_RUNS)
     listed = materialized(users.select("user_id", F.lit(True).alias("is_listed")).distinct())
-    day = day_key(tally_columns(settings)["day_no"]).alias("day")
-    traces = materialized(parsed.join(listed, "user_id").select("path", day).distinct())
-
-    days = sorted(day for (day,) in traces.select("day").dropna().distinct().collect())
-    if days:
-        _correct_days(store, parsed.join(listed, "user_id", "left_anti"), days, settings)
 
-    def marked(lines: DataFrame) -> DataFrame:
-        joined = parse_lines(lines).join(listed, "user_id", "left")
-        return joined.withColumn("stays", F.isnull("is_listed"))
+    # Only listed users' lines keep their origin, so one pass finds them and adds up all others.
+    is_listed = F.col("is_listed")
+    lines = (
+        parsed.join(listed, "user_id", "left")
+        .where(is_listed | tally_columns(settings)["day_no"].isNotNull())
+        .withColumns({name: F.when(is_listed, F.col(name)) for name in _ORIGIN})
+    )
+    with condensed_log(lines, F.lit(True), CORE_ANALYSES, settings, keys=["path"]) as log:
+        found = log.rows.where("path IS NOT NULL").withColumn("day", day_key(F.col("day_no")))
+        traces = materialized(found.select(*_ORIGIN, "day").distinct())
+        days = sorted(day for (day,) in traces.select("day").dropna().distinct().collect())
+        if days:
+            _correct_days(store, log.rows.where("path IS NULL"), days, settings)
 
-    rewrite_files(logs, traces.select("path"), marked)
+    rewrite_files(logs, traces.select(*_ORIGIN), partial(_marked, listed=listed))
     return days
 
 
@@ -55,16 +63,28 @@ def _correct_days(
 ) -> None:
     horizon = settings.retention_days
     needed = [day_number(parse_day(day)) for day in days_around(days, horizon, horizon)]
-    nearby = remaining.where(tally_columns(settings)["day_no"].isin(needed))
-    with condensed_log(nearby, F.lit(True), CORE_ANALYSES, settings) as log:
-
-        def correct(analysis: Analysis) -> None:
-            table = store.table(analysis.layout)
-            affected = days_around(days, before=horizon if analysis.looks_ahead else 0)
-            rows = analysis.rows(log.tallies(analysis), settings)
-            rows = checkpointed(rows.where(F.col(analysis.layout.day).isin(affected)))
-            table.replace_days(rows)
-            for day in set(affected).intersection(table.days()) - set(table.days_of(rows)):
-                table.clear_day(day)
-
-        in_parallel(store.folder.spark, [partial(correct, each) for each in CORE_ANALYSES])
+    nearby = CondensedLog(remaining.where(F.col("day_no").isin(needed)))
+
+    def correct(analysis: Analysis) -> None:
+        table = store.table(analysis.layout)
+        affected = days_around(days, before=horizon if analysis.looks_ahead else 0)
+        rows = analysis.rows(nearby.tallies(analysis), settings)
+        rows = checkpointed(rows.where(F.col(analysis.layout.day).isin(affected)))
+        table.replace_days(rows)
+        for day in set(affected).intersection(table.days()) - set(table.days_of(rows)):
+            table.clear_day(day)
+
+    in_parallel(store.folder.spark, [partial(correct, each) for each in CORE_ANALYSES])
+
+
+def _marked(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``stays``. Only lines that name a listed user are parsed in full; spoilt ones stay."""
+    line = F.col("line")
+    suspects = (
+        lines.withColumn("user_id", named_user(trim_start(line)))
+        .join(listed, "user_id", "left")
+        .drop("user_id")
+        .withColumns({"original": line, "line": F.when(F.col("is_listed"), line)})
+    )
+    verdict = {"line": F.col("original"), "stays": F.isnull("user_id")}
+    return parse_lines(suspects).withColumns(verdict)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
@@ -22,14 +22,20 @@ _CODECS = {
 }
 
 
-def read_placed_lines(logs: Folder) -> DataFrame:
-    """The log's lines, each with the ``path`` of its file and a ``place`` that orders it there."""
+def read_placed_lines(logs: Folder, log_dirs: Sequence[str] | None = None) -> DataFrame:
+    """The log's lines, each with the ``path`` of its file and a ``place`` that orders it there.
+
+    With ``log_dirs``, the files of other date folders are not opened.
+    """
+    lines = read_log_lines(logs)
+    if log_dirs is not None:
+        lines = lines.where(F.col("log_dir").isin(*log_dirs))
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    return read_log_lines(logs).select("*", F.col("_metadata.file_path").alias("path"), place)
+    return lines.select("*", F.col("_metadata.file_path").alias("path"), place)
 
 
 def rewrite_files(logs: Folder, paths: DataFrame, marked: Callable[[DataFrame], DataFrame]) -> None:
-    """Leave in the files that have a listed ``path`` the lines for which ``marked`` sets ``stays``.
+    """Leave in the files listed as (log_dir, path) the lines for which ``marked`` sets ``stays``.
 
     Each file gets its new content in one step, so a stop loses no line. A stream that has read the
     file knows it by name and will not count it again.
@@ -40,9 +46,9 @@ def rewrite_files(logs: Folder, paths: DataFrame, marked: Callable[[DataFrame],
             {"file": F.monotonically_increasing_id(), "codec": F.coalesce(*endings, F.lit("none"))}
         )
     )
-    for (codec,) in files.select("codec").distinct().collect():
-        some = files.where(F.col("codec") == codec).drop("codec")
-        lines = marked(read_placed_lines(logs).join(some, "path")).where("stays")
+    for codec, log_dirs in files.groupBy("codec").agg(F.collect_set("log_dir")).collect():
+        some = files.where(F.col("codec") == codec).select("path", "file")
+        lines = marked(read_placed_lines(logs, log_dirs).join(some, "path")).where("stays")
         with logs.staging() as staging:
             _in_file_order(lines).write.partitionBy("file").text((staging / "lines").path, codec)
             for path, number in some.toLocalIterator():

@@ -6,7 +6,7 @@ import json
 import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -87,9 +87,18 @@ def text_of(folder: Folder) -> str:
     return "".join(file.read_bytes().decode() for file in files)
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession, scratch: Path) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession, scratch: Path) -> AbstractContextManager[list[int]]:
     """After the block, the rows that each of its tasks shuffled, as Spark's event log has them."""
+    return _task_counts(spark, scratch, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
+def scanned_rows(spark: SparkSession, scratch: Path) -> AbstractContextManager[list[int]]:
+    """After the block, the rows that each of its tasks read. A cached batch counts as one."""
+    return _task_counts(spark, scratch, "Input Metrics", "Records Read")
+
+
+@contextmanager
+def _task_counts(spark: SparkSession, scratch: Path, group: str, name: str) -> Iterator[list[int]]:
     context, folder = spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(dir=scratch))
     plain_file = context.getConf().set("spark.eventLog.compress", "false")
     plain_file.set("spark.eventLog.rolling.enabled", "false")
@@ -108,7 +117,7 @@ def shuffled_rows(spark: SparkSession, scratch: Path) -> Iterator[list[int]]:
         listener.stop()
     for entry in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
         if "Task Metrics" in entry:
-            counts.append(entry["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"])
+            counts.append(entry["Task Metrics"][group][name])
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -13,7 +13,7 @@ from clicktide.plans.purge import purge_users
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.log_folders import append_events, read_log_lines
 from clicktide.sources.result_store import ResultStore
-from tests.support import assert_same_rows, data_files, event, frame, write_log
+from tests.support import assert_same_rows, data_files, event, frame, scanned_rows, write_log
 
 KEPT = ["\ufeff{}", "", 'cut {"userId":"bot"', "{} 秋\r", "{} 秋\r", '{"userId":"BOT"}']
 
@@ -68,3 +68,37 @@ def test_purging_again_changes_nothing(logs, output, listed):
     written = data_files(output)
     assert purge_users(logs, output, listed) == []
     assert data_files(output) == written
+
+
+def test_folder_without_listed_users_is_read_once(spark, tmp_path, logs, output, listed):
+    write_log(logs, "2024/05/26/busy.json", [event("ann", "2024-05-26")] * 5_000)
+    with scanned_rows(spark, tmp_path) as scanned:
+        purge_users(logs, output, listed)
+    assert 5_000 < sum(scanned) < 6_000
+
+
+def test_line_goes_only_if_it_decodes_to_a_listed_user(spark, logs, output):
+    gone = [
+        ' \t{"userId":"bot"} and more',
+        '{"user\\u0049d":"b\\u006ft"}',
+        '{"userId":"ann","userId":"bot"}',
+        '{"extra":{"userId":"ann"},"userId":"bot","timestamp":1e17}',
+        '{"userId":7}',
+        '{"userId":""}',
+        '{"userId":""}',
+    ]
+    kept = [
+        '{"userId":"bot","timestamp":"soon"}',
+        '{"userId":"bot","pageUrl":["/home"]}',
+        '{"userId":"bot","pageUrl":"\\x"}',
+        '{"userId":"bot","userId":"ann"}',
+        '{"userId":"bot","userId":null}',
+        '{"extra":{"userId":"bot"}}',
+        '[{"userId":"bot"}]',
+        '{"userId":"bot"',
+        '{"userId":"bot"',
+        "",
+    ]
+    write_log(logs, "undated/odd.json", [*gone, *kept, *gone])
+    purge_users(logs, output, frame(spark, [("bot",), ("7",), ("",), (None,)], "user_id string"))
+    assert Path(logs.path, "undated/odd.json").read_text().split("\n")[:-1] == kept
