backfill_date_range: keep each pass to its own folders

Symptom: Every pass scanned and shuffled the archive's whole date range to name the files of its rejects, so the cost grew with passes times lines, and equal broken lines were kept by several passes.
Evidence: On 700,000 lines, seven passes read 700,000 archive rows each, 4.9 of the 6.3 million rows read. Each pass also started its cache from several jobs at once and queried every table's rows for days it already knew.
Fix: A pass counts its lines first, which fills the cache once, and traces only its folders with parse errors. New days are written without the extra query, and the day report is one aggregation instead of two joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1893 -> 1843 s, shuffle 1.78 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 5.57 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4317 -> 3238 s, shuffle 9.96 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 51.69 -> 33.41 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1794 -> 1484 s, shuffle 1.78 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 5.57 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -89,21 +89,37 @@ def _run_pass(logs: Folder, output: Folder, days: Sequence[date], settings: Sett
     keys = [format_day(day) for day in days]
     parsed = parse_lines(read_days(logs, days, nightly))
     with condensed_log(parsed, belongs_to(days), CORE_ANALYSES, nightly) as log:
+        # Counting first fills the cache, which the jobs below would otherwise all start to do.
+        counters = checkpointed(log.counters("log_dir"))
+        with_errors = [row.log_dir for row in counters.where("parse_errors > 0").collect()]
 
         def upsert(analysis: Analysis) -> DataFrame:
-            rows = checkpointed(analysis.rows(log.tallies(analysis), nightly))
-            ResultStore(output).table(analysis.layout).upsert(rows)
+            table = ResultStore(output).table(analysis.layout)
+            rows = analysis.rows(log.tallies(analysis), nightly)
+            all_new = set(keys).isdisjoint(table.days())
+            # Only the report and a merge with stored days read the rows more than once.
+            if analysis in (DAILY, PAGE) or not all_new:
+                rows = checkpointed(rows)
+            table.upsert(rows, keys if all_new else ())
             return rows
 
         upserts = [partial(upsert, analysis) for analysis in CORE_ANALYSES]
-        bad_lines = traced(log.bad_lines(), logs)
+        # The filter reaches the scan of a restored log's archive, which spans all passes.
+        bad_lines = traced(log.bad_lines(), logs).where(F.col("log_dir").isin(with_errors))
         rejects = partial(keep_rejects, bad_lines, output, f"{keys[0]}-{keys[-1]}")
         written = dict(zip(CORE_ANALYSES, in_parallel(output.spark, [*upserts, rejects])))
-        DayTable(output, FINISHED_DAYS).replace_days(
-            log.counters("log_dir")
-            .select(F.replace("log_dir", F.lit("/")).alias("day"), "input_lines")
-            .where(F.col("day").isin(keys))
-            .join(written[DAILY], "day", "left")
-            .join(written[PAGE].groupBy("day").agg(F.count("*").alias("pages")), "day", "left")
-            .fillna(0)
-        )
+        figures = _day_figures(counters, written[DAILY], written[PAGE])
+        DayTable(output, FINISHED_DAYS).replace_days(figures.where(F.col("day").isin(keys)))
+
+
+def _day_figures(counters: DataFrame, daily: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of ``FINISHED_DAYS`` for the folders that have lines."""
+    return (
+        counters.select(F.replace("log_dir", F.lit("/")).alias("day"), "input_lines")
+        .unionByName(daily.select("day", "pv", "uv"), allowMissingColumns=True)
+        .unionByName(pages.select("day", F.lit(1).alias("pages")), allowMissingColumns=True)
+        .groupBy("day")
+        .agg(*[F.sum(name).alias(name) for name in ("input_lines", "pv", "uv", "pages")])
+        .where("input_lines IS NOT NULL")
+        .fillna(0)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import astuple, replace
 from datetime import date
 
@@ -24,10 +25,12 @@ from clicktide.sources.rejects import read_rejects
 from clicktide.sources.result_store import ResultStore
 from tests.support import (
     arrow_table,
+    as_json,
     assert_same_rows,
     data_files,
     event,
     frame,
+    scanned_rows,
     shuffled_rows,
     text_of,
     tuples,
@@ -199,6 +202,30 @@ def test_restored_archive_is_not_shuffled_and_its_rejects_name_their_files(spark
     assert_same_rows(read_rejects(output, "all").drop("reason"), bad)
 
 
+def test_each_backfill_pass_traces_only_its_own_folders_of_an_archive(spark, tmp_path, output):
+    # The broken and empty lines are made up for the test.
+    odd_lines = {26: ["{", "{"], 27: ["{", ""], 28: ["{}"]}
+    (tmp_path / "archive").mkdir()
+    for day, odd in odd_lines.items():
+        visits = [json.dumps(as_json(event(user, f"2024-05-{day}"))) for user in ("", None)]
+        rows = [(f"2024/05/{day}", f"{day}.json", line) for line in visits * 1_000 + odd]
+        pq.write_table(arrow_table(rows, LINE_SCHEMA), tmp_path / f"archive/{day}.parquet")
+    restore_archive(str(tmp_path / "archive"), output / "restored")
+    dates = (date(2024, 5, 26), date(2024, 5, 28))
+    with scanned_rows(spark, tmp_path) as scanned:
+        report = backfill.backfill_days(output / "restored", output, *dates, days_per_pass=1)
+
+    # Three folders of the log, and the two of the archive that have broken lines.
+    assert 10_000 < sum(scanned) < 11_000
+    assert_same_rows(
+        report,
+        [(f"202405{day}", "done", 2_000 + len(odd), 1_000, 1, 1) for day, odd in odd_lines.items()],
+    )
+    for day, odd in odd_lines.items():
+        rejects = read_rejects(output, f"202405{day}-202405{day}").drop("reason")
+        assert_same_rows(rejects, [(f"2024/05/{day}", f"{day}.json", "{")] * odd.count("{"))
+
+
 def test_compaction_refiles_events_and_can_be_repeated(logs, output):
     for _ in range(2):
         table = compact_archive(read_log_lines(logs), output)
