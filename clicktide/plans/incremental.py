refresh_late_days: compute each load's lookups and gains once

Symptom: A load looked up the same known users for three tables, cached every ledger part just to learn its days, read its own page totals back, and evaluated each table's rows twice when merging them into stored days.
Evidence: On 200,000 events the two loads had planned 107 cache scans, 30 broadcasts and 228 shuffles when the run was stopped for using more than 1,500 MB on Spark's driver.
Fix: Tables that count the same users share one lookup, joined by user instead of by user and nearby day. A load's days, gains and rows are computed once and reused, and totals with a few rows a day are read directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2388 -> 1390 s, shuffle 5.43 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 6.04 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5816 -> 3778 s, shuffle 33.34 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 103.05 -> 36.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2290 -> 1702 s, shuffle 5.32 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 16.65 -> 5.94 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,17 +8,18 @@ cost thus follows its own size and not that of the days it touches, and no event
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import day_key, day_number, days_around, parse_day
 from clicktide.operators.tallies import condense, enrich
 from clicktide.plans.analyses import CORE_ANALYSES, Analysis, dimensions_of, measures_of
 from clicktide.plans.running_totals import RUNNING_TOTALS
-from clicktide.runtime import cached, in_parallel
+from clicktide.runtime import cached, checkpointed, in_parallel
 from clicktide.settings import DEFAULTS, Settings
 from clicktide.sources.filesystem import Folder
 from clicktide.sources.ledger import Ledger, Part
@@ -42,10 +43,12 @@ class IncrementalTables:
         self.store = ResultStore(output)
         self.store.pin_settings(settings)
         self._analyses, self._settings = analyses, settings
+        self._by_seen: dict[Part | None, list[Analysis]] = {}
         self._ledger_folder = output / "ledgers" / "tables"
         self._ledger_folder.pin("jobs", ", ".join(sorted(analysis.name for analysis in analyses)))
         for analysis in analyses:
             self.store.table(analysis.layout).claim(BY_LOADS)
+            self._by_seen.setdefault(RUNNING_TOTALS[analysis.name].seen, []).append(analysis)
 
     def apply(self, events: DataFrame, load: int) -> list[str]:
         """Merge a load of events into the tables and return the days that it touched.
@@ -54,18 +57,16 @@ class IncrementalTables:
         other events under a used number are refused.
         """
         analyses, ledger = self._analyses, Ledger(self._ledger_folder)
-        counted = enrich(events, self._settings).where(
-            reduce(or_, [analysis.counts_event() for analysis in analyses])
-        )
+        counted = _counted(enrich(events, self._settings), analyses)
         measures = sorted({*measures_of(analyses), "events", "step"})
         with cached(condense(counted, dimensions_of(analyses), measures)) as tallies:
-            days = tallies.select(day_key(F.col("day_no"))).distinct().collect()
-            touched = sorted(day for (day,) in days)
+            touched, shelves = self._days_and_shelves(tallies)
             self._refuse_imported_days(ledger, touched)
+            earlier, gains = Ledger(self._ledger_folder), {}
             if ledger.is_new(load, stamp_of(tallies)):
-                ledger.record(load, self._additions(ledger, tallies))
+                gains = self._record(ledger, load, tallies, shelves)
             if touched:
-                publish = partial(self._publish, ledger, tallies, touched)
+                publish = partial(self._publish, ledger, earlier, gains, tallies, touched)
                 in_parallel(ledger.folder.spark, [partial(publish, each) for each in analyses])
         return touched
 
@@ -73,6 +74,14 @@ class IncrementalTables:
         """The current rows of one table."""
         return self.store.table(analysis.layout).figures()
 
+    def _days_and_shelves(self, tallies: DataFrame) -> tuple[list[str], dict[Part, set[int]]]:
+        """A load's days, and its shelves in each part that remembers the users seen."""
+        parts = [seen for seen in self._by_seen if seen]
+        places = tallies.select("day_no", *map(_shelf_if_keyed, parts)).distinct()
+        rows = places.withColumn("day", day_key(F.col("day_no"))).collect()
+        shelves = {part: {row[part.name] for row in rows} - {None} for part in parts}
+        return sorted({row.day for row in rows}), shelves
+
     def _refuse_imported_days(self, ledger: Ledger, touched: list[str]) -> None:
         """Figures whose events the ledger lacks would be replaced by those of the late few."""
         for analysis in self._analyses:
@@ -85,41 +94,89 @@ class IncrementalTables:
                     f"{analysis.layout.name} has figures for {', '.join(foreign)} that no load made"
                 )
 
-    def _additions(self, ledger: Ledger, tallies: DataFrame) -> dict[Part, DataFrame]:
-        def gains(analysis: Analysis) -> dict[Part, DataFrame]:
-            running, own = RUNNING_TOTALS[analysis.name], tallies.where(analysis.counts_event())
-            if not running.seen:
-                return {running.totals: running.gains(own, self._settings)}
-            reach = self._reach(analysis)
-            known = ledger.matching(running.seen, _on_nearby_days(own, reach, reach))
-            both = own.withColumn("known", F.lit(False)).unionByName(
+    def _record(
+        self, ledger: Ledger, load: int, tallies: DataFrame, seen_shelves: dict[Part, set[int]]
+    ) -> dict[Part, DataFrame]:
+        """Add a load to the ledger, and return what it added to each table's totals."""
+        with ExitStack() as caches:
+            steps = [partial(self._additions, ledger, tallies, by, caches) for by in self._by_seen]
+            additions = reduce(or_, in_parallel(ledger.folder.spark, steps))
+            gains = {part: rows for part, rows in additions.items() if part not in seen_shelves}
+            shelves = {part: part.shelves_of(rows) for part, rows in gains.items()}
+            ledger.record(load, additions, shelves | seen_shelves)
+        return gains
+
+    def _additions(
+        self, ledger: Ledger, tallies: DataFrame, seen: Part | None, caches: ExitStack
+    ) -> dict[Part, DataFrame]:
+        """The rows for ``seen`` and for all totals that rest on it, which share one lookup."""
+        analyses, additions = self._by_seen[seen], {}
+        if seen:
+            known = self._known_users(ledger, tallies, seen)
+            tallies = tallies.withColumn("known", F.lit(False)).unionByName(
                 known.withColumn("known", F.lit(True)), allowMissingColumns=True
             )
-            return {
-                running.totals: running.gains(both, self._settings),
-                running.seen: running.seen.merge(tallies.dropna(subset=running.seen.lookup)),
-            }
+            if len(analyses) > 1:
+                measures = sorted({*measures_of(analyses), "step"})
+                tallies = condense(tallies, [*seen.lookup, "known"], measures)
+                caches.enter_context(cached(tallies))
+            additions[seen] = seen.merge(tallies.where("NOT known").dropna(subset=seen.lookup))
+        for analysis in analyses:
+            running, own = RUNNING_TOTALS[analysis.name], tallies.where(analysis.counts_event())
+            # Spark drops caches of a folder that it writes to, and the gains are needed after.
+            additions[running.totals] = checkpointed(running.gains(own, self._settings))
+        return additions
 
-        lookups = [partial(gains, analysis) for analysis in self._analyses]
-        return reduce(or_, in_parallel(ledger.folder.spark, lookups))
+    def _known_users(self, ledger: Ledger, tallies: DataFrame, seen: Part) -> DataFrame:
+        analyses = self._by_seen[seen]
+        own, reach = _counted(tallies, analyses), max(map(self._reach, analyses))
+        # The nearby days only choose the cells; a key for each would multiply the join's rows.
+        on = ["user_id"] if reach else []
+        return ledger.matching(seen, _on_nearby_days(own, reach, reach), on)
 
     def _publish(
-        self, ledger: Ledger, tallies: DataFrame, touched: list[str], analysis: Analysis
+        self,
+        ledger: Ledger,
+        earlier: Ledger,
+        gains: dict[Part, DataFrame],
+        tallies: DataFrame,
+        touched: list[str],
+        analysis: Analysis,
     ) -> None:
+        """Upsert one table. ``ledger`` is ``earlier`` plus the ``gains``; a repeat has none."""
         running, table = RUNNING_TOTALS[analysis.name], self.store.table(analysis.layout)
         part, reach = running.totals, self._reach(analysis)
-        keys = tallies.where(analysis.counts_event()).select(*part.lookup).distinct()
-        totals = part.merge(ledger.matching(part, _on_nearby_days(keys, reach, 0)))
+        days = days_around(touched, before=reach)
+        keys = gains.get(part, _counted(tallies, [analysis]).select(*part.lookup).distinct())
+        if part.shelf != "day_no":
+            # Totals that have a few rows a day are read more cheaply than they are looked up.
+            day_nos = [day_number(parse_day(day)) for day in days]
+            totals = ledger.read(part).where(F.col("day_no").isin(day_nos))
+        elif gains:
+            totals = part.merge(gains[part].unionByName(earlier.matching(part, keys)))
+        else:
+            totals = part.merge(ledger.matching(part, _on_nearby_days(keys, reach, 0)))
         if running.rivals:
             table.finish_stopped_upserts()
             rivals = running.rivals(table.read(touched)).join(keys, "hour_no", "left_semi")
             totals = totals.unionByName(rivals.join(totals, list(part.lookup), "left_anti"))
-        table.upsert(running.rows(totals, self._settings), days_around(touched, before=reach))
+        rows = running.rows(totals, self._settings)
+        # A merge with stored days reads the rows twice.
+        table.upsert(rows if set(days).isdisjoint(table.days()) else checkpointed(rows), days)
 
     def _reach(self, analysis: Analysis) -> int:
         return self._settings.retention_days if analysis.looks_ahead else 0
 
 
+def _counted(tallies: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
+    return tallies.where(reduce(or_, [analysis.counts_event() for analysis in analyses]))
+
+
+def _shelf_if_keyed(part: Part) -> Column:
+    has_key = reduce(and_, [F.col(name).isNotNull() for name in part.lookup])
+    return F.when(has_key, F.expr(part.shelf)).alias(part.name)
+
+
 def _on_nearby_days(rows: DataFrame, before: int, after: int) -> DataFrame:
     day_no = F.col("day_no")
     return rows.withColumn("day_no", F.explode(F.sequence(day_no - before, day_no + after)))

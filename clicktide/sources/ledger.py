@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -97,18 +97,21 @@ class Ledger:
         """All rows of a part, merged."""
         return part.merge(self._scan(part, self._live(part, self.shelves(part))).drop("cell"))
 
-    def matching(self, part: Part, keys: DataFrame) -> DataFrame:
+    def matching(self, part: Part, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The unmerged rows whose lookup columns hash like those of one of ``keys``.
 
         Only the cells of these keys are read. If the keys are few enough to be broadcast, no other
-        stored row is shuffled. ``keys`` is evaluated twice.
+        stored row is shuffled. ``keys`` is evaluated twice. With ``on``, the rows of those cells
+        are compared by these columns alone, so keys that agree in them are sent only once.
         """
         if not self.shelves(part):
             return no_rows(self.folder.spark, part.schema)
-        key_hash = F.xxhash64(*part.lookup)
+        key_hash = F.xxhash64(*(on or part.lookup))
         asked = part.placed(keys).where(F.col("shelf").isin(self.shelves(part)))
         shelves = asked.groupBy("shelf").agg(F.collect_set("cell"), F.count("*")).collect()
         hashes = asked.select(key_hash.alias("_asked"))
+        if on:
+            hashes = hashes.distinct()
         if sum(count for _, _, count in shelves) <= _BROADCAST_KEYS:
             hashes = F.broadcast(hashes)
         return (
@@ -118,9 +121,21 @@ class Ledger:
             .drop("cell")
         )
 
-    def record(self, load: int, additions: Mapping[Part, DataFrame]) -> None:
-        """Add rows to several parts at once."""
-        writes = [partial(self._write, part, rows) for part, rows in additions.items()]
+    def record(
+        self,
+        load: int,
+        additions: Mapping[Part, DataFrame],
+        known_shelves: Mapping[Part, Collection[int]] | None = None,
+    ) -> None:
+        """Add rows to several parts at once.
+
+        Where ``known_shelves`` has exactly the shelves of a part's rows, these are not cached and
+        searched for them first.
+        """
+        known = known_shelves or {}
+        writes = [
+            partial(self._write, part, rows, known.get(part)) for part, rows in additions.items()
+        ]
         for part, shelves in zip(additions, in_parallel(self.folder.spark, writes), strict=True):
             self._segments.setdefault(part.name, {}).update(shelves)
         if self._loads and self._loads[-1][1] == load - 1:
@@ -131,11 +146,15 @@ class Ledger:
         manifest = json.dumps({"loads": self._loads, "segments": self._segments})
         self._manifests.pin(str(self._version), manifest)
 
-    def _write(self, part: Part, rows: DataFrame) -> dict[str, list[_Segment]]:
+    def _write(
+        self, part: Part, rows: DataFrame, shelves: Collection[int] | None
+    ) -> dict[str, list[_Segment]]:
         """Write one segment for each shelf of the rows, and return those shelves' live segments."""
         with ExitStack() as caches:
-            rows = caches.enter_context(cached(rows.to(StructType.fromDDL(part.schema))))
-            live = filled = self._live(part, part.shelves_of(rows))
+            rows = rows.to(StructType.fromDDL(part.schema))
+            if shelves is None:
+                shelves = part.shelves_of(caches.enter_context(cached(rows)))
+            live = filled = self._live(part, shelves)
             folded = {shelf: _due_for_folding(segments) for shelf, segments in live.items()}
             if any(folded.values()):
                 merged = part.merge(rows.unionByName(self._scan(part, folded).drop("cell")))

@@ -9,7 +9,7 @@ import pytest
 
 from clicktide.operators.answers import answer_daily_range, check_requests
 from clicktide.operators.tallies import enrich
-from clicktide.plans.analyses import ANALYSES, DAILY, HOURLY, PAGE
+from clicktide.plans.analyses import ANALYSES, CORE_ANALYSES, DAILY, FUNNEL, HOURLY, PAGE, RETENTION
 from clicktide.plans.batch_run import run_analyses
 from clicktide.plans.history import import_history
 from clicktide.plans.incremental import IncrementalTables
@@ -22,7 +22,7 @@ from clicktide.sources.filesystem import Folder
 from clicktide.sources.rejects import read_rejects
 from clicktide.sources.result_store import DAILY_STATS, PAGE_STATS, RESULT_LAYOUTS, ResultStore
 from clicktide.sources.stamps import ReusedNameError
-from tests.support import assert_same_rows, data_files, event, frame, write_log
+from tests.support import assert_same_rows, data_files, event, frame, scanned_rows, write_log
 
 
 def pages(spark, *rows):
@@ -106,6 +106,33 @@ def test_late_load_rewrites_only_the_days_it_affects(spark, output):
         assert_same_rows(tables.read(analysis), analysis.compute(everything, settings))
 
 
+def test_load_reads_known_users_once_and_none_of_its_own_pages_back(spark, output, tmp_path):
+    visits = frame(spark, [event(str(n), "2024-05-28", f"/home/{n}") for n in range(3_000)])
+    tables = IncrementalTables(output, [DAILY, PAGE, RETENTION, FUNNEL])
+    with scanned_rows(spark, tmp_path) as scanned:
+        tables.apply(visits, load=1)
+    assert sum(scanned) < 1_000
+
+    tables = IncrementalTables(output / "users", [DAILY, RETENTION, FUNNEL])
+    tables.apply(visits, load=1)
+    with scanned_rows(spark, tmp_path) as scanned:
+        tables.apply(visits, load=2)
+    assert 3_000 < sum(scanned) < 4_000
+
+
+def test_loads_with_nulls_and_repeats_end_like_one_run(spark, output):
+    first = [event(None, "2024-05-20"), event("", "2024-05-21", None), event("a", None)]
+    first += [event("a", "2024-05-21", ""), event("a", "2024-05-29", "/cart")] * 2
+    late = [event("a", "2024-05-21", "/checkout"), event("", "2024-05-20"), *first[:3]]
+    late += [event("b", "2024-05-29", None), event(None, "2024-05-30", None)] * 2
+    tables = IncrementalTables(output)
+    tables.apply(frame(spark, first), load=1)
+    assert tables.apply(frame(spark, late), load=2) == ["20240520", "20240521", "20240529"]
+    everything = enrich(frame(spark, first + late))
+    for analysis in CORE_ANALYSES:
+        assert_same_rows(tables.read(analysis), analysis.rows(everything, Settings()))
+
+
 def daily_views(store):
     return store.table(DAILY_STATS).figures().select("day", "pv", "uv")
 
